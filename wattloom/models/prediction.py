@@ -1,0 +1,189 @@
+"""A small model for every building, fitted by aggregation: forecasts, weather and missing values."""
+
+from datetime import date, datetime, time
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wattloom.functions.times import (
+    HOUR,
+    HOURS_PER_DAY,
+    add_seconds,
+    instant,
+    is_weekend,
+    utc_date,
+    utc_hour,
+)
+from wattloom.functions.values import array_total, finite, is_finite
+from wattloom.operators.loads import hourly_loads, temperatures
+from wattloom.operators.reshape import meter_values
+from wattloom.operators.skew import lookup
+
+# How much a past day counts in a forecast: half as much for each week of age, and little if it is
+# a workday while the forecast is for a weekend, or the other way round.
+_HALF_LIFE_DAYS = 7
+_OTHER_DAY_TYPE = 0.05
+_LEAST_WEIGHT = 1e-9
+# The share of the weight that a forecast ignores at each end, which keeps spikes and outages out.
+_TRIM = 0.25
+
+# The outdoor temperature, in degrees Celsius, below which buildings heat.
+HEATING_THRESHOLD = 15.5
+# A variable that spans less than this is constant.
+_FLAT = 0.001
+
+
+def forecast_day_ahead(readings: DataFrame, day: date, min_hours: int = 48) -> DataFrame:
+    """Forecast the 24 hourly loads of a UTC day from the readings before it.
+
+    `forecast_wh` is a trimmed, weighted mean of the building's loads at the same hour on earlier
+    days. For comparison there are `baseline_wh`, the mean of all earlier hourly loads, and
+    `actual_wh`, if known. Buildings with fewer than `min_hours` earlier loads are left out.
+    """
+    midnight = instant(datetime.combine(day, time()))
+    known = readings.where(F.col("reading_ts") < add_seconds(midnight, HOURS_PER_DAY * HOUR))
+    is_past, load, weight = F.col("hour_start") < midnight, F.col("load_wh"), F.col("weight")
+
+    recency = F.pow(0.5, F.datediff(F.lit(day), utc_date("hour_start")) / _HALF_LIFE_DAYS)
+    likeness = F.when(is_weekend("hour_start") == is_weekend(midnight), 1).otherwise(_OTHER_DAY_TYPE)
+    weighted = hourly_loads(known).withColumns(
+        {
+            "hour": utc_hour("hour_start"),
+            "weight": F.when(is_past, F.greatest(recency, F.lit(_LEAST_WEIGHT)) * likeness),
+        }
+    )
+
+    ascending = Window.partitionBy("building_id", "hour").orderBy("load_wh", "hour_start")
+    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One shuffle by building serves the window and both aggregations.
+    ranked = weighted.repartition("building_id").withColumns(
+        {"reached": F.sum(weight).over(ascending), "total": F.sum(weight).over(everything)}
+    )
+    upper = F.least("reached", F.col("total") * (1 - _TRIM))
+    lower = F.greatest(F.col("reached") - weight, F.col("total") * _TRIM)
+    inner_weight = F.when(is_past & (upper > lower), upper - lower)
+    hours = ranked.groupBy("building_id", "hour").agg(
+        F.count(weight).alias("n_past"),
+        F.sum(F.when(is_past, load)).alias("past_wh"),
+        F.max(F.when(~is_past, load)).alias("actual_wh"),
+        F.try_divide(F.sum(inner_weight * load), F.sum(inner_weight)).alias("forecast_wh"),
+    )
+
+    entry = F.struct("hour", F.struct("actual_wh", "forecast_wh"))
+    buildings = hours.groupBy("building_id").agg(
+        F.sum("n_past").alias("n_past"),
+        F.try_divide(F.sum("past_wh"), F.sum("n_past")).alias("baseline_wh"),
+        F.map_from_entries(F.collect_list(entry)).alias("by_hour"),
+    )
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
+    outcome = F.try_element_at("by_hour", "hour")
+    forecast = F.coalesce(finite(outcome["forecast_wh"]), finite("baseline_wh"), F.lit(0.0))
+    return (
+        buildings.where(F.col("n_past") >= min_hours)
+        .withColumn("hour", every_hour)
+        .select(
+            "building_id",
+            add_seconds(midnight, F.col("hour") * HOUR).alias("hour_start"),
+            outcome["actual_wh"].alias("actual_wh"),
+            "baseline_wh",
+            forecast.alias("forecast_wh"),
+        )
+    )
+
+
+def temperature_response(
+    readings: DataFrame, samples: DataFrame, min_hours: int = 18, min_days: int = 3
+) -> DataFrame:
+    """Fit daily mean load = `base_wh` + `wh_per_degree` * heating degrees, for each building.
+
+    A day counts if loads and temperatures each cover `min_hours` of its hours. There is no fit if
+    the heating degrees never vary, and no `r_squared` if the load doesn't.
+    """
+
+    def daily_means(rows: DataFrame, time_column: str, value: str) -> DataFrame:
+        hour_bit = F.call_function("shiftleft", F.lit(1), utc_hour(time_column))
+        days = rows.groupBy("building_id", utc_date(time_column).alias("day")).agg(
+            F.avg(value).alias(value), F.bit_count(F.bit_or(hour_bit)).alias("n_hours")
+        )
+        return days.where(F.col("n_hours") >= min_hours).drop("n_hours")
+
+    loads = daily_means(readings.where(is_finite("gen")), "reading_ts", "gen")
+    weather = daily_means(temperatures(samples), "sample_ts", "temperature")
+    y, x = F.col("gen"), F.greatest(HEATING_THRESHOLD - F.col("temperature"), F.lit(0.0))
+
+    def fitted(normally: Column, for_flat_load: Column | None) -> Column:
+        x_varies, y_varies = (F.max(value) - F.min(value) >= _FLAT for value in (x, y))
+        return F.when(x_varies & y_varies, normally).when(x_varies, for_flat_load)
+
+    fits = (
+        loads.join(weather, ["building_id", "day"])
+        .groupBy("building_id")
+        .agg(
+            F.count("*").cast("int").alias("n_days"),
+            fitted(F.regr_intercept(y, x), F.avg(y)).alias("base_wh"),
+            fitted(F.regr_slope(y, x), F.lit(0.0)).alias("wh_per_degree"),
+            fitted(F.regr_r2(y, x), None).alias("r_squared"),
+        )
+    )
+    return fits.where(F.col("n_days") >= min_days)
+
+
+def impute_main_meter(
+    readings: DataFrame, held_out: date | None = None, min_rows: int = 96
+) -> DataFrame:
+    """Estimate missing main-meter values from the sub-meters of the same reading.
+
+    Each sub-meter predicts the main meter along its own regression line. A reading's estimate is
+    the mean of the predictions of the sub-meters that it has, weighted by the variance that each
+    explains over the variance that it doesn't. So any subset of sub-meters will do.
+
+    The readings of a `held_out` date are estimated instead of learned from, to measure the error.
+    """
+    usable = readings.where(F.exists("subs.wh", lambda wh: is_finite(wh))).withColumn(
+        "actual_wh", finite("gen")
+    )
+    is_training = F.isnotnull("actual_wh")
+    if held_out:
+        is_training &= utc_date("reading_ts") != held_out
+    models = _fit_lines(usable.where(is_training), min_rows)
+    targets = lookup(usable.where(~is_training), models, "building_id", "reading_ts", how="inner")
+
+    def vote(sub: Column) -> Column:
+        line = F.try_element_at("lines", sub["meter"])
+        weighted = line["weight"] * (line["intercept"] + line["slope"] * sub["wh"])
+        return F.when(is_finite(weighted), F.struct(line["weight"].alias("w"), weighted.alias("wh")))
+
+    estimate = F.try_divide(array_total("votes.wh"), array_total("votes.w"))
+    return targets.withColumn("votes", F.transform("subs", vote)).select(
+        "building_id",
+        "reading_ts",
+        "actual_wh",
+        "baseline_wh",
+        F.coalesce(finite(estimate), finite("baseline_wh"), F.lit(0.0)).alias("estimate_wh"),
+    )
+
+
+def _fit_lines(training: DataFrame, min_rows: int) -> DataFrame:
+    """Per building: `baseline_wh`, and `lines` from sub-meter name to its line and weight."""
+    y, x = "actual_wh", "wh"
+    per_meter = (
+        meter_values(training)
+        .groupBy("building_id", "meter", (F.col("meter_no") == 0).alias("is_main"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(y).alias("mean_wh"),
+            F.regr_intercept(y, x).alias("intercept"),
+            F.regr_slope(y, x).alias("slope"),
+            F.regr_r2(y, x).alias("r2"),
+        )
+    )
+    # A line through few points explains much by chance, so 10 / n of the variance is always
+    # taken to be unexplained.
+    weight = F.expr("r2 / (1 - least(r2, 1) + 10 / n) AS weight")
+    line = F.when(F.expr("NOT is_main AND n >= 10"), F.struct("meter", F.struct("intercept", "slope", weight)))
+    models = per_meter.groupBy("building_id").agg(
+        F.max("n").alias("n_training"),
+        F.max(F.when(F.col("is_main"), F.col("mean_wh"))).alias("baseline_wh"),
+        F.map_from_entries(F.collect_list(line)).alias("lines"),
+    )
+    return models.where(F.col("n_training") >= min_rows).drop("n_training")
