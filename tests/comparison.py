@@ -40,7 +40,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(left.type):
             same |= np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9)
         wrong = np.flatnonzero(~same)[:3]
-        assert not len(wrong), (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        assert not len(wrong), (
+            name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist()
+        )
 
 
 def _canonical(table: pa.Table) -> pa.Table:

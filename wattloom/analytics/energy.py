@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import (
+    DAY,
     HOUR,
     SLOT,
     SLOTS_PER_DAY,
@@ -121,11 +122,13 @@ def daily_peak_demand(readings: DataFrame) -> DataFrame:
 
 def coincident_peak(readings: DataFrame) -> DataFrame:
     """Each building's part in the quarter hour of each day when all together drew the most."""
-    loads = whole_slot_loads(readings)
+    # The join implies this filter on one of the two uses. Stating it lets both share one scan.
+    loads = whole_slot_loads(readings).where("slot_start IS NOT NULL")
     totals = loads.groupBy("slot_start").agg(F.sum("load_wh").alias("total_wh"))
     by_total = Window.partitionBy(utc_date("slot_start")).orderBy(F.desc("total_wh"), "slot_start")
     peaks = totals.withColumn("place", F.row_number().over(by_total)).where("place = 1")
-    return loads.join(peaks, "slot_start").select(
+    # There is one peak per date, however many buildings there are.
+    return loads.join(F.broadcast(peaks), "slot_start").select(
         utc_date("slot_start").alias("reading_date"),
         "building_id",
         F.col("slot_start").alias("peak_start"),
@@ -148,19 +151,26 @@ def top_consumers(readings: DataFrame, places: int = 10) -> DataFrame:
 
 
 def weekly_load_profile(readings: DataFrame) -> DataFrame:
-    """Statistics of each building's slot loads for every UTC weekday and hour."""
+    """Statistics of each building's slot loads for every UTC weekday and hour.
+
+    A group gains four loads a week, so its sorted list is short enough for an exact median.
+    """
     weekday, hour = iso_weekday("slot_start"), utc_hour("slot_start")
-    return (
+    groups = (
         slot_loads(readings)
         .groupBy("building_id", weekday.alias("iso_weekday"), hour.alias("hour_of_day"))
         .agg(
             F.count("*").alias("n_slots"),
             F.avg("load_wh").alias("mean_wh"),
-            F.median("load_wh").alias("median_wh"),
-            F.min("load_wh").alias("min_wh"),
-            F.max("load_wh").alias("max_wh"),
+            F.sort_array(F.collect_list("load_wh")).alias("loads"),
         )
     )
+    return groups.selectExpr(
+        "* EXCEPT (loads)",
+        "(loads[(n_slots - 1) div 2] + loads[n_slots div 2]) / 2 AS median_wh",
+        "loads[0] AS min_wh",
+        "loads[n_slots - 1] AS max_wh",
+    )
 
 
 def week_over_week_energy(readings: DataFrame) -> DataFrame:
@@ -207,18 +217,42 @@ def load_spikes(readings: DataFrame, threshold: float = 4.0, min_context: int =
 
     The deviation counts as at least 1 Wh, so that a flat day doesn't turn every change into one.
     """
-    in_time = Window.partitionBy("building_id").orderBy("slot")
-    context = in_time.rangeBetween(-SLOTS_PER_DAY, -1)
-    loads = slot_loads(readings).withColumn("slot", period_no("slot_start", SLOT))
-    judged = loads.withColumns(
+    judged = _with_preceding_day(slot_loads(readings)).where(F.col("n_context") >= min_context)
+    score = F.expr("(load_wh - context_mean) / greatest(context_stddev, 1)")
+    spikes = judged.withColumn("score", score).where(F.abs("score") > threshold)
+    return spikes.drop("context_stddev")
+
+
+def _with_preceding_day(loads: DataFrame) -> DataFrame:
+    """Add the count, mean and sample deviation of the building's loads in the 24 hours before.
+
+    Spark recomputes a sliding frame for every row, but extends a growing frame by one row. The
+    last 24 hours are today so far plus the rest of yesterday: two growing frames, whose moments
+    are then combined. Nothing is subtracted, so a huge spike cannot blur later results.
+    """
+    slot = period_no("slot_start", SLOT)
+    twice = loads.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumns(
         {
-            "n_context": F.count("*").over(context).cast("int"),
-            "context_mean": F.avg("load_wh").over(context),
-            "deviation": F.stddev_samp("load_wh").over(context),
+            "day": period_no("slot_start", DAY) + F.col("days_ago"),
+            "turn": F.pmod(slot, SLOTS_PER_DAY) * 2 + F.col("days_ago"),
         }
-    ).where(F.col("n_context") >= min_context)
-    scored = judged.withColumn("score", F.expr("(load_wh - context_mean) / greatest(deviation, 1)"))
-    return scored.where(F.abs("score") > threshold).drop("slot", "deviation")
+    )
+    for days_ago, order in enumerate([F.asc("turn"), F.desc("turn")]):
+        frame = Window.partitionBy("building_id", "day").orderBy(order)
+        frame = frame.rowsBetween(Window.unboundedPreceding, -1)
+        load = F.when(F.col("days_ago") == days_ago, F.col("load_wh"))
+        moments = {"n": F.count(load), "sum": F.sum(load), "variance": F.var_pop(load)}
+        twice = twice.withColumns(
+            {f"{name}{days_ago}": F.zeroifnull(m.over(frame)) for name, m in moments.items()}
+        )
+    between = "zeroifnull(try_divide(pow(sum0 * n1 - sum1 * n0, 2), n0 * n1 * (n0 + n1)))"
+    squares = f"n0 * variance0 + n1 * variance1 + {between}"
+    return twice.where("days_ago = 0").selectExpr(
+        *loads.columns,
+        "int(n0 + n1) AS n_context",
+        "try_divide(sum0 + sum1, n0 + n1) AS context_mean",
+        f"sqrt(try_divide({squares}, n0 + n1 - 1)) AS context_stddev",
+    )
 
 
 def percentile_limits(readings: DataFrame, percent: int = 99) -> DataFrame:

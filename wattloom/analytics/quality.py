@@ -78,16 +78,21 @@ def layout_conformance(readings: DataFrame, layouts: DataFrame) -> DataFrame:
     ).where("meter IS NOT NULL")
 
 
-def daily_completeness(readings: DataFrame, layouts: DataFrame, first: date, last: date) -> DataFrame:
+def daily_completeness(
+    readings: DataFrame, layouts: DataFrame, first: date, last: date
+) -> DataFrame:
     """The share of each day's quarter hours that have a main-meter value.
 
     Every building in the catalog gets a row for each date from `first` to `last`, even an empty
     one. Filled quarter hours are collected as two 48-bit masks, which needs no distinct count.
     """
     half_day = SLOTS_PER_DAY // 2
-    slot = F.when(is_finite("gen"), F.pmod(period_no("reading_ts", SLOT), SLOTS_PER_DAY).cast("int"))
+    slot = F.pmod(period_no("reading_ts", SLOT), SLOTS_PER_DAY).cast("int")
     delivered = readings.select(
-        "building_id", utc_date("reading_ts").alias("reading_date"), "reading_ts", slot.alias("slot")
+        "building_id",
+        utc_date("reading_ts").alias("reading_date"),
+        "reading_ts",
+        F.when(is_finite("gen"), slot).alias("slot"),
     )
     period = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("reading_date")
     rows = delivered.unionByName(layouts.select("building_id", period), allowMissingColumns=True)

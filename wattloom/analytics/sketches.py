@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.evaluation import once
 from wattloom.functions.times import utc_date
-from wattloom.operators.messages import split_fields
+from wattloom.operators.messages import sender, split_fields
 from wattloom.operators.reshape import meter_values
 
 # A sketch of 2^14 registers has a standard error below 1 percent.
@@ -54,10 +55,10 @@ def chatty_senders(messages: DataFrame, one_in: int = 100) -> DataFrame:
     A frequent-items sketch nominates at most `2 * one_in` senders and misses no heavy one. A
     second scan counts just those, so nothing that is shuffled grows with the number of senders.
     """
-    senders = split_fields(messages).select("building_id").where("building_id IS NOT NULL")
+    senders = split_fields(messages).select(once(building_id=sender())).dropna()
     nominees = senders.freqItems(["building_id"], support=0.5 / one_in).first()[0]
-    nominee = F.when(F.col("building_id").isin(nominees), F.col("building_id"))
-    counts = senders.groupBy(nominee.alias("building_id")).agg(F.count("*").alias("approx_messages"))
+    nominee = F.when(F.col("building_id").isin(nominees), F.col("building_id")).alias("building_id")
+    counts = senders.groupBy(nominee).agg(F.count("*").alias("approx_messages"))
     tally = counts.agg(
         F.collect_list(F.struct("building_id", "approx_messages")).alias("senders"),
         F.sum("approx_messages").alias("total_messages"),

@@ -7,13 +7,15 @@ field is matched against its pattern first, and anything else becomes null inste
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.functions.values import VALUE_LIMIT
+from wattloom.functions.values import VALUE_LIMIT, as_column
 
 CLOCK_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 UTC_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 ID = r"\d{1,18}"
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 NUMBER = r"[+-]?+\d++(?:\.\d++)?+(?:[Ee][+-]?+\d++)?+"
+# The usual spelling of a number, which is too short to reach the value limit.
+_PLAIN_NUMBER = r"\d{1,14}+(?:\.\d++)?+"
 
 
 def matches(text: Column | str, pattern: str) -> Column:
@@ -23,7 +25,9 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def strip_line_ending(text: Column | str) -> Column:
     """Drop all trailing CR and LF characters."""
-    return F.rtrim(text, F.lit("\r\n"))
+    text = as_column(text)
+    has_ending = text.endswith("\n") | text.endswith("\r")
+    return F.when(has_ending, F.rtrim(text, F.lit("\r\n"))).otherwise(text)
 
 
 def drop_first(fields: Column | str, count: int) -> Column:
@@ -48,20 +52,29 @@ def parse_number(text: Column) -> Column:
     return F.when(matches(text, f" *+{NUMBER} *+") & (F.abs(number) < VALUE_LIMIT), number)
 
 
-def parse_cells(cells: Column) -> Column:
-    """An array of field texts as doubles, blanks as null. Check it with `cells_are_valid`."""
-    return cells.try_cast("array<double>")
+def parse_cell(cell: Column) -> Column:
+    """A field that passed `cells_are_valid` as a double, or null if it is blank."""
+    # A failing cast throws internally, which costs a hundred times more than this test.
+    return F.when(F.trim(cell) != "", cell.try_cast("double"))
 
 
-def cells_are_valid(line: Column | str, values: Column | str, separator: str, skip: int) -> Column:
+def parse_cells(cells: Column | str) -> Column:
+    """`parse_cell` for an array of fields."""
+    return F.transform(cells, lambda cell: parse_cell(cell))
+
+
+def cells_are_valid(line: Column | str, separator: str, skip: int) -> Column:
     """Whether each field after the first `skip` is blank or a number within the value limit.
 
-    One match covers the whole line, which is much cheaper than one per field.
+    One match settles most lines. Only those with other spellings have their numbers converted.
     """
     leading = separator.join([f"[^{separator}]*+"] * skip)
+    all_plain = matches(line, f"{leading}(?:{separator}{_PLAIN_NUMBER})*+")
     spelled_right = matches(line, f"{leading}(?:{separator} *+(?:{NUMBER} *+)?+)*+")
-    magnitude = F.greatest(F.array_max(values), -F.array_min(values), F.lit(0.0))
-    return spelled_right & (magnitude < VALUE_LIMIT)
+    cells = F.regexp_replace(line, rf"\A{leading}", "0")
+    magnitudes = F.regexp_extract_all(cells, F.lit(rf"\d[^{separator} ]*+"), 0)
+    within_limit = F.array_max(magnitudes.try_cast("array<double>")) < VALUE_LIMIT
+    return F.when(all_plain, True).when(spelled_right, within_limit).otherwise(False)
 
 
 def format_time(time: Column | str) -> Column:

@@ -45,9 +45,14 @@ def floor_time(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(period_no(time, seconds) * seconds)
 
 
+def add_micros(time: Column | str, micros: Column | int) -> Column:
+    """`time` moved by elapsed microseconds."""
+    return F.timestamp_micros(F.unix_micros(time) + micros)
+
+
 def add_seconds(time: Column | str, seconds: Column | int) -> Column:
     """`time` moved by elapsed seconds."""
-    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)
+    return add_micros(time, F.lit(seconds).cast("long") * MICROS_PER_SECOND)
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

@@ -11,19 +11,20 @@ MAIN_METER = "Gen"
 VALUE_LIMIT = 1e15
 
 
-def _column(value: Column | str) -> Column:
+def as_column(value: Column | str) -> Column:
+    """A column, or the column with this name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def is_finite(value: Column | str, limit: float = math.inf) -> Column:
     """True below `limit` in magnitude; never for null or NaN. Parquet scans can apply it."""
-    value = _column(value)
+    value = as_column(value)
     return (value > -limit) & (value < limit)
 
 
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), _column(value))
+    return F.when(is_finite(value), as_column(value))
 
 
 def finite_values(values: Column | str) -> Column:
@@ -34,12 +35,14 @@ def finite_values(values: Column | str) -> Column:
 def array_total(values: Column | str, data_type: str = "double") -> Column:
     """The sum of an array's non-null entries, or null if there is none."""
     nothing = F.lit(None).cast(data_type)
-    return F.aggregate(values, nothing, lambda total, value: F.coalesce(total + value, total, value))
+    return F.aggregate(
+        values, nothing, lambda total, value: F.coalesce(total + value, total, value)
+    )
 
 
 def truncate(value: Column | str) -> Column:
     """Drop the fraction, toward zero."""
-    return _column(value).cast("long")
+    return as_column(value).cast("long")
 
 
 def whole_wh(value: Column | str) -> Column:
@@ -50,7 +53,7 @@ def whole_wh(value: Column | str) -> Column:
 def round_half_up(value: Column | str) -> Column:
     """The nearest integer, halves away from zero. Equals `round`, without its decimal detour."""
     whole = truncate(value)
-    return whole + truncate((_column(value) - whole) * 2)
+    return whole + truncate((as_column(value) - whole) * 2)
 
 
 def round_half_even(value: Column | str) -> Column:
@@ -61,11 +64,10 @@ def round_half_even(value: Column | str) -> Column:
 ROUNDING_RULES = {"half_up": round_half_up, "half_even": round_half_even, "truncate": truncate}
 
 
-def bind_values(meters: Column | str, values: Column | str) -> dict[str, Column]:
-    """A reading's `gen` and `subs` from values in layout order. Omitted values become null."""
-    n_subs = F.greatest(F.array_size(meters) - 1, F.lit(0))
-    subs = F.arrays_zip(F.slice(meters, 2, n_subs), F.slice(values, 2, n_subs))
-    return {"gen": F.get(values, 0), "subs": subs.cast("array<struct<meter: string, wh: double>>")}
+def name_sub_meters(meters: Column | str, sub_values: Column) -> Column:
+    """A reading's `subs`, from its layout and its sub-meter values. Omitted values become null."""
+    names = F.slice(meters, 2, F.array_size(meters))
+    return F.arrays_zip(names.alias("meter"), sub_values.alias("wh"))
 
 
 def all_meters() -> Column:

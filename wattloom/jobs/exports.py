@@ -17,6 +17,7 @@ from wattloom.operators.catalog import (
 from wattloom.operators.messages import accepted, encode_readings, rejected
 from wattloom.sources import files, schemas
 from wattloom.sources.catalog_files import read_layouts, write_catalog
+from wattloom.sources.history import buckets_for
 from wattloom.sources.line_files import read_text_lines, write_text_lines
 from wattloom.sources.tables import Table
 from wattloom.sources.topics import as_messages, publish
@@ -24,7 +25,7 @@ from wattloom.sources.workspace import cached, materialize
 from wattloom.streaming.ingest import ingest_meter_stream
 from wattloom.streaming.job import TO_THE_END, StreamJob
 
-_FILE_CATALOG = f"file_id bigint, first_cell int, building_id bigint, fields {schemas.SCHEMA_FIELDS}"
+_FILE_CATALOG = f"file_id bigint, first_cell int, {schemas.CATALOG_AS_JSON}"
 
 
 @dataclass(frozen=True)
@@ -55,27 +56,29 @@ class PreparedArchives:
         """The typed lines, whose buildings have the ids that the exports gave them."""
         in_order = F.sort_array(F.collect_list(F.struct("first_cell", "building_id")))
         ids = self.layouts().groupBy("file_id").agg(in_order["building_id"].alias("building_ids"))
-        return wide.normalize_archive(self.lines(), ids)
+        return wide.normalize_archive(materialize(self.lines(), "archive-lines"), ids)
 
 
-def prepare_archives(exports: DataFrame, folder: str, compression: str = "gzip") -> PreparedArchives:
+def prepare_archives(
+    exports: DataFrame, folder: str, compression: str = "gzip"
+) -> PreparedArchives:
     """Turn each export into a time-sorted comma archive, and save its buildings' schemas.
 
     Every line ends up in an archive or in the quarantine. The three outputs appear together as a
     new version, which replaces that of an earlier run.
     """
     spark = exports.sparkSession
+    headers = _headers_once(exports)
+    catalog = catalog_of(derive_catalog(headers)).withColumnRenamed("schema_fields", "fields")
+    checked = wide.check_lines(exports, headers, wide.EXPORT_SEPARATOR)
     with (
         files.publishing(spark, files.next_version(spark, folder)) as draft,
-        cached(wide.export_headers(exports)) as headers,
+        cached(wide.to_archive_lines(checked)) as lines,
     ):
-        catalog = catalog_of(derive_catalog(headers)).withColumnRenamed("schema_fields", "fields")
         catalog.write.json(f"{draft}/catalog")
-        checked = wide.check_lines(exports, headers, wide.EXPORT_SEPARATOR)
-        with cached(wide.to_archive_lines(checked)) as lines:
-            rejected(lines).drop("reading_ts").write.parquet(f"{draft}/quarantine")
-            order = ["reading_ts", "line_no"]
-            write_text_lines(accepted(lines), f"{draft}/archives", order, compression)
+        rejected(lines).drop("reading_ts").write.parquet(f"{draft}/quarantine")
+        order = ["reading_ts", "line_no"]
+        write_text_lines(accepted(lines), f"{draft}/archives", order, compression)
     return PreparedArchives(spark, folder)
 
 
@@ -84,24 +87,26 @@ def load_exports(exports: DataFrame, history: Table, quarantine: Table) -> None:
 
     Each table skips the files that it already holds, so loading a file again doubles nothing.
     """
-    with cached(wide.export_headers(exports)) as headers:
+    unseen = wide.without_files(exports, history.read().select("export_id"))
+    checked = wide.check_lines(unseen, _headers_once(exports), wide.EXPORT_SEPARATOR)
+    # The quarantine goes first, so a file that is in the history has been dealt with in full.
+    quarantine.append(wide.without_files(rejected(checked), quarantine.read().select("file_id")))
+    history.append(wide.split_by_building(checked).withColumnRenamed("file_id", "export_id"))
 
-        def unseen_by(table: Table, id_column: str) -> DataFrame:
-            lines = wide.without_files(exports, table.read().select(id_column))
-            return wide.check_lines(lines, headers, wide.EXPORT_SEPARATOR)
 
-        readings = wide.split_by_building(unseen_by(history, "export_id"))
-        history.append(readings.withColumnRenamed("file_id", "export_id"))
-        quarantine.append(rejected(unseen_by(quarantine, "file_id")))
-
-
-def report_refused_headers(exports: DataFrame, report: Table) -> None:
-    """Replace `report` by one row for each export whose header is bad or missing."""
-    header_text = F.max(F.when(F.expr(wide.IS_HEADER), F.col("line_text"))).alias("line_text")
-    headers = exports.groupBy("file_id").agg(F.lit(1).cast("long").alias("line_no"), header_text)
-    good = wide.export_headers(exports).where("header_ok")
+def derive_layouts(exports: DataFrame, report: Table) -> DataFrame:
+    """Each export's layouts. `report` gets a row for each file with a bad or missing header."""
+    first_lines = materialize(exports.where(wide.IS_HEADER), "header-lines")
+    headers = wide.export_headers(first_lines)
     reason = F.when(F.isnull("line_text"), "missing_header").otherwise("bad_header")
-    report.replace(headers.join(good, "file_id", "left_anti").withColumn("reason", reason))
+    report.replace(
+        exports.select("file_id")
+        .distinct()
+        .join(headers.where("header_ok"), "file_id", "left_anti")
+        .join(first_lines, "file_id", "left")
+        .withColumn("reason", reason)
+    )
+    return derive_catalog(headers)
 
 
 def merge_catalog(layouts: DataFrame, exports: DataFrame, catalog: str) -> DataFrame:
@@ -118,7 +123,7 @@ def merge_catalog(layouts: DataFrame, exports: DataFrame, catalog: str) -> DataF
 def export_to_averages(exports: DataFrame, folder: str, windows: Windows = Windows()) -> Table:
     """Run the whole chain: archives, catalog, readings topic, then the main streaming job.
 
-    Messages arrive at their own reading times, so the windows are those of the original data.
+    Nothing is restamped, and the windows go by reading time and stay open to the end of the input.
     Files may disagree on a building's meters, and so messages follow one combined layout. Each
     run builds everything in a folder of its own and returns that run's averages table.
     """
@@ -134,6 +139,12 @@ def export_to_averages(exports: DataFrame, folder: str, windows: Windows = Windo
     publish(as_messages(lines, F.col("reading_ts"), ["file_id", "line_no", "building_id"]), topic)
 
     job = StreamJob(spark, run, TO_THE_END)
-    averages = ingest_meter_stream(job, topic, catalog, windows)
+    averages = ingest_meter_stream(
+        job, topic, catalog, windows, buckets=buckets_for(exports), time_column="reading_ts"
+    )
     job.run()
     return averages
+
+
+def _headers_once(exports: DataFrame) -> DataFrame:
+    return materialize(wide.export_headers(exports), "export-headers")

@@ -117,7 +117,8 @@ def refresh_daily_energy(daily: Table, history: DataFrame, increment: DataFrame)
     with cached(touched.distinct()) as touched:
         dates = daily.partitioning.values_in(touched)
         stored_date = F.col("reading_date") if "reading_date" in history.columns else date
-        rows = history.where(stored_date.isin(dates)).unionByName(increment, allowMissingColumns=True)
+        affected = history.where(stored_date.isin(dates))
+        rows = affected.unionByName(increment, allowMissingColumns=True)
         days = daily_energy(slot_loads(rows)).join(touched, key, "left_semi")
         daily.upsert(
             days.withColumn("refreshed", F.lit(True)),

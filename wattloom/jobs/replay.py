@@ -35,22 +35,22 @@ def replay_archives(
     replay = f"{as_utc(start).isoformat()}/{step}"
     sent = published(spark, topic, ARCHIVE_MESSAGES).where(F.col("replay") == replay)
 
-    good = wide.without_files(wide.good_data(checked_lines), sent.select("file_id"))
-    origins = good.groupBy("file_id").agg(F.min("reading_ts").alias("origin"))
-    with cached(origins):
-        origins.count()
+    same_as_header = strip_line_ending("line_text").eqNullSafe(F.col("short_header"))
+    unsent = wide.without_files(checked_lines, sent.select("file_id"))
+    with cached(unsent.where(~(same_as_header & F.col("header_ok"))).drop("short_header")) as lines:
+        # The quarantine goes first, so an archive that is in the topic has been dealt with in full.
+        quarantine.append(wide.without_files(rejected(lines), quarantine.read().select("file_id")))
+
+        good = wide.good_data(lines).drop("line_text")
+        origins = good.groupBy("file_id").agg(F.min("reading_ts").alias("origin"))
         restamped = wide.attach_to_lines(good, origins).withColumn(
             "reading_ts", rescale_time("reading_ts", "origin", start, step)
         )
-        lines = encode_cells(wide.split_by_building(restamped)).withColumn("replay", F.lit(replay))
-        messages = as_messages(lines, F.col("reading_ts"), ["replay", "file_id", "line_no", "building_id"])
+        readings = wide.split_by_building(restamped).withColumn("replay", F.lit(replay))
+        identity = ["replay", "file_id", "line_no", "building_id"]
+        messages = as_messages(encode_cells(readings), F.col("reading_ts"), identity)
         publish(messages, topic, schema=ARCHIVE_MESSAGES)
 
-    same_as_header = strip_line_ending("line_text").eqNullSafe(F.col("short_header"))
-    is_repeated_header = same_as_header & F.col("header_ok")
-    malformed = rejected(checked_lines).where(~is_repeated_header)
-    quarantine.append(wide.without_files(malformed, quarantine.read().select("file_id")))
-
 
 def republish_history(
     readings: DataFrame, layouts: DataFrame, topic: str, set_aside: Table, label: str | None = None
@@ -76,7 +76,7 @@ def deliver_in_instalments(messages: DataFrame, topic: str, instalment: Column)
     spark = messages.sparkSession
     waiting = files.draft_in(topic)
     numbered = messages.withColumn("instalment", instalment.cast("long"))
-    numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(waiting)
+    numbered.write.partitionBy("instalment").parquet(waiting)
 
     def reveal(number: int) -> int:
         files.move(spark, f"{waiting}/instalment={number}", f"{topic}/part=instalment-{number}")

@@ -93,7 +93,7 @@ def _clip(bins: pa.Table, deviations: int, max_rounds: int) -> dict:
         inner = np.searchsorted(greatest, low), np.searchsorted(least, high, side="right")
         if least[inner[0]] < low or greatest[inner[1] - 1] > high:
             break
-        kept = kept - moments[:, first : inner[0]].sum(axis=1) - moments[:, inner[1] : stop].sum(axis=1)
+        kept = kept - moments[:, np.r_[first : inner[0], inner[1] : stop]].sum(axis=1)
         first, stop = inner
     return {
         "building_id": bins["building_id"][0].as_py(),

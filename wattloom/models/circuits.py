@@ -127,7 +127,8 @@ def _fit_mix(mains: DataFrame, kinds: DataFrame, n_kinds: int):
     cells = kinds.groupBy("building_id", F.col("cluster_id").alias("place")).agg(
         F.sum("mean_wh").alias("value")
     )
-    metered = mains.where("mean_wh > 0").join(gather_vectors(cells, ["building_id"], n_kinds), "building_id")
+    energy_by_kind = gather_vectors(cells, ["building_id"], n_kinds)
+    metered = mains.where("mean_wh > 0").join(energy_by_kind, "building_id")
     examples = metered.selectExpr(
         "concat(shape, transform(vector, wh -> least(greatest(wh / mean_wh, 0), 1))) AS example"
     )
@@ -139,7 +140,8 @@ def _fit_mix(mains: DataFrame, kinds: DataFrame, n_kinds: int):
 
     def predict(profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.linalg.norm(profiles, axis=1, keepdims=True)
-        shapes = np.divide(profiles, lengths, np.tile(mean_shape, (len(profiles), 1)), where=lengths > 0)
+        shapes = np.tile(mean_shape, (len(profiles), 1))
+        np.divide(profiles, lengths, out=shapes, where=lengths > 0)
         shares = np.maximum(mean_mix + (shapes - mean_shape) @ slopes, 0)
         shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
         rest = np.maximum(1 - shares.sum(axis=1), 0)

@@ -84,7 +84,8 @@ def _search_curves(
         ordered = number_rows(_on_curves(profiles, curves), ["curve"], ["position", "building_id"])
         found = _search_blocks(ordered.withColumn("block", block), ["curve", "block"], k)
         candidates = found if peers is None else found.union(peers)
-        peers = materialize(candidates.groupBy("building_id").agg(best_of_all.alias("peers")), "peers")
+        best = candidates.groupBy("building_id").agg(best_of_all.alias("peers"))
+        peers = materialize(best, "peers")
         reached = peers.join(radii, "building_id").agg(F.avg(n_true_peers) / k).first()[0]
         logger.info("%d curves found %.3f of the probes' peers", curves.stop, reached)
         if reached >= recall:

@@ -1,4 +1,4 @@
-"""A small model for every building, fitted by aggregation: forecasts, weather and missing values."""
+"""Small models for every building, fitted by aggregation: forecast, heating and imputation."""
 
 from datetime import date, datetime, time
 
@@ -45,7 +45,8 @@ def forecast_day_ahead(readings: DataFrame, day: date, min_hours: int = 48) -> D
     is_past, load, weight = F.col("hour_start") < midnight, F.col("load_wh"), F.col("weight")
 
     recency = F.pow(0.5, F.datediff(F.lit(day), utc_date("hour_start")) / _HALF_LIFE_DAYS)
-    likeness = F.when(is_weekend("hour_start") == is_weekend(midnight), 1).otherwise(_OTHER_DAY_TYPE)
+    same_day_type = is_weekend("hour_start") == is_weekend(midnight)
+    likeness = F.when(same_day_type, 1).otherwise(_OTHER_DAY_TYPE)
     weighted = hourly_loads(known).withColumns(
         {
             "hour": utc_hour("hour_start"),
@@ -151,9 +152,10 @@ def impute_main_meter(
     def vote(sub: Column) -> Column:
         line = F.try_element_at("lines", sub["meter"])
         weighted = line["weight"] * (line["intercept"] + line["slope"] * sub["wh"])
-        return F.when(is_finite(weighted), F.struct(line["weight"].alias("w"), weighted.alias("wh")))
+        ballot = F.struct(line["weight"].alias("weight"), weighted.alias("wh"))
+        return F.when(is_finite(weighted), ballot)
 
-    estimate = F.try_divide(array_total("votes.wh"), array_total("votes.w"))
+    estimate = F.try_divide(array_total("votes.wh"), array_total("votes.weight"))
     return targets.withColumn("votes", F.transform("subs", vote)).select(
         "building_id",
         "reading_ts",
@@ -180,7 +182,8 @@ def _fit_lines(training: DataFrame, min_rows: int) -> DataFrame:
     # A line through few points explains much by chance, so 10 / n of the variance is always
     # taken to be unexplained.
     weight = F.expr("r2 / (1 - least(r2, 1) + 10 / n) AS weight")
-    line = F.when(F.expr("NOT is_main AND n >= 10"), F.struct("meter", F.struct("intercept", "slope", weight)))
+    entry = F.struct("meter", F.struct("intercept", "slope", weight))
+    line = F.when(F.expr("NOT is_main AND n >= 10"), entry)
     models = per_meter.groupBy("building_id").agg(
         F.max("n").alias("n_training"),
         F.max(F.when(F.col("is_main"), F.col("mean_wh"))).alias("baseline_wh"),

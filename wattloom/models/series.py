@@ -84,7 +84,8 @@ def _hourly_series(readings: DataFrame) -> GroupedData:
 
 
 def _as_times(rows: DataFrame, *hour_columns: str) -> DataFrame:
-    return rows.withColumns({name: F.timestamp_seconds(F.col(name) * HOUR) for name in hour_columns})
+    times = {name: F.timestamp_seconds(F.col(name) * HOUR) for name in hour_columns}
+    return rows.withColumns(times)
 
 
 def _segments(loads: np.ndarray, min_length: int, min_gain: float) -> Iterator[tuple[int, int]]:

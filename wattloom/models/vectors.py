@@ -86,7 +86,9 @@ def total_over(
     return np.array([total for _, total in totals]).reshape(shape) if totals else np.zeros(shape)
 
 
-def mean_and_scatter(rows: DataFrame, column: str, length: int) -> tuple[int, np.ndarray, np.ndarray]:
+def mean_and_scatter(
+    rows: DataFrame, column: str, length: int
+) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of vectors, their mean, and the sum of outer products of their deviations."""
 
     def gram(matrix: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import HOUR, MICROS_PER_SECOND, instant
+from wattloom.functions.times import HOUR, MICROS_PER_SECOND, add_micros, instant
 from wattloom.functions.values import ROUNDING_RULES, VALUE_LIMIT, is_finite, truncate
 
 DEFAULT_WINDOW = 300
@@ -45,7 +45,11 @@ class Windows:
 
     def end(self) -> Column:
         """The end of the window that begins at `window_start`."""
-        return F.timestamp_micros(F.unix_micros("window_start") + self.size_micros)
+        return add_micros("window_start", self.size_micros)
+
+    def whole_periods(self, seconds: int) -> int:
+        """The microseconds in as many whole periods as fit into `seconds`."""
+        return seconds * MICROS_PER_SECOND // self.period_micros * self.period_micros
 
 
 HOURLY = Windows(HOUR)

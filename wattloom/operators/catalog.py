@@ -50,9 +50,9 @@ def with_additions(layouts: DataFrame, additions: DataFrame) -> DataFrame:
     Meters join in order of `effective_ts`, so the layout at any time is a prefix of the final
     one. A name that is already there, or a building without a layout, is ignored.
     """
-    requests = _first_requests(additions, F.struct("effective_ts", "change_id"))
-    extended = _append_requested(layouts.join(requests, "building_id", "left"))
-    return extended.select("building_id", "meters", F.col("added.turn.effective_ts").alias("added_at"))
+    extended = _extend(layouts, additions, turn=F.struct("effective_ts", "change_id"))
+    added_at = F.col("added.turn.effective_ts").alias("added_at")
+    return extended.where("had_layout").select("building_id", "meters", added_at)
 
 
 def derive_catalog(headers: DataFrame) -> DataFrame:
@@ -76,9 +76,7 @@ def merge_layouts(layouts: DataFrame, file_layouts: DataFrame) -> DataFrame:
 
     `added_by` runs parallel to `meters`: the file that introduced each, null for an existing one.
     """
-    requests = _first_requests(header_columns(file_layouts), F.struct("file_id", "column_no"))
-    both = layouts.join(requests, "building_id", "full")
-    merged = _append_requested(both.withColumn("meters", F.coalesce("meters", F.array())))
+    merged = _extend(layouts, header_columns(file_layouts), turn=F.struct("file_id", "column_no"))
     existing = F.array_repeat(F.lit(None), F.array_size("meters") - F.array_size("added"))
     return merged.select(
         "building_id", "meters", F.concat(existing, "added.turn.file_id").alias("added_by")
@@ -119,16 +117,23 @@ def layout_drift(layouts: DataFrame, file_layouts: DataFrame) -> DataFrame:
     )
 
 
-def _first_requests(mentions: DataFrame, turn: Column) -> DataFrame:
-    """Each building's distinct meters as `requested`, in the order of their earliest `turn`."""
-    first = mentions.groupBy("building_id", "meter").agg(F.min(turn).alias("turn"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "meter")))
-    return first.groupBy("building_id").agg(in_order.alias("requested"))
-
+def _extend(layouts: DataFrame, mentions: DataFrame, turn: Column) -> DataFrame:
+    """Append each mentioned `meter` that a layout lacks, in the order of its earliest `turn`.
 
-def _append_requested(layouts: DataFrame) -> DataFrame:
-    """Extend `meters` by the `requested` ones that it lacks, and list those as `added`."""
-    lacking = F.filter("requested", lambda request: ~F.array_contains("meters", request["meter"]))
-    return layouts.withColumn("added", F.coalesce(lacking, F.array())).withColumn(
-        "meters", F.concat("meters", "added.meter")
+    `added` lists those meters with their turns. The two inputs meet in a union and not in a join,
+    whose estimated size would be their product and rule out broadcasting the result.
+    """
+    first = mentions.groupBy("building_id", "meter").agg(F.min(turn).alias("turn"))
+    requests = first.select("building_id", F.struct("turn", "meter").alias("request"))
+    buildings = (
+        layouts.unionByName(requests, allowMissingColumns=True)
+        .groupBy("building_id")
+        .agg(
+            (F.count("meters") > 0).alias("had_layout"),
+            F.flatten(F.collect_list("meters")).alias("meters"),
+            F.sort_array(F.collect_list("request")).alias("requests"),
+        )
     )
+    added = F.filter("requests", lambda request: ~F.array_contains("meters", request["meter"]))
+    extended = buildings.withColumn("added", added)
+    return extended.withColumn("meters", F.concat("meters", "added.meter"))

@@ -47,6 +47,12 @@ def first_observation(readings: DataFrame) -> DataFrame:
     return readings.agg(F.min("reading_ts").alias("history_start"))
 
 
+def sort_chronologically(rows: DataFrame, *ties: str) -> DataFrame:
+    """Add each row's `place`, from 1, among all rows by `reading_ts` and then by `ties`."""
+    numbered = number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], ["reading_ts", *ties])
+    return numbered.select(*rows.columns, F.col("row_no").alias("place"))
+
+
 def retime_readings(
     readings: DataFrame, start: datetime | str, step: int, scale_values: bool = False
 ) -> DataFrame:
@@ -71,4 +77,5 @@ def cut_into_batches(readings: DataFrame, batch_rows: int = SLOTS_PER_DAY) -> Da
         raise ValueError(f"a batch holds at least one row, not {batch_rows}")
     order = ["reading_ts", tiebreak(readings, "arrival_ts", "gen")]
     numbered = number_rows(readings, ["building_id"], order)
-    return numbered.withColumn("batch_no", F.expr(f"(row_no - 1) div {batch_rows:d} + 1")).drop("row_no")
+    batch_no = F.expr(f"(row_no - 1) div {batch_rows:d} + 1")
+    return numbered.withColumn("batch_no", batch_no).drop("row_no")

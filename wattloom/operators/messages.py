@@ -4,11 +4,12 @@ A reading travels as `time,building id,value,value,...` and a mean as `window st
 id,mean`. Parsers never raise: each row gets a `reason`, which is null if it is well-formed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import text
-from wattloom.functions.values import bind_values
+from wattloom.functions.evaluation import once
+from wattloom.functions.values import name_sub_meters
 from wattloom.operators.catalog import attach_layout
 
 SEPARATOR = ","
@@ -16,57 +17,78 @@ SEPARATOR = ","
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add `line`, the payload as text without its line ending; null unless it is valid UTF-8."""
-    decoded = F.try_validate_utf8(F.col("payload").cast("string"))
-    return messages.withColumn("line", text.strip_line_ending(decoded))
-
-
-def split_fields(messages: DataFrame, time_column: str = "reading_ts") -> DataFrame:
-    """Add the payload's `fields`, and the time and `building_id` that every message starts with."""
-    fields = decode_messages(messages).withColumn("fields", F.split("line", SEPARATOR))
-    return fields.withColumns(
-        {
-            time_column: text.parse_time(F.get("fields", 0)),
-            "building_id": text.parse_id(F.get("fields", 1)),
-        }
-    )
+    decoded = messages.withColumn("line", F.try_validate_utf8(F.col("payload").cast("string")))
+    return decoded.withColumn("line", text.strip_line_ending("line"))
+
+
+def split_fields(messages: DataFrame) -> DataFrame:
+    """Add the decoded `line` and its `fields`."""
+    return decode_messages(messages).withColumn("fields", F.split("line", SEPARATOR))
+
+
+def sender() -> Column:
+    """The building id in the second of a message's `fields`, or null."""
+    return text.parse_id(F.get("fields", 1))
+
+
+def sent_by(messages: DataFrame, building_id: int) -> DataFrame:
+    """The messages of one building, found without parsing any other field."""
+    named = split_fields(messages).select(*messages.columns, once(sender=sender()))
+    return named.where(F.col("sender") == building_id).drop("sender")
 
 
 def parse_readings(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add `building_id`, `reading_ts`, `gen` and `subs`, named by the sender's layout.
 
-    A short message leaves its last meters null. `reason` is the first fault that applies.
+    A short message leaves its last meters null. `reason` is the first fault that applies. A query
+    that doesn't use `subs` validates the sub-meter values but never converts them.
     """
-    split = split_fields(messages)
-    split = split.withColumn("values", text.parse_cells(text.drop_first("fields", 2)))
-    reason = (
-        F.when(F.isnull("line"), "bad_encoding")
-        .when(F.isnull("reading_ts"), "bad_timestamp")
-        .when(F.isnull("meters"), "unknown_building")
-        .when(F.array_size("values") > F.array_size("meters"), "too_many_fields")
-        .when(~text.cells_are_valid("line", "values", SEPARATOR, skip=2), "bad_value")
+    typed = once(
+        reading_ts=text.parse_time(F.get("fields", 0)),
+        building_id=sender(),
+        gen=text.parse_cell(F.get("fields", 2)),
+        cells_ok=text.cells_are_valid("line", SEPARATOR, skip=2),
     )
+    reason = F.expr(
+        """
+        CASE
+            WHEN line IS NULL THEN 'bad_encoding'
+            WHEN reading_ts IS NULL THEN 'bad_timestamp'
+            WHEN meters IS NULL THEN 'unknown_building'
+            WHEN size(fields) - 2 > size(meters) THEN 'too_many_fields'
+            WHEN NOT cells_ok THEN 'bad_value'
+        END
+        """
+    )
+    sub_values = text.parse_cells(text.drop_first("fields", 3))
     return (
-        attach_layout(split, layouts)
-        .withColumns({"reason": reason, **bind_values("meters", "values")})
-        .drop("line", "fields", "values", "meters")
+        attach_layout(split_fields(messages).select("*", typed), layouts)
+        .withColumn("reason", reason)
+        .withColumn("subs", F.when(F.isnull("reason"), name_sub_meters("meters", sub_values)))
+        .drop("line", "fields", "cells_ok", "meters")
     )
 
 
 def parse_means(messages: DataFrame) -> DataFrame:
     """Add `window_start`, `building_id`, `gen_mean` and `reason` to messages of a means topic."""
-    split = split_fields(messages, "window_start")
-    reason = (
-        F.when(F.isnull("line"), "bad_encoding")
-        .when(F.array_size("fields") != 3, "bad_width")
-        .when(F.isnull("window_start"), "bad_timestamp")
-        .when(F.isnull("building_id"), "bad_id")
-        .when(F.isnull("gen_mean"), "bad_value")
+    typed = once(
+        window_start=text.parse_time(F.get("fields", 0)),
+        building_id=sender(),
+        gen_mean=text.parse_number(F.get("fields", 2)),
     )
-    return (
-        split.withColumn("gen_mean", text.parse_number(F.get("fields", 2)))
-        .withColumn("reason", reason)
-        .drop("line", "fields")
+    reason = F.expr(
+        """
+        CASE
+            WHEN line IS NULL THEN 'bad_encoding'
+            WHEN size(fields) != 3 THEN 'bad_width'
+            WHEN window_start IS NULL THEN 'bad_timestamp'
+            WHEN building_id IS NULL THEN 'bad_id'
+            WHEN gen_mean IS NULL THEN 'bad_value'
+        END
+        """
     )
+    parsed = split_fields(messages).select("*", typed)
+    return parsed.withColumn("reason", reason).drop("line", "fields")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -84,6 +106,11 @@ def valid_readings(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     return accepted(parse_readings(messages, layouts))
 
 
+def valid_means(messages: DataFrame) -> DataFrame:
+    """The means that well-formed messages of a means topic carry."""
+    return accepted(parse_means(messages))
+
+
 def encode_readings(readings: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add `line`, with one field per meter of the layout, where `has_layout` is true.
 
@@ -112,4 +139,5 @@ def encode_cells(readings: DataFrame) -> DataFrame:
 def encode_averages(means: DataFrame) -> DataFrame:
     """Add `line`, which carries the unrounded mean."""
     numbers = (F.col(name).cast("string") for name in ("building_id", "gen_mean"))
-    return means.withColumn("line", F.concat_ws(SEPARATOR, text.format_time("window_start"), *numbers))
+    line = F.concat_ws(SEPARATOR, text.format_time("window_start"), *numbers)
+    return means.withColumn("line", line)

@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.values import as_column
+
 # How many ways a lookup spreads each key when its dimension is too large to broadcast.
 SALTS = 32
 # Sizes are estimated from compressed files; rows in memory take about this many times more.
 _INFLATION = 4
 
+# The least compressed text that is worth a task, and the smallest file split that Spark makes.
+_MIN_TASK_BYTES = 128 << 10
+_SPLIT_BYTES = 4 << 20
+
 # An ordered scan cuts its input into a few chunks per task slot, within these bounds.
 MIN_CHUNK_ROWS = 2_000
 MAX_CHUNKS = 50_000
@@ -28,6 +34,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) * _INFLATION <= settings.autoBroadcastJoinThreshold()
 
 
+def spread(rows: DataFrame, *keys: str, n_bytes: int | None = None) -> DataFrame:
+    """Deal a small input out to idle cores before it is parsed. A large one is left as it is.
+
+    Spark splits files by their bytes, but a megabyte of compressed text takes long to parse.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = estimated_bytes(rows) if n_bytes is None else n_bytes
+    tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 2 * (n_bytes // _SPLIT_BYTES + 1) else rows
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -77,7 +94,7 @@ def running(
     `sums` must not be null. `group_size` names a column for the group's number of rows.
     """
     sums, maxima = sums or {}, maxima or {}
-    key = F.struct(*(_named(column, f"k{place}") for place, column in enumerate(order)))
+    key = F.struct(*(as_column(column).alias(f"k{place}") for place, column in enumerate(order)))
     aggregates = {name: F.sum(value) for name, value in sums.items()}
     aggregates |= {name: F.max(value) for name, value in maxima.items()}
 
@@ -134,10 +151,6 @@ def is_at_percent(percent: Column | int, group_size: str) -> Column:
     return F.col("row_no") == F.greatest(rank, F.lit(1))
 
 
-def _named(column: Column | str, name: str) -> Column:
-    return (F.col(column) if isinstance(column, str) else column).alias(name)
-
-
 def _cut_points(rows: DataFrame, group: Sequence[str], key: Column) -> tuple[DataFrame | None, int]:
     """The sorted `_cuts` of each large group, and the length of the longest such list.
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import text
-from wattloom.functions.values import MAIN_METER, bind_values
+from wattloom.functions.evaluation import once
+from wattloom.functions.values import MAIN_METER, name_sub_meters
 from wattloom.operators.catalog import derive_catalog
-from wattloom.operators.skew import fits_broadcast
+from wattloom.operators.skew import fits_broadcast, spread
 
 EXPORT_SEPARATOR = ";"
 ARCHIVE_SEPARATOR = ","
@@ -39,21 +40,20 @@ def export_headers(lines: DataFrame) -> DataFrame:
 
     A building's columns must stand side by side, main meter first, and name no meter twice.
     """
-    header = text.strip_line_ending("line_text")
-    short = F.regexp_replace(header, rf"\A{EXPORT_TIME}", ARCHIVE_TIME)
+    short = F.regexp_replace("header", rf"\A{EXPORT_TIME}", ARCHIVE_TIME)
     short = F.regexp_replace(short, f";{EXPORT_MAIN_METER}", ",Gen")
     short = F.regexp_replace(short, f";{EXPORT_SUB_METER}", ",Sub_$1")
 
     def ids(pattern: str) -> Column:
-        return F.regexp_extract_all(header, F.lit(pattern)).try_cast("array<long>")
+        return F.regexp_extract_all("header", F.lit(pattern)).try_cast("array<long>")
 
-    named = lines.where(IS_HEADER).select(
-        "file_id",
-        text.matches(header, EXPORT_HEADER).alias("spelled_right"),
-        short.alias("short_header"),
-        ids(rf";({text.ID})_").alias("owner"),
-        ids(f";{EXPORT_MAIN_METER}").alias("building_ids"),
+    parts = once(
+        spelled_right=text.matches("header", EXPORT_HEADER),
+        short_header=short,
+        owner=ids(rf";({text.ID})_"),
+        building_ids=ids(f";{EXPORT_MAIN_METER}"),
     )
+    named = _header_lines(lines).select("file_id", parts)
     named = named.withColumns(
         {"meter": _meter_names(), "left_owner": F.array_prepend("owner", F.get("owner", 0))}
     )
@@ -72,9 +72,7 @@ def archive_headers(lines: DataFrame, building_ids: DataFrame | None = None) ->
     Archives don't name their buildings. They are numbered from 0, to be added to a line's
     `first_building_id`, unless `building_ids` lists them as `(file_id, building_ids)`.
     """
-    named = lines.where(IS_HEADER).select(
-        "file_id", text.strip_line_ending("line_text").alias("short_header")
-    )
+    named = _header_lines(lines).withColumnRenamed("header", "short_header")
     header_ok = text.matches("short_header", ARCHIVE_HEADER)
     n_buildings = F.regexp_count("short_header", F.lit(",Gen"))
     if building_ids is None:
@@ -95,8 +93,8 @@ def attach_to_lines(lines: DataFrame, per_file: DataFrame, how: str = "left") ->
         return lines.join(F.broadcast(per_file), "file_id", how)
     keys = ["file_id", "_block"]
     blocked = lines.withColumn("_block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
-    per_block = blocked.select(*keys).distinct().join(per_file, "file_id")
-    return blocked.join(per_block, keys, how).drop("_block")
+    per_block = blocked.select(*keys).distinct().join(per_file.hint("merge"), "file_id")
+    return blocked.join(per_block.hint("merge"), keys, how).drop("_block")
 
 
 def without_files(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
@@ -105,29 +103,34 @@ def without_files(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, headers: DataFrame, separator: str) -> DataFrame:
-    """Bind every line to its header and add `reading_ts`, `cells`, `values` and `reason`.
+    """Bind every line to its header and add `reading_ts`, the meter `cells` and a `reason`.
 
     `reason` is null for a well-formed line, and for a well-formed header. A file whose header is
     bad or missing is refused whole.
     """
-    split = attach_to_lines(lines, headers).withColumn("line", text.strip_line_ending("line_text"))
-    split = split.withColumn("fields", F.split("line", separator))
-    cells = text.drop_first("fields", 1)
-    typed = split.withColumns(
-        {
-            "reading_ts": text.parse_time(F.get("fields", 0)),
-            "cells": cells,
-            "values": text.parse_cells(cells),
-        }
+    typed = once(
+        reading_ts=text.parse_time(F.get("fields", 0)),
+        cells_ok=text.cells_are_valid("line", separator, skip=1),
     )
-    reason = (
-        F.when(F.expr("header_ok IS NOT TRUE"), "bad_header")
-        .when(F.expr(IS_HEADER), None)
-        .when(F.array_size("cells") != F.col("n_cells"), "bad_width")
-        .when(F.isnull("reading_ts"), "bad_time")
-        .when(~text.cells_are_valid("line", "values", separator, skip=1), "bad_value")
+    reason = F.expr(
+        f"""
+        CASE
+            WHEN header_ok IS NOT TRUE THEN 'bad_header'
+            WHEN {IS_HEADER} THEN NULL
+            WHEN size(fields) != n_meters + 1 THEN 'bad_width'
+            WHEN reading_ts IS NULL THEN 'bad_time'
+            WHEN NOT cells_ok THEN 'bad_value'
+        END
+        """
+    )
+    return (
+        attach_to_lines(spread(lines, "file_id", "line_no"), headers)
+        .withColumn("line", text.strip_line_ending("line_text"))
+        .withColumn("fields", F.split("line", separator))
+        .select("*", typed)
+        .withColumns({"reason": reason, "cells": text.drop_first("fields", 1)})
+        .drop("line", "fields", "n_meters", "cells_ok")
     )
-    return typed.withColumn("reason", reason).drop("line", "fields", "n_cells")
 
 
 def normalize_export(lines: DataFrame) -> DataFrame:
@@ -159,9 +162,9 @@ def split_by_building(checked: DataFrame) -> DataFrame:
         "reading_ts",
         "meters",
         "slice(cells, first_cell, size(meters)) AS cells",
-        "slice(values, first_cell, size(meters)) AS values",
     )
-    return own.withColumns(bind_values("meters", "values")).drop("meters", "values")
+    subs = name_sub_meters("meters", text.parse_cells(text.drop_first("cells", 1)))
+    return own.withColumns({"gen": text.parse_cell(F.get("cells", 0)), "subs": subs}).drop("meters")
 
 
 def export_readings(lines: DataFrame) -> DataFrame:
@@ -190,6 +193,11 @@ def to_archive_lines(checked_exports: DataFrame) -> DataFrame:
     )
 
 
+def _header_lines(lines: DataFrame) -> DataFrame:
+    header = text.strip_line_ending("line_text").alias("header")
+    return lines.where(IS_HEADER).select("file_id", header)
+
+
 def _meter_names() -> Column:
     return text.drop_first(F.split("short_header", ARCHIVE_SEPARATOR), 1)
 
@@ -206,10 +214,5 @@ def _describe(headers: DataFrame, header_ok: Column, building_ids: Column) -> Da
     buildings = F.arrays_zip(building_ids, F.array_compact(places), layouts).cast(
         "array<struct<building_id: bigint, first_cell: int, meters: array<string>>>"
     )
-    return headers.select(
-        "file_id",
-        header_ok.alias("header_ok"),
-        "short_header",
-        F.array_size(_meter_names()).alias("n_cells"),
-        buildings.alias("buildings"),
-    )
+    verdict = once(header_ok=header_ok, n_meters=F.array_size(_meter_names()), buildings=buildings)
+    return headers.select("file_id", "short_header", verdict)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.functions.times import HOUR, SLOT
 from wattloom.jobs.averages import backfill_averages
 from wattloom.operators.averages import HOURLY, Windows, stamp_emit_time, windowed_mean
-from wattloom.operators.messages import accepted, parse_means
+from wattloom.operators.messages import valid_means
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.workspace import new_folder
 
@@ -30,5 +30,5 @@ def stamp_means_with_emit_time(
     spark: SparkSession, data_dir: str, at: str | None = "2024-11-07 00:00:00"
 ) -> DataFrame:
     """The means topic, truncated and labelled with the time `at`; with the current time if None."""
-    means = accepted(parse_means(Dataset(spark, data_dir).table("mean_messages")))
+    means = valid_means(Dataset(spark, data_dir).messages("mean_messages"))
     return stamp_emit_time(means, at)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.analytics import quality
-from wattloom.jobs.exports import merge_catalog, report_refused_headers
+from wattloom.jobs.exports import derive_layouts, merge_catalog
 from wattloom.operators.catalog import header_columns, layout_drift
 from wattloom.operators.wide import export_layouts
 from wattloom.sources import schemas
@@ -18,8 +18,7 @@ def derive_meter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building and meter behind each export column. Refused headers go to a report table."""
     exports = Dataset(spark, data_dir).exports()
     report = Table(spark, new_folder(spark, "refused-headers"), schemas.REJECTED_LINES)
-    report_refused_headers(exports, report)
-    return header_columns(export_layouts(exports)).withColumnRenamed("file_id", "export_id")
+    return header_columns(derive_layouts(exports, report)).withColumnRenamed("file_id", "export_id")
 
 
 def catalog_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,9 @@ def merge_catalog_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     merged = merge_catalog(data.layouts(), data.exports(), new_folder(spark, "catalog"))
     meters = merged.select("building_id", F.posexplode(F.arrays_zip("meters", "added_by")))
-    return meters.selectExpr("building_id", "col.meters AS meter", "pos AS meter_no", "col.added_by")
+    return meters.selectExpr(
+        "building_id", "col.meters AS meter", "pos AS meter_no", "col.added_by"
+    )
 
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:

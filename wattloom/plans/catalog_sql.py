@@ -30,7 +30,9 @@ MERGE_CATALOG_FROM_EXPORTS = query(
             SELECT building_id, meter, NULL::BIGINT AS added_by, meter_no AS place FROM registered
             UNION ALL SELECT building_id, meter, export_id, column_no FROM export_columns
         )
-        QUALIFY row_number() OVER (PARTITION BY building_id, meter ORDER BY added_by NULLS FIRST) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY building_id, meter ORDER BY added_by NULLS FIRST
+        ) = 1
     )""",
     """
     SELECT building_id, meter,

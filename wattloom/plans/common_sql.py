@@ -91,7 +91,8 @@ def judge_messages(source: str) -> str:
             FROM {source}
         ),
         valid AS (
-            SELECT *, vals[1] AS gen, trunc(vals[1])::BIGINT AS whole FROM judged WHERE reason IS NULL
+            SELECT *, vals[1] AS gen, trunc(vals[1])::BIGINT AS whole FROM judged
+            WHERE reason IS NULL
         ),
         valid_values AS (
             SELECT *, (place - 1)::INT AS meter_no, meters[place] AS meter, vals[place] AS wh
@@ -163,7 +164,8 @@ EXPORT_COLUMNS = r"""
         SELECT *, string_split(rtrim(line_text, chr(13) || chr(10)), ';') AS f FROM export_lines
     ),
     header_names AS (
-        SELECT export_id, f[1] AS time_name, unnest(f) AS name, generate_subscripts(f, 1) AS column_no
+        SELECT export_id, f[1] AS time_name, unnest(f) AS name,
+            generate_subscripts(f, 1) AS column_no
         FROM export_fields WHERE line_no = 1
     ),
     named_columns AS (

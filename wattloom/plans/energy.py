@@ -81,4 +81,4 @@ def approx_active_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_chatty_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings that send at least one percent of all messages."""
-    return sketches.chatty_senders(Dataset(spark, data_dir).table("meter_messages"))
+    return sketches.chatty_senders(Dataset(spark, data_dir).messages())

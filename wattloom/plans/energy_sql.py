@@ -9,7 +9,8 @@ _WHOLE_LOADS = """
     )"""
 
 BUILDING_SUMMARY = """
-    SELECT building_id, count(reading_ts) AS n_readings, count(*) FILTER (abs(gen) < 1e15) AS n_values,
+    SELECT building_id, count(reading_ts) AS n_readings,
+        count(*) FILTER (abs(gen) < 1e15) AS n_values,
         avg(trunc(gen)) FILTER (abs(gen) < 1e15) AS gen_mean, min(reading_ts) AS first_ts,
         max(reading_ts) AS last_ts, (SELECT min(reading_ts) FROM meter_readings) AS history_start
     FROM meter_readings FULL JOIN building_layouts USING (building_id) GROUP BY building_id
@@ -36,7 +37,8 @@ SUBMETER_BREAKDOWN = query(
         UNION ALL
         SELECT building_id, 'Unmetered', sum(IF(meter = 'Gen', wh, -wh)) FROM taken GROUP BY ALL
     ) JOIN (
-        SELECT building_id, count(*) AS n, sum(wh) AS main FROM taken WHERE meter = 'Gen' GROUP BY ALL
+        SELECT building_id, count(*) AS n, sum(wh) AS main FROM taken WHERE meter = 'Gen'
+        GROUP BY ALL
     ) USING (building_id)
     """,
 )
@@ -63,7 +65,9 @@ COINCIDENT_PEAK = query(
     """
     SELECT reading_date, building_id, slot_start AS peak_start, total_wh, load_wh,
         IF(total_wh > 0, load_wh / total_wh, NULL) AS share
-    FROM (SELECT *, (sum(load_wh) OVER (PARTITION BY slot_start))::BIGINT AS total_wh FROM whole_loads)
+    FROM (
+        SELECT *, (sum(load_wh) OVER (PARTITION BY slot_start))::BIGINT AS total_wh FROM whole_loads
+    )
     QUALIFY rank() OVER (PARTITION BY reading_date ORDER BY total_wh DESC, slot_start) = 1
     """,
 )
@@ -78,7 +82,8 @@ TOP_CONSUMERS = query(
         building_id, energy_wh, n_slots,
         (sum(energy_wh) OVER (PARTITION BY reading_date))::BIGINT AS day_total_wh
     FROM (
-        SELECT reading_date, building_id, sum(load_wh)::BIGINT AS energy_wh, count(*)::INT AS n_slots
+        SELECT reading_date, building_id, sum(load_wh)::BIGINT AS energy_wh,
+            count(*)::INT AS n_slots
         FROM whole_loads GROUP BY ALL
     )
     QUALIFY place <= 10
@@ -88,7 +93,8 @@ TOP_CONSUMERS = query(
 WEEKLY_LOAD_PROFILE = query(
     SLOT_LOADS,
     """
-    SELECT building_id, isodow(slot_start)::INT AS iso_weekday, hour(slot_start)::INT AS hour_of_day,
+    SELECT building_id, isodow(slot_start)::INT AS iso_weekday,
+        hour(slot_start)::INT AS hour_of_day,
         count(*) AS n_slots, avg(load_wh) AS mean_wh, median(load_wh) AS median_wh,
         min(load_wh) AS min_wh, max(load_wh) AS max_wh
     FROM loads GROUP BY ALL
@@ -112,7 +118,9 @@ LOAD_DURATION_CURVE = query(
     """
     SELECT building_id, p::INT AS time_percent, len(sorted) AS n_slots,
         sorted[greatest(1, (p * len(sorted) + 99) // 100)] AS load_wh
-    FROM (SELECT building_id, list(load_wh ORDER BY load_wh DESC) AS sorted FROM loads GROUP BY ALL),
+    FROM (
+        SELECT building_id, list(load_wh ORDER BY load_wh DESC) AS sorted FROM loads GROUP BY ALL
+    ),
         range(0, 101, 5) AS percents(p)
     """,
 )
@@ -138,7 +146,8 @@ READINGS_WITH_TEMPERATURE = query(
         WHERE sensor = 'temperature' AND isfinite(reading) GROUP BY ALL
     ),
     matched AS (
-        SELECT r.*, s.sample_ts, s.temperature, r.reading_ts <= s.sample_ts + INTERVAL 2 HOUR AS fresh
+        SELECT r.*, s.sample_ts, s.temperature,
+            r.reading_ts <= s.sample_ts + INTERVAL 2 HOUR AS fresh
         FROM meter_readings AS r ASOF LEFT JOIN samples AS s
             ON r.building_id = s.building_id AND r.reading_ts >= s.sample_ts
     )""",
@@ -154,7 +163,8 @@ METER_CORRELATIONS = query(
     """
     SELECT a.building_id, a.meter AS meter_a, b.meter AS meter_b, count(*) AS n_pairs,
         IF(min(a.wh) < max(a.wh) AND min(b.wh) < max(b.wh), corr(a.wh, b.wh), NULL) AS correlation
-    FROM meter_values AS a JOIN meter_values AS b ON a.reading_no = b.reading_no AND a.meter < b.meter
+    FROM meter_values AS a JOIN meter_values AS b
+        ON a.reading_no = b.reading_no AND a.meter < b.meter
     GROUP BY ALL
     """,
 )

@@ -1,7 +1,6 @@
 """Queries over wide export and archive files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattloom.analytics import quality
 from wattloom.jobs import exports as jobs
@@ -25,7 +24,8 @@ def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the sorted gzip archives that the exports are turned into."""
-    archives = jobs.prepare_archives(Dataset(spark, data_dir).exports(), new_folder(spark, "archives"))
+    exports = Dataset(spark, data_dir).exports()
+    archives = jobs.prepare_archives(exports, new_folder(spark, "archives"))
     return archives.lines().withColumnRenamed("file_id", "export_id")
 
 
@@ -33,7 +33,8 @@ def load_export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter value that a batch load of the exports puts into the history."""
     exports, folder = Dataset(spark, data_dir).exports(), new_folder(spark, "export-load")
     history = BuildingHistory(spark, f"{folder}/history", buckets_for(exports))
-    jobs.load_exports(exports, history, Table(spark, f"{folder}/quarantine", schemas.REJECTED_LINES))
+    quarantine = Table(spark, f"{folder}/quarantine", schemas.REJECTED_LINES)
+    jobs.load_exports(exports, history, quarantine)
     values = meter_rows(history.read())
     return values.select("export_id", "line_no", "building_id", "meter", "reading_ts", "wh")
 
@@ -60,6 +61,6 @@ def replay_archive_to_topic(
     folder = new_folder(spark, "replay")
     quarantine = Table(spark, f"{folder}/quarantine", schemas.REJECTED_LINES)
     replay_archives(lines, f"{folder}/topic", quarantine, start, step)
-    return published(spark, f"{folder}/topic", ARCHIVE_MESSAGES).select(
-        F.col("file_id").alias("archive_id"), "line_no", "building_id", F.col("payload").cast("string")
+    return published(spark, f"{folder}/topic", ARCHIVE_MESSAGES).selectExpr(
+        "file_id AS archive_id", "line_no", "building_id", "string(payload) AS payload"
     )

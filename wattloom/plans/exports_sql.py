@@ -13,7 +13,9 @@ VALIDATE_EXPORTS = query(
     EXPORT_CELLS,
     """
     SELECT export_id, n_good IS NOT NULL AS header_ok, * EXCLUDE (export_id)
-    FROM (SELECT export_id, count(*) FILTER (line_no != 1) AS n_lines FROM export_lines GROUP BY ALL)
+    FROM (
+        SELECT export_id, count(*) FILTER (line_no != 1) AS n_lines FROM export_lines GROUP BY ALL
+    )
     LEFT JOIN (
         SELECT export_id,
             count(*) FILTER (fault = 'bad_width') AS n_bad_width,
@@ -60,7 +62,9 @@ REPLAY_ARCHIVE_TO_TOPIC = query(
     restamped AS (
         SELECT *, make_timestamptz(
             epoch_us(TIMESTAMP '2025-01-01')
-            + (epoch_us(reading_ts) - min(epoch_us(reading_ts)) OVER (PARTITION BY archive_id)) // 15
+            + (
+                epoch_us(reading_ts) - min(epoch_us(reading_ts)) OVER (PARTITION BY archive_id)
+            ) // 15
         ) AS new_ts
         FROM archive_cells
     )""",

@@ -8,7 +8,7 @@ from wattloom.functions.values import MAIN_METER, array_total, finite, finite_va
 from wattloom.jobs import storage
 from wattloom.jobs.replay import HISTORY_MESSAGES, republish_history
 from wattloom.operators.history import retime_readings
-from wattloom.operators.messages import valid_readings
+from wattloom.operators.messages import sent_by, valid_readings
 from wattloom.operators.reshape import meter_columns
 from wattloom.sources import schemas
 from wattloom.sources.dataset import Dataset
@@ -73,10 +73,10 @@ def write_bounded_batches(
 
 
 def unified_history(spark: SparkSession, data_dir: str, sub_meters_shown: int = 14) -> DataFrame:
-    """The topic as one wide table: the common meters, and a count of values in all other columns."""
+    """The topic as one wide table: the common meters, and a count of all other values."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "unified")
     rejects = Table(spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES)
-    messages = data.table("meter_messages")
+    messages = data.messages()
     stored = storage.write_unified(messages, data.layouts(), f"{folder}/history", rejects).read()
 
     meters = stored.columns[2:]
@@ -106,8 +106,9 @@ def extract_building_history(
 ) -> DataFrame:
     """One building's readings from the topic, with a column for each of the listed meters."""
     data = Dataset(spark, data_dir)
-    readings = valid_readings(data.table("meter_messages"), data.layouts())
-    own = meter_columns(readings.where(F.col("building_id") == building_id), meters.split(","))
+    messages = sent_by(data.messages(), building_id)
+    layout = data.layouts().where(F.col("building_id") == building_id).limit(1)
+    own = meter_columns(valid_readings(messages, layout), meters.split(","))
     return own.toDF(*(name.lower() for name in own.columns))
 
 

@@ -53,7 +53,8 @@ UNIFIED_HISTORY = query(
 SPARSE_HISTORY = query(
     METER_VALUES,
     """
-    SELECT building_id, reading_ts AS cell_ts, 'meter' AS family, meter AS cell_name, wh AS cell_value
+    SELECT building_id, reading_ts AS cell_ts, 'meter' AS family, meter AS cell_name,
+        wh AS cell_value
     FROM meter_values
     UNION ALL
     SELECT building_id, sample_ts, 'climate', sensor, reading
@@ -83,7 +84,8 @@ ENCODE_HISTORY_MESSAGES = query(
     ),
     printed AS (
         SELECT *, replace(split_part(abs(wh)::VARCHAR, 'e', 1), '.', '') AS digits,
-            TRY_CAST(split_part(wh::VARCHAR, 'e', 2) AS INT) AS exponent, IF(wh < 0, '-', '') AS minus
+            TRY_CAST(split_part(wh::VARCHAR, 'e', 2) AS INT) AS exponent,
+            IF(wh < 0, '-', '') AS minus
         FROM fields
     ),
     spelled AS (

@@ -23,10 +23,10 @@ def merge_messages_into_history(spark: SparkSession, data_dir: str) -> DataFrame
     history = dated_history(spark, f"{folder}/history")
     rejects = Table(spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES)
     jobs.merge_readings(history, data.readings())
-    jobs.merge_messages(history, data.table("meter_messages"), data.layouts(), rejects)
-    origin = F.when(F.isnull("message_id"), "history").otherwise("message")
+    jobs.merge_messages(history, data.messages(), data.layouts(), rejects)
+    origin = F.when(F.isnull("message_id"), "history").otherwise("message").alias("origin")
     return history.read().select(
-        "building_id", "reading_ts", "arrival_ts", finite("gen").alias("gen"), origin.alias("origin")
+        "building_id", "reading_ts", "arrival_ts", finite("gen").alias("gen"), origin
     )
 
 
@@ -65,7 +65,7 @@ def reprocess_unknown_buildings(spark: SparkSession, data_dir: str) -> DataFrame
     data, folder = Dataset(spark, data_dir), new_folder(spark, "reprocess")
     rejects = Table(spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES)
     history = BuildingHistory(spark, f"{folder}/history")
-    jobs.quarantine_once(rejects, parse_readings(data.table("meter_messages"), data.layouts()))
+    jobs.quarantine_once(rejects, parse_readings(data.messages(), data.layouts()))
     jobs.reprocess_unknown_buildings(rejects, history, data.layouts(), data.exports())
     values = meter_rows(history.read())
     return values.select("message_id", "meter", "building_id", "reading_ts", "wh", "export_id")

@@ -17,7 +17,8 @@ MERGE_MESSAGES_INTO_HISTORY = query(
     SELECT * EXCLUDE (message_id) FROM (
         SELECT building_id, reading_ts, arrival_ts, gen, 'message' AS origin, message_id FROM valid
         UNION ALL
-        SELECT building_id, reading_ts, arrival_ts, {FINITE_GEN}, 'history', NULL FROM meter_readings
+        SELECT building_id, reading_ts, arrival_ts, {FINITE_GEN}, 'history', NULL
+        FROM meter_readings
     )
     QUALIFY row_number() OVER (
         PARTITION BY building_id, reading_ts
@@ -43,7 +44,8 @@ BACKFILL_HISTORY_FROM_EXPORTS = query(
 
 COMPACT_HISTORY = f"""
     SELECT building_id, reading_ts::DATE AS reading_date, sum(n_rows)::BIGINT AS rows_before,
-        count(*) AS rows_after, count(*) FILTER (n_different > 1) AS n_conflicts, sum(kept) AS gen_sum
+        count(*) AS rows_after, count(*) FILTER (n_different > 1) AS n_conflicts,
+        sum(kept) AS gen_sum
     FROM (
         SELECT building_id, reading_ts, count(*) AS n_rows, count(DISTINCT value) AS n_different,
             list(value ORDER BY arrival_ts DESC NULLS LAST, value DESC NULLS LAST)[1] AS kept

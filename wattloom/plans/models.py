@@ -53,7 +53,9 @@ def temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.temperature_response(data.readings(), data.table("climate_samples"))
 
 
-def impute_main_meter(spark: SparkSession, data_dir: str, held_out: str = "2024-11-03") -> DataFrame:
+def impute_main_meter(
+    spark: SparkSession, data_dir: str, held_out: str = "2024-11-03"
+) -> DataFrame:
     """Estimates of missing main-meter values, and of those on the date `held_out` as a test."""
     readings = Dataset(spark, data_dir).readings()
     return prediction.impute_main_meter(readings, date.fromisoformat(held_out))

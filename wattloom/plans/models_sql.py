@@ -4,12 +4,12 @@ from wattloom.plans.common_sql import WHOLE_VALUES, query
 
 CLIPPED_BASELINE = query(
     WHOLE_VALUES,
-    "kept_0 AS MATERIALIZED (SELECT building_id, whole::HUGEINT AS x, 0 AS n_rounds FROM whole_values)",
+    "kept_0 AS (SELECT building_id, whole::HUGEINT AS x, 0 AS n_rounds FROM whole_values)",
     *(
         f"""
         kept_{step + 1} AS MATERIALIZED (
-            SELECT building_id, x, n_rounds + (count(*) OVER (PARTITION BY building_id) < n)::INT
-                AS n_rounds
+            SELECT building_id, x,
+                n_rounds + (count(*) OVER (PARTITION BY building_id) < n)::INT AS n_rounds
             FROM kept_{step} JOIN (
                 SELECT building_id, count(*) AS n, sum(x) AS total, sum(x * x) AS squares
                 FROM kept_{step} GROUP BY ALL
@@ -42,7 +42,8 @@ TEMPERATURE_RESPONSE = query(
     fits AS (
         SELECT building_id, count(*)::INT AS n_days, avg(x) AS mean_x, avg(y) AS mean_y,
             max(y) - min(y) >= 0.001 AS y_varies, corr(x, y) AS r,
-            CASE WHEN max(x) - min(x) >= 0.001 THEN IF(y_varies, covar_pop(x, y) / var_pop(x), 0) END
+            CASE WHEN max(x) - min(x) >= 0.001
+                THEN IF(y_varies, covar_pop(x, y) / var_pop(x), 0) END
                 AS slope
         FROM days GROUP BY building_id HAVING count(*) >= 3
     )""",

@@ -42,7 +42,7 @@ def submeter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_topic_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of readings that the history and the topic share, miss or disagree on."""
     data = Dataset(spark, data_dir)
-    sent = valid_readings(data.table("meter_messages"), data.layouts())
+    sent = valid_readings(data.messages(), data.layouts())
     return quality.reconcile(data.readings(), sent)
 
 

@@ -12,7 +12,8 @@ from wattloom.plans.common_sql import (
 
 _NEIGHBOURS = """
     neighbours AS (
-        SELECT *, lead(slot_start) OVER in_time AS next_start, lead(load_wh) OVER in_time AS next_wh,
+        SELECT *, lead(slot_start) OVER in_time AS next_start,
+            lead(load_wh) OVER in_time AS next_wh,
             (epoch_us(next_start) - epoch_us(slot_start)) // 900000000 - 1 AS n_missing
         FROM loads WINDOW in_time AS (PARTITION BY building_id ORDER BY slot_start)
     )"""
@@ -61,7 +62,8 @@ STUCK_METER_RUNS = query(
     SLOT_LOADS,
     _NEIGHBOURS,
     """
-    SELECT building_id, min(slot_start) AS run_start, max(slot_start) + INTERVAL 15 MINUTE AS run_end,
+    SELECT building_id, min(slot_start) AS run_start,
+        max(slot_start) + INTERVAL 15 MINUTE AS run_end,
         count(*) AS n_slots, min(load_wh) AS load_wh
     FROM (
         SELECT *, count(*) FILTER (n_missing > 0 OR next_wh != load_wh)
@@ -79,7 +81,8 @@ SUBMETER_BALANCE = query(
         count(*) FILTER (excess > 0) AS n_violations, max(excess)::BIGINT AS worst_excess_wh,
         first(reading_ts ORDER BY excess DESC, reading_ts) AS worst_ts
     FROM (
-        SELECT *, list_sum([trunc(s.wh)::BIGINT FOR s IN subs IF abs(s.wh) < 1e15]) - whole AS excess
+        SELECT *,
+            list_sum([trunc(s.wh)::BIGINT FOR s IN subs IF abs(s.wh) < 1e15]) - whole AS excess
         FROM whole_values
     )
     WHERE excess IS NOT NULL GROUP BY ALL HAVING n_violations > 0
@@ -113,7 +116,8 @@ ARRIVAL_LAG_PROFILE = query(
     ),
     compared AS (
         SELECT *, max(read) FILTER (timed) OVER (
-            PARTITION BY building_id ORDER BY arrived RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            PARTITION BY building_id ORDER BY arrived
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) - read AS behind
         FROM lags
     )""",
@@ -122,7 +126,8 @@ ARRIVAL_LAG_PROFILE = query(
         sorted[(99 * n_timed + 99) // 100] AS lag_p99_us, n_behind, max_behind_us
     FROM (
         SELECT building_id, count(*) FILTER (NOT timed) AS n_clock_faults,
-            count(*) FILTER (timed) AS n_timed, list_sort(list(arrived - read) FILTER (timed)) AS sorted,
+            count(*) FILTER (timed) AS n_timed,
+            list_sort(list(arrived - read) FILTER (timed)) AS sorted,
             count(*) FILTER (timed AND behind > 0) AS n_behind,
             greatest(max(behind) FILTER (timed), 0) AS max_behind_us
         FROM compared GROUP BY building_id
@@ -136,7 +141,8 @@ COMPARE_TIME_BASES = query(
         f"""
         by_{base} AS (
             SELECT window_start, building_id, count(*) AS n, {rounded_mean("whole")} AS average
-            FROM {in_windows("whole_values", f"{base}_ts")} WHERE arrival_ts IS NOT NULL GROUP BY ALL
+            FROM {in_windows("whole_values", f"{base}_ts")} WHERE arrival_ts IS NOT NULL
+            GROUP BY ALL
         )"""
         for base in ("arrival", "reading")
     ),

@@ -1,7 +1,8 @@
 """All queries by name."""
 
-import inspect
 from collections.abc import Callable
+from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,14 +15,32 @@ from wattloom.plans import (
     maintenance,
     models,
     quality,
+    steps,
     streams,
 )
 
-_MODULES = (exports, catalog, streams, averages, history, maintenance, quality, energy, models)
+_MODULES = (
+    streams,
+    exports,
+    catalog,
+    averages,
+    history,
+    maintenance,
+    quality,
+    energy,
+    models,
+    steps,
+)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name and in order of definition."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES: dict[str, Callable[..., DataFrame]] = public_functions(*_MODULES)

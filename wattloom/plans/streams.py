@@ -51,8 +51,9 @@ def resume_meter_stream(
         job.run()
         return job
 
-    for is_after_stop in deliver_in_instalments(messages, topic, F.col("arrival_ts") >= instant(stop_at)):
-        if not is_after_stop:
+    is_after_stop = F.col("arrival_ts") >= instant(stop_at)
+    for instalment in deliver_in_instalments(messages, topic, is_after_stop):
+        if instalment == 0:
             run(CATCH_UP)
     job = run(TO_THE_END)
 
@@ -107,7 +108,9 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.read().select("message_id", "arrival_ts", "reason", size)
 
 
-def publish_mean_messages(spark: SparkSession, data_dir: str, size: int = DEFAULT_WINDOW) -> DataFrame:
+def publish_mean_messages(
+    spark: SparkSession, data_dir: str, size: int = DEFAULT_WINDOW
+) -> DataFrame:
     """The fields of the messages that subscribers of the means topic receive."""
     job, topic, catalog = _job_over_topic(spark, data_dir)
     means_topic = ingest.publish_means(job, topic, catalog, Windows(size))

@@ -46,7 +46,9 @@ STREAM_LAYOUT_ADDITIONS = query(
     """
     additions AS (
         SELECT * FROM layout_additions JOIN layouts USING (building_id) WHERE meter NOT IN meters
-        QUALIFY row_number() OVER (PARTITION BY building_id, meter ORDER BY effective_ts, change_id) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY building_id, meter ORDER BY effective_ts, change_id
+        ) = 1
     ),
     with_own_layout AS (
         SELECT m.*, l.meters || coalesce((
@@ -129,7 +131,9 @@ STREAM_CLOSED_WINDOWS = query(
     """,
 )
 
-STREAM_TUMBLING_PANES = query(VALID_MESSAGES, panes_of("valid", "arrival_ts, message_id"), "FROM panes")
+STREAM_TUMBLING_PANES = query(
+    VALID_MESSAGES, panes_of("valid", "arrival_ts, message_id"), "FROM panes"
+)
 
 UPSERT_METER_AVERAGES = query(
     VALID_MESSAGES,
@@ -144,7 +148,9 @@ STREAM_DEDUPLICATE_READINGS = query(
     VALID_MESSAGES,
     """
     SELECT building_id, reading_ts, message_id, arrival_ts, gen FROM valid
-    QUALIFY row_number() OVER (PARTITION BY building_id, reading_ts ORDER BY arrival_ts, message_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY building_id, reading_ts ORDER BY arrival_ts, message_id
+    ) = 1
     """,
 )
 

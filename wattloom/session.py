@@ -1,27 +1,54 @@
-"""A Spark session with the settings that suit these jobs. Results don't depend on them."""
+"""Settings that make these jobs faster. Any that the session already has take precedence."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has statistics, so time filters skip pages.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a skewed join even where that costs a later step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has a local master."""
+    return spark.sparkContext.master.startswith("local")
 
-def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
-    """Apply those settings that the session has no value for, and return their names."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    return missing
+
+def recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """What `build_session` sets for good, and what writes and streams use while they run."""
+    settings = {
+        # Unlike the default INT96, this type has statistics, so time filters skip pages.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Split a skewed join even where that costs a later step another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # The JVM never compiles longer methods, which Spark generates for very wide tables.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
+    if runs_on_one_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = cores
+        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+    return settings
 
 
 def build_session(app_name: str = "wattloom", settings: dict | None = None) -> SparkSession:
-    """Start or join a session. `settings` and `spark-submit --conf` override the recommended ones."""
+    """Start or join a session that shows times in UTC and has the recommended settings."""
     spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
-    apply_defaults(spark, RECOMMENDED_SETTINGS)
+    _fill_in(spark, {"spark.sql.session.timeZone": "UTC", **recommended_settings(spark)})
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, extra: dict[str, str] | None = None) -> Iterator[None]:
+    """Within a block, use the recommended and `extra` settings where the session has none."""
+    applied = _fill_in(spark, recommended_settings(spark) | (extra or {}))
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _fill_in(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.catalog import layouts_of
+from wattloom.operators.catalog import layouts_of, with_additions
 from wattloom.sources import files, schemas
+from wattloom.sources.tables import read_rows
 
 _STRICT = {"mode": "FAILFAST"}
 
@@ -33,10 +34,13 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
         entries = F.from_json("value", f"array<struct<fields: {schemas.SCHEMA_FIELDS}>>", _STRICT)
         listed = spark.read.text(path, wholetext=True).select(F.posexplode(entries))
         return listed.selectExpr("pos + 1L AS building_id", "col.fields AS schema_fields")
-    reader = spark.read.schema(f"building_id bigint, fields {schemas.SCHEMA_FIELDS}")
+    reader = spark.read.schema(schemas.CATALOG_AS_JSON)
     return reader.options(**_STRICT).json(path).withColumnRenamed("fields", "schema_fields")
 
 
-def read_layouts(spark: SparkSession, path: str) -> DataFrame:
-    """Load a catalog as `(building_id, meters)`."""
-    return layouts_of(read_catalog(spark, path))
+def read_layouts(spark: SparkSession, path: str, additions: str | None = None) -> DataFrame:
+    """Load a catalog as layouts, extended by a table of meters that were added by hand."""
+    layouts = layouts_of(read_catalog(spark, path))
+    if additions:
+        return with_additions(layouts, read_rows(spark, additions, schemas.LAYOUT_ADDITIONS))
+    return layouts

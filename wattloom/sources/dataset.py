@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.catalog import layouts_of
-from wattloom.operators.skew import with_row_tag
+from wattloom.operators.skew import spread, with_row_tag
 from wattloom.sources import schemas
 
 TABLES = {
@@ -43,6 +43,10 @@ class Dataset:
         """The stored history."""
         return self.table("meter_readings")
 
+    def messages(self, topic: str = "meter_messages") -> DataFrame:
+        """A stored topic."""
+        return spread(self.table(topic), "message_id")
+
     def layouts(self) -> DataFrame:
         """Each building's meters in wire order."""
         return layouts_of(self.table("building_layouts"))

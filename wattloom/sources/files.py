@@ -12,8 +12,12 @@ from pyspark.sql import SparkSession
 _HIDDEN = ("_", ".")
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
     system, location = _locate(spark, path)
@@ -39,20 +49,20 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> lis
     system, location = _locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return sorted(status.getPath().getName() for status in system.listStatus(location, wanted))
+    entries = system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
-def leading_bytes(spark: SparkSession, path: str, count: int = 256) -> bytes:
+def leading_bytes(spark: SparkSession, path: str) -> bytes:
     """The start of a file, or of one data file under a folder, to tell its format."""
     system, location = _locate(spark, path)
     if not system.isDirectory(location):
         with closing(system.open(location)) as stream:
-            return bytes(stream.readNBytes(count))
+            return bytes(stream.readNBytes(256))
     entries = system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not name.startswith(_HIDDEN) and (start := leading_bytes(spark, f"{path}/{name}", count)):
+        if not name.startswith(_HIDDEN) and (start := leading_bytes(spark, f"{path}/{name}")):
             return start
     return b""
 

@@ -14,6 +14,7 @@ from wattloom.sources.tables import Partitioning, Table, by_date
 DEFAULT_BUCKETS = 8
 MAX_BUCKETS = 16_384
 _BUCKET_BYTES = 1 << 30
+_BUCKET_NOTE = "_buckets"
 
 
 def buckets_for(readings: DataFrame) -> int:
@@ -30,12 +31,16 @@ class BuildingHistory(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._bucket_note = f"{path}/_buckets"
+        self._bucket_note = f"{path}/{_BUCKET_NOTE}"
         if files.exists(spark, self._bucket_note):
             buckets = int(files.read_note(spark, self._bucket_note))
         self.buckets = buckets
         partitioning = Partitioning(
-            "bucket", "int", lambda: self._bucket(F.col("building_id")), ("building_id", "reading_ts")
+            "bucket",
+            "int",
+            lambda: self._bucket(F.col("building_id")),
+            sort_by=("building_id", "reading_ts"),
+            gather=buckets > DEFAULT_BUCKETS,
         )
         super().__init__(spark, path, schemas.HISTORY, partitioning)
 
@@ -61,6 +66,12 @@ def dated_history(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.HISTORY, by_date("reading_ts"))
 
 
+def open_history(spark: SparkSession, path: str) -> Table:
+    """A history in the layout that it was written in; by date if it is new."""
+    by_building = files.exists(spark, f"{path}/{_BUCKET_NOTE}")
+    return BuildingHistory(spark, path) if by_building else dated_history(spark, path)
+
+
 def cell_store(spark: SparkSession, path: str) -> Table:
     """Single values of any meter or sensor, stored by date and ordered by building and time."""
     return Table(spark, path, schemas.CELLS, by_date("cell_ts", "cell_date"))

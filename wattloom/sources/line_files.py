@@ -5,13 +5,16 @@ as lines, and `wattloom.operators.wide` binds each line to its file's header.
 
 A source is a Parquet table of lines, or plain or gzip text. A text file called `<number>.<suffix>`
 has that number as its id, and so have the parts in a folder `<name>_id=<number>`, which together
-form one file. Any other file gets an id from its path.
+form one file. Any other file gets an id from its path. Text is numbered once and kept in the
+working folder, since jobs read headers and data lines separately.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.session import default_settings
 from wattloom.sources import files, schemas
+from wattloom.sources.workspace import materialize
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +22,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     if files.holds_parquet(spark, path):
         lines = spark.read.schema(schemas.EXPORT_LINES).parquet(path)
         return lines.withColumnRenamed("export_id", "file_id")
-    return read_text_lines(spark, path)
+    return materialize(read_text_lines(spark, path), "export-lines")
 
 
 def read_archive(spark: SparkSession, path: str, first_building_id: int = 1) -> DataFrame:
@@ -30,8 +33,8 @@ def read_archive(spark: SparkSession, path: str, first_building_id: int = 1) ->
     if files.holds_parquet(spark, path):
         lines = spark.read.schema(schemas.ARCHIVE_LINES).parquet(path)
         return lines.withColumnRenamed("archive_id", "file_id")
-    first = F.lit(first_building_id).cast("long")
-    return read_text_lines(spark, path).withColumn("first_building_id", first)
+    lines = materialize(read_text_lines(spark, path), "archive-lines")
+    return lines.withColumn("first_building_id", F.lit(first_building_id).cast("long"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +43,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered within the block that Spark read them from, and then moved up by the
     number of lines in the file's earlier blocks.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    with default_settings(spark):
+        text = spark.read.text(path, lineSep="\n")
+    lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -77,6 +82,10 @@ def write_text_lines(
     out as several parts, which form the file when joined in name order.
     """
     keys = ["file_id", *order]
-    ordered = lines.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = ordered.select("file_id", "line_text").write.partitionBy("file_id")
-    writer.text(path, compression=compression)
+    spark = lines.sparkSession
+    with default_settings(spark):
+        # Opening files costs more than their bytes suggest, so tasks must not be merged by size.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = lines.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+        writer = ordered.select("file_id", "line_text").write.partitionBy("file_id")
+        writer.text(path, compression=compression)

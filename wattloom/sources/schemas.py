@@ -12,6 +12,8 @@ REJECTED_MESSAGES = f"{MESSAGES}, reason string"
 
 SCHEMA_FIELDS = "array<struct<name: string, type: string, mode: string>>"
 CATALOG = f"building_id bigint, schema_fields {SCHEMA_FIELDS}"
+CATALOG_AS_JSON = f"building_id bigint, fields {SCHEMA_FIELDS}"
+LAYOUTS = "building_id bigint, meters array<string>"
 LAYOUT_ADDITIONS = "change_id bigint, building_id bigint, effective_ts timestamp, meter string"
 
 EXPORT_LINES = "export_id bigint, line_no bigint, line_text string"

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattloom.functions.times import utc_date
+from wattloom.session import default_settings
 from wattloom.sources import files
 from wattloom.sources.workspace import cached
 
@@ -32,16 +33,21 @@ _REMEMBERED_LABELS = 100
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A derived folder column, and the order of rows in each file."""
+    """A derived folder column, and the order of rows in each file.
+
+    With `gather`, a shuffle brings each folder's rows together. Without it every task writes a
+    file to every folder, which is cheaper as long as the folders are few.
+    """
 
     column: str
     data_type: str
     value: Callable[[], Column]
     sort_by: tuple[str, ...]
+    gather: bool = True
 
-    def values_in(self, rows: DataFrame) -> list:
+    def values_in(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into: one value per folder, not per row."""
-        return [row[0] for row in rows.select(self.value()).distinct().collect()]
+        return [row[0] for row in rows.select(self.value().cast("string")).distinct().collect()]
 
 
 def by_date(time_column: str, column: str = "reading_date") -> Partitioning:
@@ -135,7 +141,10 @@ class Table:
         return [f"{self.path}/{leaf}" for leaf in leaves if leaf not in current]
 
     def _parts(self) -> list[str]:
-        return files.list_names(self.spark, self.path, f"{_PART}*")
+        names = files.list_names(self.spark, self.path)
+        if strangers := [name for name in names if not name.startswith(_PART)]:
+            raise ValueError(f"{self.path} is not a table of parts: it holds {strangers[0]}")
+        return names
 
     def _manifest(self) -> _Manifest:
         """The last revision's manifest, extended by the parts appended since."""
@@ -177,7 +186,8 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(f"{schema}, part string").option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        with default_settings(self.spark):
+            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.select(*StructType.fromDDL(schema).names)
 
     def _revise(self, last: _Manifest, rows: DataFrame, kept: list[str], label: str | None) -> None:
@@ -192,19 +202,17 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         present = set(rows.columns)
         columns = [name for name in StructType.fromDDL(self.schema).names if name in present]
-        if self.partitioning:
-            column = self.partitioning.column
-            # Rebalancing gathers each folder's rows into few files, yet splits a crowded folder
-            # over as many tasks as its size calls for.
-            writer = (
-                rows.select(*columns, self.partitioning.value().alias(column))
-                .hint("rebalance", column)
-                .sortWithinPartitions(column, *self.partitioning.sort_by)
-                .write.partitionBy(column)
-            )
+        if layout := self.partitioning:
+            rows = rows.select(*columns, layout.value().alias(layout.column))
+            if layout.gather:
+                # Unlike `repartition`, this splits a crowded folder over as many tasks as it needs.
+                rows = rows.hint("rebalance", layout.column)
+            rows = rows.sortWithinPartitions(layout.column, *layout.sort_by)
+            writer = rows.write.partitionBy(layout.column)
         else:
             writer = rows.select(*columns).write
-        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(folder)
+        with default_settings(rows.sparkSession):
+            writer.option("maxRecordsPerFile", self.rows_per_file).parquet(folder)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

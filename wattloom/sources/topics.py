@@ -7,7 +7,7 @@ is installed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.sources import schemas
+from wattloom.sources import files, schemas
 from wattloom.sources.tables import Table, no_rows
 
 _KAFKA = "kafka://"
@@ -15,6 +15,11 @@ _KAFKA = "kafka://"
 _OFFSET_BITS = 48
 
 
+def is_kafka(topic: str) -> bool:
+    """Whether the topic lies in Kafka instead of a folder."""
+    return topic.startswith(_KAFKA)
+
+
 def _kafka_address(topic: str) -> tuple[dict[str, str], str]:
     brokers, _, name = topic.removeprefix(_KAFKA).partition("/")
     if not (brokers and name):
@@ -44,7 +49,7 @@ def follow_folder(
 
 def read_messages(spark: SparkSession, topic: str, files_per_batch: int | None = None) -> DataFrame:
     """Subscribe to a topic from its first message."""
-    if topic.startswith(_KAFKA):
+    if is_kafka(topic):
         brokers, name = _kafka_address(topic)
         reader = spark.readStream.format("kafka").options(**brokers)
         return from_kafka_records(reader.load(subscribe=name, startingOffsets="earliest"))
@@ -69,7 +74,7 @@ def publish(
 
     A folder takes each label once, so a retry doubles nothing. Kafka delivery is at least once.
     """
-    if topic.startswith(_KAFKA):
+    if is_kafka(topic):
         brokers, name = _kafka_address(topic)
         records = messages.select(F.col("payload").alias("value"))
         records.write.format("kafka").options(**brokers).save(topic=name)
@@ -78,7 +83,7 @@ def publish(
 
 
 def published(spark: SparkSession, topic: str, schema: str = schemas.MESSAGES) -> DataFrame:
-    """What `publish` has put into a topic folder so far. Kafka keeps no such record."""
-    if topic.startswith(_KAFKA):
+    """The messages that a topic folder holds now. Empty for a new folder, and for Kafka."""
+    if is_kafka(topic) or not files.exists(spark, topic):
         return no_rows(spark, schema)
-    return Table(spark, topic, schema).read()
+    return spark.read.schema(schema).parquet(topic, recursiveFileLookup=True)

@@ -7,12 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from wattloom.session import default_settings, runs_on_one_machine
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session has a local master."""
-    return spark.sparkContext.master.startswith("local")
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,7 +41,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    with default_settings(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import HOUR, add_seconds
-from wattloom.operators.averages import Windows, main_meter, mean_by_building
-from wattloom.operators.messages import valid_readings
+from wattloom.operators.averages import Windows
 from wattloom.operators.panes import OPEN_WINDOWS, PANES, PaneRule, advance_panes, closing_panes
 from wattloom.sources import schemas
-from wattloom.sources.catalog_files import read_layouts
 from wattloom.sources.tables import Table
 from wattloom.sources.workspace import cached
+from wattloom.streaming.ingest import for_closed_means
 from wattloom.streaming.job import StreamJob
 
 
@@ -24,11 +23,9 @@ def closed_window_mean(
     every other building's windows early.
     """
     closed = job.table("closed_windows", schemas.MEANS)
-    values = main_meter(job.readings(topic, catalog))
-    credible = values.where(F.col("reading_ts") <= add_seconds("arrival_ts", max_lead))
-    job.for_closed_windows(
-        "closed_windows", credible, windows, "reading_ts", mean_by_building, closed.append
-    )
+    is_credible = F.col("reading_ts") <= add_seconds("arrival_ts", max_lead)
+    readings = job.readings(topic, catalog).where(is_credible)
+    for_closed_means(job, "closed_windows", readings, windows, closed.append, "reading_ts")
     return closed
 
 
@@ -40,25 +37,23 @@ def tumbling_panes(job: StreamJob, topic: str, catalog: str, rule: PaneRule = Pa
     """
     panes = job.table("panes", PANES)
     open_windows = job.table("open_windows", OPEN_WINDOWS)
-    layouts = read_layouts(job.spark, catalog)
 
-    def write(messages: DataFrame, label: str) -> None:
-        tagged = messages.withColumn("row_tag", F.monotonically_increasing_id())
-        with cached(valid_readings(tagged, layouts).drop("subs")) as readings:
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(batch.withColumn("row_tag", F.spark_partition_id())) as readings:
             before = open_windows.properties().get("clock")
-            now = readings.agg(F.greatest(F.max(F.unix_micros("arrival_ts")), F.lit(before))).first()[0]
-            if now is None:
-                return
-            fired, still_open = advance_panes(readings, open_windows.read(), rule, before, now)
-            # Panes go first: until the totals are replaced, a retry computes the same panes.
-            panes.append(fired, label)
-            open_windows.replace(still_open, label, clock=now)
+            clock = F.greatest(F.max(F.unix_micros("arrival_ts")), F.lit(before))
+            if (now := readings.agg(clock).first()[0]) is not None:
+                fired, still_open = advance_panes(readings, open_windows.read(), rule, before, now)
+                # Panes go first: until the totals are replaced, a retry computes the same panes.
+                panes.append(fired, label)
+                open_windows.replace(still_open, label, clock=now, last_batch=label)
 
     def close_all() -> None:
         remaining = open_windows.read()
-        panes.append(closing_panes(remaining, rule), f"end-{open_windows.properties().get('clock')}")
-        open_windows.replace(remaining.limit(0))
+        label = f"{open_windows.properties().get('last_batch', 'empty')}-end"
+        panes.append(closing_panes(remaining, rule), label)
+        open_windows.replace(remaining.limit(0), label)
 
-    job.for_each_batch("panes", job.messages(topic), write)
+    job.for_each_batch("panes", job.readings(topic, catalog).drop("subs"), write)
     job.at_end_of_input(close_all)
     return panes

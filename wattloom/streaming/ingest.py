@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.averages import Windows, average_rows, main_meter, mean_by_building
-from wattloom.operators.catalog import with_additions
 from wattloom.operators.messages import (
     accepted,
     encode_averages,
@@ -15,7 +14,7 @@ from wattloom.operators.messages import (
 from wattloom.sources import schemas
 from wattloom.sources.catalog_files import read_layouts
 from wattloom.sources.history import DEFAULT_BUCKETS, BuildingHistory
-from wattloom.sources.tables import Table, read_rows
+from wattloom.sources.tables import Table
 from wattloom.sources.topics import as_messages, publish
 from wattloom.sources.workspace import cached
 from wattloom.streaming.job import BatchWriter, StreamJob
@@ -28,22 +27,22 @@ def ingest_meter_stream(
     windows: Windows = Windows(),
     rounding: str = "half_up",
     buckets: int = DEFAULT_BUCKETS,
+    time_column: str = "arrival_ts",
 ) -> Table:
     """Feed the `history`, the `rejects`, the `averages` table and the `means_topic`.
 
     History and means are separate queries, so a slow history write never delays a live average.
-    Returns the averages table.
+    Windows go by arrival time, which comes from the broker: on `reading_ts`, one wrong clock
+    could push the watermark past everyone else's data. Returns the averages table.
     """
     store_history(job, topic, catalog, buckets=buckets)
     averages = averages_table(job)
 
     def write(closed: DataFrame, label: str) -> None:
-        with cached(closed) as means:
-            if means.count():
-                averages.append(average_rows(means, rounding), label)
-                publish_averages(means, job.path("means_topic"), label)
+        averages.append(average_rows(closed, rounding), label)
+        publish_averages(closed, job.path("means_topic"), label)
 
-    for_arrival_means(job, "means", topic, catalog, windows, write)
+    for_closed_means(job, "means", job.readings(topic, catalog), windows, write, time_column)
     return averages
 
 
@@ -61,10 +60,7 @@ def store_history(
     history = BuildingHistory(job.spark, job.path("history"), buckets)
 
     def write(messages: DataFrame, label: str) -> None:
-        layouts = read_layouts(job.spark, catalog)
-        if additions:
-            requests = read_rows(job.spark, additions, schemas.LAYOUT_ADDITIONS)
-            layouts = with_additions(layouts, requests)
+        layouts = read_layouts(job.spark, catalog, additions)
         with cached(parse_readings(messages, layouts)) as parsed:
             history.append(accepted(parsed), label)
             rejects_table(job).append(rejected(parsed), label)
@@ -88,7 +84,7 @@ def publish_means(job: StreamJob, topic: str, catalog: str, windows: Windows = W
     def write(closed: DataFrame, label: str) -> None:
         publish_averages(closed, means_topic, label)
 
-    for_arrival_means(job, "means", topic, catalog, windows, write)
+    for_closed_means(job, "means", job.readings(topic, catalog), windows, write)
     return means_topic
 
 
@@ -105,16 +101,17 @@ def load_mean_messages(job: StreamJob, means_topic: str, rounding: str = "half_u
     return averages
 
 
-def for_arrival_means(
-    job: StreamJob, name: str, topic: str, catalog: str, windows: Windows, write: BatchWriter
+def for_closed_means(
+    job: StreamJob,
+    name: str,
+    readings: DataFrame,
+    windows: Windows,
+    write: BatchWriter,
+    time_column: str = "arrival_ts",
 ) -> None:
-    """Hand `write` the main-meter means of closed windows over arrival time.
-
-    Arrival time comes from the broker, so a building with a wrong clock cannot push the watermark
-    past everyone else's data.
-    """
-    values = main_meter(job.readings(topic, catalog))
-    job.for_closed_windows(name, values, windows, "arrival_ts", mean_by_building, write)
+    """Add a query that hands `write` the main-meter mean of each window once it has closed."""
+    values = main_meter(readings)
+    job.for_closed_windows(name, values, windows, time_column, mean_by_building, write)
 
 
 def publish_averages(means: DataFrame, topic: str, label: str | None = None) -> None:

@@ -10,23 +10,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.times import DAY, as_utc
+from wattloom.functions.times import DAY, add_micros, as_utc
 from wattloom.operators.averages import Windows
 from wattloom.operators.messages import valid_readings
-from wattloom.session import apply_defaults
+from wattloom.operators.skew import spread
+from wattloom.session import default_settings, runs_on_one_machine
 from wattloom.sources import files
 from wattloom.sources.catalog_files import read_layouts
 from wattloom.sources.tables import Partitioning, Table
-from wattloom.sources.topics import read_messages
-from wattloom.sources.workspace import runs_on_one_machine
+from wattloom.sources.topics import is_kafka, read_messages
+from wattloom.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 # Takes a micro-batch and a label that is the same whenever that batch is repeated.
 BatchWriter = Callable[[DataFrame, str], object]
 
-# Seconds in a span longer than any that four-digit years can express.
+DEFAULT_DELAY = 60
+
+# Seconds: more than lie between the year 0 and the epoch, and more than four-digit years span.
+_BEFORE_EPOCH = 2_000 * 365 * DAY
 _AEON = 20_000 * 365 * DAY
+_END_OF_TIME = 2 * _AEON
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
@@ -43,7 +48,7 @@ class RunMode:
 
     interval: str | None = None
     files_per_batch: int | None = None
-    delay: int | None = 60
+    delay: int | None = DEFAULT_DELAY
     final: bool = False
 
     def __post_init__(self):
@@ -69,6 +74,7 @@ class StreamJob:
         self._paths = paths
         self._queries: dict[str, tuple[DataFrame, BatchWriter]] = {}
         self._closing_steps: list[Callable[[], object]] = []
+        self._started: list[StreamingQuery] = []
 
     def path(self, name: str) -> str:
         """Where the output with this name lies."""
@@ -80,7 +86,10 @@ class StreamJob:
 
     def messages(self, topic: str) -> DataFrame:
         """Subscribe to a topic."""
-        return read_messages(self.spark, topic, self.mode.files_per_batch)
+        messages = read_messages(self.spark, topic, self.mode.files_per_batch)
+        if self.mode.interval or is_kafka(topic):
+            return messages
+        return spread(messages, "message_id", n_bytes=files.total_bytes(self.spark, topic))
 
     def readings(self, topic: str, catalog: str) -> DataFrame:
         """Subscribe to the well-formed readings of a topic."""
@@ -110,16 +119,27 @@ class StreamJob:
         beats = self.spark.readStream.text(self._heartbeats()).select(
             F.timestamp_seconds(F.col("value").cast("long")).alias(time_column)
         )
-        rows = readings.select(time_column, "building_id", "gen")
+        rows = readings.select(time_column, "building_id", "gen").unionByName(
+            beats, allowMissingColumns=True
+        )
+        # Spark's watermark starts at 1970, and a meter whose clock was reset can state an earlier
+        # time. So its times are moved ahead by whole periods, and moved back in the result.
+        ahead = 0 if time_column == "arrival_ts" else windows.whole_periods(_BEFORE_EPOCH)
         delay = _AEON if self.mode.delay is None else self.mode.delay
-        timed = rows.unionByName(beats, allowMissingColumns=True).withWatermark(
+        timed = rows.withColumn(time_column, add_micros(time_column, ahead)).withWatermark(
             time_column, f"{delay} seconds"
         )
-        self.for_each_batch(
-            name,
-            aggregate(timed, windows.over(time_column)),
-            lambda closed, label: write(closed.where("building_id IS NOT NULL"), label),
-        )
+        results = aggregate(timed, windows.over(time_column))
+
+        def emit(batch: DataFrame, label: str) -> None:
+            # Spark saves the windows' state only if the batch is read in full, once. A writer may
+            # read it twice, or skip it as a repeat.
+            moved_back = batch.withColumn("window_start", add_micros("window_start", -ahead))
+            with cached(moved_back.where("building_id IS NOT NULL")) as closed:
+                if closed.count():
+                    write(closed, label)
+
+        self.for_each_batch(name, results, emit)
 
     def at_end_of_input(self, step: Callable[[], object]) -> None:
         """Add a step that follows the last batch of a final run."""
@@ -134,39 +154,45 @@ class StreamJob:
 
     def run(self) -> None:
         """Run all queries until the mode says to stop. If one fails, all are stopped."""
-        if self.mode.final:
-            if self.mode.files_per_batch:
-                # The last heartbeat must not overtake input that waits for a later batch.
-                self._run_queries()
-            self._beat(2 * _AEON)
+        if not self.mode.final:
+            if files.exists(self.spark, self._heartbeat_file(_END_OF_TIME)):
+                raise RuntimeError("a final run has closed all windows: use a new checkpoint")
+            self._run_queries()
+            return
+        if self.mode.files_per_batch:
+            # The last heartbeat must not overtake input that waits for a later batch.
+            self._run_queries()
+        self._beat(_END_OF_TIME)
         self._run_queries()
-        if self.mode.final:
-            for step in self._closing_steps:
-                step()
+        for step in self._closing_steps:
+            step()
+
+    def stop(self) -> None:
+        """End `run` from another thread. The next run repeats any batch that was cut short."""
+        for query in self._started:
+            query.stop()
 
     def _heartbeats(self) -> str:
         return f"{self.path('checkpoint')}/heartbeats"
 
+    def _heartbeat_file(self, epoch_seconds: int) -> str:
+        return f"{self._heartbeats()}/at{epoch_seconds}"
+
     def _beat(self, epoch_seconds: int) -> None:
-        files.remember(self.spark, f"{self._heartbeats()}/at{epoch_seconds}", str(epoch_seconds))
+        files.remember(self.spark, self._heartbeat_file(epoch_seconds), str(epoch_seconds))
 
     def _run_queries(self) -> None:
-        started = []
+        self._started = []
         try:
-            borrowed = apply_defaults(self.spark, self._settings())
-            try:
+            with default_settings(self.spark, self._settings()):
                 for name, (stream, write) in self._queries.items():
-                    started.append(self._start(name, stream, write))
-            finally:
-                for setting in borrowed:
-                    self.spark.conf.unset(setting)
-            active = started
+                    self._started.append(self._start(name, stream, write))
+            active = self._started
             while active:
                 active = [query for query in active if not query.awaitTermination(1)]
         finally:
-            for query in started:
-                query.stop()
-        for name, query in zip(self._queries, started):
+            self.stop()
+        for name, query in zip(self._queries, self._started):
             _report_late_rows(name, query)
 
     def _start(self, name: str, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
@@ -186,10 +212,7 @@ class StreamJob:
         # No query chains stateful steps. Saying so makes Spark judge lateness by the current
         # watermark instead of the one before.
         settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-        if runs_on_one_machine(self.spark):
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        else:
+        if not runs_on_one_machine(self.spark):
             provider = f"{_STREAMING}.state.RocksDBStateStoreProvider"
             settings["spark.sql.streaming.stateStore.providerClass"] = provider
         if files.scheme(self.spark, self.path("checkpoint")) == "file":

@@ -9,7 +9,7 @@ from wattloom.operators.skew import lookup
 from wattloom.sources import schemas
 from wattloom.sources.tables import Table
 from wattloom.sources.workspace import cached
-from wattloom.streaming.ingest import for_arrival_means
+from wattloom.streaming.ingest import for_closed_means
 from wattloom.streaming.job import StreamJob
 
 # A little over three missed quarter hours, in seconds.
@@ -44,14 +44,10 @@ def overload_alerts(
     alerts = job.table("alerts", ALERTS)
 
     def write(means: DataFrame, label: str) -> None:
-        # Spark commits a batch's state only if the batch is read in full, which a join with an
-        # empty side would skip.
-        with cached(means):
-            if means.count():
-                judged = lookup(means, stored_limits.read(), "building_id", "window_start")
-                alerts.append(judged.where("gen_mean > limit_wh"), label)
-
-    for_arrival_means(job, "alerts", topic, catalog, windows, write)
+        judged = lookup(means, stored_limits.read(), "building_id", spread_by="window_start")
+        alerts.append(judged.where("gen_mean > limit_wh"), label)
+
+    for_closed_means(job, "alerts", job.readings(topic, catalog), windows, write)
     return alerts
 
 
