@@ -9,6 +9,7 @@ from wattloom.jobs import exports as jobs
 from wattloom.jobs.replay import replay_archives
 from wattloom.operators import wide
 from wattloom.operators.catalog import layouts_of
+from wattloom.plans.exports import split_archive_by_building
 from wattloom.sources import schemas
 from wattloom.sources.catalog_files import read_catalog, read_layouts, write_catalog
 from wattloom.sources.history import BuildingHistory
@@ -39,7 +40,7 @@ def payloads(spark, topic):
 
 def test_an_archive_is_gzip_text_in_order_of_instants(exports, tmp_path):
     archives = jobs.prepare_archives(exports, str(tmp_path))
-    parts = sorted(Path(archives.path("archives")).glob("file_id=1/part-*.gz"))
+    parts = sorted(Path(archives.path("archives")).glob("export_id=1/part-*.gz"))
     assert gzip.decompress(b"".join(map(Path.read_bytes, parts))).decode().split("\n") == [
         "timestamp,Gen,Sub_14,Gen",
         EARLIER.replace(";", ","),
@@ -100,8 +101,8 @@ def test_bad_and_missing_headers_are_reported(exports, quarantine):
 
 def test_replay_splits_at_every_main_meter_and_sends_each_message_once(spark, quarantine, tmp_path):
     header = "timestamp,Gen,Sub_1,Sub_3,Gen,Sub_1,Gen"
-    lines = [header, "2024-03-31T20:00:00-04:00,64.0,19.0,,53.0,25.0,0.0"]
-    lines += ["2024-04-01 00:15:00,1,2,3,4,5,6", "too,short", header]
+    lines = [header, "2024-03-31T20:00:00-04:00,6443.0,1941.0,40.0,5397.0,2590.0,0.0"]
+    lines += ["2024-04-01 00:15:00,1,2,,4,5,6", "too,short", header]
     archive, topic = tmp_path / "meters.csv.gz", str(tmp_path / "topic")
     archive.write_bytes(gzip.compress("\r\n".join(lines).encode()))
 
@@ -109,10 +110,10 @@ def test_replay_splits_at_every_main_meter_and_sends_each_message_once(spark, qu
     for _ in range(2):
         replay_archives(checked, topic, quarantine, "2025-01-01", step=60)
     assert payloads(spark, topic) == [
-        "2025-01-01 00:00:00,1,64.0,19.0,",
-        "2025-01-01 00:00:00,2,53.0,25.0",
+        "2025-01-01 00:00:00,1,6443.0,1941.0,40.0",
+        "2025-01-01 00:00:00,2,5397.0,2590.0",
         "2025-01-01 00:00:00,3,0.0",
-        "2025-01-01 00:01:00,1,1,2,3",
+        "2025-01-01 00:01:00,1,1,2,",
         "2025-01-01 00:01:00,2,4,5",
         "2025-01-01 00:01:00,3,6",
     ]
@@ -164,3 +165,15 @@ def test_a_damaged_catalog_is_an_error(spark, tmp_path):
     (tmp_path / "catalog.json").write_text('{"building_id": 1, "fields": [')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_catalog(spark, str(tmp_path)).collect()
+
+
+def test_a_data_folder_may_hold_archives_as_text_files(spark, tmp_path):
+    (tmp_path / "archives").mkdir()
+    text = "timestamp,Gen,Gen,Sub_1\n2024-04-01 00:00:00,1.5,,3\n"
+    (tmp_path / "archives" / "5.csv.gz").write_bytes(gzip.compress(text.encode()))
+    values = split_archive_by_building(spark, str(tmp_path))
+    assert rows_of(values, "archive_id", "building_id", "meter", "wh") == [
+        (5, 1, "Gen", 1.5),
+        (5, 2, "Gen", None),
+        (5, 2, "Sub_1", 3.0),
+    ]

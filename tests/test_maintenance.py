@@ -9,6 +9,7 @@ from wattloom.operators.catalog import layouts_of
 from wattloom.operators.messages import parse_readings
 from wattloom.sources import schemas
 from wattloom.sources.history import dated_history, read_range
+from wattloom.sources.line_files import read_text_lines
 from wattloom.sources.tables import Table
 from wattloom.sources.topics import published
 
@@ -124,3 +125,14 @@ def test_cells_are_read_by_building_and_time_range(spark, history, tmp_path):
     assert rows_of(wanted, "cell_name", "cell_value") == [
         ("Gen", 1.0), ("Sub_1", 0.5), ("radon", 3.0)
     ]
+
+
+def test_each_building_gets_a_table_with_its_own_columns(spark, history, tmp_path):
+    layouts = layouts_of(frame(spark, "building_layouts", [layout(1, "Sub_2", "Sub_1"), layout(2)]))
+    folder = storage.write_building_tables(history.read(), layouts, str(tmp_path / "tables"))
+    assert rows_of(read_text_lines(spark, folder)) == [
+        (1, 1, "timestamp,building_id,Gen,Sub_2,Sub_1"),
+        (1, 2, "2024-03-31 00:00:00,1,7.0,,"),
+        (1, 3, "2024-04-01 00:00:00,1,1.0,,0.5"),
+        (2, 1, "timestamp,building_id,Gen"),
+    ]

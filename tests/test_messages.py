@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, at, frame, layout, reading, rows_of
+from wattloom.functions.times import as_utc
 from wattloom.operators import messages
 from wattloom.operators.catalog import layouts_of, with_additions
-from wattloom.operators.reshape import meter_values
+from wattloom.operators.reshape import meter_values, unified_history
 from wattloom.plans.registry import QUERIES
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.topics import as_messages, from_kafka_records
@@ -32,6 +33,22 @@ def test_values_bind_by_position_and_omitted_ones_are_null(spark, layouts):
     ]
 
 
+def test_a_full_and_a_short_message_with_a_utc_offset(spark):
+    catalog = [layout(1, "Sub_1", "Sub_14"), layout(2, "Sub_1", "Sub_3")]
+    sent = topic(
+        spark,
+        "2017-03-31T20:00:00-04:00,1,6443.0,1941.0,40.0",
+        "2017-03-31T20:00:00-04:00,2,5397.0,2590.0",
+    )
+    layouts = layouts_of(frame(spark, "building_layouts", catalog))
+    table = unified_history(messages.valid_readings(sent, layouts), layouts)
+    assert table.columns == ["reading_ts", "building_id", "Gen", "Sub_1", "Sub_3", "Sub_14"]
+    assert rows_of(table) == [
+        (as_utc("2017-04-01"), 1, 6443.0, 1941.0, None, 40.0),
+        (as_utc("2017-04-01"), 2, 5397.0, 2590.0, None, None),
+    ]
+
+
 def test_a_malformed_message_gets_the_first_reason_that_applies(spark, layouts):
     # Deliberately corrupted payloads, made up for this test.
     reasons = {

@@ -25,12 +25,16 @@ from wattloom.streaming import ingest as main_job
 from wattloom.streaming.job import DEFAULT_DELAY, RunMode, StreamJob
 
 
-def prepare_archives(spark: SparkSession, exports: str, output: str, compression: str = "gzip"):
+def prepare_archives(
+    spark: SparkSession, exports: str, output: str, compression: str = "gzip"
+) -> None:
     """Turn semicolon exports into sorted comma archives, with their schemas and a quarantine."""
     export_jobs.prepare_archives(read_export(spark, exports), output, compression)
 
 
-def update_catalog(spark: SparkSession, exports: str, catalog: str, base: str | None = None):
+def update_catalog(
+    spark: SparkSession, exports: str, catalog: str, base: str | None = None
+) -> None:
     """Create a catalog from export headers, or extend it without moving any meter.
 
     With --base, the layouts to extend come from that catalog instead.
@@ -43,7 +47,7 @@ def update_catalog(spark: SparkSession, exports: str, catalog: str, base: str |
 
 def load_exports(
     spark: SparkSession, exports: str, history: str, quarantine: str, buckets: int = DEFAULT_BUCKETS
-):
+) -> None:
     """Load export files into a history by building. Files that it already holds are skipped."""
     export_jobs.load_exports(
         read_export(spark, exports),
@@ -60,7 +64,7 @@ def replay(
     start: str | None = None,
     step: int = SLOT,
     first_building: int = 1,
-):
+) -> None:
     """Publish archives as messages from --start (default: now), --step seconds per quarter hour.
 
     The output of prepare-archives keeps its building ids. In other archives, buildings count up
@@ -98,7 +102,7 @@ def ingest(
     files_per_batch: int | None = None,
     delay: int = DEFAULT_DELAY,
     final: bool = False,
-):
+) -> None:
     """The main job: store each building's history, and store and publish its sliding averages.
 
     Checkpoints, and outputs that are given no path of their own, lie under the folder. With
@@ -127,7 +131,7 @@ def follow(
     files_per_batch: int | None = None,
     delay: int = DEFAULT_DELAY,
     final: bool = False,
-):
+) -> None:
     """Keep further tables current from the readings topic. It runs like ingest.
 
     The outputs, separated by commas, are any of: history (optionally with --additions), rejects,
@@ -172,7 +176,7 @@ def follow_means(
     folder: str,
     rounding: str = "half_up",
     interval: str | None = None,
-):
+) -> None:
     """Subscribe to a means topic: append to averages and keep current_averages up to date."""
     job = StreamJob(spark, folder, RunMode(interval))
     main_job.load_mean_messages(job, means_topic, rounding)
@@ -180,7 +184,7 @@ def follow_means(
     job.run()
 
 
-def heartbeat(spark: SparkSession, folder: str, now: str | None = None):
+def heartbeat(spark: SparkSession, folder: str, now: str | None = None) -> None:
     """Let the streaming job in a folder close windows up to now, although its topic is idle."""
     StreamJob(spark, folder).heartbeat(now or datetime.now(UTC))
 
@@ -190,21 +194,29 @@ def show_building(spark: SparkSession, history: str, catalog: str, building_id:
     return BuildingHistory(spark, history).building_table(building_id, read_layouts(spark, catalog))
 
 
-def store(spark: SparkSession, readings: str, history: str, by_building: bool = False):
+def store(spark: SparkSession, readings: str, history: str, by_building: bool = False) -> None:
     """Store a Parquet table of readings as a history, by date or by building."""
     layout = storage.route_by_building if by_building else storage.partition_by_date
     layout(read_rows(spark, readings, schemas.HISTORY), history)
 
 
+def building_tables(spark: SparkSession, history: str, catalog: str, output: str) -> None:
+    """Write a stored history as one CSV table per building, each with its own columns."""
+    readings = read_rows(spark, history, schemas.READINGS)
+    print(storage.write_building_tables(readings, read_layouts(spark, catalog), output))
+
+
 def backfill_averages(
     spark: SparkSession, history: str, averages: str, window: int = DEFAULT_WINDOW
-):
+) -> None:
     """Replace an averages table by the sliding averages of a stored history."""
     readings = read_rows(spark, history, schemas.READINGS)
     average_jobs.backfill_averages(readings, averages, Windows(window))
 
 
-def merge_messages(spark: SparkSession, topic: str, catalog: str, history: str, rejects: str):
+def merge_messages(
+    spark: SparkSession, topic: str, catalog: str, history: str, rejects: str
+) -> None:
     """Upsert the new and corrected readings of a topic folder into a history."""
     maintenance.merge_messages(
         open_history(spark, history),
@@ -214,17 +226,17 @@ def merge_messages(spark: SparkSession, topic: str, catalog: str, history: str,
     )
 
 
-def backfill_history(spark: SparkSession, exports: str, history: str):
+def backfill_history(spark: SparkSession, exports: str, history: str) -> None:
     """Add the readings of export files that a history lacks."""
     maintenance.backfill_from_exports(open_history(spark, history), read_export(spark, exports))
 
 
-def compact(spark: SparkSession, history: str):
+def compact(spark: SparkSession, history: str) -> None:
     """Rewrite a history with one row per building and instant."""
     maintenance.compact_history(open_history(spark, history))
 
 
-def reprocess(spark: SparkSession, rejects: str, catalog: str, exports: str, history: str):
+def reprocess(spark: SparkSession, rejects: str, catalog: str, exports: str, history: str) -> None:
     """Recover quarantined messages of buildings whose layout an export header now supplies."""
     n_recovered = maintenance.reprocess_unknown_buildings(
         Table(spark, rejects, schemas.REJECTED_MESSAGES),
@@ -235,7 +247,7 @@ def reprocess(spark: SparkSession, rejects: str, catalog: str, exports: str, his
     print(f"recovered {n_recovered} messages")
 
 
-def daily_energy(spark: SparkSession, history: str, output: str, since: str | None = None):
+def daily_energy(spark: SparkSession, history: str, output: str, since: str | None = None) -> None:
     """Build the daily energy table, or refresh the days that arrivals --since a time affect."""
     readings = open_history(spark, history).read()
     daily = maintenance.daily_energy_table(spark, output)
@@ -253,7 +265,7 @@ def republish(
     topic: str,
     set_aside: str,
     label: str | None = None,
-):
+) -> None:
     """Send a stored history to a topic. A second run with the same --label sends nothing."""
     readings = read_rows(spark, history, schemas.READINGS)
     without_layout = Table(spark, set_aside, schemas.READINGS)

@@ -77,8 +77,9 @@ def prepare_archives(
     ):
         catalog.write.json(f"{draft}/catalog")
         rejected(lines).drop("reading_ts").write.parquet(f"{draft}/quarantine")
-        order = ["reading_ts", "line_no"]
-        write_text_lines(accepted(lines), f"{draft}/archives", order, compression)
+        archives = accepted(lines).withColumnRenamed("file_id", "export_id")
+        order = ["export_id", "reading_ts", "line_no"]
+        write_text_lines(archives, f"{draft}/archives", order, compression)
     return PreparedArchives(spark, folder)
 
 
@@ -87,7 +88,8 @@ def load_exports(exports: DataFrame, history: Table, quarantine: Table) -> None:
 
     Each table skips the files that it already holds, so loading a file again doubles nothing.
     """
-    unseen = wide.without_files(exports, history.read().select("export_id"))
+    loaded = history.read().where("line_no IS NOT NULL").select("export_id")
+    unseen = wide.without_files(exports, loaded)
     checked = wide.check_lines(unseen, _headers_once(exports), wide.EXPORT_SEPARATOR)
     # The quarantine goes first, so a file that is in the history has been dealt with in full.
     quarantine.append(wide.without_files(rejected(checked), quarantine.read().select("file_id")))

@@ -1,15 +1,20 @@
 """Write a history in the layout that suits its readers. A rerun replaces the earlier output."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.functions.times import SLOTS_PER_DAY
 from wattloom.jobs.maintenance import quarantine_once
+from wattloom.operators.catalog import KEY_FIELDS
 from wattloom.operators.history import cut_into_batches
-from wattloom.operators.messages import accepted, parse_readings
+from wattloom.operators.messages import SEPARATOR, accepted, encode_readings, parse_readings
 from wattloom.operators.reshape import climate_cells, meter_cells, unified_history
-from wattloom.sources import schemas
+from wattloom.operators.skew import tiebreak
+from wattloom.sources import files, schemas
 from wattloom.sources.history import BuildingHistory, buckets_for, cell_store, dated_history
+from wattloom.sources.line_files import write_text_lines
 from wattloom.sources.tables import Table
+from wattloom.sources.workspace import cached
 
 
 def route_by_building(readings: DataFrame, path: str) -> BuildingHistory:
@@ -19,6 +24,29 @@ def route_by_building(readings: DataFrame, path: str) -> BuildingHistory:
     return history
 
 
+def write_building_tables(readings: DataFrame, layouts: DataFrame, folder: str) -> str:
+    """Give every building in the catalog a CSV table of its own, with only its own columns.
+
+    All tables are written together, each in time order under `building_id=<id>`. This is the form
+    to hand to a building's owner; `route_by_building` needs far fewer files. Returns the folder
+    of the new version.
+    """
+    header = F.concat_ws(SEPARATOR, *(F.lit(name) for name, _, _ in KEY_FIELDS), "meters")
+    rows = encode_readings(readings, layouts).where("has_layout")
+    lines = layouts.select("building_id", header.alias("line")).unionByName(
+        rows.select("building_id", "line", "reading_ts", tiebreak(readings, "line").alias("copy")),
+        allowMissingColumns=True,
+    )
+    spark = readings.sparkSession
+    version = files.next_version(spark, folder)
+    with (
+        files.publishing(spark, version) as draft,
+        cached(lines.withColumnRenamed("line", "line_text")) as lines,
+    ):
+        write_text_lines(lines, draft, ["building_id", "reading_ts", "copy"])
+    return version
+
+
 def partition_by_date(readings: DataFrame, path: str) -> Table:
     """Store readings for lookups by time range."""
     history = dated_history(readings.sparkSession, path)

@@ -69,32 +69,36 @@ def _histogram(values: DataFrame, bin_bits: int) -> DataFrame:
 
 
 def _clip(bins: pa.Table, deviations: int, max_rounds: int) -> dict:
-    """Clip one building's sorted bins for as long as no cut divides a bin."""
+    """Clip one building's sorted bins for as long as no cut divides a bin.
+
+    If one does, the result is not `settled`, and `low` and `high` say which values remain.
+    """
     least, greatest = bins["least"].to_numpy(), bins["greatest"].to_numpy()
     count, base, excess, excess_squares = (
         _big_integers(bins[name]) for name in ("count", "base", "excess", "excess_squares")
     )
-    total = count * base + excess
-    moments = np.stack([count, total, (total + excess) * base + excess_squares])
+    sums = count * base + excess
+    moments = np.stack([count, sums, (sums + excess) * base + excess_squares])
 
     first, stop, n_rounds = 0, len(bins), bins["n_rounds"][0].as_py()
     kept = moments.sum(axis=1)
     n_values = bins["n_values"][0].as_py() or kept[0]
     while True:
+        # Multiplied by n, "x is near the mean" reads |n * x - total| <= reach, all in integers.
         n, total, squares = kept
         scaled_variance = n * squares - total * total
         reach = math.isqrt(deviations**2 * scaled_variance)
-        extent = int(least[first]), int(greatest[stop - 1])
-        low, high = max(-((reach - total) // n), extent[0]), min((total + reach) // n, extent[1])
-        settled = (low, high) == extent or n_rounds == max_rounds
+        smallest, largest = int(least[first]), int(greatest[stop - 1])
+        low, high = max(-((reach - total) // n), smallest), min((total + reach) // n, largest)
+        settled = (low, high) == (smallest, largest) or n_rounds == max_rounds
         if settled:
             break
         n_rounds += 1
-        inner = np.searchsorted(greatest, low), np.searchsorted(least, high, side="right")
-        if least[inner[0]] < low or greatest[inner[1] - 1] > high:
+        new_first, new_stop = greatest.searchsorted(low), least.searchsorted(high, side="right")
+        if least[new_first] < low or greatest[new_stop - 1] > high:
             break
-        kept = kept - moments[:, np.r_[first : inner[0], inner[1] : stop]].sum(axis=1)
-        first, stop = inner
+        kept = kept - moments[:, np.r_[first:new_first, new_stop:stop]].sum(axis=1)
+        first, stop = new_first, new_stop
     return {
         "building_id": bins["building_id"][0].as_py(),
         "n_values": n_values,

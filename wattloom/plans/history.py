@@ -13,6 +13,7 @@ from wattloom.operators.reshape import meter_columns
 from wattloom.sources import schemas
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.history import read_range
+from wattloom.sources.line_files import read_text_lines
 from wattloom.sources.tables import Table
 from wattloom.sources.topics import published
 from wattloom.sources.workspace import new_folder
@@ -36,6 +37,17 @@ def route_history_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_building_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header and number of rows of the CSV table that each building's history is written to."""
+    data = Dataset(spark, data_dir)
+    readings, folder = data.tagged("meter_readings"), new_folder(spark, "building-tables")
+    lines = read_text_lines(spark, storage.write_building_tables(readings, data.layouts(), folder))
+    return lines.groupBy(F.col("file_id").alias("building_id")).agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("header"),
+        F.count_if(F.col("line_no") > 1).alias("n_rows"),
+    )
+
+
 def partition_history_by_date(
     spark: SparkSession,
     data_dir: str,

@@ -22,6 +22,12 @@ ROUTE_HISTORY_BY_BUILDING = f"""
     FROM meter_readings GROUP BY building_id
 """
 
+WRITE_BUILDING_TABLES = """
+    SELECT building_id, array_to_string([entry.name FOR entry IN schema_fields], ',') AS header,
+        count(reading_ts) AS n_rows
+    FROM building_layouts LEFT JOIN meter_readings USING (building_id) GROUP BY ALL
+"""
+
 PARTITION_HISTORY_BY_DATE = f"""
     SELECT reading_ts::DATE AS reading_date, building_id, reading_ts, arrival_ts,
         {FINITE_GEN} AS gen, coalesce(len(subs), 0)::INT AS n_subs

@@ -1,4 +1,8 @@
-"""The standard tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
+"""The standard tables of a data folder, each a Parquet file or folder named `<table>.parquet`.
+
+In place of the two tables of lines, the folder may hold the text files themselves, plain or gzip,
+under `exports/` and `archives/`.
+"""
 
 from dataclasses import dataclass
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.catalog import layouts_of
 from wattloom.operators.skew import spread, with_row_tag
-from wattloom.sources import schemas
+from wattloom.sources import files, schemas
+from wattloom.sources.line_files import read_archive, read_export
 
 TABLES = {
     "meter_readings": schemas.READINGS,
@@ -53,8 +58,12 @@ class Dataset:
 
     def exports(self) -> DataFrame:
         """The numbered lines of all export files."""
-        return self.table("export_lines").withColumnRenamed("export_id", "file_id")
+        return read_export(self.spark, self._lines_or_files("export"))
 
     def archives(self) -> DataFrame:
         """The numbered lines of all archive files."""
-        return self.table("archive_lines").withColumnRenamed("archive_id", "file_id")
+        return read_archive(self.spark, self._lines_or_files("archive"))
+
+    def _lines_or_files(self, kind: str) -> str:
+        table = self.path(f"{kind}_lines")
+        return table if files.exists(self.spark, table) else f"{self.folder}/{kind}s"

@@ -76,16 +76,15 @@ def _file_id(path: Column) -> Column:
 def write_text_lines(
     lines: DataFrame, path: str, order: list[str], compression: str = "gzip"
 ) -> None:
-    """Write each file's `line_text` in the given order, under `path/file_id=<id>/`.
+    """Write `line_text` sorted by `order`, whose first column is the `<name>_id` of the file.
 
     A range shuffle sorts all files at once. A large file is spread over several tasks and comes
     out as several parts, which form the file when joined in name order.
     """
-    keys = ["file_id", *order]
-    spark = lines.sparkSession
+    spark, file_column = lines.sparkSession, order[0]
     with default_settings(spark):
         # Opening files costs more than their bytes suggest, so tasks must not be merged by size.
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = lines.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
-        writer = ordered.select("file_id", "line_text").write.partitionBy("file_id")
+        ordered = lines.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        writer = ordered.select(file_column, "line_text").write.partitionBy(file_column)
         writer.text(path, compression=compression)

@@ -33,7 +33,8 @@ def ingest_meter_stream(
 
     History and means are separate queries, so a slow history write never delays a live average.
     Windows go by arrival time, which comes from the broker: on `reading_ts`, one wrong clock
-    could push the watermark past everyone else's data. Returns the averages table.
+    could push the watermark past everyone else's data. The history follows a changed catalog from
+    the next batch on, and the means from the next start. Returns the averages table.
     """
     store_history(job, topic, catalog, buckets=buckets)
     averages = averages_table(job)

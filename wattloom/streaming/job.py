@@ -112,7 +112,7 @@ class StreamJob:
     ) -> None:
         """Add a query that emits each window once, when the watermark passes its end.
 
-        Spark moves a watermark only by rows, so the readings are joined by the job's heartbeats:
+        Spark moves a watermark only by rows, so the job's heartbeats are added to the readings:
         rows that have a time and no building.
         """
         files.make_folder(self.spark, self._heartbeats())
@@ -148,7 +148,8 @@ class StreamJob:
     def heartbeat(self, now: datetime | str) -> None:
         """Tell the job that time has reached `now`, so that an idle topic holds no window back.
 
-        Any process that knows the job's folder may call this while the job runs.
+        Any process that knows the job's folder may call this while the job runs. Messages from
+        before `now` that the job has yet to read become late, so don't call it during a backlog.
         """
         self._beat(int(as_utc(now).timestamp()))
 
