@@ -69,6 +69,28 @@ def test_a_query_takes_its_parameters_as_options(run, stored, small_data):
     assert set(stored("top", "place int")) == {(1,)}
 
 
-def test_an_unknown_output_is_refused(run):
-    with pytest.raises(ValueError, match="alerts"):
-        run("follow alerts @topic @catalog @job")
+def test_a_replay_can_follow_the_catalog_where_files_disagree(spark, run, tmp_path):
+    reordered = [export_header((7, 9, 10), (8,)), f"{DAY}T00:00:00Z;1;9;10;5"]
+    (tmp_path / "reordered.csv").write_text("\n".join(reordered))
+    run("update-catalog @export.csv @catalog")
+    run("prepare-archives @reordered.csv @archives")
+    run(f"replay @archives @topic @refused --start {DAY} --catalog @catalog")
+    assert rows_of(published(spark, str(tmp_path / "topic")), "payload") == [
+        (f"{DAY} 00:00:00,7,1.0,10.0,9.0".encode(),),
+        (f"{DAY} 00:00:00,8,5".encode(),),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("follow alerts @topic @catalog @job", "option is missing: alerts"),
+        ("follow-means @topic @job --rounding up", "rounding must be"),
+        ("compact @typo", "typo does not exist"),
+        ("prepare-archives @typo @archives", "typo does not exist"),
+    ],
+)
+def test_a_mistake_is_reported_before_anything_is_written(run, tmp_path, line, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(line)
+    assert [path.name for path in tmp_path.iterdir()] == ["export.csv"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, layout, reading, rows_of
 from wattloom.functions.times import instant
-from wattloom.models import baseline, circuits, days, peers, prediction
+from wattloom.models import baseline, circuits, days, forecast, imputation, peers
 from wattloom.operators.catalog import layouts_of
 from wattloom.plans import models
 from wattloom.sources.dataset import Dataset
@@ -206,7 +206,7 @@ def test_forecasts_cover_the_day_and_never_see_it(spark, data_dir):
     assert np.isfinite([row[4] for row in result]).all()
 
     changed = with_last_day_changed(Dataset(spark, data_dir).readings())
-    again = rows_of(prediction.forecast_day_ahead(changed, LAST_DAY))
+    again = rows_of(forecast.forecast_day_ahead(changed, LAST_DAY))
     assert [row[4] for row in again] == [row[4] for row in result]
 
 
@@ -229,13 +229,13 @@ def test_estimates_cover_all_targets_and_never_see_them(spark, data_dir):
     assert np.isfinite([row[3] for row in result]).all()
 
     changed = with_last_day_changed(Dataset(spark, data_dir).readings())
-    again = rows_of(prediction.impute_main_meter(changed, LAST_DAY), *columns)
+    again = rows_of(imputation.impute_main_meter(changed, LAST_DAY), *columns)
     assert [row[3] for row in again] == pytest.approx([row[3] for row in result], rel=1e-12)
 
 
 def test_forecasts_and_estimates_beat_the_mean(spark, medium_data):
     assert error_ratio(models.forecast_day_ahead(spark, medium_data), "forecast_wh") <= 0.5
-    assert error_ratio(models.impute_main_meter(spark, medium_data), "estimate_wh") <= 0.4
+    assert error_ratio(models.impute_main_meter(spark, medium_data), "estimate_wh") <= 0.3
 
 
 @pytest.fixture(scope="module")

@@ -143,7 +143,7 @@ def test_a_job_cannot_go_on_after_its_final_run(spark, topic, tmp_path):
     counts = monitors.window_counts(job, *topic.source)
     job.run()
     assert counts.read().isEmpty()
-    with pytest.raises(RuntimeError, match="final run"):
+    with pytest.raises(ValueError, match="final run"):
         StreamJob(spark, str(tmp_path / "job")).run()
 
 

@@ -31,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     function, save_to = arguments.pop("function"), arguments.pop("save_to", None)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = function(build_session(f"wattloom {function.__name__}"), **arguments)
+    try:
+        result = function(build_session(f"wattloom {function.__name__}"), **arguments)
+    except (FileNotFoundError, LookupError, ValueError) as error:
+        raise SystemExit(f"wattloom: {error}") from error
     if save_to:
         result.write.parquet(save_to)
     elif result is not None:

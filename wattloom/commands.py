@@ -13,6 +13,7 @@ from wattloom.jobs import maintenance, storage
 from wattloom.jobs.replay import replay_archives, republish_history
 from wattloom.operators.averages import DEFAULT_WINDOW, Windows
 from wattloom.operators.panes import PaneRule
+from wattloom.operators.reshape import filter_building
 from wattloom.operators.wide import normalize_archive
 from wattloom.sources import files, schemas
 from wattloom.sources.catalog_files import read_layouts
@@ -64,11 +65,12 @@ def replay(
     start: str | None = None,
     step: int = SLOT,
     first_building: int = 1,
+    catalog: str | None = None,
 ) -> None:
     """Publish archives as messages from --start (default: now), --step seconds per quarter hour.
 
     The output of prepare-archives keeps its building ids. In other archives, buildings count up
-    from --first-building.
+    from --first-building. With --catalog, values are sent in its order instead of the archive's.
     """
     prepared = export_jobs.PreparedArchives(spark, archives)
     if files.exists(spark, prepared.path("catalog")):
@@ -76,7 +78,8 @@ def replay(
     else:
         lines = normalize_archive(read_archive(spark, archives, first_building))
     refused = Table(spark, quarantine, schemas.REJECTED_LINES)
-    replay_archives(lines, topic, refused, start or datetime.now(UTC), step)
+    layouts = read_layouts(spark, catalog) if catalog else None
+    replay_archives(lines, topic, refused, start or datetime.now(UTC), step, layouts)
 
 
 def export_to_averages(
@@ -191,7 +194,10 @@ def heartbeat(spark: SparkSession, folder: str, now: str | None = None) -> None:
 
 def show_building(spark: SparkSession, history: str, catalog: str, building_id: int) -> DataFrame:
     """Show one building's history, with a column for each of its meters."""
-    return BuildingHistory(spark, history).building_table(building_id, read_layouts(spark, catalog))
+    stored, layouts = _existing(spark, history), read_layouts(spark, catalog)
+    is_bucketed = isinstance(stored, BuildingHistory)
+    readings = stored.read_building(building_id) if is_bucketed else stored.read()
+    return filter_building(readings, building_id, layouts).orderBy("reading_ts")
 
 
 def store(spark: SparkSession, readings: str, history: str, by_building: bool = False) -> None:
@@ -220,7 +226,7 @@ def merge_messages(
     """Upsert the new and corrected readings of a topic folder into a history."""
     maintenance.merge_messages(
         open_history(spark, history),
-        published(spark, topic),
+        published(spark, files.require(spark, topic)),
         read_layouts(spark, catalog),
         Table(spark, rejects, schemas.REJECTED_MESSAGES),
     )
@@ -233,13 +239,13 @@ def backfill_history(spark: SparkSession, exports: str, history: str) -> None:
 
 def compact(spark: SparkSession, history: str) -> None:
     """Rewrite a history with one row per building and instant."""
-    maintenance.compact_history(open_history(spark, history))
+    maintenance.compact_history(_existing(spark, history))
 
 
 def reprocess(spark: SparkSession, rejects: str, catalog: str, exports: str, history: str) -> None:
     """Recover quarantined messages of buildings whose layout an export header now supplies."""
     n_recovered = maintenance.reprocess_unknown_buildings(
-        Table(spark, rejects, schemas.REJECTED_MESSAGES),
+        Table(spark, files.require(spark, rejects), schemas.REJECTED_MESSAGES),
         open_history(spark, history),
         read_layouts(spark, catalog),
         read_export(spark, exports),
@@ -249,7 +255,7 @@ def reprocess(spark: SparkSession, rejects: str, catalog: str, exports: str, his
 
 def daily_energy(spark: SparkSession, history: str, output: str, since: str | None = None) -> None:
     """Build the daily energy table, or refresh the days that arrivals --since a time affect."""
-    readings = open_history(spark, history).read()
+    readings = _existing(spark, history).read()
     daily = maintenance.daily_energy_table(spark, output)
     if since:
         increment = readings.where(F.col("arrival_ts") >= instant(since))
@@ -270,3 +276,7 @@ def republish(
     readings = read_rows(spark, history, schemas.READINGS)
     without_layout = Table(spark, set_aside, schemas.READINGS)
     republish_history(readings, read_layouts(spark, catalog), topic, without_layout, label)
+
+
+def _existing(spark: SparkSession, history: str) -> Table:
+    return open_history(spark, files.require(spark, history))

@@ -80,6 +80,11 @@ def is_weekend(time: Column | str) -> Column:
     return iso_weekday(time) >= 6
 
 
+def hour_by_day_type(time: Column | str) -> Column:
+    """The UTC hour as 0 to 23 on a workday, and as 24 to 47 on a weekend."""
+    return utc_hour(time) + is_weekend(time).cast("int") * HOURS_PER_DAY
+
+
 def rescale_time(
     time: Column | str, origin: Column | str, start: datetime | str, step: int
 ) -> Column:

@@ -1,6 +1,7 @@
 """Meter values: which ones count, how they become integers and how a reading holds them."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,7 +62,12 @@ def round_half_even(value: Column | str) -> Column:
     return F.rint(value).cast("long")
 
 
-ROUNDING_RULES = {"half_up": round_half_up, "half_even": round_half_even, "truncate": truncate}
+def rounding_rule(name: str) -> Callable[[Column | str], Column]:
+    """The rule called `half_up`, `half_even` or `truncate`."""
+    rules = {"half_up": round_half_up, "half_even": round_half_even, "truncate": truncate}
+    if name not in rules:
+        raise ValueError(f"rounding must be one of {', '.join(rules)}, not {name!r}")
+    return rules[name]
 
 
 def name_sub_meters(meters: Column | str, sub_values: Column) -> Column:

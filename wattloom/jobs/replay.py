@@ -23,13 +23,21 @@ HISTORY_MESSAGES = f"{schemas.MESSAGES}, building_id bigint, reading_ts timestam
 
 
 def replay_archives(
-    checked_lines: DataFrame, topic: str, quarantine: Table, start: datetime | str, step: int
+    checked_lines: DataFrame,
+    topic: str,
+    quarantine: Table,
+    start: datetime | str,
+    step: int,
+    layouts: DataFrame | None = None,
 ) -> None:
     """Publish one message per archive line and building, with its values as they were written.
 
     Every archive begins at `start`, and each quarter hour of it lasts `step` seconds. A topic
     folder skips the archives that it already got with the same start and step. Malformed lines go
     to the quarantine; repeated headers are just left out.
+
+    Consumers bind values by position. If archives may list a building's meters differently from
+    the consumers' catalog, pass its `layouts`, and the values are sent in that order instead.
     """
     spark = checked_lines.sparkSession
     replay = f"{as_utc(start).isoformat()}/{step}"
@@ -48,7 +56,7 @@ def replay_archives(
         )
         readings = wide.split_by_building(restamped).withColumn("replay", F.lit(replay))
         identity = ["replay", "file_id", "line_no", "building_id"]
-        messages = as_messages(encode_cells(readings), F.col("reading_ts"), identity)
+        messages = as_messages(_encode(readings, layouts), F.col("reading_ts"), identity)
         publish(messages, topic, schema=ARCHIVE_MESSAGES)
 
 
@@ -84,3 +92,12 @@ def deliver_in_instalments(messages: DataFrame, topic: str, instalment: Column)
 
     names = files.list_names(spark, waiting)
     return map(reveal, sorted(int(name.removeprefix("instalment=")) for name in names))
+
+
+def _encode(readings: DataFrame, layouts: DataFrame | None) -> DataFrame:
+    """Add `line` in layout order, or as the archive has it where there is no layout."""
+    as_written = encode_cells(readings)
+    if layouts is None:
+        return as_written
+    both = encode_readings(as_written.withColumnRenamed("line", "as_written"), layouts)
+    return both.withColumn("line", F.expr("IF(has_layout, line, as_written)"))

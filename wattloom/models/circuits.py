@@ -4,11 +4,13 @@ Sub-meter numbers mean nothing across buildings: `Sub_3` may be lighting in one
 the next. Their weekly load shapes do compare, so clusters of those shapes serve as common labels.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import HOURS_PER_DAY, is_weekend, utc_hour
+from wattloom.functions.times import HOURS_PER_DAY, hour_by_day_type
 from wattloom.functions.values import MAIN_METER
 from wattloom.models.kmeans import fit_clusters
 from wattloom.models.vectors import gather_vectors, mean_and_scatter, to_shapes, with_computed
@@ -72,8 +74,9 @@ def disaggregate_main_meter(
     kinds, labels = _learn_kinds(profiles.where(~is_main), n_kinds)
     predict = _fit_mix(to_shapes(profiles.where(is_main)), kinds, len(labels))
 
+    # A few stray values of an unregistered meter don't make a building sub-metered.
     registered = layouts.where("size(meters) > 1").select("building_id")
-    delivering = profiles.where(~is_main).select("building_id")
+    delivering = kinds.select("building_id")
     targets = profiles.where(is_main).join(registered.union(delivering), "building_id", "left_anti")
     mixes = with_computed(targets, "vector", predict, "main_wh double, shares array<double>")
     return mixes.select("*", F.posexplode("shares").alias("kind", "share")).select(
@@ -89,8 +92,7 @@ def weekly_profiles(readings: DataFrame) -> DataFrame:
 
     An hour that was seen on only one type of day takes that value for both.
     """
-    place = utc_hour("reading_ts") + is_weekend("reading_ts").cast("int") * HOURS_PER_DAY
-    values = meter_values(readings.withColumn("place", place))
+    values = meter_values(readings.withColumn("place", hour_by_day_type("reading_ts")))
     cells = values.groupBy(*_METER_KEY, "place").agg(F.avg("wh").alias("value"))
     swapped = F.concat(
         F.slice("vector", HOURS_PER_DAY + 1, HOURS_PER_DAY), F.slice("vector", 1, HOURS_PER_DAY)
@@ -122,7 +124,7 @@ def _label(labels: list[str], index_column: str) -> Column:
     return F.get(F.lit(labels).cast("array<string>"), index_column)
 
 
-def _fit_mix(mains: DataFrame, kinds: DataFrame, n_kinds: int):
+def _fit_mix(mains: DataFrame, kinds: DataFrame, n_kinds: int) -> Callable:
     """A function from main-meter profiles to their means and their shares, `other` last."""
     cells = kinds.groupBy("building_id", F.col("cluster_id").alias("place")).agg(
         F.sum("mean_wh").alias("value")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import HOUR, MICROS_PER_SECOND, add_micros, instant
-from wattloom.functions.values import ROUNDING_RULES, VALUE_LIMIT, is_finite, truncate
+from wattloom.functions.values import VALUE_LIMIT, is_finite, rounding_rule, truncate
 
 DEFAULT_WINDOW = 300
 
@@ -103,9 +103,7 @@ def windowed_mean(
 
 def average_rows(means: DataFrame, rounding: str = "half_up") -> DataFrame:
     """Rows of the averages table: each `gen_mean` as the integer `gen_avg`."""
-    if rounding not in ROUNDING_RULES:
-        raise ValueError(f"rounding must be one of {sorted(ROUNDING_RULES)}, not {rounding!r}")
-    gen_avg = ROUNDING_RULES[rounding]("gen_mean").alias("gen_avg")
+    gen_avg = rounding_rule(rounding)("gen_mean").alias("gen_avg")
     return means.select("window_start", "building_id", gen_avg)
 
 

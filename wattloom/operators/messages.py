@@ -112,7 +112,7 @@ def valid_means(messages: DataFrame) -> DataFrame:
 
 
 def encode_readings(readings: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Add `line`, with one field per meter of the layout, where `has_layout` is true.
+    """Add `line`, with one field per meter of the layout. It is complete only if `has_layout`.
 
     A missing value is an empty field, and sub-meters outside the layout are left out.
     """

@@ -13,7 +13,7 @@ SALTS = 32
 _INFLATION = 4
 
 # The least compressed text that is worth a task, and the smallest file split that Spark makes.
-_MIN_TASK_BYTES = 128 << 10
+_MIN_TASK_BYTES = 640 << 10
 _SPLIT_BYTES = 4 << 20
 
 # An ordered scan cuts its input into a few chunks per task slot, within these bounds.

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.models import baseline, circuits, days, peers, prediction, series
+from wattloom.models import baseline, circuits, days, forecast, heating, imputation, peers, series
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.tables import Table
 from wattloom.sources.workspace import new_folder
@@ -44,13 +44,13 @@ def approx_peer_buildings(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 def forecast_day_ahead(spark: SparkSession, data_dir: str, day: str = "2024-11-03") -> DataFrame:
     """Each building's hourly loads on `day`, forecast from the readings before it."""
     readings = Dataset(spark, data_dir).readings()
-    return prediction.forecast_day_ahead(readings, date.fromisoformat(day))
+    return forecast.forecast_day_ahead(readings, date.fromisoformat(day))
 
 
 def temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's load without heating, and its rise per degree of cold."""
     data = Dataset(spark, data_dir)
-    return prediction.temperature_response(data.readings(), data.table("climate_samples"))
+    return heating.temperature_response(data.readings(), data.table("climate_samples"))
 
 
 def impute_main_meter(
@@ -58,7 +58,7 @@ def impute_main_meter(
 ) -> DataFrame:
     """Estimates of missing main-meter values, and of those on the date `held_out` as a test."""
     readings = Dataset(spark, data_dir).readings()
-    return prediction.impute_main_meter(readings, date.fromisoformat(held_out))
+    return imputation.impute_main_meter(readings, date.fromisoformat(held_out))
 
 
 def unify_submeter_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> str:
+    """The path of an input that must exist, where a typing error would pass for empty data."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, location = _locate(spark, path)
@@ -69,7 +76,7 @@ def leading_bytes(spark: SparkSession, path: str) -> bytes:
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the file, or the data under the folder, is Parquet."""
-    return leading_bytes(spark, path).startswith(b"PAR1")
+    return leading_bytes(spark, require(spark, path)).startswith(b"PAR1")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

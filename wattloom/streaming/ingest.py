@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.averages import Windows, average_rows, main_meter, mean_by_building
+from wattloom.functions.values import rounding_rule
+from wattloom.operators.averages import Windows, main_meter, mean_by_building
 from wattloom.operators.messages import (
     accepted,
     encode_averages,
@@ -37,14 +38,14 @@ def ingest_meter_stream(
     the next batch on, and the means from the next start. Returns the averages table.
     """
     store_history(job, topic, catalog, buckets=buckets)
-    averages = averages_table(job)
+    write_averages = _averages_writer(job, rounding)
 
     def write(closed: DataFrame, label: str) -> None:
-        averages.append(average_rows(closed, rounding), label)
+        write_averages(closed, label)
         publish_averages(closed, job.path("means_topic"), label)
 
     for_closed_means(job, "means", job.readings(topic, catalog), windows, write, time_column)
-    return averages
+    return averages_table(job)
 
 
 def store_history(
@@ -91,15 +92,15 @@ def publish_means(job: StreamJob, topic: str, catalog: str, windows: Windows = W
 
 def load_mean_messages(job: StreamJob, means_topic: str, rounding: str = "half_up") -> Table:
     """Append a means topic to the `averages` table, and its malformed messages to `rejects`."""
-    averages = averages_table(job)
+    write_averages = _averages_writer(job, rounding)
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch) as parsed:
-            averages.append(average_rows(accepted(parsed), rounding), label)
+            write_averages(accepted(parsed), label)
             rejects_table(job).append(rejected(parsed), label)
 
     job.for_each_batch("loaded_means", parse_means(job.messages(means_topic)), write)
-    return averages
+    return averages_table(job)
 
 
 def for_closed_means(
@@ -129,3 +130,8 @@ def averages_table(job: StreamJob) -> Table:
 def rejects_table(job: StreamJob) -> Table:
     """The job's quarantine."""
     return job.table("rejects", schemas.REJECTED_MESSAGES)
+
+
+def _averages_writer(job: StreamJob, rounding: str) -> BatchWriter:
+    averages, gen_avg = averages_table(job), rounding_rule(rounding)("gen_mean")
+    return lambda means, label: averages.append(means.withColumn("gen_avg", gen_avg), label)

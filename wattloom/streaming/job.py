@@ -157,7 +157,7 @@ class StreamJob:
         """Run all queries until the mode says to stop. If one fails, all are stopped."""
         if not self.mode.final:
             if files.exists(self.spark, self._heartbeat_file(_END_OF_TIME)):
-                raise RuntimeError("a final run has closed all windows: use a new checkpoint")
+                raise ValueError("a final run has closed all windows: use a new checkpoint")
             self._run_queries()
             return
         if self.mode.files_per_batch:
