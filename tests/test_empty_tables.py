@@ -1,6 +1,8 @@
-"""No query fails when there is no data."""
+"""Every query gives its documented columns, and no rows, when there is no data."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +10,9 @@ from tests.builders import write_table
 from wattloom.plans.registry import QUERIES
 from wattloom.sources.dataset import TABLES
 
+GUIDE = Path(__file__).parent.parent.joinpath("docs", "queries.md").read_text()
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", GUIDE, re.MULTILINE))
+
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
@@ -16,7 +21,7 @@ def results(spark, tmp_path_factory):
         write_table(folder / f"{table}.parquet", table, [])
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
-        name: pool.submit(lambda query: query(spark, str(folder)).collect(), query)
+        name: pool.submit(lambda query: query(spark, str(folder)).toArrow(), query)
         for name, query in QUERIES.items()
     }
     pool.shutdown(cancel_futures=True)
@@ -24,4 +29,6 @@ def results(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_rows_in_gives_no_values_out(results, name):
-    assert [value for row in results[name].result() for value in row if value is not None] == []
+    result = results[name].result()
+    assert ", ".join(result.schema.names) == DOCUMENTED_COLUMNS[name]
+    assert all(column.null_count == len(column) for column in result.columns)

@@ -294,9 +294,7 @@ def test_a_failure_between_two_outputs_doubles_nothing(spark, topic, tmp_path, m
 def test_files_may_come_in_any_order_if_windows_wait_for_the_end(spark, topic, tmp_path):
     for clock in ("09:00", "05:00", "00:00"):
         topic.send({clock: 1})
-    job = StreamJob(
-        spark, str(tmp_path / "job"), RunMode(files_per_batch=1, delay=None, final=True)
-    )
+    job = StreamJob(spark, str(tmp_path / "job"), RunMode(batch_bytes=1, delay=None, final=True))
     counts = monitors.window_counts(job, *topic.source, HOURLY)
     job.run()
     assert rows_of(counts.read(), "n_messages") == [(1,)] * 6

@@ -102,17 +102,18 @@ def ingest(
     rounding: str = "half_up",
     buckets: int = DEFAULT_BUCKETS,
     interval: str | None = None,
-    files_per_batch: int | None = None,
-    delay: int = DEFAULT_DELAY,
+    batch_bytes: int | None = None,
+    delay: int | None = None,
     final: bool = False,
 ) -> None:
     """The main job: store each building's history, and store and publish its sliding averages.
 
     Checkpoints, and outputs that are given no path of their own, lie under the folder. With
     --interval the job runs until it is stopped; without, it catches up and exits. --final closes
-    all windows at the end of the input.
+    all windows at the end of the input. Windows wait --delay seconds for stragglers: by default
+    a minute, or with --final until the end.
     """
-    mode = RunMode(interval, files_per_batch, delay, final)
+    mode = _run_mode(interval, batch_bytes, delay, final)
     job = StreamJob(
         spark, folder, mode, history=history, averages=averages, means_topic=means_topic
     )
@@ -131,8 +132,8 @@ def follow(
     climate: str | None = None,
     limits_from: str | None = None,
     interval: str | None = None,
-    files_per_batch: int | None = None,
-    delay: int = DEFAULT_DELAY,
+    batch_bytes: int | None = None,
+    delay: int | None = None,
     final: bool = False,
 ) -> None:
     """Keep further tables current from the readings topic. It runs like ingest.
@@ -142,7 +143,7 @@ def follow(
     unique_readings, silence_log, alerts (with --limits-from, a stored history) and
     load_with_temperature (with --climate).
     """
-    job = StreamJob(spark, folder, RunMode(interval, files_per_batch, delay, final))
+    job = StreamJob(spark, folder, _run_mode(interval, batch_bytes, delay, final))
     source, windows = (job, topic, catalog), Windows(window)
     available = {
         "history": lambda: main_job.store_history(*source, additions),
@@ -278,5 +279,9 @@ def republish(
     republish_history(readings, read_layouts(spark, catalog), topic, without_layout, label)
 
 
+def _run_mode(interval: str | None, batch: int | None, delay: int | None, final: bool) -> RunMode:
+    return RunMode(interval, batch, DEFAULT_DELAY if delay is None and not final else delay, final)
+
+
 def _existing(spark: SparkSession, history: str) -> Table:
     return open_history(spark, files.require(spark, history))

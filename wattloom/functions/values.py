@@ -70,10 +70,10 @@ def rounding_rule(name: str) -> Callable[[Column | str], Column]:
     return rules[name]
 
 
-def name_sub_meters(meters: Column | str, sub_values: Column) -> Column:
+def name_sub_meters(meters: Column | str, sub_values: Column | str) -> Column:
     """A reading's `subs`, from its layout and its sub-meter values. Omitted values become null."""
     names = F.slice(meters, 2, F.array_size(meters))
-    return F.arrays_zip(names.alias("meter"), sub_values.alias("wh"))
+    return F.arrays_zip(names.alias("meter"), as_column(sub_values).alias("wh"))
 
 
 def all_meters() -> Column:

@@ -43,29 +43,33 @@ def parse_readings(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     A short message leaves its last meters null. `reason` is the first fault that applies. A query
     that doesn't use `subs` validates the sub-meter values but never converts them.
     """
+    # All text is turned into numbers before the join, so that a shuffled join moves narrow rows.
     typed = once(
+        is_text=F.isnotnull("line"),
         reading_ts=text.parse_time(F.get("fields", 0)),
         building_id=sender(),
         gen=text.parse_cell(F.get("fields", 2)),
+        n_cells=F.array_size("fields") - 2,
         cells_ok=text.cells_are_valid("line", SEPARATOR, skip=2),
     )
+    sub_values = F.when(F.col("cells_ok"), text.parse_cells(text.drop_first("fields", 3)))
+    unbound = split_fields(messages).select("*", typed).withColumn("sub_values", sub_values)
     reason = F.expr(
         """
         CASE
-            WHEN line IS NULL THEN 'bad_encoding'
+            WHEN NOT is_text THEN 'bad_encoding'
             WHEN reading_ts IS NULL THEN 'bad_timestamp'
             WHEN meters IS NULL THEN 'unknown_building'
-            WHEN size(fields) - 2 > size(meters) THEN 'too_many_fields'
+            WHEN n_cells > size(meters) THEN 'too_many_fields'
             WHEN NOT cells_ok THEN 'bad_value'
         END
         """
     )
-    sub_values = text.parse_cells(text.drop_first("fields", 3))
     return (
-        attach_layout(split_fields(messages).select("*", typed), layouts)
+        attach_layout(unbound, layouts)
         .withColumn("reason", reason)
-        .withColumn("subs", F.when(F.isnull("reason"), name_sub_meters("meters", sub_values)))
-        .drop("line", "fields", "cells_ok", "meters")
+        .withColumn("subs", F.when(F.isnull("reason"), name_sub_meters("meters", "sub_values")))
+        .drop("line", "fields", "is_text", "n_cells", "cells_ok", "sub_values", "meters")
     )
 
 

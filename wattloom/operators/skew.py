@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.values import as_column
 
-# How many ways a lookup spreads each key when its dimension is too large to broadcast.
-SALTS = 32
+# How many ways a lookup spreads each key when its dimension is too large to broadcast. More salts
+# divide a hot key further, and copy the dimension more often.
+SALTS_SETTING = "spark.wattloom.lookupSalts"
+DEFAULT_SALTS = 32
 # Sizes are estimated from compressed files; rows in memory take about this many times more.
 _INFLATION = 4
 
@@ -56,8 +58,9 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), SALTS).cast("int")
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = int(facts.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts).cast("int")
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     joined = facts.withColumn("_salt", salt).join(copies.hint("merge"), [key, "_salt"], how)
     return joined.drop("_salt")
 

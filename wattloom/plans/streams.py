@@ -1,4 +1,9 @@
-"""Queries that run a streaming job over a stored topic and return what it wrote."""
+"""Queries that run a streaming job over a stored topic and return what it wrote.
+
+Unlike a live topic, a stored one has its rows in no particular order. Most jobs don't mind, as long
+as their windows wait for the end of the input. Those that go by order of arrival get the topic in
+one batch, which they sort themselves. So do those that would rewrite the same dates in every batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +19,17 @@ from wattloom.sources.history import BuildingHistory, buckets_for
 from wattloom.sources.topics import published
 from wattloom.sources.workspace import new_folder
 from wattloom.streaming import event_time, ingest, monitors, serving
-from wattloom.streaming.job import CATCH_UP, TO_THE_END, RunMode, StreamJob
+from wattloom.streaming.job import TO_THE_END, UNLIMITED, RunMode, StreamJob
+
+_IN_ONE_BATCH = RunMode(batch_bytes=UNLIMITED, final=True)
 
 
-def _job_over_topic(spark: SparkSession, data_dir: str) -> tuple[StreamJob, str, str]:
-    """A job that runs to the end of its input, and the paths of the readings topic and catalog."""
+def _job_over_topic(
+    spark: SparkSession, data_dir: str, mode: RunMode = TO_THE_END
+) -> tuple[StreamJob, str, str]:
+    """A new job, and the paths of the readings topic and the catalog."""
     data = Dataset(spark, data_dir)
-    job = StreamJob(spark, new_folder(spark, "stream"), TO_THE_END)
+    job = StreamJob(spark, new_folder(spark, "stream"), mode)
     return job, data.path("meter_messages"), data.path("building_layouts")
 
 
@@ -54,7 +63,7 @@ def resume_meter_stream(
     is_after_stop = F.col("arrival_ts") >= instant(stop_at)
     for instalment in deliver_in_instalments(messages, topic, is_after_stop):
         if instalment == 0:
-            run(CATCH_UP)
+            run(RunMode(batch_bytes=UNLIMITED))
     job = run(TO_THE_END)
 
     history = BuildingHistory(spark, job.path("history")).read().select("building_id", "reading_ts")
@@ -145,7 +154,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_time_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sliding means by reading time, with every late message in its true window."""
-    job, topic, catalog = _job_over_topic(spark, data_dir)
+    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
     means = serving.event_time_mean(job, topic, catalog, HOURLY)
     job.run()
     return means.read().drop("gen_sum", "window_date")
@@ -154,7 +163,7 @@ def stream_event_time_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, data_dir: str, delay: int = 0) -> DataFrame:
     """The hourly sliding means that a job closes if it catches up with the topic once a day."""
     data = Dataset(spark, data_dir)
-    job = StreamJob(spark, new_folder(spark, "stream"), RunMode(delay=delay))
+    job = StreamJob(spark, new_folder(spark, "stream"), RunMode(batch_bytes=UNLIMITED, delay=delay))
     topic = job.path("readings_topic")
     days = deliver_in_instalments(data.table("meter_messages"), topic, period_no("arrival_ts", DAY))
     closed = event_time.closed_window_mean(job, topic, data.path("building_layouts"), HOURLY)
@@ -165,7 +174,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, delay: int = 0) ->
 
 def stream_tumbling_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early, on-time, late and final means of each building's hours."""
-    job, topic, catalog = _job_over_topic(spark, data_dir)
+    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
     panes = event_time.tumbling_panes(job, topic, catalog)
     job.run()
     return panes.read()
@@ -173,7 +182,7 @@ def stream_tumbling_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_meter_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of hourly averages for every meter."""
-    job, topic, catalog = _job_over_topic(spark, data_dir)
+    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
     averages = serving.upsert_meter_averages(job, topic, catalog)
     job.run()
     return averages.read().drop("wh_sum", "window_date")
@@ -181,7 +190,7 @@ def upsert_meter_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each reading."""
-    job, topic, catalog = _job_over_topic(spark, data_dir)
+    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
     unique = serving.deduplicate_readings(job, topic, catalog)
     job.run()
     return unique.read().select("building_id", "reading_ts", "message_id", "arrival_ts", "gen")
@@ -191,7 +200,7 @@ def stream_silent_buildings(
     spark: SparkSession, data_dir: str, gap: int = monitors.DEFAULT_SILENCE
 ) -> DataFrame:
     """Every time that a building sent nothing for over `gap` seconds."""
-    job, topic, catalog = _job_over_topic(spark, data_dir)
+    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
     log = monitors.silent_buildings(job, topic, catalog, gap)
     job.run()
     return monitors.silences(log.read())
@@ -208,7 +217,7 @@ def stream_overload_alerts(spark: SparkSession, data_dir: str, percent: int = 99
 
 def stream_load_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's hourly load from the meter stream, with the climate stream's temperature."""
-    job, topic, catalog = _job_over_topic(spark, data_dir)
+    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
     climate = Dataset(spark, data_dir).path("climate_samples")
     hours = serving.load_with_temperature(job, topic, catalog, climate)
     job.run()

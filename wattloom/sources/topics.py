@@ -13,6 +13,8 @@ from wattloom.sources.tables import Table, no_rows
 _KAFKA = "kafka://"
 # A Kafka record's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
+# The usual size of a message, since Kafka limits a batch by records.
+_MESSAGE_BYTES = 64
 
 
 def is_kafka(topic: str) -> bool:
@@ -38,22 +40,24 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def follow_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files under a folder, present and future."""
+    """A stream of the Parquet files under a folder, present and future, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 
 
-def read_messages(spark: SparkSession, topic: str, files_per_batch: int | None = None) -> DataFrame:
-    """Subscribe to a topic from its first message."""
-    if is_kafka(topic):
-        brokers, name = _kafka_address(topic)
-        reader = spark.readStream.format("kafka").options(**brokers)
-        return from_kafka_records(reader.load(subscribe=name, startingOffsets="earliest"))
-    return follow_folder(spark, topic, schemas.MESSAGES, files_per_batch)
+def read_messages(spark: SparkSession, topic: str, batch_bytes: int | None = None) -> DataFrame:
+    """Subscribe to a topic from its first message, taking about `batch_bytes` at a time."""
+    if not is_kafka(topic):
+        return follow_folder(spark, topic, schemas.MESSAGES, batch_bytes)
+    brokers, name = _kafka_address(topic)
+    reader = spark.readStream.format("kafka").options(**brokers)
+    if batch_bytes:
+        reader = reader.option("maxOffsetsPerTrigger", max(1, batch_bytes // _MESSAGE_BYTES))
+    return from_kafka_records(reader.load(subscribe=name, startingOffsets="earliest"))
 
 
 def as_messages(rows: DataFrame, sent_at: Column, identity: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: output paths, checkpoints, watermarks and running to a stop."""
 
 import logging
+import sys
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from wattloom.session import default_settings, runs_on_one_machine
 from wattloom.sources import files
 from wattloom.sources.catalog_files import read_layouts
 from wattloom.sources.tables import Partitioning, Table
-from wattloom.sources.topics import is_kafka, read_messages
+from wattloom.sources.topics import follow_folder, is_kafka, read_messages
 from wattloom.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,8 @@ logger = logging.getLogger(__name__)
 BatchWriter = Callable[[DataFrame, str], object]
 
 DEFAULT_DELAY = 60
+UNLIMITED = sys.maxsize
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 # Seconds: more than lie between the year 0 and the epoch, and more than four-digit years span.
 _BEFORE_EPOCH = 2_000 * 365 * DAY
@@ -40,14 +43,15 @@ class RunMode:
     """How a job consumes its input.
 
     interval: run until stopped, with a batch this often. None stops once the input is used up.
-    files_per_batch: the most files that one batch takes from a topic folder.
+    batch_bytes: the most input that one batch takes. None means 256 MB for each core, so that a
+        backlog is worked off in steps that fit the cluster and are saved one by one.
     delay: the seconds that a window waits for stragglers. None waits for the end of the input,
         which makes results independent of the order of files but keeps every window in state.
     final: no more input will ever come, so all windows are closed at the end.
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    batch_bytes: int | None = None
     delay: int | None = DEFAULT_DELAY
     final: bool = False
 
@@ -75,6 +79,7 @@ class StreamJob:
         self._queries: dict[str, tuple[DataFrame, BatchWriter]] = {}
         self._closing_steps: list[Callable[[], object]] = []
         self._started: list[StreamingQuery] = []
+        self._has_backlog = False
 
     def path(self, name: str) -> str:
         """Where the output with this name lies."""
@@ -86,10 +91,14 @@ class StreamJob:
 
     def messages(self, topic: str) -> DataFrame:
         """Subscribe to a topic."""
-        messages = read_messages(self.spark, topic, self.mode.files_per_batch)
-        if self.mode.interval or is_kafka(topic):
-            return messages
-        return spread(messages, "message_id", n_bytes=files.total_bytes(self.spark, topic))
+        n_bytes = self._input_bytes(topic)
+        messages = read_messages(self.spark, topic, self._batch_limit(n_bytes))
+        return spread(messages, "message_id", n_bytes=n_bytes) if n_bytes else messages
+
+    def follow(self, folder: str, schema: str) -> DataFrame:
+        """Subscribe to a folder of Parquet rows."""
+        limit = self._batch_limit(self._input_bytes(folder))
+        return follow_folder(self.spark, folder, schema, limit)
 
     def readings(self, topic: str, catalog: str) -> DataFrame:
         """Subscribe to the well-formed readings of a topic."""
@@ -160,7 +169,7 @@ class StreamJob:
                 raise ValueError("a final run has closed all windows: use a new checkpoint")
             self._run_queries()
             return
-        if self.mode.files_per_batch:
+        if self._has_backlog:
             # The last heartbeat must not overtake input that waits for a later batch.
             self._run_queries()
         self._beat(_END_OF_TIME)
@@ -173,6 +182,20 @@ class StreamJob:
         for query in self._started:
             query.stop()
 
+    def _batch_limit(self, n_bytes: int | None) -> int | None:
+        """The batch size for an input of this size, or None if one batch can take all of it."""
+        cores = self.spark.sparkContext.defaultParallelism
+        limit = self.mode.batch_bytes or cores * _BATCH_BYTES_PER_CORE
+        if n_bytes is not None and n_bytes <= limit:
+            return None
+        self._has_backlog = True
+        return limit
+
+    def _input_bytes(self, source: str) -> int | None:
+        """The size of an input; unknown if it keeps growing during the run, or lies in Kafka."""
+        unknown = self.mode.interval or is_kafka(source)
+        return None if unknown else files.total_bytes(self.spark, files.require(self.spark, source))
+
     def _heartbeats(self) -> str:
         return f"{self.path('checkpoint')}/heartbeats"
 
