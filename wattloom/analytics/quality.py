@@ -166,7 +166,7 @@ def stuck_meter_runs(readings: DataFrame, min_slots: int = 8) -> DataFrame:
 
 def submeter_balance(readings: DataFrame) -> DataFrame:
     """Building days on which the sub-meters, in whole Wh, add up to more than the main meter."""
-    sub_total = array_total(F.transform("subs.wh", lambda wh: whole_wh(wh)), "long")
+    sub_total = array_total(F.transform("subs.wh", whole_wh), "long")
     excesses = readings.select(
         "building_id",
         utc_date("reading_ts").alias("reading_date"),

@@ -60,7 +60,7 @@ def parse_cell(cell: Column) -> Column:
 
 def parse_cells(cells: Column | str) -> Column:
     """`parse_cell` for an array of fields."""
-    return F.transform(cells, lambda cell: parse_cell(cell))
+    return F.transform(cells, parse_cell)
 
 
 def cells_are_valid(line: Column | str, separator: str, skip: int) -> Column:

@@ -76,6 +76,11 @@ def name_sub_meters(meters: Column | str, sub_values: Column | str) -> Column:
     return F.arrays_zip(names.alias("meter"), as_column(sub_values).alias("wh"))
 
 
+def sub_meter(name: Column | str) -> Column:
+    """A reading's value for the sub-meter with this name, or null."""
+    return F.get("subs.wh", F.array_position("subs.meter", F.lit(name)).cast("int") - 1)
+
+
 def all_meters() -> Column:
     """A reading's main meter and sub-meters as one array of (meter, wh), main meter first."""
     main = F.struct(F.lit(MAIN_METER).alias("meter"), F.col("gen").alias("wh"))

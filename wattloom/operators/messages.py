@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import text
 from wattloom.functions.evaluation import once
-from wattloom.functions.values import name_sub_meters
+from wattloom.functions.values import name_sub_meters, sub_meter
 from wattloom.operators.catalog import attach_layout
 
 SEPARATOR = ","
@@ -121,12 +121,9 @@ def encode_readings(readings: DataFrame, layouts: DataFrame) -> DataFrame:
     A missing value is an empty field, and sub-meters outside the layout are left out.
     """
     sub_meters = text.drop_first("meters", 1)
-    names, values = F.col("subs.meter"), F.col("subs.wh")
-    by_name = F.transform(
-        sub_meters, lambda meter: F.get(values, F.array_position(names, meter).cast("int") - 1)
-    )
-    in_order = F.concat(F.array("gen"), F.when(names == sub_meters, values).otherwise(by_name))
-    cells = F.transform(in_order, lambda value: text.format_number(value))
+    as_stored = F.when(F.col("subs.meter") == sub_meters, F.col("subs.wh"))
+    in_order = F.concat(F.array("gen"), as_stored.otherwise(F.transform(sub_meters, sub_meter)))
+    cells = F.transform(in_order, text.format_number)
     with_cells = attach_layout(readings, layouts).withColumn("cells", cells)
     lines = encode_cells(with_cells).withColumn("has_layout", F.isnotnull("meters"))
     return lines.drop("cells", "meters")

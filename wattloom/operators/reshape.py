@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.values import MAIN_METER, all_meters, is_finite
+from wattloom.functions.values import MAIN_METER, all_meters, is_finite, sub_meter
 
 # Beyond this many meter names a wide table is unworkable, and sparse cells are the answer.
 MAX_METER_COLUMNS = 5_000
@@ -13,14 +13,9 @@ MAX_METER_COLUMNS = 5_000
 
 def meter_columns(readings: DataFrame, meters: Sequence[str]) -> DataFrame:
     """`reading_ts`, `building_id` and one column per named meter, null where it is missing."""
-    by_name = F.col("by_name")
-    columns = (
-        (F.col("gen") if meter == MAIN_METER else F.try_element_at(by_name, F.lit(meter)))
-        for meter in meters
-    )
+    columns = ((F.col("gen") if name == MAIN_METER else sub_meter(name)) for name in meters)
     keys = ["reading_ts", "building_id"]
-    indexed = readings.withColumn("by_name", F.map_from_entries("subs"))
-    return indexed.select(*keys, *columns).toDF(*keys, *meters)
+    return readings.select(*keys, *columns).toDF(*keys, *meters)
 
 
 def filter_building(readings: DataFrame, building_id: int, layouts: DataFrame) -> DataFrame:
