@@ -36,7 +36,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) * _INFLATION <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *keys: str, n_bytes: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Deal a small input out to idle cores before it is parsed. A large one is left as it is.
 
     Spark splits files by their bytes, but a megabyte of compressed text takes long to parse.
@@ -44,7 +44,7 @@ def spread(rows: DataFrame, *keys: str, n_bytes: int | None = None) -> DataFrame
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_bytes = estimated_bytes(rows) if n_bytes is None else n_bytes
     tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 2 * (n_bytes // _SPLIT_BYTES + 1) else rows
+    return rows.repartition(tasks) if tasks > 2 * (n_bytes // _SPLIT_BYTES + 1) else rows
 
 
 def lookup(

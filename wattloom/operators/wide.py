@@ -124,7 +124,7 @@ def check_lines(lines: DataFrame, headers: DataFrame, separator: str) -> DataFra
         """
     )
     return (
-        attach_to_lines(spread(lines, "file_id", "line_no"), headers)
+        attach_to_lines(spread(lines), headers)
         .withColumn("line", text.strip_line_ending("line_text"))
         .withColumn("fields", F.split("line", separator))
         .select("*", typed)

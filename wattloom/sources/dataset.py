@@ -50,7 +50,7 @@ class Dataset:
 
     def messages(self, topic: str = "meter_messages") -> DataFrame:
         """A stored topic."""
-        return spread(self.table(topic), "message_id")
+        return spread(self.table(topic))
 
     def layouts(self) -> DataFrame:
         """Each building's meters in wire order."""

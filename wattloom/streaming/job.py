@@ -93,7 +93,7 @@ class StreamJob:
         """Subscribe to a topic."""
         n_bytes = self._input_bytes(topic)
         messages = read_messages(self.spark, topic, self._batch_limit(n_bytes))
-        return spread(messages, "message_id", n_bytes=n_bytes) if n_bytes else messages
+        return spread(messages, n_bytes) if n_bytes else messages
 
     def follow(self, folder: str, schema: str) -> DataFrame:
         """Subscribe to a folder of Parquet rows."""
