@@ -71,6 +71,13 @@ def test_smoothing_follows_its_recurrence(spark, data_dir):
     assert [(row[:2], row[2:]) for row in result] == expected
 
 
+def test_a_building_may_span_many_arrow_batches(spark, awkward_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    expected = rows_of(models.smoothed_load_level(spark, awkward_data))
+    assert rows_of(models.smoothed_load_level(session, awkward_data)) == expected
+
+
 def test_segments_equal_a_search_over_all_cuts(spark, data_dir):
     def cost(loads):
         return np.var(loads.to_numpy()) * len(loads)

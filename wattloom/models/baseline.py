@@ -9,10 +9,10 @@ binned again, without the values already removed. All comparisons use exact inte
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.models.buildings import map_buildings
 from wattloom.operators.averages import main_meter
 from wattloom.operators.skew import lookup
 from wattloom.sources.workspace import materialize
@@ -22,8 +22,8 @@ from wattloom.sources.workspace import materialize
 BIN_BITS = 16
 
 _PROGRESS = (
-    "building_id bigint, n_values bigint, n_kept bigint, n_rounds bigint, mean_wh double, "
-    "stddev_wh double, low bigint, high bigint, settled boolean"
+    "n_values bigint, n_kept bigint, n_rounds int, mean_wh double, stddev_wh double, "
+    "low bigint, high bigint, settled boolean"
 )
 
 
@@ -35,12 +35,12 @@ def clipped_baseline(
     Returns `n_values`, `n_kept`, `n_rounds`, and the `mean_wh` and `stddev_wh` of the kept values.
     """
 
-    def clip(bins: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_clip(bins.sort_by("least"), deviations, max_rounds)])
+    def clip(**bins: np.ndarray) -> list:
+        return [[value] for value in _clip(bins, deviations, max_rounds)]
 
     def advance(remaining: DataFrame) -> DataFrame:
-        by_building = _histogram(remaining, bin_bits).groupBy("building_id")
-        return materialize(by_building.applyInArrow(clip, _PROGRESS), "clipping")
+        bins = _histogram(remaining, bin_bits)
+        return materialize(map_buildings(bins, "least", clip, _PROGRESS), "clipping")
 
     values = main_meter(readings).select("building_id", "gen")
     results = progress = advance(values.withColumns({"n_values": F.lit(0), "n_rounds": F.lit(0)}))
@@ -49,9 +49,7 @@ def clipped_baseline(
         limited = lookup(values, limits, "building_id", spread_by="gen", how="inner")
         progress = advance(limited.where("gen BETWEEN low AND high"))
         results = results.union(progress)
-    return results.where("settled").selectExpr(
-        "building_id", "n_values", "n_kept", "int(n_rounds) AS n_rounds", "mean_wh", "stddev_wh"
-    )
+    return results.where("settled").drop("low", "high", "settled")
 
 
 def _histogram(values: DataFrame, bin_bits: int) -> DataFrame:
@@ -68,21 +66,21 @@ def _histogram(values: DataFrame, bin_bits: int) -> DataFrame:
     )
 
 
-def _clip(bins: pa.Table, deviations: int, max_rounds: int) -> dict:
+def _clip(bins: dict[str, np.ndarray], deviations: int, max_rounds: int) -> tuple:
     """Clip one building's sorted bins for as long as no cut divides a bin.
 
     If one does, the result is not `settled`, and `low` and `high` say which values remain.
     """
-    least, greatest = bins["least"].to_numpy(), bins["greatest"].to_numpy()
+    least, greatest = bins["least"], bins["greatest"]
     count, base, excess, excess_squares = (
         _big_integers(bins[name]) for name in ("count", "base", "excess", "excess_squares")
     )
     sums = count * base + excess
     moments = np.stack([count, sums, (sums + excess) * base + excess_squares])
 
-    first, stop, n_rounds = 0, len(bins), bins["n_rounds"][0].as_py()
+    first, stop, n_rounds = 0, len(least), int(bins["n_rounds"][0])
     kept = moments.sum(axis=1)
-    n_values = bins["n_values"][0].as_py() or kept[0]
+    n_values = int(bins["n_values"][0]) or kept[0]
     while True:
         # Multiplied by n, "x is near the mean" reads |n * x - total| <= reach, all in integers.
         n, total, squares = kept
@@ -99,21 +97,12 @@ def _clip(bins: pa.Table, deviations: int, max_rounds: int) -> dict:
             break
         kept = kept - moments[:, np.r_[first:new_first, new_stop:stop]].sum(axis=1)
         first, stop = new_first, new_stop
-    return {
-        "building_id": bins["building_id"][0].as_py(),
-        "n_values": n_values,
-        "n_kept": n,
-        "n_rounds": n_rounds,
-        "mean_wh": total / n,
-        "stddev_wh": math.sqrt(scaled_variance / n**2),
-        "low": low,
-        "high": high,
-        "settled": settled,
-    }
-
-
-def _big_integers(column: pa.ChunkedArray) -> np.ndarray:
+    stddev = math.sqrt(scaled_variance / n**2)
+    return n_values, n, n_rounds, total / n, stddev, low, high, settled
+
+
+def _big_integers(column: np.ndarray) -> np.ndarray:
     """Python integers, which cannot overflow; 0 for null."""
-    integers = np.zeros(len(column), dtype=object)
-    integers[np.asarray(column.is_valid())] = [*map(int, np.asarray(column.drop_null()).tolist())]
-    return integers
+    if column.dtype != object:
+        return column.astype(object)
+    return np.array([int(value) if value else 0 for value in column], dtype=object)

@@ -28,7 +28,7 @@ from wattloom.models.vectors import (
     to_shapes,
 )
 from wattloom.operators.skew import number_rows
-from wattloom.sources.workspace import materialize
+from wattloom.sources.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -81,11 +81,12 @@ def _search_curves(
 
     peers, curves = None, range(_FIRST_CURVES)
     while curves.stop <= _MAX_CURVES:
-        ordered = number_rows(_on_curves(profiles, curves), ["curve"], ["position", "building_id"])
-        found = _search_blocks(ordered.withColumn("block", block), ["curve", "block"], k)
-        candidates = found if peers is None else found.union(peers)
-        best = candidates.groupBy("building_id").agg(best_of_all.alias("peers"))
-        peers = materialize(best, "peers")
+        with cached(_on_curves(profiles, curves)) as placed:
+            ordered = number_rows(placed, ["curve"], ["position", "building_id"])
+            found = _search_blocks(ordered.withColumn("block", block), ["curve", "block"], k)
+            candidates = found if peers is None else found.union(peers)
+            best = candidates.groupBy("building_id").agg(best_of_all.alias("peers"))
+            peers = materialize(best, "peers")
         reached = peers.join(radii, "building_id").agg(F.avg(n_true_peers) / k).first()[0]
         logger.info("%d curves found %.3f of the probes' peers", curves.stop, reached)
         if reached >= recall:

@@ -7,18 +7,15 @@ to one row per hour by then: 8,760 rows a year, however many readings the buildi
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import HOUR, HOURS_PER_DAY, period_no
+from wattloom.models.buildings import map_buildings
 from wattloom.operators.loads import hourly_loads
 
-_SMOOTHED = "building_id bigint, hour bigint, load_wh double, expected_wh double, level_wh double"
-_SEGMENTS = (
-    "building_id bigint, segment_no int, first_hour bigint, last_hour bigint, "
-    "n_hours bigint, mean_wh double"
-)
+_SMOOTHED = "hour_start bigint, load_wh double, expected_wh double, level_wh double"
+_SEGMENTS = "segment_no int, first_hour bigint, last_hour bigint, n_hours bigint, mean_wh double"
 # Cuts whose gains differ by less than this share are tied.
 _TIE = 1e-12
 
@@ -31,22 +28,18 @@ def smoothed_load_level(
     `expected_wh` is the prediction before an hour is seen, and `level_wh` the level after it.
     """
 
-    def smooth(series: pa.Table) -> pa.Table:
-        series = series.sort_by("hour")
-        loads = series["load_wh"].to_numpy().tolist()
-        hours = (series["hour"].to_numpy() % HOURS_PER_DAY).tolist()
+    def smooth(hours: np.ndarray, loads: np.ndarray) -> tuple:
         season = [0.0] * HOURS_PER_DAY
-        expected, levels = [None], loads[:1]
-        for load, hour in zip(loads[1:], hours[1:]):
+        expected, levels = [np.nan], [float(loads[0])]
+        for load, hour in zip(loads[1:].tolist(), (hours[1:] % HOURS_PER_DAY).tolist()):
             expected.append(levels[-1] + season[hour])
             error = load - expected[-1]
             levels.append(levels[-1] + level_gain * error)
             season[hour] += season_gain * error
-        series = series.append_column("expected_wh", pa.array(expected, pa.float64()))
-        return series.append_column("level_wh", pa.array(levels, pa.float64()))
+        return hours, loads, expected, levels
 
-    smoothed = _hourly_series(readings).applyInArrow(smooth, _SMOOTHED)
-    return _as_times(smoothed, "hour").withColumnRenamed("hour", "hour_start")
+    smoothed = map_buildings(_hourly_series(readings), "hours", smooth, _SMOOTHED)
+    return _as_times(smoothed, "hour_start")
 
 
 def level_shift_segments(
@@ -58,29 +51,20 @@ def level_shift_segments(
     `min_gain` of the squared deviations from the mean.
     """
 
-    def segment(series: pa.Table) -> pa.Table:
-        series = series.sort_by("hour")
-        loads = series["load_wh"].to_numpy()
+    def segment(hours: np.ndarray, loads: np.ndarray) -> tuple:
         starts, stops = np.array(list(_segments(loads, min_hours, min_gain))).T
-        return pa.table(
-            {
-                "building_id": series["building_id"].take(starts),
-                "segment_no": np.arange(1, len(starts) + 1, dtype=np.int32),
-                "first_hour": series["hour"].take(starts),
-                "last_hour": series["hour"].take(stops - 1),
-                "n_hours": stops - starts,
-                "mean_wh": np.add.reduceat(loads, starts) / (stops - starts),
-            }
-        )
-
-    segments = _hourly_series(readings).applyInArrow(segment, _SEGMENTS)
+        lengths = stops - starts
+        means = np.add.reduceat(loads, starts) / lengths
+        return np.arange(len(starts)) + 1, hours[starts], hours[stops - 1], lengths, means
+
+    segments = map_buildings(_hourly_series(readings), "hours", segment, _SEGMENTS)
     return _as_times(segments, "first_hour", "last_hour")
 
 
-def _hourly_series(readings: DataFrame) -> GroupedData:
-    """Each building's hourly loads, with the `hour` counted from the epoch."""
-    hour = period_no("hour_start", HOUR).alias("hour")
-    return hourly_loads(readings).select("building_id", hour, "load_wh").groupBy("building_id")
+def _hourly_series(readings: DataFrame) -> DataFrame:
+    """Hourly `loads`, with their `hours` counted from the epoch."""
+    hours = period_no("hour_start", HOUR).alias("hours")
+    return hourly_loads(readings).select("building_id", hours, F.col("load_wh").alias("loads"))
 
 
 def _as_times(rows: DataFrame, *hour_columns: str) -> DataFrame:
