@@ -108,6 +108,7 @@ def test_clipping_is_exact_even_when_cuts_divide_bins(spark, bin_bits, max_round
         2: (10**14 + generator.standard_t(3, 300) * 50).astype(int).tolist(),
         3: [0] * 9 + [10],
         4: [-7] * 3,
+        5: [2**17 - 4, 2**17 - 2] + [2**17 - 1] * 400 + [2**17] * 3,
     }
     expected = []
     for building_id, values in samples.items():

@@ -57,7 +57,7 @@ def new_rows(job, table, *columns):
     return after
 
 
-def test_windows_close_once_and_lateness_is_judged_per_window(spark, topic, tmp_path):
+def test_windows_close_once_and_lateness_is_decided_per_window(spark, topic, tmp_path):
     job = StreamJob(spark, str(tmp_path / "job"), RunMode(delay=0))
     closed = event_time.closed_window_mean(job, *topic.source, HOURLY)
 
@@ -101,6 +101,7 @@ def test_a_silence_is_logged_while_it_lasts_and_again_when_it_ends(spark, topic,
     assert step("00:50", 1) == []
     assert step("00:51", 1) == [(2, at("00:00"), None)]
     assert step("01:00", 1) == []
+    assert step("00:05", 1) == []
     assert step("01:10", 2) == [(2, at("00:00"), at("01:10"))]
     assert rows_of(monitors.silences(log.read())) == [(2, at("00:00"), at("01:10"))]
 
@@ -273,7 +274,7 @@ def test_a_failure_between_two_outputs_doubles_nothing(spark, topic, tmp_path, m
     topic.send({"00:00": 10, "00:15": "junk"})
     append = Table.append
 
-    for second_output in ("rejects", "means_topic"):
+    for second_output in ("history", "means_topic"):
 
         def failing_append(table, rows, label=None, broken=second_output):
             if table.path.endswith(broken):

@@ -217,9 +217,9 @@ def load_spikes(readings: DataFrame, threshold: float = 4.0, min_context: int =
 
     The deviation counts as at least 1 Wh, so that a flat day doesn't turn every change into one.
     """
-    judged = _with_preceding_day(slot_loads(readings)).where(F.col("n_context") >= min_context)
+    checked = _with_preceding_day(slot_loads(readings)).where(F.col("n_context") >= min_context)
     score = F.expr("(load_wh - context_mean) / greatest(context_stddev, 1)")
-    spikes = judged.withColumn("score", score).where(F.abs("score") > threshold)
+    spikes = checked.withColumn("score", score).where(F.abs("score") > threshold)
     return spikes.drop("context_stddev")
 
 

@@ -54,7 +54,8 @@ def clipped_baseline(
 
 def _histogram(values: DataFrame, bin_bits: int) -> DataFrame:
     """Bins of `gen`. Sums are of the excess over the bin's `base`, and null if there is none."""
-    dropped_bits = f"greatest(int(log2(abs(gen) + 1)) + 1 - {bin_bits:d}, 0)"
+    surplus = f"shiftright(IF(gen < 0, ~gen, gen), {bin_bits:d})"
+    dropped_bits = f"IF({surplus} = 0, 0, length(bin({surplus})))"
     binned = values.selectExpr("*", f"gen & shiftleft(-1L, {dropped_bits}) AS base")
     excess = F.expr("CAST(nullif(gen - base, 0) AS decimal(16, 0))")
     return binned.groupBy("building_id", "n_values", "n_rounds", "base").agg(

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import (
@@ -35,12 +35,38 @@ def forecast_day_ahead(readings: DataFrame, day: date, min_hours: int = 48) -> D
     """
     midnight = instant(datetime.combine(day, time()))
     known = readings.where(F.col("reading_ts") < add_seconds(midnight, HOURS_PER_DAY * HOUR))
+    hours = _by_hour_of_day(hourly_loads(known), midnight)
+
+    entry = F.struct("hour", F.struct("actual_wh", "forecast_wh"))
+    buildings = hours.groupBy("building_id").agg(
+        F.sum("n_past").alias("n_past"),
+        F.try_divide(F.sum("past_wh"), F.sum("n_past")).alias("baseline_wh"),
+        F.map_from_entries(F.collect_list(entry)).alias("by_hour"),
+    )
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
+    outcome = F.try_element_at("by_hour", "hour")
+    forecast = F.coalesce(finite(outcome["forecast_wh"]), finite("baseline_wh"), F.lit(0.0))
+    return (
+        buildings.where(F.col("n_past") >= min_hours)
+        .withColumn("hour", every_hour)
+        .select(
+            "building_id",
+            add_seconds(midnight, F.col("hour") * HOUR).alias("hour_start"),
+            outcome["actual_wh"].alias("actual_wh"),
+            "baseline_wh",
+            forecast.alias("forecast_wh"),
+        )
+    )
+
+
+def _by_hour_of_day(loads: DataFrame, midnight: Column) -> DataFrame:
+    """Per building and `hour`: the totals of past loads, the actual load and the forecast."""
     is_past, load, weight = F.col("hour_start") < midnight, F.col("load_wh"), F.col("weight")
 
-    recency = F.pow(0.5, F.datediff(F.lit(day), utc_date("hour_start")) / _HALF_LIFE_DAYS)
+    recency = F.pow(0.5, F.datediff(utc_date(midnight), utc_date("hour_start")) / _HALF_LIFE_DAYS)
     same_day_type = is_weekend("hour_start") == is_weekend(midnight)
     likeness = F.when(same_day_type, 1).otherwise(_OTHER_DAY_TYPE)
-    weighted = hourly_loads(known).withColumns(
+    weighted = loads.withColumns(
         {
             "hour": utc_hour("hour_start"),
             "weight": F.when(is_past, F.greatest(recency, F.lit(_LEAST_WEIGHT)) * likeness),
@@ -49,37 +75,16 @@ def forecast_day_ahead(readings: DataFrame, day: date, min_hours: int = 48) -> D
 
     ascending = Window.partitionBy("building_id", "hour").orderBy("load_wh", "hour_start")
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One shuffle by building serves the window and both aggregations.
+    # One shuffle by building serves the window and all later aggregations.
     ranked = weighted.repartition("building_id").withColumns(
         {"reached": F.sum(weight).over(ascending), "total": F.sum(weight).over(everything)}
     )
     upper = F.least("reached", F.col("total") * (1 - _TRIM))
     lower = F.greatest(F.col("reached") - weight, F.col("total") * _TRIM)
     inner_weight = F.when(is_past & (upper > lower), upper - lower)
-    hours = ranked.groupBy("building_id", "hour").agg(
+    return ranked.groupBy("building_id", "hour").agg(
         F.count(weight).alias("n_past"),
         F.sum(F.when(is_past, load)).alias("past_wh"),
         F.max(F.when(~is_past, load)).alias("actual_wh"),
         F.try_divide(F.sum(inner_weight * load), F.sum(inner_weight)).alias("forecast_wh"),
     )
-
-    entry = F.struct("hour", F.struct("actual_wh", "forecast_wh"))
-    buildings = hours.groupBy("building_id").agg(
-        F.sum("n_past").alias("n_past"),
-        F.try_divide(F.sum("past_wh"), F.sum("n_past")).alias("baseline_wh"),
-        F.map_from_entries(F.collect_list(entry)).alias("by_hour"),
-    )
-    every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
-    outcome = F.try_element_at("by_hour", "hour")
-    forecast = F.coalesce(finite(outcome["forecast_wh"]), finite("baseline_wh"), F.lit(0.0))
-    return (
-        buildings.where(F.col("n_past") >= min_hours)
-        .withColumn("hour", every_hour)
-        .select(
-            "building_id",
-            add_seconds(midnight, F.col("hour") * HOUR).alias("hour_start"),
-            outcome["actual_wh"].alias("actual_wh"),
-            "baseline_wh",
-            forecast.alias("forecast_wh"),
-        )
-    )

@@ -1,6 +1,6 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,23 +113,7 @@ def running(
     if not most_cuts:
         return scanned
 
-    # Only groups that were cut need a carry, so there are at most two rows per cut.
-    whole_group = Window.partitionBy(*group)
-    earlier = whole_group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        chunked.where("_is_cut")
-        .groupBy(*group, "_chunk")
-        .agg(F.count("*").alias("_rows"), *(a.alias(name) for name, a in aggregates.items()))
-        .select(
-            *group,
-            "_chunk",
-            F.struct(
-                F.sum("_rows").over(whole_group).alias("_rows"),
-                *(F.sum(name).over(earlier).alias(name) for name in sums),
-                *(F.max(name).over(earlier).alias(name) for name in maxima),
-            ).alias("_carry"),
-        )
-    )
+    carry = _carries(chunked, group, aggregates, sums)
     totals = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums}
     totals |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
     if group_size:
@@ -194,3 +178,24 @@ def _with_chunk(
         reached = F.get("_cuts", chunk + (step - 1)) <= key
         rows = rows.withColumn("_chunk", F.when(reached, chunk + step).otherwise(chunk))
     return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+
+
+def _carries(
+    chunked: DataFrame, group: Sequence[str], aggregates: dict[str, Column], sums: Container[str]
+) -> DataFrame:
+    """Each chunk's `_carry`: the aggregates of the chunks before it, and the group's `_rows`.
+
+    Only groups that were cut need one, so there are at most two rows per cut to broadcast.
+    """
+    whole_group = Window.partitionBy(*group)
+    earlier = whole_group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(
+        F.sum("_rows").over(whole_group).alias("_rows"),
+        *((F.sum if n in sums else F.max)(n).over(earlier).alias(n) for n in aggregates),
+    )
+    return (
+        chunked.where("_is_cut")
+        .groupBy(*group, "_chunk")
+        .agg(F.count("*").alias("_rows"), *(a.alias(name) for name, a in aggregates.items()))
+        .select(*group, "_chunk", carry.alias("_carry"))
+    )

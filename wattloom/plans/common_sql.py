@@ -77,10 +77,10 @@ def split_payloads(table: str) -> str:
     )"""
 
 
-def judge_messages(source: str) -> str:
-    """Defines `judged` and `valid` from `messages` that were given their `meters`."""
+def check_messages(source: str) -> str:
+    """Defines `checked` and `valid` from `messages` that were given their `meters`."""
     return f"""
-        judged AS (
+        checked AS (
             SELECT *, CASE
                 WHEN line IS NULL THEN 'bad_encoding'
                 WHEN reading_ts IS NULL THEN 'bad_timestamp'
@@ -91,7 +91,7 @@ def judge_messages(source: str) -> str:
             FROM {source}
         ),
         valid AS (
-            SELECT *, vals[1] AS gen, trunc(vals[1])::BIGINT AS whole FROM judged
+            SELECT *, vals[1] AS gen, trunc(vals[1])::BIGINT AS whole FROM checked
             WHERE reason IS NULL
         ),
         valid_values AS (
@@ -144,9 +144,9 @@ MESSAGES = f"""
         FROM {split_payloads("meter_messages")}
     )"""
 
-# `judged`: every message with its reason. `valid`: the well-formed. `valid_values`: their meters.
+# `checked`: every message with its reason. `valid`: the well-formed. `valid_values`: their meters.
 VALID_MESSAGES = (
-    f"{LAYOUTS}, {MESSAGES}, {judge_messages('messages LEFT JOIN layouts USING (building_id)')}"
+    f"{LAYOUTS}, {MESSAGES}, {check_messages('messages LEFT JOIN layouts USING (building_id)')}"
 )
 
 VALID_MEANS = f"""

@@ -7,7 +7,7 @@ from wattloom.plans.common_sql import (
     MESSAGES,
     SLOT_LOADS,
     VALID_MESSAGES,
-    judge_messages,
+    check_messages,
     query,
 )
 
@@ -64,7 +64,7 @@ REPROCESS_UNKNOWN_BUILDINGS = query(
         GROUP BY building_id, export_id
         QUALIFY export_id = max(export_id) OVER (PARTITION BY building_id)
     )""",
-    judge_messages("messages JOIN found USING (building_id)"),
+    check_messages("messages JOIN found USING (building_id)"),
     "SELECT DISTINCT message_id, meter, building_id, reading_ts, wh, export_id FROM valid_values",
 )
 

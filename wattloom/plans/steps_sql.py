@@ -33,7 +33,7 @@ PARSE_READINGS = query(
     VALID_MESSAGES,
     """
     SELECT message_id, reason, building_id, reading_ts, gen FROM valid
-    UNION ALL BY NAME SELECT message_id, reason FROM judged WHERE reason IS NOT NULL
+    UNION ALL BY NAME SELECT message_id, reason FROM checked WHERE reason IS NOT NULL
     """,
 )
 

@@ -5,9 +5,9 @@ from wattloom.plans.common_sql import (
     MESSAGES,
     VALID_MEANS,
     VALID_MESSAGES,
+    check_messages,
     floored,
     in_windows,
-    judge_messages,
     panes_of,
     query,
     rounded_mean,
@@ -57,7 +57,7 @@ STREAM_LAYOUT_ADDITIONS = query(
         ), []) AS meters
         FROM messages AS m JOIN layouts AS l USING (building_id)
     )""",
-    judge_messages("with_own_layout"),
+    check_messages("with_own_layout"),
     """
     SELECT building_id, meter, meter_no, count(*) AS n_readings, min(reading_ts) AS first_ts,
         count(wh) AS n_values, sum(wh) AS wh_sum
@@ -69,7 +69,7 @@ QUARANTINE_MESSAGES = query(
     VALID_MESSAGES,
     """
     SELECT message_id, arrival_ts, reason, octet_length(payload)::INT AS payload_bytes
-    FROM judged WHERE reason IS NOT NULL
+    FROM checked WHERE reason IS NOT NULL
     """,
 )
 

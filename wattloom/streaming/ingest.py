@@ -64,8 +64,10 @@ def store_history(
     def write(messages: DataFrame, label: str) -> None:
         layouts = read_layouts(job.spark, catalog, additions)
         with cached(parse_readings(messages, layouts)) as parsed:
-            history.append(accepted(parsed), label)
+            # Rejects go first. If the catalog grows before a retry, a message that it makes valid
+            # is then in both tables instead of in neither.
             rejects_table(job).append(rejected(parsed), label)
+            history.append(accepted(parsed), label)
 
     job.for_each_batch("history", job.messages(topic), write)
     return history

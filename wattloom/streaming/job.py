@@ -233,7 +233,7 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         """Defaults for the queries only; values that the session sets take precedence."""
-        # No query chains stateful steps. Saying so makes Spark judge lateness by the current
+        # No query chains stateful steps. Saying so makes Spark decide lateness by the current
         # watermark instead of the one before.
         settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
         if not runs_on_one_machine(self.spark):

@@ -44,8 +44,8 @@ def overload_alerts(
     alerts = job.table("alerts", ALERTS)
 
     def write(means: DataFrame, label: str) -> None:
-        judged = lookup(means, stored_limits.read(), "building_id", spread_by="window_start")
-        alerts.append(judged.where("gen_mean > limit_wh"), label)
+        checked = lookup(means, stored_limits.read(), "building_id", spread_by="window_start")
+        alerts.append(checked.where("gen_mean > limit_wh"), label)
 
     for_closed_means(job, "alerts", job.readings(topic, catalog), windows, write)
     return alerts
@@ -64,11 +64,11 @@ def silent_buildings(job: StreamJob, topic: str, catalog: str, gap: int = DEFAUL
     def write(signs: DataFrame, label: str) -> None:
         with cached(_activity(signs, last_seen.read(), gap)) as spans:
             clock = spans.agg(F.max("last_sign")).scalar()
-            judged = spans.withColumn("silent", F.coalesce("resumed_at", clock) > deadline)
-            news = judged.where("silent AND (resumed_at IS NOT NULL OR NOT reported)")
+            checked = spans.withColumn("silent", F.coalesce("resumed_at", clock) > deadline)
+            news = checked.where("silent AND (resumed_at IS NOT NULL OR NOT reported)")
             # The log goes first: until `last_seen` is replaced, a retry finds the same news.
             log.append(news.withColumnRenamed("last_sign", "silent_from"), label)
-            latest = judged.where("resumed_at IS NULL")
+            latest = checked.where("resumed_at IS NULL")
             last_seen.replace(latest.withColumn("reported", F.col("silent")), label)
 
     signs = job.readings(topic, catalog).select("building_id", "arrival_ts")
@@ -92,7 +92,14 @@ def _activity(signs: DataFrame, last_seen: DataFrame, gap: int) -> DataFrame:
         F.max("arrival_ts").alias("last_sign"),
         F.lit(False).alias("reported"),
     )
-    carried = last_seen.withColumn("first_sign", F.col("last_sign"))
-    in_order = Window.partitionBy("building_id").orderBy("last_sign", "reported")
-    spans = fresh.drop("period").unionByName(carried)
-    return spans.withColumn("resumed_at", F.lead("first_sign").over(in_order))
+    carried = last_seen.selectExpr("*", "last_sign AS first_sign", "last_sign AS seen_until")
+    building = Window.partitionBy("building_id")
+    # A straggler from before the last known sign says nothing new, and must not open a silence.
+    spans = (
+        fresh.drop("period")
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("seen_until", F.max("seen_until").over(building))
+        .where("seen_until IS NULL OR last_sign >= seen_until")
+    )
+    following = F.lead("first_sign").over(building.orderBy("last_sign", "reported"))
+    return spans.withColumn("resumed_at", following)
