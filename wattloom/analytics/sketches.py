@@ -59,6 +59,7 @@ def chatty_senders(messages: DataFrame, one_in: int = 100) -> DataFrame:
     nominees = senders.freqItems(["building_id"], support=0.5 / one_in).first()[0]
     nominee = F.when(F.col("building_id").isin(nominees), F.col("building_id")).alias("building_id")
     counts = senders.groupBy(nominee).agg(F.count("*").alias("approx_messages"))
+    # One row per nominee, and one for all other senders together.
     tally = counts.agg(
         F.collect_list(F.struct("building_id", "approx_messages")).alias("senders"),
         F.sum("approx_messages").alias("total_messages"),

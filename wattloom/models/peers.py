@@ -61,6 +61,7 @@ def nearest_peers(
     profiles = materialize(profiles, "profiles")
     n_buildings = profiles.count()
     if n_buildings <= block_size:
+        # They fill no more than one block, so there is nothing to sort and the search is exact.
         peers = _search_blocks(profiles.withColumn("block", F.lit(0)), ["block"], k)
     else:
         peers = _search_curves(profiles, n_buildings, k, recall, block_size)

@@ -48,7 +48,10 @@ def first_observation(readings: DataFrame) -> DataFrame:
 
 
 def sort_chronologically(rows: DataFrame, *ties: str) -> DataFrame:
-    """Add each row's `place`, from 1, among all rows by `reading_ts` and then by `ties`."""
+    """Add each row's `place`, from 1, among all rows by `reading_ts` and then by `ties`.
+
+    Unlike a window without partitions, this cuts the order into chunks for many tasks.
+    """
     numbered = number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], ["reading_ts", *ties])
     return numbered.select(*rows.columns, F.col("row_no").alias("place"))
 
