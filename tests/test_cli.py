@@ -57,11 +57,13 @@ def test_history_maintenance(spark, run, stored, tmp_path):
     run("daily-energy @history @daily")
     run(f"daily-energy @history @daily --since {DAY}")
     run("backfill-averages @history @averages --window 3600")
+    run("backfill-averages @history @hopping --window 3600 --period 900")
 
     assert published(spark, str(tmp_path / "topic")).count() == 2
     assert stored("history", "gen double") == [(10.9,), (21.9,)]
     assert stored("daily", "energy_wh double, refreshed boolean") == [(32.8, True)]
     assert stored("averages", "gen_avg bigint") == [(16,), (16,)]
+    assert stored("hopping", "gen_avg bigint") == [(10,), (16,), (16,), (16,), (21,)]
 
 
 def test_a_query_takes_its_parameters_as_options(run, stored, small_data):

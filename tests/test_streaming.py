@@ -10,7 +10,8 @@ import pytest
 from tests.builders import DAY, at, layout, rows_of, write_table
 from tests.comparison import assert_same_rows, run_sql
 from wattloom.analytics.energy import percentile_limits
-from wattloom.operators.averages import HOURLY
+from wattloom.operators.averages import HOURLY, Windows, windowed_mean
+from wattloom.operators.messages import valid_readings
 from wattloom.operators.reshape import meter_rows
 from wattloom.plans import streams_sql
 from wattloom.sources.catalog_files import read_layouts
@@ -71,6 +72,18 @@ def test_windows_close_once_and_lateness_is_decided_per_window(spark, topic, tmp
     assert step({"03:00": 0}) == [(at("00:30"), 2, 65.0), (at("01:00"), 1, 30.0)]
 
 
+def test_a_stream_keeps_an_uneven_period_and_offset(spark, topic, tmp_path):
+    windows = Windows(size=3_001, period=701, offset=13)
+    topic.send({"00:00": 10, "00:15": 20, "02:07": 5})
+    job = StreamJob(spark, str(tmp_path / "job"), TO_THE_END)
+    closed = event_time.closed_window_mean(job, *topic.source, windows)
+    job.run()
+
+    folder, catalog = topic.source
+    readings = valid_readings(published(spark, folder), read_layouts(spark, catalog))
+    assert rows_of(closed.read()) == rows_of(windowed_mean(readings, windows))
+
+
 def test_panes_accumulate_and_the_window_is_forgotten(spark, topic, tmp_path):
     job = StreamJob(spark, str(tmp_path / "job"))
     panes = event_time.tumbling_panes(job, *topic.source)

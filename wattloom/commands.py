@@ -99,6 +99,7 @@ def ingest(
     averages: str | None = None,
     means_topic: str | None = None,
     window: int = DEFAULT_WINDOW,
+    period: int | None = None,
     rounding: str = "half_up",
     buckets: int = DEFAULT_BUCKETS,
     interval: str | None = None,
@@ -108,6 +109,7 @@ def ingest(
 ) -> None:
     """The main job: store each building's history, and store and publish its sliding averages.
 
+    A window lasts --window seconds, and a new one starts every --period: by default half as long.
     Checkpoints, and outputs that are given no path of their own, lie under the folder. With
     --interval the job runs until it is stopped; without, it catches up and exits. --final closes
     all windows at the end of the input. Windows wait --delay seconds for stragglers: by default
@@ -117,7 +119,7 @@ def ingest(
     job = StreamJob(
         spark, folder, mode, history=history, averages=averages, means_topic=means_topic
     )
-    main_job.ingest_meter_stream(job, topic, catalog, Windows(window), rounding, buckets)
+    main_job.ingest_meter_stream(job, topic, catalog, Windows(window, period), rounding, buckets)
     job.run()
 
 
@@ -128,6 +130,7 @@ def follow(
     catalog: str,
     folder: str,
     window: int = DEFAULT_WINDOW,
+    period: int | None = None,
     additions: str | None = None,
     climate: str | None = None,
     limits_from: str | None = None,
@@ -144,7 +147,7 @@ def follow(
     load_with_temperature (with --climate).
     """
     job = StreamJob(spark, folder, _run_mode(interval, batch_bytes, delay, final))
-    source, windows = (job, topic, catalog), Windows(window)
+    source, windows = (job, topic, catalog), Windows(window, period)
     available = {
         "history": lambda: main_job.store_history(*source, additions),
         "rejects": lambda: main_job.quarantine_messages(*source),
@@ -214,11 +217,15 @@ def building_tables(spark: SparkSession, history: str, catalog: str, output: str
 
 
 def backfill_averages(
-    spark: SparkSession, history: str, averages: str, window: int = DEFAULT_WINDOW
+    spark: SparkSession,
+    history: str,
+    averages: str,
+    window: int = DEFAULT_WINDOW,
+    period: int | None = None,
 ) -> None:
     """Replace an averages table by the sliding averages of a stored history."""
     readings = read_rows(spark, history, schemas.READINGS)
-    average_jobs.backfill_averages(readings, averages, Windows(window))
+    average_jobs.backfill_averages(readings, averages, Windows(window, period))
 
 
 def merge_messages(
