@@ -281,22 +281,24 @@ def test_an_interrupted_stream_gives_the_batch_result(interrupted, name):
     assert_same_rows(*interrupted[name].result())
 
 
-def test_a_failure_between_two_outputs_doubles_nothing(spark, topic, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("first", "second"), [("rejects", "history"), ("averages", "means_topic")])
+def test_a_failure_between_two_outputs_doubles_nothing(
+    spark, topic, tmp_path, monkeypatch, first, second
+):
     job = StreamJob(spark, str(tmp_path / "job"), TO_THE_END)
     averages = ingest.ingest_meter_stream(job, *topic.source, HOURLY)
     topic.send({"00:00": 10, "00:15": "junk"})
     append = Table.append
 
-    for second_output in ("history", "means_topic"):
+    def failing_append(table, rows, label=None):
+        if table.path == job.path(second):
+            raise OSError("made-up outage")
+        return append(table, rows, label)
 
-        def failing_append(table, rows, label=None, broken=second_output):
-            if table.path.endswith(broken):
-                raise OSError("made-up outage")
-            return append(table, rows, label)
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
-            patch.setattr(Table, "append", failing_append)
-            job.run()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(Table, "append", failing_append)
+        job.run()
+    assert (tmp_path / "job" / first).exists() and not (tmp_path / "job" / second).exists()
     job.run()
 
     assert rows_of(BuildingHistory(spark, job.path("history")).read(), "gen") == [(10.0,)]
@@ -305,6 +307,18 @@ def test_a_failure_between_two_outputs_doubles_nothing(spark, topic, tmp_path, m
     assert published(spark, job.path("means_topic")).count() == 2
 
 
+def test_a_final_run_that_stopped_before_closing_its_windows_is_completed(spark, topic, tmp_path):
+    # Without batches that have no input, a run ends just where such a stop would have left it.
+    cut_short = spark.newSession()
+    cut_short.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    topic.send({"00:00": 1})
+    for session, n_windows in ((cut_short, 0), (spark, 2), (spark, 2)):
+        job = StreamJob(session, str(tmp_path / "job"), TO_THE_END)
+        counts = monitors.window_counts(job, *topic.source, HOURLY)
+        job.run()
+        assert counts.read().count() == n_windows
+
+
 def test_files_may_come_in_any_order_if_windows_wait_for_the_end(spark, topic, tmp_path):
     for clock in ("09:00", "05:00", "00:00"):
         topic.send({clock: 1})

@@ -165,7 +165,7 @@ class StreamJob:
     def run(self) -> None:
         """Run all queries until the mode says to stop. If one fails, all are stopped."""
         if not self.mode.final:
-            if files.exists(self.spark, self._heartbeat_file(_END_OF_TIME)):
+            if files.list_names(self.spark, self._heartbeats(), f"at{_END_OF_TIME}-*"):
                 raise ValueError("a final run has closed all windows: use a new checkpoint")
             self._run_queries()
             return
@@ -199,11 +199,11 @@ class StreamJob:
     def _heartbeats(self) -> str:
         return f"{self.path('checkpoint')}/heartbeats"
 
-    def _heartbeat_file(self, epoch_seconds: int) -> str:
-        return f"{self._heartbeats()}/at{epoch_seconds}"
-
     def _beat(self, epoch_seconds: int) -> None:
-        files.remember(self.spark, self._heartbeat_file(epoch_seconds), str(epoch_seconds))
+        # Even a repeated heartbeat is a new file. A query that was stopped just before it emitted
+        # its closed windows does so after a restart only if it has new input.
+        name = f"at{epoch_seconds}-{uuid.uuid4().hex}"
+        files.write_note(self.spark, f"{self._heartbeats()}/{name}", str(epoch_seconds))
 
     def _run_queries(self) -> None:
         self._started = []
