@@ -26,6 +26,12 @@ def scheme(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[0].getUri().getScheme()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at the path."""
     system, location = _locate(spark, path)
