@@ -10,14 +10,17 @@ _IDENTITY = ["id_or_zero", "row_hash"]
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, with a null text as the empty one."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return spread(documents).select(F.col("doc_id").cast("long"), text.alias("text"))
+    return spread(documents).select(F.col("doc_id").cast("long"), _text().alias("text"))
+
+
+def valid_text(column: str = "text") -> Column:
+    """A text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(_text(column))
 
 
 def row_hash() -> Column:
     """Tells apart rows that share a `doc_id`, or have none, unless their texts are equal too."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return F.xxhash64(F.col("doc_id").cast("long"), text).alias("row_hash")
+    return F.xxhash64(F.col("doc_id").cast("long"), _text()).alias("row_hash")
 
 
 def by_id(*tiebreaks: str) -> Column:
@@ -37,6 +40,10 @@ def drop_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return _identified(documents).join(_identities(chosen), _IDENTITY, "left_anti").select("row.*")
 
 
+def _text(column: str = "text") -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 def _id_or_zero() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id_or_zero")
 

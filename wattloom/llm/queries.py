@@ -4,18 +4,31 @@ The folder holds Parquet tables named `<table>.parquet`: `documents` (doc_id, te
 (page_id, url, html), `benchmark` (item_id, text) and `labels` (doc_id, toxic).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.llm.decontamination import find_contamination
 from wattloom.llm.exact_dedup import find_exact_duplicates
+from wattloom.llm.html_extraction import extract_main_text
+from wattloom.llm.line_dedup import dedup_lines
 from wattloom.llm.near_dedup import find_near_duplicates
 from wattloom.llm.packing import cut_documents, pack_pieces
+from wattloom.llm.pii import replace_personal_data
 from wattloom.llm.records import read_records, write_records
+from wattloom.llm.token_counts import count_tokens, read_vocabulary
 from wattloom.llm.tokenizer import Encoding, tokenizer_file
+from wattloom.llm.toxicity import (
+    ToxicityModel,
+    fit_toxicity,
+    label_tokens,
+    sample_examples,
+    score_toxicity,
+)
 from wattloom.sources.workspace import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
+SURROGATE_KEY_SETTING = "spark.wattloom.surrogateSecret"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,6 +41,51 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of words and of greedy longest-match word pieces."""
+    vocabulary = read_vocabulary(tokenizer_file(TOKENIZER, tokenizer_dir))
+    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a ten-word passage of a benchmark item."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).drop("item_ids")
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data.
+
+    Set `spark.wattloom.surrogateSecret` for real data. The default key is public.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "preview")
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents"), key)
+    return replaced.withColumn("kinds", F.array_join("kinds", ","))
+
+
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occur, exactly or nearly, earlier in the corpus."""
+    return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A fifth of the labels is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels"))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.to_json("spans").alias("spans"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and its group under links of up to 4 bits."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"))
@@ -53,5 +111,15 @@ def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return pack_pieces(_with_digest(pieces), SEQUENCE_TOKENS)
 
 
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model fitted on documents whose labels are not held out."""
+    return fit_toxicity(label_tokens(sample_examples(documents, labels.where(~_is_held_out()))))
+
+
+def _is_held_out() -> Column:
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % 5).eqNullSafe(0)
+
+
 def _with_digest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
