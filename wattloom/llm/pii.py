@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.evaluation import once
 from wattloom.llm import pii_patterns as patterns
 from wattloom.llm.groups import join_groups
-from wattloom.llm.surrogates import assign_surrogates, luhn_remainder
+from wattloom.llm.surrogates import assign_surrogates
 from wattloom.operators.skew import spread
 from wattloom.sources.workspace import materialize
 
@@ -22,7 +22,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     Returns one row per input row: `doc_id`, the new `text`, `n_replaced` and the `kinds` replaced,
     in order. A surrogate has its original's kind, format, script and case. Names keep their gender
-    and cards stay valid. Across the whole corpus, one entity has one surrogate however it is spaced
+    and valid cards stay valid. Across the whole corpus, one entity has one surrogate however it is spaced
     or capitalized, and different entities have different ones. Once a document names a person in
     full or by title, each part of that name is replaced wherever it stands there.
 
@@ -38,16 +38,13 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     cut = materialize(_cut_at_mentions(texts.where(is_personal)), "personal-texts")
     mentions = materialize(_classify(cut), "mentions")
-    entities = mentions.where("is_entity")
-    counted = entities.groupBy("kind", "value").agg(F.count("*").alias("n_mentions"))
-    replaced = join_groups(
-        entities, assign_surrogates(counted, key), ["kind", "value"], "n_mentions", "row_no"
-    ).select("row_no", "place", F.concat("prefix", _in_format()).alias("text"), "kind")
-    spared = mentions.where("NOT is_entity").selectExpr("row_no", "place", "spelling AS text")
+    entities = mentions.groupBy("kind", "value").agg(F.count("*").alias("n_mentions"))
+    surrogates = assign_surrogates(entities, key)
+    replacement = F.struct("place", F.concat("prefix", _in_format()).alias("text"), "kind")
     by_row = (
-        replaced.unionByName(spared, allowMissingColumns=True)
+        join_groups(mentions, surrogates, ["kind", "value"], "n_mentions", "row_no")
         .groupBy("row_no")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text", "kind"))).alias("new"))
+        .agg(F.sort_array(F.collect_list(replacement)).alias("new"))
     )
     no_kinds = F.array().cast("array<string>")
     rewritten = cut.join(by_row, "row_no", "left").select(
@@ -76,10 +73,7 @@ def _cut_at_mentions(texts: DataFrame) -> DataFrame:
 
 
 def _classify(cut: DataFrame) -> DataFrame:
-    """One row per mention: its `kind`, kept `prefix`, `spelling` and canonical `value`.
-
-    A number that looks like a card but fails the checksum is no entity.
-    """
+    """One row per mention: its `kind`, kept `prefix`, `spelling` and canonical `value`."""
     mention, kind, spelling = F.col("mention"), F.col("kind"), F.col("spelling")
     fits = [F.when(mention.rlike(f"^(?:{form})$"), name) for name, form in patterns.FORMS.items()]
     prefixes = [
@@ -100,8 +94,7 @@ def _classify(cut: DataFrame) -> DataFrame:
     mentions = cut.select("row_no", F.posexplode("mentions").alias("place", "mention"))
     for name, step in steps.items():
         mentions = mentions.select("*", once(**{name: step}))
-    is_entity = (kind != "card") | (luhn_remainder(F.col("value")) == 0)
-    return mentions.withColumn("is_entity", is_entity).drop("mention")
+    return mentions.drop("mention")
 
 
 def _in_format() -> Column:

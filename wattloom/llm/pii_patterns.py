@@ -47,17 +47,19 @@ _SECRET_LABEL = (
     r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?"
     r"(?:= ?[\"']?|: ?(?:[\"']|(?=[^\s\d]{0,64}+\d)))"
 )
+# Keeps a secret's value from swallowing the label of the next one.
+_NO_ASSIGNMENT = r"(?! ?[=:] ?[\"']\w| = \w)"
 
 # The kinds of entity that have a fixed form. Where several fit, the first counts.
 FORMS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "card": r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+    "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .-]?\d){8,14}",
     "secret": rf"(?:AKIA|ASIA)[A-Z0-9]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}"
-    rf"|{_SECRET_LABEL}[^\s\"']{{5,}}[\p{{L}}\p{{N}}]",
+    rf"|{_SECRET_LABEL}[^\s\"']{{5,}}[\p{{L}}\p{{N}}]{_NO_ASSIGNMENT}",
 }
 
 # The start of a mention that identifies nobody and stays: a country code, or a secret's label.

@@ -33,7 +33,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     return table
 
 
-def luhn_remainder(digits: Column) -> Column:
+def _luhn_remainder(digits: Column) -> Column:
     """The Luhn sum of a string of digits, modulo 10. It is 0 for a valid card number."""
 
     def term(digit: Column, place: Column) -> Column:
@@ -126,10 +126,10 @@ def _octet(octet: Column, place: Column) -> Column:
 
 
 def _card(digits: Column) -> Column:
-    """The first two digits, which name the network, then new ones and a valid check digit."""
+    """The first two digits, which name the network, then new ones with the same checksum."""
     account = _scrambled(F.substr(digits, F.lit(3), F.length(digits) - 3), ALPHABETS[:1])
     body = F.concat(F.left(digits, F.lit(2)), account)
-    check_digit = (10 - luhn_remainder(F.concat(body, F.lit("0")))) % 10
+    check_digit = F.pmod(_luhn_remainder(digits) - _luhn_remainder(F.concat(body, F.lit("0"))), 10)
     return F.concat(body, check_digit.cast("string"))
 
 

@@ -11,8 +11,8 @@ from wattloom.llm.crf import forward_backward, minimize
 
 SPANS = "array<struct<start:int,end:int>>"
 
-# The features of a word, as slices of it in lower case: the word, its stems and its ending.
-FEATURE_SLICES = [(0, None), (0, 4), (0, 5), (0, 6), (-3, None)]
+# The features of a word, as slices of it in lower case: the whole word and its stems.
+FEATURE_SLICES = [(0, None), *((0, length) for length in range(3, 10))]
 
 _IS_IN_WORD = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 # The first bytes of characters that part words outside ASCII, with the characters' lengths:
@@ -94,7 +94,7 @@ class Tagger:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, tokens: Tokens, tagged: np.ndarray, penalty: float = 0.1) -> "Tagger":
+    def fit(cls, tokens: Tokens, tagged: np.ndarray, penalty: float = 1.0) -> "Tagger":
         """Maximize the likelihood of the tags under an L2 penalty.
 
         A feature gets a weight only if some tagged token has it, which keeps the model small.

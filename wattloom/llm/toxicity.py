@@ -6,6 +6,7 @@ Runs of likely words are the offending spans, and a logistic model turns a text'
 into its score. Fitting uses a bounded sample; scoring is one scan without a shuffle.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,9 +23,14 @@ from wattloom.llm.tagger import SPANS, Tagger, Tokens
 from wattloom.operators.skew import spread
 from wattloom.sources.workspace import materialize
 
-_CUE_PRECISION = 0.9
-_CUE_SIGNIFICANCE = 1e-5
-_SCORE_PENALTY = 0.1
+_CUE_COUNTS = "kind long, cue string, n_uses long, n_toxic_uses long, n_toxic_texts long"
+# The share of a true cue's uses that lie in toxic texts, and the log-likelihood ratio by which that
+# share must explain the counts better than chance does.
+_CUE_RATE = 0.9
+_CUE_EVIDENCE = 10
+# Density is held back the most: where the labels allow it, an insult counts in a text of any length.
+_SCORE_PENALTY = np.array([0.1, 0.1, 0.1, 1.0])
+_FAINT = 0.05
 
 
 @dataclass(frozen=True)
@@ -103,22 +109,22 @@ def sample_examples(
 def label_tokens(examples: DataFrame) -> DataFrame:
     """Add `spans` to a stored sample whose only labels are the documents' `toxic` flags.
 
-    A cue is a word, stem or ending that occurs almost only in toxic texts, and in more of them
-    than chance explains. The words with a cue in toxic texts are labelled toxic, all others not.
+    A cue is a word or stem that occurs mostly in toxic texts, and far more often there than
+    chance explains. The words with a cue in toxic texts are labelled toxic, all others not.
     """
     examples = examples.select("text", "toxic")
     toxic_chars, all_chars = examples.agg(
         F.sum(F.when(F.col("toxic"), F.length("text"))), F.sum(F.length("text"))
     ).first()
     by_chance = ((toxic_chars or 0) + 1) / ((all_chars or 0) + 2)
-    counts = (
-        examples.mapInArrow(_count_cues, "kind long, cue string, n_toxic long, n_texts long")
-        .groupBy("kind", "cue")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_texts").alias("n_texts"))
-    )
-    is_specific = F.col("n_toxic") >= _CUE_PRECISION * F.col("n_texts")
-    is_significant = F.pow(by_chance / _CUE_PRECISION, "n_toxic") <= _CUE_SIGNIFICANCE
-    cues = counts.where(is_specific & is_significant).groupBy("kind").agg(F.collect_list("cue"))
+    counts = examples.mapInArrow(_count_cues, _CUE_COUNTS).groupBy("kind", "cue")
+    hits, uses = F.sum("n_toxic_uses"), F.sum("n_uses")
+    rate = max(_CUE_RATE, (1 + by_chance) / 2)
+    per_hit, per_miss = math.log(rate / by_chance), math.log((1 - rate) / (1 - by_chance))
+    evidence = hits * per_hit + (uses - hits) * per_miss
+    is_cue = (F.sum("n_toxic_texts") > 1) & (evidence >= _CUE_EVIDENCE)
+    chosen = counts.agg(is_cue.alias("is_cue")).where("is_cue")
+    cues = chosen.groupBy("kind").agg(F.collect_list("cue"))
     cues_by_kind = dict(cues.collect())
 
     @F.arrow_udf(SPANS)
@@ -151,21 +157,27 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
         logits, offset = summary @ weights, weights - prior
         loss = np.logaddexp(0, logits).sum() - logits @ is_toxic
         gradient = summary.T @ (_sigmoid(logits) - is_toxic)
-        return loss + _SCORE_PENALTY * offset @ offset / 2, gradient + _SCORE_PENALTY * offset
+        return loss + _SCORE_PENALTY @ offset**2 / 2, gradient + _SCORE_PENALTY * offset
 
     curvature = (summary**2).sum(axis=0) / 4 + _SCORE_PENALTY
     return ToxicityModel(tagger, minimize(objective, prior, curvature, tolerance=1e-9))
 
 
 def _summary(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, the likeliest word, and the amount and density of toxic words.
+    """Per text: a constant, the likeliest token, and the amount and density of toxic words.
 
-    Marginals are squared so that many faint suspicions in a long text don't add up to an insult.
+    A word counts once, by its highest marginal. That is squared, and ignored if it is faint, so
+    that neither a repeated doubtful word nor the sheer length of a text adds up to an insult.
     """
-    amount = tokens.per_text(np.add, marginals**2)
-    density = np.sqrt(amount / np.maximum(np.diff(tokens.bounds), 1))
+    likely = np.flatnonzero(marginals > _FAINT)
+    words, word = np.unique(tokens.text_of[likely] << 32 | tokens.word_of[likely], return_inverse=True)
+    highest = np.zeros(len(words))
+    np.maximum.at(highest, word, marginals[likely])
+    n_tokens = np.diff(tokens.bounds)
+    amount = np.bincount(words >> 32, highest**2, len(n_tokens))
+    percent = 100 * amount / np.maximum(n_tokens, 1)
     likeliest = tokens.per_text(np.maximum, marginals)
-    return np.stack([np.ones(len(amount)), likeliest, np.log1p(amount), 10 * density], axis=1)
+    return np.stack([np.ones(len(amount)), likeliest, np.log1p(amount), np.log1p(percent)], axis=1)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -179,18 +191,25 @@ def _tokenized(batches: Iterable[pa.Array]) -> Iterator[Tokens]:
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each cue's uses. A word counts once per text, so a stem counts once for each of its forms."""
     for batch in text_slices(batches):
         tokens, toxic = Tokens(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        text, word = _distinct_pairs(tokens.text_of, tokens.word_of)
         for kind, values in enumerate(tokens.features()):
             cues = values.dictionary_encode()
-            n_cues, cue_of = len(cues.dictionary), cues.indices.to_numpy()[tokens.word_of]
-            pairs = np.sort(tokens.text_of * n_cues + cue_of)
-            text, cue = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_cues)
+            n_cues, cue = len(cues.dictionary), cues.indices.to_numpy()[word]
+            _, once_per_text = _distinct_pairs(text[toxic[text]], cue[toxic[text]])
             yield pa.record_batch(
                 {
                     "kind": np.full(n_cues, kind),
                     "cue": cues.dictionary,
-                    "n_toxic": np.bincount(cue[toxic[text]], minlength=n_cues),
-                    "n_texts": np.bincount(cue, minlength=n_cues),
+                    "n_uses": np.bincount(cue, minlength=n_cues),
+                    "n_toxic_uses": np.bincount(cue[toxic[text]], minlength=n_cues),
+                    "n_toxic_texts": np.bincount(once_per_text, minlength=n_cues),
                 }
             )
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(left << 32 | right)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)

@@ -125,7 +125,7 @@ def _blocks(node: Node, skip_menus: bool = False) -> Iterator[Node]:
 
 
 def _is_menu(node: Node) -> bool:
-    if node.tag == "p" or len(node.children) < 2:
+    if node.tag in ("p", "article", "main") or len(node.children) < 2:
         return False
     blocks = list(_blocks(node))
     return sum(b.n_linked for b in blocks) > _MENU_LINK_SHARE * sum(len(b.text) for b in blocks)
