@@ -67,12 +67,34 @@ def test_a_lookup_broadcasts_a_small_dimension_and_salts_a_large_one(spark, plai
         return skew.lookup(facts, dimension, "key", spread_by="id")
 
     assert "BroadcastHashJoin" in physical_plan(joined(spark))
-    assert "Broadcast" not in physical_plan(joined(plain_session))
+    assert "SortMergeJoin" in physical_plan(joined(plain_session))
     assert rows_of(joined(spark)) == rows_of(joined(plain_session))
     assert largest_task_share(joined(plain_session)) < 0.2
     assert not skew.fits_broadcast(spark.range(10**9))
 
 
+def test_a_lookup_salts_only_hot_keys_and_by_the_size_of_the_cluster(plain_session):
+    plain_session.conf.set("spark.sql.shuffle.partitions", "256")
+    facts = plain_session.range(N_ROWS).selectExpr("IF(id % 3 < 2, 0, id) AS key", "id")
+    dimension = plain_session.range(N_ROWS).selectExpr("id AS key")
+    assert rows_of(skew._hot_keys(facts, "key", None), "_hot") == [(0,)]
+    assert largest_task_share(skew.lookup(facts, dimension, "key", spread_by="id")) < 0.015
+
+
+def test_a_running_scan_reads_its_input_twice(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(N_ROWS).selectExpr("0 AS key", "id")
+    numbered = skew.number_rows(rows.mapInArrow(counted, rows.schema), ["key"], ["id"])
+    assert numbered.where("row_no = id + 1").count() == N_ROWS
+    assert n_read.value == 2 * N_ROWS
+
+
 def test_a_long_file_meets_its_header_in_many_tasks(plain_session):
     lines = plain_session.range(N_ROWS).selectExpr("7L AS file_id", "id AS line_no")
     headers = plain_session.range(10).selectExpr("id AS file_id", "id AS width")

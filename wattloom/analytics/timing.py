@@ -7,6 +7,7 @@ from wattloom.functions.times import MICROS_PER_SECOND, WEEK, micros_between
 from wattloom.functions.values import round_half_up
 from wattloom.operators.averages import Windows, aggregate_by_building, main_meter
 from wattloom.operators.skew import is_at_percent, number_rows, running, tiebreak
+from wattloom.sources.workspace import materialize
 
 
 def arrival_lag_profile(readings: DataFrame, max_lag: int = WEEK) -> DataFrame:
@@ -22,30 +23,30 @@ def arrival_lag_profile(readings: DataFrame, max_lag: int = WEEK) -> DataFrame:
         micros_between("reading_ts", "arrival_ts").alias("lag"),
         tiebreak(readings, "reading_ts").alias("copy"),
     )
-    is_timed = F.abs("lag") <= max_lag * MICROS_PER_SECOND
-    timed = lagged.where(is_timed)
+    lagged = lagged.withColumn("is_timed", F.abs("lag") <= max_lag * MICROS_PER_SECOND)
+    group, is_timed = ["building_id", "is_timed"], F.col("is_timed")
 
-    faults = lagged.where(~is_timed).select("building_id", F.lit(True).alias("is_fault"))
-    percentiles = number_rows(timed, ["building_id"], ["lag", "copy"], "n_timed").select(
-        "building_id",
-        "n_timed",
-        *(F.when(is_at_percent(p, "n_timed"), F.col("lag")).alias(f"p{p}") for p in (50, 99)),
-    )
     # Equal arrivals are ordered by reading time, so none of them can put another behind.
     order = ["arrival_ts", "reading_ts", "copy"]
-    scanned = running(timed, ["building_id"], order, maxima={"newest": F.col("reading_ts")})
-    disorder = scanned.select("building_id", micros_between("reading_ts", "newest").alias("behind"))
+    scanned = running(lagged, group, order, maxima={"newest": F.col("reading_ts")})
+    behind = F.when(is_timed, micros_between("reading_ts", "newest")).otherwise(0).alias("behind")
+    lags = materialize(scanned.select(*group, "lag", "copy", behind), "lags")
 
-    findings = faults.unionByName(percentiles, allowMissingColumns=True).unionByName(
-        disorder.where("behind > 0"), allowMissingColumns=True
-    )
-    return findings.groupBy("building_id").agg(
-        F.count("is_fault").alias("n_clock_faults"),
-        F.zeroifnull(F.max("n_timed")).alias("n_timed"),
-        F.max("p50").alias("lag_p50_us"),
-        F.max("p99").alias("lag_p99_us"),
-        F.count("behind").alias("n_behind"),
-        F.zeroifnull(F.max("behind")).alias("max_behind_us"),
+    def percentile(percent: int) -> Column:
+        at_rank = is_timed & is_at_percent(percent, "n_rows")
+        return F.max(F.when(at_rank, F.col("lag"))).alias(f"lag_p{percent}_us")
+
+    return (
+        number_rows(lags, group, ["lag", "copy"], "n_rows")
+        .groupBy("building_id")
+        .agg(
+            F.count_if(~is_timed).alias("n_clock_faults"),
+            F.count_if(is_timed).alias("n_timed"),
+            percentile(50),
+            percentile(99),
+            F.count_if(F.col("behind") > 0).alias("n_behind"),
+            F.max("behind").alias("max_behind_us"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ meters by position, so a layout may grow at its end but is never sorted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import lookup
+from wattloom.operators.skew import Sampler, lookup
 
 # The (name, type, mode) entries that open every history schema, and the type and mode of a meter.
 KEY_FIELDS = (("timestamp", "TIMESTAMP", "REQUIRED"), ("building_id", "INTEGER", "REQUIRED"))
@@ -34,9 +34,9 @@ def catalog_of(layouts: DataFrame) -> DataFrame:
     return layouts.withColumn("schema_fields", F.concat(keys, meters)).drop("meters")
 
 
-def attach_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def attach_layout(rows: DataFrame, layouts: DataFrame, sample: Sampler | None = None) -> DataFrame:
     """Add the `meters` in force at each row's `reading_ts`; null for an unknown building."""
-    attached = lookup(rows, layouts, "building_id", spread_by="reading_ts")
+    attached = lookup(rows, layouts, "building_id", spread_by="reading_ts", sample=sample)
     if "added_at" not in layouts.columns:
         return attached
     pending = F.array_size(F.filter("added_at", lambda at: at > F.col("reading_ts")))

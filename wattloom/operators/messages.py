@@ -65,8 +65,12 @@ def parse_readings(messages: DataFrame, layouts: DataFrame) -> DataFrame:
         END
         """
     )
+
+    def some_senders(fraction: float) -> DataFrame:
+        return split_fields(messages.sample(fraction, seed=0)).select(sender().alias("building_id"))
+
     return (
-        attach_layout(unbound, layouts)
+        attach_layout(unbound, layouts, some_senders)
         .withColumn("reason", reason)
         .withColumn("subs", F.when(F.isnull("reason"), name_sub_meters("meters", "sub_values")))
         .drop("line", "fields", "is_text", "n_cells", "cells_ok", "sub_values", "meters")
@@ -105,6 +109,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL")
 
 
+def slimmed(parsed: DataFrame) -> DataFrame:
+    """The same rows without the payloads of well-formed ones, to be kept for several outputs."""
+    return parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+
+
 def valid_readings(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     """The readings that well-formed messages carry."""
     return accepted(parse_readings(messages, layouts))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import HOUR, MICROS_PER_SECOND, floor_time
 from wattloom.operators.averages import main_meter
 from wattloom.operators.skew import running, tiebreak
+from wattloom.sources.workspace import materialize
 
 PANES = (
     "window_start timestamp, building_id bigint, pane_no bigint, timing string, "
@@ -57,6 +58,7 @@ class PaneRule:
 def tumbling_panes(readings: DataFrame, rule: PaneRule = PaneRule()) -> DataFrame:
     """All panes that stored readings would have fired, in the order in which they arrived."""
     steps = _contributions(readings.where("arrival_ts IS NOT NULL"), rule, None)
+    steps = materialize(steps, "pane-steps")
     return _counted_panes(steps, rule).unionByName(closing_panes(_totals(steps), rule))
 
 

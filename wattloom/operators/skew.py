@@ -1,16 +1,22 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of all rows."""
 
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.values import as_column
+from wattloom.sources.workspace import cached, materialize
 
-# How many ways a lookup spreads each key when its dimension is too large to broadcast. More salts
-# divide a hot key further, and copy the dimension more often.
-SALTS_SETTING = "spark.wattloom.lookupSalts"
-DEFAULT_SALTS = 32
+# Gives about this fraction of some rows, with at least their key.
+Sampler = Callable[[float], DataFrame]
+
+# A lookup gives a hot key this many salts for each task's worth of rows that it holds.
+_SALTS_PER_TASK = 4
+_SAMPLES_PER_SALT = 50
+_MIN_FRACTION = 1e-4
+# A generous size of a stored row. Guessing too few rows only makes a sample larger.
+_ROW_BYTES = 64
 # Sizes are estimated from compressed files; rows in memory take about this many times more.
 _INFLATION = 4
 
@@ -20,6 +26,7 @@ _SPLIT_BYTES = 4 << 20
 
 # An ordered scan cuts its input into a few chunks per task slot, within these bounds.
 MIN_CHUNK_ROWS = 2_000
+_MAX_CHUNK_ROWS = 200_000
 MAX_CHUNKS = 50_000
 _CHUNKS_PER_TASK = 4
 _SAMPLES_PER_CHUNK = 20
@@ -30,6 +37,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from. Unlike the estimate, a join doesn't square it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows stay within `spark.sql.autoBroadcastJoinThreshold`, with room to spare."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -48,21 +67,54 @@ def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    sample: Sampler | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension that has one row per key.
+    """Join a batch of facts to a dimension that has one row per key.
 
-    The dimension is broadcast only if its size allows. Otherwise each key's facts are salted by
-    `spread_by` and by the partition they come from. Adaptive execution cannot do this for us,
-    because Spark turns it off in stateful streams.
+    The dimension is broadcast only if its size allows. Otherwise a sample of the facts shows which
+    keys are hot. Their facts are salted in proportion to their share, by `spread_by` and by the
+    partition they come from, and only their rows of the dimension are copied. Where the facts are
+    costly to compute, pass a cheaper way to `sample` their keys.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    salts = int(facts.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts).cast("int")
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = facts.withColumn("_salt", salt).join(copies.hint("merge"), [key, "_salt"], how)
-    return joined.drop("_salt")
+    hot = None if facts.isStreaming else _hot_keys(facts, key, sample)
+    if hot is None:
+        return facts.join(dimension, key, how)
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot")), "left")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = with_salts(facts).withColumn("_salt", salt).drop(*hot.columns)
+    copies = with_salts(dimension).withColumn("_salt", every_salt).drop(*hot.columns)
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, key: str, sample: Sampler | None) -> DataFrame | None:
+    """The keys that need more than one salt, with their `_salts`, or None if there are none.
+
+    Shares add up to one, so there are only a few such keys per task. They are fetched so that both
+    sides of the join, and every retry, see the same ones.
+    """
+    spark = facts.sparkSession
+    n_salts = _SALTS_PER_TASK * task_count(spark)
+    fraction = n_salts * _SAMPLES_PER_SALT * _ROW_BYTES / max(input_bytes(facts), 1)
+    fraction = min(max(fraction, _MIN_FRACTION), 1.0)
+    sampled = sample(fraction) if sample else facts.select(key).sample(fraction, seed=0)
+    with cached(sampled.groupBy(key).count()) as counts:
+        n_sampled = counts.agg(F.sum("count")).first()[0] or 0
+        salts = F.ceil(F.col("count") / max(n_sampled / n_salts, _SAMPLES_PER_SALT))
+        hot = counts.select(F.col(key).alias("_hot"), salts.alias("_salts")).where("_salts > 1")
+        fetched = hot.toArrow()
+    return spark.createDataFrame(fetched, hot.schema) if fetched.num_rows else None
 
 
 def with_row_tag(stored: DataFrame) -> DataFrame:
@@ -92,7 +144,7 @@ def running(
     This equals a window partitioned by `group`, but no task has to sort a whole group. Large
     groups are cut into consecutive chunks, each chunk is scanned by itself, and the totals of the
     earlier chunks are added afterwards. A sample only decides where the cuts fall; the result is
-    exact. The rows are shuffled once but read several times, so cache them if they are costly.
+    exact. The rows are read twice, for the sample and for their one shuffle.
 
     `sums` must not be null. `group_size` names a column for the group's number of rows.
     """
@@ -113,7 +165,8 @@ def running(
     if not most_cuts:
         return scanned
 
-    carry = _carries(chunked, group, aggregates, sums)
+    scanned = materialize(scanned, "scanned-chunks")
+    carry = _carries(scanned, group, aggregates, sums)
     totals = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums}
     totals |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
     if group_size:
@@ -145,23 +198,20 @@ def _cut_points(rows: DataFrame, group: Sequence[str], key: Column) -> tuple[Dat
     every later scan, and every retry, sees the same ones.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
-    if n_rows <= MIN_CHUNK_ROWS:
-        return None, 0
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    chunk_rows = max(MIN_CHUNK_ROWS, n_rows / min(MAX_CHUNKS, tasks * _CHUNKS_PER_TASK))
-    fraction = min(1.0, _SAMPLES_PER_CHUNK / chunk_rows)
-    cuts = (
-        rows.select(*group, key.alias("_key"))
-        .sample(fraction, seed=0)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy("_key")))
-        .where(F.col("_place") % _SAMPLES_PER_CHUNK == 0)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))
-    )
-    fetched = cuts.toArrow()
+    n_chunks = min(MAX_CHUNKS, task_count(spark) * _CHUNKS_PER_TASK)
+    guessed_rows = min(max(input_bytes(rows) / _ROW_BYTES / n_chunks, MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
+    keys = rows.select(*group, key.alias("_key"))
+    with cached(keys.sample(_SAMPLES_PER_CHUNK / guessed_rows, seed=0)) as sample:
+        # The sample's own size tells how many rows there really are.
+        step = max(_SAMPLES_PER_CHUNK, sample.count() // n_chunks)
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("_key"))
+        cuts = (
+            sample.withColumn("_place", place)
+            .where(F.col("_place") % step == 0)
+            .groupBy(*group)
+            .agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))
+        )
+        fetched = cuts.toArrow()
     if not fetched.num_rows:
         return None, 0
     return spark.createDataFrame(fetched, cuts.schema), max(map(len, fetched["_cuts"]))
