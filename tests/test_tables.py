@@ -8,7 +8,7 @@ from tests.builders import at, frame, layout, physical_plan, reading, rows_of
 from wattloom.operators.catalog import layouts_of
 from wattloom.sources import schemas, workspace
 from wattloom.sources.history import BuildingHistory, dated_history, open_history, read_range
-from wattloom.sources.tables import Table, read_rows
+from wattloom.sources.tables import Table, batch_label, read_rows
 
 
 def days(spark, *day_and_gen):
@@ -139,3 +139,10 @@ def test_working_folders_lie_in_the_shared_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.new_folder(cluster_session(None), "x")
+
+
+def test_an_old_batch_is_recognized_however_many_came_after_it(spark, history):
+    for number, gen in ((0, 1.0), (5_000, 2.0), (0, 3.0), (17, 4.0)):
+        history.upsert(days(spark, (0, gen)), keep_changes, batch_label("writer", number))
+    assert values(history) == [2.0]
+    assert history.writers() == ["writer"]

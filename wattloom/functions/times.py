@@ -30,9 +30,14 @@ def as_utc(moment: datetime | str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def epoch_micros(moment: datetime | str) -> int:
+    """The microseconds since the epoch."""
+    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
+
+
 def instant(moment: datetime | str) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def period_no(time: Column | str, seconds: int) -> Column:

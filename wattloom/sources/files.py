@@ -63,7 +63,33 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> lis
     if not system.isDirectory(location):
         return []
     entries = system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern))
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not len(entries):
+        return []
+    # One call fetches all paths. Asking the JVM for each would take a second for a few thousand.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(entries)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listed}".split(f",{parent}/")[1:])
+
+
+def stamp_in_name_order(spark: SparkSession, folder: str, first_millis: int) -> None:
+    """Give a folder's files consecutive modification times, the order in which a stream reads."""
+    for millis, name in enumerate(_by_number(list_names(spark, folder)), first_millis):
+        system, location = _locate(spark, f"{folder}/{name}")
+        system.setTimes(location, millis, -1)
+
+
+def newest_stamp(spark: SparkSession, folder: str) -> int:
+    """The last time that `stamp_in_name_order` gave, or 0 for a folder without files."""
+    for name in _by_number(list_names(spark, folder))[-1:]:
+        system, location = _locate(spark, f"{folder}/{name}")
+        return system.getFileStatus(location).getModificationTime()
+    return 0
+
+
+def _by_number(names: list[str]) -> list[str]:
+    """Shorter names go first, so that part-99999 precedes part-100000."""
+    return sorted(names, key=lambda name: (len(name), name))
 
 
 def leading_bytes(spark: SparkSession, path: str) -> bytes:

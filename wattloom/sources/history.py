@@ -1,5 +1,6 @@
 """The two ways to lay out stored readings: by building and by date."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,19 +8,20 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import as_utc, instant
 from wattloom.operators.reshape import filter_building
-from wattloom.operators.skew import estimated_bytes
+from wattloom.operators.skew import input_bytes
 from wattloom.sources import files, schemas
 from wattloom.sources.tables import Partitioning, Table, by_date
 
 DEFAULT_BUCKETS = 8
-MAX_BUCKETS = 16_384
+MAX_BUCKETS = 256
 _BUCKET_BYTES = 1 << 30
 _BUCKET_NOTE = "_buckets"
+_DATED = " by date"
 
 
-def buckets_for(readings: DataFrame) -> int:
+def buckets_for(readings: DataFrame, least: int = DEFAULT_BUCKETS) -> int:
     """A bucket count that leaves about a gigabyte of these stored readings in each bucket."""
-    return min(MAX_BUCKETS, max(DEFAULT_BUCKETS, estimated_bytes(readings) // _BUCKET_BYTES))
+    return min(MAX_BUCKETS, max(least, input_bytes(readings) // _BUCKET_BYTES))
 
 
 class BuildingHistory(Table):
@@ -27,37 +29,43 @@ class BuildingHistory(Table):
 
     A folder per building would mean millions of tiny files. Buildings are hashed into buckets
     instead, and sorted within each file, so reading one opens a single bucket and skips the pages
-    of its neighbours. The bucket count is fixed by the first write.
+    of its neighbours. A `dated` history has its buckets inside a folder per UTC date, so a time
+    range opens only its dates. The layout is fixed by the first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._bucket_note = f"{path}/{_BUCKET_NOTE}"
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS, dated: bool = False
+    ):
+        self._bucket_note, self._layout = f"{path}/{_BUCKET_NOTE}", f"{buckets}{_DATED * dated}"
         if files.exists(spark, self._bucket_note):
-            buckets = int(files.read_note(spark, self._bucket_note))
-        self.buckets = buckets
+            self._layout = files.read_note(spark, self._bucket_note)
+        self.buckets = int(self._layout.removesuffix(_DATED))
         partitioning = Partitioning(
             "bucket",
             "int",
-            lambda: self._bucket(F.col("building_id")),
+            lambda: self.bucket_of(F.col("building_id")),
             sort_by=("building_id", "reading_ts"),
-            gather=buckets > DEFAULT_BUCKETS,
+            gather=self.buckets > DEFAULT_BUCKETS,
         )
+        if self._layout.endswith(_DATED):
+            partitioning = replace(by_date("reading_ts"), inner=partitioning)
         super().__init__(spark, path, schemas.HISTORY, partitioning)
 
     def read_building(self, building_id: int) -> DataFrame:
         """One building's readings as stored."""
-        own_bucket = self.read().where(F.col("bucket") == self._bucket(F.lit(building_id)))
-        return own_bucket.where(F.col("building_id") == building_id).drop("bucket")
+        return read_building(self, building_id, self.read())
 
     def building_table(self, building_id: int, layouts: DataFrame) -> DataFrame:
         """One building's readings with a column for each of its own meters, in layout order."""
         return filter_building(self.read_building(building_id), building_id, layouts)
 
-    def _bucket(self, building_id: Column) -> Column:
+    def bucket_of(self, building_id: Column) -> Column:
+        """The bucket that holds a building."""
         return F.pmod(F.xxhash64(building_id.cast("long")), self.buckets).cast("int")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        self.buckets = int(files.remember(self.spark, self._bucket_note, str(self.buckets)))
+        if files.remember(self.spark, self._bucket_note, self._layout) != self._layout:
+            raise ValueError(f"{self.path} was given another layout in the meantime")
         super()._write(rows, folder)
 
 
@@ -66,6 +74,18 @@ def dated_history(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.HISTORY, by_date("reading_ts"))
 
 
+def dated_averages(spark: SparkSession, path: str, schema: str = schemas.AVERAGES) -> Table:
+    """Averages stored under the UTC date on which their window starts."""
+    return Table(spark, path, schema, by_date("window_start", "window_date"))
+
+
+def read_building(history: Table, building_id: int, rows: DataFrame) -> DataFrame:
+    """One building's part of the `rows` read from a history. It opens one bucket, if there are any."""
+    if isinstance(history, BuildingHistory):
+        rows = rows.where(F.col("bucket") == history.bucket_of(F.lit(building_id))).drop("bucket")
+    return rows.where(F.col("building_id") == building_id)
+
+
 def open_history(spark: SparkSession, path: str) -> Table:
     """A history in the layout that it was written in; by date if it is new."""
     by_building = files.exists(spark, f"{path}/{_BUCKET_NOTE}")

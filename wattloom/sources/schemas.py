@@ -9,6 +9,11 @@ HISTORY = f"{READINGS}, message_id bigint, export_id bigint, line_no bigint"
 
 MESSAGES = "message_id bigint, arrival_ts timestamp, payload binary"
 REJECTED_MESSAGES = f"{MESSAGES}, reason string"
+PARSED_READINGS = f"{READINGS}, message_id bigint"
+PARSED_MEANS = (
+    "building_id bigint, window_start timestamp, gen_mean double, arrival_ts timestamp, "
+    "message_id bigint"
+)
 
 SCHEMA_FIELDS = "array<struct<name: string, type: string, mode: string>>"
 CATALOG = f"building_id bigint, schema_fields {SCHEMA_FIELDS}"

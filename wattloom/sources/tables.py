@@ -12,14 +12,17 @@ Any number of jobs may append to a table, but only one at a time may revise it.
 """
 
 import json
+import re
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.functions.times import utc_date
+from wattloom.functions.times import utc_date, utc_hour
 from wattloom.session import default_settings
 from wattloom.sources import files
 from wattloom.sources.workspace import cached
@@ -27,8 +30,17 @@ from wattloom.sources.workspace import cached
 _PART = "part="
 _REVISION = "part=revision-"
 _MANIFEST = "_manifest.json"
-# A restarted stream repeats only its last batch, so a short memory of labels is enough.
-_REMEMBERED_LABELS = 100
+
+
+def batch_label(writer: str, number: int) -> str:
+    """The label of one batch of a stream. A writer's batches must come in ascending order."""
+    return f"{writer}-{number:010d}"
+
+
+def split_label(label: str) -> tuple[str, int]:
+    """A label's writer and batch number. Any other label is a writer with a single batch."""
+    match = re.fullmatch(r"(.*)-(\d{10})", label)
+    return (match[1], int(match[2])) if match else (label, 0)
 
 
 @dataclass(frozen=True)
@@ -36,7 +48,8 @@ class Partitioning:
     """A derived folder column, and the order of rows in each file.
 
     With `gather`, a shuffle brings each folder's rows together. Without it every task writes a
-    file to every folder, which is cheaper as long as the folders are few.
+    file to every folder, which is cheaper as long as the folders are few. An `inner` partitioning
+    divides each folder further; tables are still revised by whole outer folders.
     """
 
     column: str
@@ -44,6 +57,11 @@ class Partitioning:
     value: Callable[[], Column]
     sort_by: tuple[str, ...]
     gather: bool = True
+    inner: "Partitioning | None" = None
+
+    def levels(self) -> list["Partitioning"]:
+        """This partitioning and those inside it."""
+        return [self, *(self.inner.levels() if self.inner else [])]
 
     def values_in(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into: one value per folder, not per row."""
@@ -55,16 +73,33 @@ def by_date(time_column: str, column: str = "reading_date") -> Partitioning:
     return Partitioning(column, "date", lambda: utc_date(time_column), ("building_id", time_column))
 
 
+def by_hour(time_column: str, column: str) -> Partitioning:
+    """One folder per UTC hour, such as `2024-11-03T18`, for tables that are revised often."""
+
+    def hour() -> Column:
+        day = utc_date(time_column).cast("string")
+        return F.concat_ws("T", day, F.lpad(utc_hour(time_column).cast("string"), 2, "0"))
+
+    return Partitioning(column, "string", hour, ("building_id", time_column))
+
+
 @dataclass
 class _Manifest:
-    """The folders in force, the appended parts they account for and the labels last applied."""
+    """The folders in force, and the number of the last batch that they hold of each writer."""
 
     revision: int = 0
     folders: list[str] = field(default_factory=list)
-    appended: list[str] = field(default_factory=list)
-    labels: list[str] = field(default_factory=list)
+    progress: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
+    def holds(self, label: str | None) -> bool:
+        writer, number = split_label(label or "")
+        return number <= self.progress.get(writer, -1)
+
+    def record(self, label: str | None) -> None:
+        if label:
+            self.progress.update([split_label(label)])
+
 
 @dataclass
 class Table:
@@ -96,6 +131,14 @@ class Table:
         """The values that were stored with the rows by `replace`."""
         return self._manifest().properties
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows."""
+        return sorted({_partition_of(leaf) for leaf in self._leaves(self._manifest().folders)})
+
+    def writers(self) -> list[str]:
+        """The labels that the table has taken, each stream's without its batch numbers."""
+        return list(self._manifest().progress)
+
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows, unless rows with this label were added before. Says whether it wrote."""
         target = f"{self.path}/{_PART}{label or 'load-' + uuid.uuid4().hex}"
@@ -108,7 +151,7 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None, **properties) -> None:
         """Make `rows` the table's content, and set `properties` in the same step."""
         manifest = self._manifest()
-        if label not in manifest.labels:
+        if not manifest.holds(label):
             manifest.properties |= properties
             self._revise(manifest, rows, [], label)
 
@@ -117,6 +160,24 @@ class Table:
         manifest = self._manifest()
         self._revise(manifest, change(self._scan(manifest.folders)), [], None)
 
+    def rewrite_partitions(
+        self,
+        is_chosen: Callable[[str, int], bool],
+        change: Callable[[DataFrame], DataFrame],
+        **properties,
+    ) -> None:
+        """Like `rewrite`, for the partitions chosen by their value and their number of pieces.
+
+        `properties` are set in the same step. If no partition is chosen, nothing is written.
+        """
+        manifest = self._manifest()
+        leaves = self._leaves(manifest.folders)
+        pieces = Counter(map(_partition_of, leaves))
+        chosen, others = _divide(leaves, {value for value, n in pieces.items() if is_chosen(value, n)})
+        if chosen:
+            manifest.properties |= properties
+            self._revise(manifest, change(self._scan(chosen)), others, None)
+
     def upsert(
         self,
         changes: DataFrame,
@@ -125,7 +186,7 @@ class Table:
     ) -> None:
         """Replace the partitions that `changes` touch by `merge(their rows, changes)`."""
         manifest = self._manifest()
-        if label in manifest.labels:
+        if manifest.holds(label):
             return
         if not (self.partitioning and manifest.folders):
             self._revise(manifest, merge(self._scan(manifest.folders), changes), [], label)
@@ -154,9 +215,10 @@ class Table:
         if revisions:
             text = files.read_note(self.spark, f"{self.path}/{revisions[-1]}/{_MANIFEST}")
             manifest = _Manifest(**json.loads(text))
-        fresh = sorted(set(parts).difference(revisions, manifest.appended))
-        manifest.folders += fresh
-        manifest.appended += fresh
+        for name in sorted(set(parts).difference(revisions)):
+            if not manifest.holds(label := name.removeprefix(_PART)):
+                manifest.folders.append(name)
+                manifest.record(label)
         return manifest
 
     def _leaves(self, folders: list[str]) -> list[str]:
@@ -172,17 +234,12 @@ class Table:
 
     def _split_leaves(self, manifest: _Manifest, rows: DataFrame) -> tuple[list[str], list[str]]:
         """The partition folders that `rows` fall into, and all others."""
-        column = self.partitioning.column
-        names = {f"{column}={value}" for value in self.partitioning.values_in(rows)}
-        touched, untouched = [], []
-        for leaf in self._leaves(manifest.folders):
-            (touched if leaf.partition("/")[2] in names else untouched).append(leaf)
-        return touched, untouched
+        return _divide(self._leaves(manifest.folders), set(self.partitioning.values_in(rows)))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.schema
-        if self.partitioning:
-            schema += f", {self.partitioning.column} {self.partitioning.data_type}"
+        for level in self.partitioning.levels() if self.partitioning else []:
+            schema += f", {level.column} {level.data_type}"
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(f"{schema}, part string").option("basePath", self.path)
@@ -193,8 +250,8 @@ class Table:
     def _revise(self, last: _Manifest, rows: DataFrame, kept: list[str], label: str | None) -> None:
         number = last.revision + 1
         name = f"{_REVISION}{number:010d}"
-        labels = [*last.labels, label][-_REMEMBERED_LABELS:] if label else last.labels
-        manifest = _Manifest(number, [*kept, name], last.appended, labels, last.properties)
+        manifest = _Manifest(number, [*kept, name], last.progress, last.properties)
+        manifest.record(label)
         with files.publishing(self.spark, f"{self.path}/{name}") as draft:
             self._write(rows, draft)
             files.write_note(self.spark, f"{draft}/{_MANIFEST}", json.dumps(asdict(manifest)))
@@ -203,18 +260,31 @@ class Table:
         present = set(rows.columns)
         columns = [name for name in StructType.fromDDL(self.schema).names if name in present]
         if layout := self.partitioning:
-            rows = rows.select(*columns, layout.value().alias(layout.column))
+            folders = {level.column: level.value() for level in layout.levels()}
+            rows = rows.select(*columns, *(value.alias(name) for name, value in folders.items()))
             if layout.gather:
                 # Unlike `repartition`, this splits a crowded folder over as many tasks as it needs.
-                rows = rows.hint("rebalance", layout.column)
-            rows = rows.sortWithinPartitions(layout.column, *layout.sort_by)
-            writer = rows.write.partitionBy(layout.column)
+                rows = rows.hint("rebalance", *folders)
+            rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
+            writer = rows.write.partitionBy(*folders)
         else:
             writer = rows.select(*columns).write
         with default_settings(rows.sparkSession):
             writer.option("maxRecordsPerFile", self.rows_per_file).parquet(folder)
 
 
+def _partition_of(leaf: str) -> str:
+    return leaf.rpartition("=")[2]
+
+
+def _divide(leaves: list[str], values: set[str]) -> tuple[list[str], list[str]]:
+    """The folders of these partitions, and all others."""
+    chosen, others = [], []
+    for leaf in leaves:
+        (chosen if _partition_of(leaf) in values else others).append(leaf)
+    return chosen, others
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame, which the optimizer removes from any join or union."""
     return spark.read.schema(schema).parquet().limit(0)
