@@ -1,7 +1,9 @@
 import gzip
 import json
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import export_header, file_lines, frame, layout, rows_of
@@ -177,3 +179,42 @@ def test_a_data_folder_may_hold_archives_as_text_files(spark, tmp_path):
         (5, 2, "Gen", None),
         (5, 2, "Sub_1", 3.0),
     ]
+
+
+def test_gzip_archives_in_named_folders_give_the_rows_of_the_table(spark, medium_data, tmp_path):
+    stored = pq.read_table(f"{medium_data}/archive_lines.parquet").to_pandas()
+    for (first_id, archive_id), lines in stored.groupby(["first_building_id", "archive_id"]):
+        path = tmp_path / "archives" / f"first_building_id={first_id}" / f"{archive_id}.csv.gz"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        text = "\n".join(lines.sort_values("line_no").line_text.str.rstrip("\n"))
+        path.write_bytes(gzip.compress(text.encode()))
+    from_files = rows_of(split_archive_by_building(spark, str(tmp_path)))
+    assert from_files == rows_of(split_archive_by_building(spark, medium_data))
+
+
+@pytest.mark.parametrize("name", ["export.csv", "7.csv"])
+def test_a_new_export_under_an_old_name_is_loaded(spark, quarantine, tmp_path, name):
+    history, path = BuildingHistory(spark, str(tmp_path / "history")), tmp_path / name
+    for line, age in ((EARLIER, 1_000), (LATER, 2_000), (LATER, 2_000)):
+        path.write_text(f"{HEADER}\n{line}\nbad {age}")
+        os.utime(path, (age, age))
+        jobs.load_exports(read_export(spark, str(path)), history, quarantine)
+    assert rows_of(history.read_building(3), "gen") == [(3.0,), (6.0,)]
+    assert rows_of(quarantine.read(), "line_text") == [("bad 1000",), ("bad 2000",)]
+
+
+def test_a_load_that_failed_has_claimed_no_file(spark, exports, quarantine, tmp_path, monkeypatch):
+    history = BuildingHistory(spark, str(tmp_path / "history"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(history, "append", lambda *_: 1 / 0)
+        jobs.load_exports(exports, history, quarantine)
+    jobs.load_exports(exports, history, quarantine)
+    assert (history.read().count(), quarantine.read().count()) == (4, 3)
+
+
+def test_unnumbered_files_are_numbered_by_age(spark, tmp_path):
+    for name, age in (("a", 3_000), ("b", 1_000), ("c", 2_000), ("d", 2_000)):
+        (tmp_path / f"{name}.csv").write_text(name)
+        os.utime(tmp_path / f"{name}.csv", (age, age))
+    lines = rows_of(read_text_lines(spark, str(tmp_path)))
+    assert [line[1:] for line in lines] == [(1, name) for name in "bcda"]

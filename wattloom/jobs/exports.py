@@ -18,7 +18,8 @@ from wattloom.operators.messages import accepted, encode_readings, rejected
 from wattloom.sources import files, schemas
 from wattloom.sources.catalog_files import read_layouts, write_catalog
 from wattloom.sources.history import buckets_for
-from wattloom.sources.line_files import read_text_lines, write_text_lines
+from wattloom.sources.ledger import claim_new_files, quarantine_lines
+from wattloom.sources.line_files import read_export, read_text_lines, write_text_lines
 from wattloom.sources.tables import Table
 from wattloom.sources.topics import as_messages, publish
 from wattloom.sources.workspace import cached, materialize
@@ -56,7 +57,7 @@ class PreparedArchives:
         """The typed lines, whose buildings have the ids that the exports gave them."""
         in_order = F.sort_array(F.collect_list(F.struct("first_cell", "building_id")))
         ids = self.layouts().groupBy("file_id").agg(in_order["building_id"].alias("building_ids"))
-        return wide.normalize_archive(materialize(self.lines(), "archive-lines"), ids)
+        return wide.normalize_archive(read_export(self.spark, self.path("archives")), ids)
 
 
 def prepare_archives(
@@ -86,14 +87,15 @@ def prepare_archives(
 def load_exports(exports: DataFrame, history: Table, quarantine: Table) -> None:
     """Append the readings of export files to a history, and refused lines to a quarantine.
 
-    Each table skips the files that it already holds, so loading a file again doubles nothing.
+    Files that the history already holds are skipped, so loading one again doubles nothing. A text
+    file that was changed since then is loaded as a new file.
     """
-    loaded = history.read().where("line_no IS NOT NULL").select("export_id")
-    unseen = wide.without_files(exports, loaded)
+    unseen, label = claim_new_files(history, exports)
     checked = wide.check_lines(unseen, _headers_once(exports), wide.EXPORT_SEPARATOR)
-    # The quarantine goes first, so a file that is in the history has been dealt with in full.
-    quarantine.append(wide.without_files(rejected(checked), quarantine.read().select("file_id")))
-    history.append(wide.split_by_building(checked).withColumnRenamed("file_id", "export_id"))
+    with cached(wide.split_by_building(checked, keep_refused=True).drop("cells")) as rows:
+        # The quarantine goes first, so a file that is in the history has been dealt with in full.
+        quarantine_lines(quarantine, rejected(rows))
+        history.append(accepted(rows).withColumnRenamed("file_id", "export_id"), label)
 
 
 def derive_layouts(exports: DataFrame, report: Table) -> DataFrame:
@@ -125,7 +127,7 @@ def merge_catalog(layouts: DataFrame, exports: DataFrame, catalog: str) -> DataF
 def export_to_averages(exports: DataFrame, folder: str, windows: Windows = Windows()) -> Table:
     """Run the whole chain: archives, catalog, readings topic, then the main streaming job.
 
-    Nothing is restamped, and the windows go by reading time and stay open to the end of the input.
+    Nothing is restamped: a message arrives at its reading time, and the windows go by that time.
     Files may disagree on a building's meters, and so messages follow one combined layout. Each
     run builds everything in a folder of its own and returns that run's averages table.
     """

@@ -9,7 +9,7 @@ from wattloom.operators import wide
 from wattloom.operators.catalog import missing_layouts
 from wattloom.operators.history import absent_from, latest_readings, one_per_reading
 from wattloom.operators.loads import daily_energy, slot_loads
-from wattloom.operators.messages import accepted, parse_readings, rejected, valid_readings
+from wattloom.operators.messages import accepted, parse_readings, rejected, slimmed, valid_readings
 from wattloom.sources.tables import Partitioning, Table
 from wattloom.sources.workspace import cached, materialize
 
@@ -31,7 +31,7 @@ def merge_readings(history: Table, readings: DataFrame) -> None:
 
 def merge_messages(history: Table, messages: DataFrame, layouts: DataFrame, rejects: Table) -> None:
     """Merge well-formed messages into a dated history and quarantine the others."""
-    parsed = parse_readings(messages, layouts)
+    parsed = materialize(slimmed(parse_readings(messages, layouts)), "parsed-messages")
     merge_readings(history, accepted(parsed))
     quarantine_once(rejects, parsed)
 
@@ -114,13 +114,14 @@ def refresh_daily_energy(daily: Table, history: DataFrame, increment: DataFrame)
     key = ["building_id", "reading_date"]
     date = utc_date("reading_ts")
     touched = increment.where(is_finite("gen")).select("building_id", date.alias("reading_date"))
-    with cached(touched.distinct()) as touched:
-        dates = daily.partitioning.values_in(touched)
-        stored_date = F.col("reading_date") if "reading_date" in history.columns else date
-        affected = history.where(stored_date.isin(dates))
-        rows = affected.unionByName(increment, allowMissingColumns=True)
-        days = daily_energy(slot_loads(rows)).join(touched, key, "left_semi")
-        daily.upsert(
-            days.withColumn("refreshed", F.lit(True)),
-            lambda stored, changes: stored.join(changes, key, "left_anti").unionByName(changes),
-        )
+    touched = materialize(touched.distinct(), "touched-days")
+    dates = daily.partitioning.values_in(touched)
+    stored_date = F.col("reading_date") if "reading_date" in history.columns else date
+    affected = history.where(stored_date.isin(dates))
+    rows = affected.unionByName(increment, allowMissingColumns=True)
+    own = rows.withColumn("reading_date", date).join(touched, key, "left_semi")
+    days = daily_energy(slot_loads(own))
+    daily.upsert(
+        days.withColumn("refreshed", F.lit(True)),
+        lambda stored, changes: stored.join(changes, key, "left_anti").unionByName(changes),
+    )

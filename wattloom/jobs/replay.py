@@ -11,8 +11,9 @@ from wattloom.functions.times import as_utc, rescale_time
 from wattloom.operators import wide
 from wattloom.operators.messages import encode_cells, encode_readings, rejected
 from wattloom.sources import files, schemas
+from wattloom.sources.ledger import claim_new_files, quarantine_lines
 from wattloom.sources.tables import Table
-from wattloom.sources.topics import as_messages, publish, published
+from wattloom.sources.topics import as_messages, is_kafka, publish
 from wattloom.sources.workspace import cached
 
 # Attributes beside the payload say where each message came from.
@@ -41,13 +42,14 @@ def replay_archives(
     """
     spark = checked_lines.sparkSession
     replay = f"{as_utc(start).isoformat()}/{step}"
-    sent = published(spark, topic, ARCHIVE_MESSAGES).where(F.col("replay") == replay)
+    unsent, label = checked_lines, None
+    if not is_kafka(topic):
+        unsent, label = claim_new_files(Table(spark, topic, ARCHIVE_MESSAGES), unsent, replay)
 
     same_as_header = strip_line_ending("line_text").eqNullSafe(F.col("short_header"))
-    unsent = wide.without_files(checked_lines, sent.select("file_id"))
     with cached(unsent.where(~(same_as_header & F.col("header_ok"))).drop("short_header")) as lines:
         # The quarantine goes first, so an archive that is in the topic has been dealt with in full.
-        quarantine.append(wide.without_files(rejected(lines), quarantine.read().select("file_id")))
+        quarantine_lines(quarantine, rejected(lines))
 
         good = wide.good_data(lines).drop("line_text")
         origins = good.groupBy("file_id").agg(F.min("reading_ts").alias("origin"))
@@ -57,7 +59,7 @@ def replay_archives(
         readings = wide.split_by_building(restamped).withColumn("replay", F.lit(replay))
         identity = ["replay", "file_id", "line_no", "building_id"]
         messages = as_messages(_encode(readings, layouts), F.col("reading_ts"), identity)
-        publish(messages, topic, schema=ARCHIVE_MESSAGES)
+        publish(messages, topic, label, ARCHIVE_MESSAGES)
 
 
 def republish_history(

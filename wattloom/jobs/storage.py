@@ -7,8 +7,19 @@ from wattloom.functions.times import SLOTS_PER_DAY
 from wattloom.jobs.maintenance import quarantine_once
 from wattloom.operators.catalog import KEY_FIELDS
 from wattloom.operators.history import cut_into_batches
-from wattloom.operators.messages import SEPARATOR, accepted, encode_readings, parse_readings
-from wattloom.operators.reshape import climate_cells, meter_cells, unified_history
+from wattloom.operators.messages import (
+    SEPARATOR,
+    accepted,
+    encode_readings,
+    parse_readings,
+    slimmed,
+)
+from wattloom.operators.reshape import (
+    MAX_METER_COLUMNS,
+    climate_cells,
+    meter_cells,
+    unified_history,
+)
 from wattloom.operators.skew import tiebreak
 from wattloom.sources import files, schemas
 from wattloom.sources.history import BuildingHistory, buckets_for, cell_store, dated_history
@@ -64,13 +75,19 @@ def write_bounded_batches(readings: DataFrame, path: str, batch_rows: int = SLOT
     return sink
 
 
-def write_unified(messages: DataFrame, layouts: DataFrame, path: str, rejects: Table) -> Table:
-    """Store messages as one wide table, with a column for every meter name in the catalog."""
-    parsed = parse_readings(messages, layouts)
-    rows = unified_history(accepted(parsed), layouts)
-    unified = Table(messages.sparkSession, path, rows.schema.toDDL())
-    unified.replace(rows)
-    quarantine_once(rejects, parsed)
+def write_unified(
+    messages: DataFrame,
+    layouts: DataFrame,
+    path: str,
+    rejects: Table,
+    max_columns: int = MAX_METER_COLUMNS,
+) -> Table:
+    """Store messages as one wide table. See `unified_history` for `max_columns`."""
+    with cached(slimmed(parse_readings(messages, layouts))) as parsed:
+        rows = unified_history(accepted(parsed), layouts, max_columns)
+        unified = Table(messages.sparkSession, path, rows.schema.toDDL())
+        unified.replace(rows)
+        quarantine_once(rejects, parsed)
     return unified
 
 

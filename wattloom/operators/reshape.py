@@ -27,18 +27,23 @@ def filter_building(readings: DataFrame, building_id: int, layouts: DataFrame) -
     return meter_columns(readings.where(is_building), layout["meters"])
 
 
-def meter_names(layouts: DataFrame) -> list[str]:
+def meter_names(layouts: DataFrame, max_columns: int = MAX_METER_COLUMNS) -> list[str]:
     """Every distinct meter name, main meter first and sub-meters by number."""
     distinct = layouts.select(F.explode("meters")).distinct()
-    names = {MAIN_METER, *(row[0] for row in distinct.take(MAX_METER_COLUMNS + 1))}
-    if len(names) > MAX_METER_COLUMNS:
-        raise ValueError(f"over {MAX_METER_COLUMNS} meter names: store sparse cells instead")
+    names = {MAIN_METER, *(row[0] for row in distinct.take(max_columns + 1))}
+    if len(names) > max_columns:
+        raise ValueError(f"over {max_columns} meter names: store sparse cells instead")
     return sorted(names, key=lambda name: (name != MAIN_METER, len(name), name))
 
 
-def unified_history(readings: DataFrame, layouts: DataFrame) -> DataFrame:
-    """All buildings in one wide table, with a column for every meter name in the catalog."""
-    return meter_columns(readings, meter_names(layouts))
+def unified_history(
+    readings: DataFrame, layouts: DataFrame, max_columns: int = MAX_METER_COLUMNS
+) -> DataFrame:
+    """All buildings in one wide table, with a column for every meter name in the catalog.
+
+    No name is ever left out: a catalog with more than `max_columns` of them raises `ValueError`.
+    """
+    return meter_columns(readings, meter_names(layouts, max_columns))
 
 
 def meter_rows(readings: DataFrame) -> DataFrame:

@@ -148,13 +148,16 @@ def good_data(checked: DataFrame) -> DataFrame:
     return checked.where(f"{IS_DATA} AND reason IS NULL")
 
 
-def split_by_building(checked: DataFrame) -> DataFrame:
+def split_by_building(checked: DataFrame, keep_refused: bool = False) -> DataFrame:
     """One reading per well-formed data line and building, without a shuffle.
 
-    Besides `gen` and `subs`, each has its values as they were written, in `cells`.
+    Besides `gen` and `subs`, each has its values as they were written, in `cells`. With
+    `keep_refused`, a malformed line gives one row with its `reason` and `line_text`.
     """
     first_id = "first_building_id" if "first_building_id" in checked.columns else "0"
-    per_building = good_data(checked).select("*", F.inline("buildings"))
+    lines = checked.where(f"{IS_DATA} OR reason IS NOT NULL") if keep_refused else good_data(checked)
+    refusal = ["reason", "IF(reason IS NULL, NULL, line_text) AS line_text"] if keep_refused else []
+    per_building = lines.select("*", F.inline_outer(F.when(F.isnull("reason"), F.col("buildings"))))
     own = per_building.selectExpr(
         "file_id",
         "line_no",
@@ -162,6 +165,7 @@ def split_by_building(checked: DataFrame) -> DataFrame:
         "reading_ts",
         "meters",
         "slice(cells, first_cell, size(meters)) AS cells",
+        *refusal,
     )
     subs = name_sub_meters("meters", text.parse_cells(text.drop_first("cells", 1)))
     return own.withColumns({"gen": text.parse_cell(F.get("cells", 0)), "subs": subs}).drop("meters")

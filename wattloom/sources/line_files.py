@@ -5,86 +5,117 @@ as lines, and `wattloom.operators.wide` binds each line to its file's header.
 
 A source is a Parquet table of lines, or plain or gzip text. A text file called `<number>.<suffix>`
 has that number as its id, and so have the parts in a folder `<name>_id=<number>`, which together
-form one file. Any other file gets an id from its path. Text is numbered once and kept in the
-working folder, since jobs read headers and data lines separately.
+form one file. Other files are numbered by age, so a newer file has a higher id. Text is read and
+unzipped once, into the working folder, since jobs read headers and data lines separately.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.operators.skew import lookup
 from wattloom.session import default_settings
 from wattloom.sources import files, schemas
 from wattloom.sources.workspace import materialize
 
+_BLOCK_FACTS = ["file_path", "file_size", "file_modification_time", "file_block_start"]
+_SAME_AGE_BITS = 21
+
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of semicolon exports."""
+    """The lines of semicolon exports.
+
+    Text also has a `file_version`, which changes with the file's path, size or modification time.
+    """
     if files.holds_parquet(spark, path):
         lines = spark.read.schema(schemas.EXPORT_LINES).parquet(path)
         return lines.withColumnRenamed("export_id", "file_id")
-    return materialize(read_text_lines(spark, path), "export-lines")
+    return _numbered_lines(spark, path).drop("first_building_id")
 
 
 def read_archive(spark: SparkSession, path: str, first_building_id: int = 1) -> DataFrame:
     """The lines of comma archives, each with the building that its first column belongs to.
 
-    Text files don't name their buildings, so these count up from `first_building_id`.
+    Archives don't name their buildings. Those of a text file count up from the id in the name of
+    a folder `first_building_id=<id>` above it, or else from the `first_building_id` given here.
     """
     if files.holds_parquet(spark, path):
         lines = spark.read.schema(schemas.ARCHIVE_LINES).parquet(path)
         return lines.withColumnRenamed("archive_id", "file_id")
-    lines = materialize(read_text_lines(spark, path), "archive-lines")
-    return lines.withColumn("first_building_id", F.lit(first_building_id).cast("long"))
+    first = F.coalesce("first_building_id", F.lit(first_building_id))
+    return _numbered_lines(spark, path).withColumn("first_building_id", first)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of text files from 1, without gathering a file in one task.
+    """Number the lines of text files from 1."""
+    return _numbered_lines(spark, path).select("file_id", "line_no", "line_text")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Spark counts the rows of a block as it reads them, so no line is ever sorted.
 
-    Lines are numbered within the block that Spark read them from, and then moved up by the
-    number of lines in the file's earlier blocks.
+    A line's number is its count plus one offset per block, which a small table of blocks gives.
     """
     with default_settings(spark):
-        text = spark.read.text(path, lineSep="\n")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    described = text.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
+        *(F.col(f"_metadata.{name}").alias(name) for name in _BLOCK_FACTS),
     )
-    # Shorter paths go first, so that part-99999 precedes part-100000.
-    blocks_so_far = Window.partitionBy("file_id").orderBy(F.length("path"), "path", "block")
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.count("*").alias("n_lines"))
-        .withColumn("file_id", _file_id(F.col("path")))
-        .withColumn("lines_before", F.sum("n_lines").over(blocks_so_far) - F.col("n_lines"))
+    stored = materialize(described, "text-lines")
+    blocks = stored.groupBy("block", *_BLOCK_FACTS).agg(
+        F.min("read_order").alias("first_read"), F.count("*").alias("n_lines")
     )
-    place = F.row_number().over(Window.partitionBy("path", "block").orderBy("read_order"))
-    return lines.join(blocks, ["path", "block"]).select(
-        "file_id", (F.col("lines_before") + place).alias("line_no"), "line_text"
+    lines = stored.select("block", "read_order", "line_text")
+    return lookup(lines, materialize(_place(blocks), "text-blocks"), "block", "read_order").select(
+        "file_id",
+        (F.col("read_order") + F.col("offset")).alias("line_no"),
+        "line_text",
+        "first_building_id",
+        "file_version",
     )
 
 
-def _file_id(path: Column) -> Column:
-    return F.coalesce(
-        F.regexp_extract(path, r"_id=(-?\d+)/part-[^/]+$", 1).try_cast("long"),
-        F.regexp_extract(path, r"/(\d+)(?:\.[A-Za-z]\w*)*$", 1).try_cast("long"),
-        F.shiftrightunsigned(F.xxhash64(path), 1),
+def _place(blocks: DataFrame) -> DataFrame:
+    """Give each block its file, and the `offset` from its rows' counts to their line numbers."""
+    path, age = F.col("file_path"), F.unix_millis("file_modification_time")
+    same_age = Window.partitionBy(age).orderBy(path)
+    file_id = F.coalesce(
+        _number_in(path, r"(?<!first_building)_id=(-?\d+)/part-[^/]+$"),
+        _number_in(path, r"/(\d+)(?:\.[A-Za-z]\w*)*$"),
+        F.shiftleft(age, _SAME_AGE_BITS) + F.dense_rank().over(same_age),
+    )
+    file = Window.partitionBy("file_id")
+    # Shorter paths go first, so that part-99999 precedes part-100000.
+    so_far = F.sum("n_lines").over(file.orderBy(F.length(path), path, "file_block_start"))
+    part_version = F.when(F.col("file_block_start") == 0, F.xxhash64(path, "file_size", age))
+    return blocks.withColumn("file_id", file_id).select(
+        "block",
+        "file_id",
+        (so_far - F.col("n_lines") + 1 - F.col("first_read")).alias("offset"),
+        _number_in(path, r"/first_building_id=(-?\d+)/").alias("first_building_id"),
+        F.bit_xor(part_version).over(file).alias("file_version"),
     )
 
 
+def _number_in(path: Column, pattern: str) -> Column:
+    return F.regexp_extract(path, pattern, 1).try_cast("long")
+
+
 def write_text_lines(
-    lines: DataFrame, path: str, order: list[str], compression: str = "gzip"
+    lines: DataFrame, path: str, order: list[str], compression: str = "gzip", levels: int = 1
 ) -> None:
-    """Write `line_text` sorted by `order`, whose first column is the `<name>_id` of the file.
+    """Write `line_text` sorted by `order`, whose first `levels` columns name the folders.
 
-    A range shuffle sorts all files at once. A large file is spread over several tasks and comes
-    out as several parts, which form the file when joined in name order.
+    The innermost is the `<name>_id` of the file. A range shuffle sorts all files at once. A large
+    file is spread over several tasks and comes out as several parts, which form the file when
+    joined in name order.
     """
-    spark, file_column = lines.sparkSession, order[0]
+    spark, folders = lines.sparkSession, order[:levels]
     with default_settings(spark):
         # Opening files costs more than their bytes suggest, so tasks must not be merged by size.
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         ordered = lines.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        writer = ordered.select(file_column, "line_text").write.partitionBy(file_column)
+        writer = ordered.select(*folders, "line_text").write.partitionBy(*folders)
         writer.text(path, compression=compression)
