@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, layout, reading, rows_of
 from wattloom.functions.times import instant
-from wattloom.models import baseline, circuits, days, forecast, imputation, peers
+from wattloom.models import baseline, circuits, days, forecast, imputation, kmeans, peers
 from wattloom.operators.catalog import layouts_of
 from wattloom.plans import models
 from wattloom.sources.dataset import Dataset
@@ -159,6 +159,29 @@ def test_clusters_are_tight_settled_saved_and_repeatable(spark, data_dir, tmp_pa
     assert [row[3] for row in again] == list(cluster)
 
 
+def test_a_handful_of_unusual_shapes_among_many_gets_its_own_clusters(spark):
+    shape = "CASE WHEN id < 5 THEN array(1D, 0, 0) WHEN id < 10 THEN array(0, 1D, 0) END"
+    shapes = spark.range(100_000).selectExpr("id", f"coalesce({shape}, array(0, 0, 1D)) AS shape")
+    means = kmeans.fit_clusters(shapes, ["id"], 6).means
+    assert sorted(means.tolist()) == np.eye(3)[::-1].tolist()
+
+
+def test_a_fit_that_does_not_settle_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "_SETTLED", -1)
+    kmeans.fit_clusters(spark.range(9).selectExpr("id", "array(double(id)) AS shape"), ["id"], 2)
+    assert "not settled" in caplog.text
+
+
+def test_peers_of_stored_buildings_are_found_across_blocks(spark, medium_data):
+    profiles = peers.daily_profiles(Dataset(spark, medium_data).readings())
+    ids, shapes = zip(*rows_of(profiles), strict=True)
+    fifth = dict(zip(ids, np.sort(pairwise(np.array(shapes)), axis=1)[:, 4], strict=True))
+    found = rows_of(peers.nearest_peers(profiles, block_size=12), "building_id", "distance")
+    assert len(found) == 5 * len(ids) > 5 * 2 * 12
+    assert np.mean([distance <= fifth[own] + 1e-12 for own, distance in found]) >= 0.9
+
+
 def test_peers_equal_an_exhaustive_search_for_few_buildings(spark, data_dir):
     readings = finite_readings(data_dir)
     profiles = unit_rows(readings.pivot_table("gen", "building_id", readings.reading_ts.dt.hour))

@@ -1,26 +1,28 @@
 """K-means whose result does not depend on how the input is partitioned or ordered.
 
 MLlib seeds its clusters from random draws per partition, so the same data can give other clusters
-on another day. Here the seeds come from a sample chosen by key, and Lloyd's algorithm then runs
-over all rows.
+on another day. Here every draw is a hash of the row's key. Seeding follows k-means|| (Bahmani et
+al., 2012): a few passes over all rows each draw candidates in proportion to their squared distance
+from the earlier ones, so even a handful of unusual rows is found. Lloyd's algorithm follows.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattloom.models.vectors import (
-    as_matrix,
-    squared_distances,
-    stable_sample,
-    total_over,
-    with_computed,
-)
+from wattloom.models.vectors import as_matrix, squared_distances, total_over, with_computed
 
-_SEED_SAMPLE = 2_048
+logger = logging.getLogger(__name__)
+
+_DRAWING_PASSES = 3
+_DRAWS_PER_CLUSTER = 16
+# Squared distances below this are rounding error.
+_NEGLIGIBLE = 1e-13
 _SEED_TRIALS = 12
 _MAX_PASSES = 100
 # Passes end once no more than this share of the rows would change cluster.
@@ -45,23 +47,29 @@ class Clusters:
 
 
 def fit_clusters(shapes: DataFrame, key: Sequence[str], k: int) -> Clusters:
-    """Find at most `k` clusters in the column `shape`. The rows are read several times."""
+    """Find at most `k` clusters in the column `shape`. The rows are read several times.
+
+    A fit that is still moving after many passes is returned as it stands, with a warning.
+    """
     n_rows = shapes.count()
     if not n_rows:
         return Clusters(np.empty((0, 0)), np.empty((0, 0)))
-    centres = _seeds(as_matrix(stable_sample(shapes, key, n_rows, _SEED_SAMPLE)["shape"]), k)
 
-    def full_pass(current: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, float]:
+    def full_pass(current: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, ...]:
         tally = partial(_tally, centres=current, previous=previous)
         totals = total_over(shapes, "shape", tally, (len(current), current.shape[1] + 2))
-        return _means(totals, current), totals[:, 1].sum()
+        return _means(totals, current), totals[:, 0], totals[:, 1].sum()
 
-    means, _ = full_pass(centres, centres)
+    candidates = _candidates(shapes, key, k * _DRAWS_PER_CLUSTER)
+    centres = _seeds(*full_pass(candidates, candidates)[:2], k)
+    means, *_ = full_pass(centres, centres)
     for _ in range(_MAX_PASSES):
-        next_means, n_moved = full_pass(means, centres)
+        next_means, _, n_moved = full_pass(means, centres)
         if n_moved <= _SETTLED * n_rows:
             break
         centres, means = means, next_means
+    else:
+        logger.warning("k-means has not settled: %d of %d rows still move", n_moved, n_rows)
     return Clusters(centres, means)
 
 
@@ -81,23 +89,44 @@ def _means(tally: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.where(members > 0, tally[:, 2:] / np.maximum(members, 1), centres)
 
 
-def _seeds(sample: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample."""
+def _candidates(shapes: DataFrame, key: Sequence[str], per_pass: int) -> np.ndarray:
+    """Rows drawn by their weight: those with the shortest of exponential waiting times."""
+    found, weighed = [], shapes.withColumn("_gap", F.lit(1.0))
+    for number in range(_DRAWING_PASSES):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*key, F.lit(number)), 12) + 0.5) / 2.0**52
+        waiting_time = -F.log(uniform) / F.col("_gap")
+        far = weighed.where(F.col("_gap") > _NEGLIGIBLE).orderBy(waiting_time, *key)
+        drawn = far.limit(per_pass).select("shape").toArrow()
+        if not drawn.num_rows:
+            break
+        found.append(as_matrix(drawn["shape"]))
+        weighed = with_computed(shapes, "shape", partial(_gaps, np.vstack(found)), "_gap double")
+    return np.unique(np.vstack(found).round(12), axis=0)
+
+
+def _gaps(centres: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
+    return [squared_distances(points, centres).min(axis=1)]
+
+
+def _seeds(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The best of several k-means++ runs on points that each stand for `weights` rows."""
     generator = np.random.default_rng(0)
 
     def trial() -> np.ndarray:
-        centres, gaps = [], np.ones(len(sample))
-        while len(centres) < k and gaps.max() > 1e-20:
-            centres.append(generator.choice(sample, p=gaps / gaps.sum()))
-            gaps = np.min([((sample - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+        centres, gaps = [], weights
+        while len(centres) < k and gaps.max() > _NEGLIGIBLE:
+            centres.append(generator.choice(points, p=gaps / gaps.sum()))
+            gaps = weights * np.min([((points - one) ** 2).sum(axis=1) for one in centres], axis=0)
         centres = np.array(centres)
         for _ in range(_MAX_PASSES):
-            previous, centres = centres, _means(_tally(sample, centres, centres), centres)
+            shares = np.eye(len(centres))[_nearest(points, centres)].T * weights
+            tally = np.column_stack([shares.sum(axis=1), np.zeros(len(centres)), shares @ points])
+            previous, centres = centres, _means(tally, centres)
             if np.array_equal(previous, centres):
                 break
         return centres
 
     trials = [trial() for _ in range(_SEED_TRIALS)]
     # Rounding lets the first of equally good trials win, whatever the input's last bits are.
-    costs = [round(squared_distances(sample, centres).min(axis=1).sum(), 9) for centres in trials]
+    costs = [round(np.average(*_gaps(centres, points), weights=weights), 12) for centres in trials]
     return trials[int(np.argmin(costs))]

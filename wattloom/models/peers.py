@@ -2,10 +2,11 @@
 
 Shapes are sorted along a randomly rotated Z-order curve, which keeps similar shapes close, and
 the order is cut into blocks of equal size. Neighbours are searched within each block. One curve
-separates some true neighbours, so more curves are added until a probe of buildings, whose
-neighbours are known exactly, shows that enough have been found.
+separates some true neighbours, so each round adds a few curves, with blocks twice as large, until
+a probe of buildings, whose neighbours are known exactly, shows that enough have been found.
 
-Blocks have the same size even if a third of all buildings share one shape.
+The method is the same for any number of buildings, and the work for each of them is bounded by the
+number of rounds. Blocks have the same size even if a third of all buildings share one shape.
 """
 
 import logging
@@ -28,14 +29,16 @@ from wattloom.models.vectors import (
     to_shapes,
 )
 from wattloom.operators.skew import number_rows
+from wattloom.sources.tables import no_rows
 from wattloom.sources.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
-BLOCK_SIZE = 2_048
+PEERS = "building_id bigint, peer_no int, peer_id bigint, distance double"
+BLOCK_SIZE = 64
 _PROBES = 512
-_FIRST_CURVES = 4
-_MAX_CURVES = 1_024
+_CURVES_PER_ROUND = 8
+_QUERIES_PER_STEP = 256
 _CURVE_BITS = 14
 
 
@@ -50,38 +53,33 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def nearest_peers(
-    profiles: DataFrame, k: int = 5, recall: float = 0.96, block_size: int = BLOCK_SIZE
+    profiles: DataFrame,
+    k: int = 5,
+    recall: float = 0.96,
+    block_size: int = BLOCK_SIZE,
+    max_rounds: int = 10,
 ) -> DataFrame:
     """`(building_id, peer_no, peer_id, distance)` for `k` peers of each building.
 
-    Distances are exact. About `recall` of the peers, or more, are among the true `k` nearest.
+    Distances are exact. About `recall` of the peers, or more, are among the true `k` nearest. If
+    `max_rounds` are not enough for that, the best peers found are returned with a warning.
     """
     if block_size < 2 * (k + 1):
         raise ValueError(f"blocks of {block_size} are too small to find {k} peers")
     profiles = materialize(profiles, "profiles")
     n_buildings = profiles.count()
-    if n_buildings <= block_size:
-        # They fill no more than one block, so there is nothing to sort and the search is exact.
-        peers = _search_blocks(profiles.withColumn("block", F.lit(0)), ["block"], k)
-    else:
-        peers = _search_curves(profiles, n_buildings, k, recall, block_size)
-    return peers.select("building_id", F.posexplode("peers")).selectExpr(
-        "building_id", "pos + 1 AS peer_no", "col.peer_id", "col.distance"
-    )
-
-
-def _search_curves(
-    profiles: DataFrame, n_buildings: int, k: int, recall: float, block_size: int
-) -> DataFrame:
-    """Double the number of curves until the probes have found enough of their true neighbours."""
-    n_blocks = math.ceil(n_buildings / block_size)
-    block = F.floor((F.col("row_no") - 1) / (n_buildings / n_blocks))
+    if n_buildings < 2:
+        return no_rows(profiles.sparkSession, PEERS)
+    k = min(k, n_buildings - 1)
     radii = materialize(_true_radii(profiles, n_buildings, k), "peer-probes")
     best_of_all = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("peers")))), 1, k)
     n_true_peers = F.expr("size(filter(peers, peer -> peer.distance <= radius + 1e-9))")
 
-    peers, curves = None, range(_FIRST_CURVES)
-    while curves.stop <= _MAX_CURVES:
+    peers = None
+    for number in range(max_rounds):
+        curves = range(number * _CURVES_PER_ROUND, (number + 1) * _CURVES_PER_ROUND)
+        n_blocks = math.ceil(n_buildings / (block_size << number))
+        block = F.floor((F.col("row_no") - 1) / (n_buildings / n_blocks))
         with cached(_on_curves(profiles, curves)) as placed:
             ordered = number_rows(placed, ["curve"], ["position", "building_id"])
             found = _search_blocks(ordered.withColumn("block", block), ["curve", "block"], k)
@@ -91,9 +89,12 @@ def _search_curves(
         reached = peers.join(radii, "building_id").agg(F.avg(n_true_peers) / k).first()[0]
         logger.info("%d curves found %.3f of the probes' peers", curves.stop, reached)
         if reached >= recall:
-            return peers
-        curves = range(curves.stop, 2 * curves.stop)
-    raise RuntimeError(f"recall stayed at {reached:.3f}, below {recall}: use larger blocks")
+            break
+    else:
+        logger.warning("recall is about %.3f, below %s: allow more rounds", reached, recall)
+    return peers.select("building_id", F.posexplode("peers")).selectExpr(
+        "building_id", "pos + 1 AS peer_no", "col.peer_id", "col.distance"
+    )
 
 
 def _on_curves(profiles: DataFrame, curves: range) -> DataFrame:
@@ -160,7 +161,10 @@ def _nearest(
     queries: np.ndarray, query_ids: np.ndarray, shapes: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's `k` nearest shapes and their distances. Its own shape comes last of all."""
-    squared = squared_distances(queries, shapes)
-    squared[query_ids[:, None] == ids] = np.inf
-    nearest = np.argpartition(squared, max(k - 1, 0), axis=1)[:, :k]
+    nearest = np.empty((len(queries), k), np.int64)
+    for start in range(0, len(queries), _QUERIES_PER_STEP):
+        step = slice(start, start + _QUERIES_PER_STEP)
+        squared = squared_distances(queries[step], shapes)
+        squared[query_ids[step, None] == ids] = np.inf
+        nearest[step] = np.argpartition(squared, max(k - 1, 0), axis=1)[:, :k]
     return nearest, np.linalg.norm(queries[:, None] - shapes[nearest], axis=2)
