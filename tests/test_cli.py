@@ -35,6 +35,7 @@ def test_from_an_export_file_to_live_averages(run, stored, capsys):
     run("follow-means @job/means_topic @display")
     run("follow window_counts,meter_averages @topic @catalog @extras --final")
     run("show-building @history @catalog 7")
+    run("sql @history @job/averages @catalog TABLE`m_building7` --buildings 7,8 --prefix m_")
 
     expected = [(at("11:57:30"), 7, 16), (at("12:00"), 7, 16)]
     assert stored("job/averages", schemas.AVERAGES) == expected
@@ -42,7 +43,10 @@ def test_from_an_export_file_to_live_averages(run, stored, capsys):
     assert stored("display/current_averages", "gen_mean double") == [(15.5,)]
     assert stored("extras/window_counts", "n_messages bigint") == [(2,), (2,)]
     assert stored("extras/meter_averages", "wh_avg bigint") == [(2,), (3,), (16,)]
-    assert "Gen|Sub_10|Sub_9" in capsys.readouterr().out
+    assert stored("display/total_load", "total_wh double") == [(15.5,), (15.5,)]
+    shown = capsys.readouterr().out
+    assert "reading_ts|building_id| Gen|Sub_10|Sub_9" in shown
+    assert "timestamp|building_id| Gen|Sub_10|Sub_9" in shown
 
 
 def test_history_maintenance(spark, run, stored, tmp_path):

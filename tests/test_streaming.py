@@ -3,7 +3,9 @@
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,9 +16,10 @@ from wattloom.operators.averages import HOURLY, Windows, windowed_mean
 from wattloom.operators.messages import valid_readings
 from wattloom.operators.reshape import meter_rows
 from wattloom.plans import streams_sql
+from wattloom.sources import files
 from wattloom.sources.catalog_files import read_layouts
 from wattloom.sources.dataset import Dataset
-from wattloom.sources.history import BuildingHistory
+from wattloom.sources.history import BuildingHistory, read_range
 from wattloom.sources.tables import Table
 from wattloom.sources.topics import published
 from wattloom.streaming import event_time, ingest, monitors, serving
@@ -137,7 +140,7 @@ def test_a_meter_can_be_added_while_the_job_runs(spark, topic, tmp_path):
 
 def test_a_live_job_closes_windows_on_a_heartbeat(spark, topic, tmp_path):
     folder = str(tmp_path / "job")
-    job = StreamJob(spark, folder, RunMode(interval="200 milliseconds"))
+    job = StreamJob(spark, folder, RunMode(interval="200 milliseconds", clock=at("00:20")))
     means_topic = ingest.publish_means(job, *topic.source, HOURLY)
     topic.send({"00:00": 10.9, "00:15": 11.9})
     StreamJob(spark, folder).heartbeat(at("00:31"))
@@ -168,14 +171,14 @@ class UnluckyJob(StreamJob):
         super().__init__(*arguments)
         self.failures = failures
 
-    def for_each_batch(self, name, stream, write):
+    def _start(self, name, stream, write, interval=None):
         def write_and_fail(batch, label):
             write(batch, label)
             if label.endswith("1") and label not in self.failures:
                 self.failures.append(label)
                 raise OSError("made-up outage")
 
-        super().for_each_batch(name, stream, write_and_fail)
+        super()._start(name, stream, write_and_fail, interval)
 
 
 def main_job(job, topic, catalog, _):
@@ -229,6 +232,7 @@ RESUMABLE = {
     "STREAM_LOAD_WITH_TEMPERATURE": with_temperature,
     "LOAD_MEAN_MESSAGES": of_means(ingest.load_mean_messages),
     "SERVE_CURRENT_AVERAGE": of_means(serving.serve_current_average),
+    "SERVE_TOTAL_LOAD": of_means(serving.serve_total_load),
 }
 
 
@@ -261,19 +265,49 @@ def run_with_interruptions(name, data, folder):
     return run(final=True)().select(*expected.schema.names).toArrow(), expected
 
 
+def run_on_a_shuffled_backlog(name, data, folder):
+    """Feed a job four files in random order, at once, in batches far smaller than the topic."""
+    sql = getattr(streams_sql, name)
+    messages = pq.read_table(data.path("mean_messages" if "mean_messages" in sql else "meter_messages"))
+    (folder / "topic").mkdir()
+    for part, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(messages)), 4)):
+        pq.write_table(messages.take(rows), folder / "topic" / f"{part}.parquet")
+
+    job = StreamJob(data.spark, str(folder / "job"), RunMode(batch_bytes=1, final=True))
+    result = RESUMABLE[name](job, str(folder / "topic"), data.path("building_layouts"), data)
+    job.run()
+    for commits in folder.glob("job/checkpoint/*/commits"):
+        assert commits.parent.name == "temperatures" or len(list(commits.glob("[0-9]*"))) >= 4
+    expected = run_sql(sql, data.folder)
+    return result().select(*expected.schema.names).toArrow(), expected
+
+
+def all_jobs_at_once(scenario, spark, data_dir, tmp_path_factory):
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(
+                scenario, name, Dataset(spark.newSession(), data_dir), tmp_path_factory.mktemp("job")
+            )
+            for name in RESUMABLE
+        }
+
+
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_data, tmp_path_factory):
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        name: pool.submit(
-            run_with_interruptions,
-            name,
-            Dataset(spark.newSession(), awkward_data),
-            tmp_path_factory.mktemp("stream"),
-        )
-        for name in RESUMABLE
-    }
-    pool.shutdown(cancel_futures=True)
+    return all_jobs_at_once(run_with_interruptions, spark, awkward_data, tmp_path_factory)
+
+
+@pytest.fixture(scope="module")
+def backlogged(spark, small_data, tmp_path_factory):
+    with pytest.MonkeyPatch.context() as patch:
+        # At one byte per batch, this size has the backlog released as four files.
+        patch.setattr(files, "total_bytes", lambda *_: 3)
+        return all_jobs_at_once(run_on_a_shuffled_backlog, spark, small_data, tmp_path_factory)
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_a_shuffled_backlog_in_many_batches_gives_the_batch_result(backlogged, name):
+    assert_same_rows(*backlogged[name].result())
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
@@ -303,7 +337,8 @@ def test_a_failure_between_two_outputs_doubles_nothing(
 
     assert rows_of(BuildingHistory(spark, job.path("history")).read(), "gen") == [(10.0,)]
     assert rows_of(ingest.rejects_table(job).read(), "reason") == [("bad_value",)]
-    assert rows_of(averages.read()) == [(at("23:30", -1), 1, 10), (at("00:00"), 1, 10)]
+    expected = [(at("23:30", -1), 1, 10), (at("00:00"), 1, 10)]
+    assert rows_of(averages.read().drop("window_date")) == expected
     assert published(spark, job.path("means_topic")).count() == 2
 
 
@@ -319,10 +354,10 @@ def test_a_final_run_that_stopped_before_closing_its_windows_is_completed(spark,
         assert counts.read().count() == n_windows
 
 
-def test_files_may_come_in_any_order_if_windows_wait_for_the_end(spark, topic, tmp_path):
+def test_files_may_come_in_any_order(spark, topic, tmp_path):
     for clock in ("09:00", "05:00", "00:00"):
         topic.send({clock: 1})
-    job = StreamJob(spark, str(tmp_path / "job"), RunMode(batch_bytes=1, delay=None, final=True))
+    job = StreamJob(spark, str(tmp_path / "job"), RunMode(batch_bytes=1, delay=0, final=True))
     counts = monitors.window_counts(job, *topic.source, HOURLY)
     job.run()
     assert rows_of(counts.read(), "n_messages") == [(1,)] * 6
@@ -339,3 +374,128 @@ def test_on_a_cluster_window_state_lies_in_rocksdb(spark, topic, tmp_path, monke
     assert rows_of(counts.read(), "n_messages") == [(2,), (2,)]
     assert "RocksDB" in (tmp_path / "job/checkpoint/window_counts/offsets/0").read_text()
     assert spark.conf.getAll == settings
+
+
+def test_state_stays_small_while_a_shuffled_backlog_is_worked_off(spark, topic, tmp_path):
+    for hours in (range(12, 24), range(12)):
+        topic.send({f"{hour:02d}:10": 1 for hour in hours})
+    job = StreamJob(spark, str(tmp_path / "job"), RunMode(batch_bytes=400, final=True))
+    counts = monitors.window_counts(job, *topic.source, HOURLY)
+    job.run()
+    assert counts.read().count() == 48
+    assert max(b.stateOperators[0].numRowsTotal for b in job.progress("window_counts")) <= 24
+
+
+def test_new_input_after_a_final_run_is_refused_before_anything_is_written(spark, topic, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "job"), TO_THE_END)
+    ingest.ingest_meter_stream(job, *topic.source, HOURLY)
+    topic.send({"00:00": 1})
+    job.run()
+    topic.send({"05:00": 2})
+    with pytest.raises(ValueError, match="final run"):
+        job.run()
+    assert rows_of(BuildingHistory(spark, job.path("history")).read(), "gen") == [(1.0,)]
+
+
+def test_a_checkpoint_does_not_take_on_outputs_that_would_miss_its_past(spark, topic, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "job"))
+    ingest.quarantine_messages(job, *topic.source)
+    job.run()
+    ingest.store_history(job, *topic.source)
+    with pytest.raises(ValueError, match="other outputs"):
+        job.run()
+
+
+def test_a_new_building_or_meter_reaches_history_and_averages_alike(spark, topic, tmp_path):
+    additions = tmp_path / "additions"
+    write_table(additions / "0.parquet", "layout_additions", [])
+    job = StreamJob(spark, str(tmp_path / "job"))
+    averages = ingest.ingest_meter_stream(
+        job, *topic.source, Windows(3600, 3600), additions=str(additions), write_rows=1
+    )
+    topic.send({"00:00": 10, "00:01": 10})
+    job.run()
+    write_table(Path(topic.source[1]), "building_layouts", [layout(1), layout(3)])
+    write_table(additions / "1.parquet", "layout_additions", [(1, 1, at("00:10"), "Sub_4")])
+    topic.send({"00:15": "40,5"})
+    topic.send({"00:20": 7, "02:00": 0}, building_id=3)
+    job.run()
+
+    history = BuildingHistory(spark, job.path("history")).read()
+    assert rows_of(history.groupBy("building_id").count()) == [(1, 3), (3, 2)]
+    assert len(history.inputFiles()) == 5
+    assert rows_of(averages.read(), "building_id", "gen_avg") == [(1, 20), (3, 7)]
+
+
+def test_a_time_range_of_the_live_outputs_opens_only_its_dates(spark, topic, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "job"), TO_THE_END)
+    averages = ingest.ingest_meter_stream(job, *topic.source, Windows(3600, 3600))
+    topic.send({"12:00": 5})
+    next_day = [(9, at("12:00", 1), b"2024-04-02 12:00:00,1,6")]
+    write_table(topic.folder / "next.parquet", "meter_messages", next_day)
+    job.run()
+    # Deliberately damage the other date's files: the queries must not need them.
+    others = list(tmp_path.glob("job/*/*/*_date=2024-04-02/**/*.parquet"))
+    assert len(others) == 2
+    for path in others:
+        path.write_bytes(b"damaged")
+    history, day = BuildingHistory(spark, job.path("history")), (at("00:00"), at("00:00", 1))
+    assert rows_of(read_range(history, *day), "gen") == [(5.0,)]
+    assert rows_of(read_range(averages, *day, "window_start"), "gen_avg") == [(5,)]
+
+
+def test_an_idle_live_job_reports_by_its_own_clock(spark, topic, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "job"), RunMode(interval="2 seconds"))
+    outputs = [
+        monitors.window_counts(job, *topic.source, Windows(3600, 3600)),
+        event_time.tumbling_panes(job, *topic.source),
+        monitors.silent_buildings(job, *topic.source),
+    ]
+    topic.send({"00:10": 4})
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running, deadline = pool.submit(job.run), time.monotonic() + 120
+        while any(o.is_new() for o in outputs) and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        job.stop()
+    assert [rows_of(output.read()) for output in outputs] == [
+        [(at("00:00"), 1, 1, 1)],
+        [(at("00:00"), 1, 1, "on_time", 1, 4.0)],
+        [(1, at("00:10"), None)],
+    ]
+
+
+def test_windows_that_are_not_yet_due_take_later_messages(spark, topic, tmp_path):
+    def counts_at(clock):
+        job = StreamJob(spark, str(tmp_path / "job"), RunMode(delay=0, clock=at(clock)))
+        return new_rows(job, monitors.window_counts(job, *topic.source, HOURLY))
+
+    topic.send({"00:10": 1})
+    assert counts_at("00:30") == [(at("23:30", -1), 1, 1, 1)]
+    topic.send({"00:40": 1})
+    assert counts_at("00:59:59") == []
+    assert counts_at("01:00") == [(at("00:00"), 1, 2, 2)]
+
+
+def test_one_late_message_leaves_the_files_of_other_hours_untouched(spark, topic, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "job"))
+    averages = serving.upsert_meter_averages(job, *topic.source)
+    means = serving.event_time_mean(job, *topic.source, HOURLY)
+    topic.send({"00:10": 10, "01:10": 20, "02:10": 30})
+    job.run()
+    before = {*averages.read().inputFiles(), *means.read().inputFiles()}
+    topic.send({"01:20": 41}, arrival="09:00")
+    job.run()
+    (replaced,) = before - {*averages.read().inputFiles(), *means.read().inputFiles()}
+    assert "meter_averages" in replaced and f"window_hour={DAY}T01" in replaced
+    assert rows_of(averages.read(), "wh_avg") == [(10,), (30,), (31,)]
+
+
+def test_folding_keeps_the_totals_and_bounds_the_files(spark, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving, "FOLD_EVERY", 4)
+    for minute in range(9):
+        topic.send({f"00:0{minute}": minute})
+    job = StreamJob(spark, str(tmp_path / "job"), RunMode(batch_bytes=1))
+    means = serving.event_time_mean(job, *topic.source, Windows(3600, 3600))
+    job.run()
+    assert rows_of(means.read(), "n_values", "gen_mean") == [(9, 4.0)]
+    assert len(means.read().inputFiles()) == 2

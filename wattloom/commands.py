@@ -1,6 +1,6 @@
 """The jobs as commands that take only paths and plain values."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,24 @@ from wattloom.jobs import averages as average_jobs
 from wattloom.jobs import exports as export_jobs
 from wattloom.jobs import maintenance, storage
 from wattloom.jobs.replay import replay_archives, republish_history
+from wattloom.jobs.retention import TieredHistory
 from wattloom.operators.averages import DEFAULT_WINDOW, Windows
 from wattloom.operators.panes import PaneRule
 from wattloom.operators.reshape import filter_building
 from wattloom.operators.wide import normalize_archive
 from wattloom.sources import files, schemas
 from wattloom.sources.catalog_files import read_layouts
-from wattloom.sources.history import DEFAULT_BUCKETS, BuildingHistory, open_history
+from wattloom.sources.history import (
+    BuildingHistory,
+    buckets_for,
+    dated_averages,
+    open_history,
+    read_building,
+)
 from wattloom.sources.line_files import read_archive, read_export
 from wattloom.sources.tables import Table, no_rows, read_rows
 from wattloom.sources.topics import published
+from wattloom.sources.views import register_tables
 from wattloom.streaming import event_time, monitors, serving
 from wattloom.streaming import ingest as main_job
 from wattloom.streaming.job import DEFAULT_DELAY, RunMode, StreamJob
@@ -47,12 +55,13 @@ def update_catalog(
 
 
 def load_exports(
-    spark: SparkSession, exports: str, history: str, quarantine: str, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, exports: str, history: str, quarantine: str, buckets: int | None = None
 ) -> None:
     """Load export files into a history by building. Files that it already holds are skipped."""
+    lines = read_export(spark, exports)
     export_jobs.load_exports(
-        read_export(spark, exports),
-        BuildingHistory(spark, history, buckets),
+        lines,
+        BuildingHistory(spark, history, buckets or buckets_for(lines)),
         Table(spark, quarantine, schemas.REJECTED_LINES),
     )
 
@@ -70,7 +79,8 @@ def replay(
     """Publish archives as messages from --start (default: now), --step seconds per quarter hour.
 
     The output of prepare-archives keeps its building ids. In other archives, buildings count up
-    from --first-building. With --catalog, values are sent in its order instead of the archive's.
+    from the id in their folder `first_building_id=<id>`, or else from --first-building. With
+    --catalog, values are sent in its order instead of the archive's.
     """
     prepared = export_jobs.PreparedArchives(spark, archives)
     if files.exists(spark, prepared.path("catalog")):
@@ -101,25 +111,34 @@ def ingest(
     window: int = DEFAULT_WINDOW,
     period: int | None = None,
     rounding: str = "half_up",
-    buckets: int = DEFAULT_BUCKETS,
+    additions: str | None = None,
+    buckets: int = 32,
+    write_rows: int = 0,
     interval: str | None = None,
     batch_bytes: int | None = None,
-    delay: int | None = None,
+    delay: int = DEFAULT_DELAY,
     final: bool = False,
+    clock: str | None = None,
 ) -> None:
     """The main job: store each building's history, and store and publish its sliding averages.
 
     A window lasts --window seconds, and a new one starts every --period: by default half as long.
     Checkpoints, and outputs that are given no path of their own, lie under the folder. With
     --interval the job runs until it is stopped; without, it catches up and exits. --final closes
-    all windows at the end of the input. Windows wait --delay seconds for stragglers: by default
-    a minute, or with --final until the end.
+    all windows at the end of the input. Windows wait --delay seconds for stragglers. A running job
+    closes them by the current time while its topic is idle, or by --clock if that is given.
+
+    The catalog, and the table of meters in --additions, may change while the job runs. The history
+    has --buckets folders per date, and no file of it gets more than --write-rows rows.
     """
-    mode = _run_mode(interval, batch_bytes, delay, final)
+    mode = RunMode(interval, batch_bytes, delay, final, clock)
     job = StreamJob(
         spark, folder, mode, history=history, averages=averages, means_topic=means_topic
     )
-    main_job.ingest_meter_stream(job, topic, catalog, Windows(window, period), rounding, buckets)
+    windows = Windows(window, period)
+    main_job.ingest_meter_stream(
+        job, topic, catalog, windows, rounding, buckets, additions=additions, write_rows=write_rows
+    )
     job.run()
 
 
@@ -136,20 +155,21 @@ def follow(
     limits_from: str | None = None,
     interval: str | None = None,
     batch_bytes: int | None = None,
-    delay: int | None = None,
+    delay: int = DEFAULT_DELAY,
     final: bool = False,
+    clock: str | None = None,
 ) -> None:
     """Keep further tables current from the readings topic. It runs like ingest.
 
-    The outputs, separated by commas, are any of: history (optionally with --additions), rejects,
+    The outputs, separated by commas, are any of: history, rejects,
     means_topic, window_counts, event_time_means, closed_windows, panes, meter_averages,
     unique_readings, silence_log, alerts (with --limits-from, a stored history) and
-    load_with_temperature (with --climate).
+    load_with_temperature (with --climate). All of them share one parse of the topic.
     """
-    job = StreamJob(spark, folder, _run_mode(interval, batch_bytes, delay, final))
+    job = StreamJob(spark, folder, RunMode(interval, batch_bytes, delay, final, clock))
     source, windows = (job, topic, catalog), Windows(window, period)
     available = {
-        "history": lambda: main_job.store_history(*source, additions),
+        "history": lambda: main_job.store_history(*source),
         "rejects": lambda: main_job.quarantine_messages(*source),
         "means_topic": lambda: main_job.publish_means(*source, windows),
         "window_counts": lambda: monitors.window_counts(*source, windows),
@@ -169,9 +189,7 @@ def follow(
     wanted = set(outputs.split(","))
     if unknown := wanted - set(available):
         raise ValueError(f"unknown output, or its option is missing: {', '.join(sorted(unknown))}")
-    if "history" in wanted:
-        # The history query writes the rejects as well.
-        wanted.discard("rejects")
+    job.readings(topic, catalog, additions)
     for name in sorted(wanted):
         available[name]()
     job.run()
@@ -184,36 +202,56 @@ def follow_means(
     rounding: str = "half_up",
     interval: str | None = None,
 ) -> None:
-    """Subscribe to a means topic: append to averages and keep current_averages up to date."""
+    """Subscribe to a means topic: append to averages, and update current_averages and total_load."""
     job = StreamJob(spark, folder, RunMode(interval))
     main_job.load_mean_messages(job, means_topic, rounding)
     serving.serve_current_average(job, means_topic)
+    serving.serve_total_load(job, means_topic)
     job.run()
 
 
 def heartbeat(spark: SparkSession, folder: str, now: str | None = None) -> None:
-    """Let the streaming job in a folder close windows up to now, although its topic is idle."""
+    """Set the clock of the streaming job in a folder forward, from its next batch or run on."""
     StreamJob(spark, folder).heartbeat(now or datetime.now(UTC))
 
 
 def show_building(spark: SparkSession, history: str, catalog: str, building_id: int) -> DataFrame:
     """Show one building's history, with a column for each of its meters."""
     stored, layouts = _existing(spark, history), read_layouts(spark, catalog)
-    is_bucketed = isinstance(stored, BuildingHistory)
-    readings = stored.read_building(building_id) if is_bucketed else stored.read()
+    readings = read_building(stored, building_id, stored.read())
     return filter_building(readings, building_id, layouts).orderBy("reading_ts")
 
 
+def sql(
+    spark: SparkSession,
+    history: str,
+    averages: str,
+    catalog: str,
+    statement: str,
+    buildings: str = "",
+    prefix: str = "",
+    additions: str | None = None,
+) -> DataFrame:
+    """Run SQL over the tables history and averages, and building<id> for each of --buildings."""
+    stores = _existing(spark, history), dated_averages(spark, averages)
+    register_tables(*stores, read_layouts(spark, catalog, additions), _ids(buildings), prefix)
+    return spark.sql(statement)
+
+
 def store(spark: SparkSession, readings: str, history: str, by_building: bool = False) -> None:
     """Store a Parquet table of readings as a history, by date or by building."""
     layout = storage.route_by_building if by_building else storage.partition_by_date
     layout(read_rows(spark, readings, schemas.HISTORY), history)
 
 
-def building_tables(spark: SparkSession, history: str, catalog: str, output: str) -> None:
-    """Write a stored history as one CSV table per building, each with its own columns."""
-    readings = read_rows(spark, history, schemas.READINGS)
-    print(storage.write_building_tables(readings, read_layouts(spark, catalog), output))
+def building_tables(
+    spark: SparkSession, history: str, catalog: str, output: str, buildings: str = ""
+) -> None:
+    """Write one CSV table with its own columns for each of --buildings, by default for all."""
+    is_wanted = F.col("building_id").isin(_ids(buildings)) if buildings else F.lit(True)
+    readings = read_rows(spark, history, schemas.READINGS).where(is_wanted)
+    layouts = read_layouts(spark, catalog).where(is_wanted)
+    print(storage.write_building_tables(readings, layouts, output))
 
 
 def backfill_averages(
@@ -250,6 +288,11 @@ def compact(spark: SparkSession, history: str) -> None:
     maintenance.compact_history(_existing(spark, history))
 
 
+def roll_up(spark: SparkSession, history: str, summaries: str, cutoff: str) -> None:
+    """Replace a dated history's readings before the cutoff date by hourly summaries."""
+    TieredHistory(_existing(spark, history), summaries).retire_before(date.fromisoformat(cutoff))
+
+
 def reprocess(spark: SparkSession, rejects: str, catalog: str, exports: str, history: str) -> None:
     """Recover quarantined messages of buildings whose layout an export header now supplies."""
     n_recovered = maintenance.reprocess_unknown_buildings(
@@ -286,8 +329,8 @@ def republish(
     republish_history(readings, read_layouts(spark, catalog), topic, without_layout, label)
 
 
-def _run_mode(interval: str | None, batch: int | None, delay: int | None, final: bool) -> RunMode:
-    return RunMode(interval, batch, DEFAULT_DELAY if delay is None and not final else delay, final)
+def _ids(listed: str) -> list[int]:
+    return [int(number) for number in listed.split(",") if number]
 
 
 def _existing(spark: SparkSession, history: str) -> Table:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wattloom.functions.values import round_half_even, round_half_up, truncate
 from wattloom.operators.averages import Windows, windowed_mean
 from wattloom.sources import schemas
+from wattloom.sources.history import dated_averages
 from wattloom.sources.tables import Table
 
 BACKFILLED_AVERAGES = (
@@ -22,6 +23,6 @@ def backfill_averages(readings: DataFrame, path: str, windows: Windows = Windows
         "gen_avg_half_even": round_half_even("gen_mean"),
         "gen_avg_truncated": truncate("gen_mean"),
     }
-    averages = Table(readings.sparkSession, path, BACKFILLED_AVERAGES)
+    averages = dated_averages(readings.sparkSession, path, BACKFILLED_AVERAGES)
     averages.replace(windowed_mean(readings, windows).withColumns(rounded))
     return averages

@@ -13,7 +13,8 @@ from wattloom.sources.workspace import new_folder
 def sliding_average_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sliding averages recomputed for the whole history, under each rounding rule."""
     readings = Dataset(spark, data_dir).readings()
-    return backfill_averages(readings, new_folder(spark, "averages"), HOURLY).read()
+    averages = backfill_averages(readings, new_folder(spark, "averages"), HOURLY)
+    return averages.read().drop("window_date")
 
 
 def hopping_mean(

@@ -42,7 +42,8 @@ def load_export_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sliding averages at the end of the chain of exports, archives, topic and stream."""
     exports = Dataset(spark, data_dir).exports()
-    return jobs.export_to_averages(exports, new_folder(spark, "export-chain"), HOURLY).read()
+    averages = jobs.export_to_averages(exports, new_folder(spark, "export-chain"), HOURLY)
+    return averages.read().drop("window_date")
 
 
 def split_archive_by_building(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that run a maintenance job on a stored copy of the history and show its effect."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wattloom.analytics.quality import repeated_readings
 from wattloom.functions.times import instant
 from wattloom.functions.values import array_total, finite
 from wattloom.jobs import maintenance as jobs
+from wattloom.jobs.retention import TieredHistory
 from wattloom.jobs.storage import partition_by_date
 from wattloom.operators.messages import parse_readings
 from wattloom.operators.reshape import meter_rows
@@ -82,3 +85,12 @@ def refresh_daily_energy(
     jobs.build_daily_energy(daily, earlier)
     jobs.refresh_daily_energy(daily, earlier, readings.where(is_new))
     return daily.read().select("building_id", "reading_date", "n_slots", "energy_wh", "refreshed")
+
+
+def roll_up_old_history(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-28") -> DataFrame:
+    """Each meter's daily totals after the dates before `cutoff` became hourly summaries."""
+    folder = new_folder(spark, "roll-up")
+    history = partition_by_date(Dataset(spark, data_dir).readings(), f"{folder}/history")
+    tiered = TieredHistory(history, f"{folder}/summaries")
+    tiered.retire_before(date.fromisoformat(cutoff))
+    return tiered.daily_totals()

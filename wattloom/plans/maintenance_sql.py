@@ -5,6 +5,7 @@ from wattloom.plans.common_sql import (
     EXPORT_COLUMNS,
     FINITE_GEN,
     MESSAGES,
+    METER_VALUES,
     SLOT_LOADS,
     VALID_MESSAGES,
     check_messages,
@@ -80,3 +81,16 @@ REFRESH_DAILY_ENERGY = query(
     FROM loads GROUP BY building_id, reading_date
     """,
 )
+
+ROLL_UP_OLD_HISTORY = query(
+    METER_VALUES,
+    """
+    SELECT building_id, meter, reading_date, IF(is_retired, 'hourly', 'raw') AS tier,
+        IF(is_retired, count(DISTINCT hour(reading_ts)), count(*)) AS n_stored,
+        count(*) AS n_values, sum(wh) AS wh_sum, min(wh) AS wh_min, max(wh) AS wh_max
+    FROM (
+        SELECT *, reading_ts::DATE AS reading_date, reading_date < DATE '2024-10-28' AS is_retired
+        FROM meter_values
+    ) GROUP BY building_id, meter, reading_date, is_retired
+    """,
+)

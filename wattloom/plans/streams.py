@@ -1,27 +1,30 @@
 """Queries that run a streaming job over a stored topic and return what it wrote.
 
-Unlike a live topic, a stored one has its rows in no particular order. Most jobs don't mind, as long
-as their windows wait for the end of the input. Those that go by order of arrival get the topic in
-one batch, which they sort themselves. So do those that would rewrite the same dates in every batch.
+They run exactly as the commands do: the topic is parsed in bounded batches, put into order of
+arrival where that matters, and windows close by a watermark as the backlog is worked off.
 """
 
+import uuid
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.analytics.energy import percentile_limits
-from wattloom.functions.times import DAY, instant, period_no
+from wattloom.functions.times import DAY, EPOCH, HOUR, instant, period_no
 from wattloom.jobs.replay import deliver_in_instalments
 from wattloom.operators.averages import DEFAULT_WINDOW, HOURLY, Windows
+from wattloom.operators.catalog import attach_layout
 from wattloom.operators.messages import parse_means
 from wattloom.operators.reshape import meter_rows
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.history import BuildingHistory, buckets_for
 from wattloom.sources.topics import published
+from wattloom.sources.views import register_tables
 from wattloom.sources.workspace import new_folder
 from wattloom.streaming import event_time, ingest, monitors, serving
-from wattloom.streaming.job import TO_THE_END, UNLIMITED, RunMode, StreamJob
-
-_IN_ONE_BATCH = RunMode(batch_bytes=UNLIMITED, final=True)
+from wattloom.streaming.job import CATCH_UP, TO_THE_END, UNLIMITED, RunMode, StreamJob
 
 
 def _job_over_topic(
@@ -34,7 +37,7 @@ def _job_over_topic(
 
 
 def _buckets(spark: SparkSession, data_dir: str) -> int:
-    return buckets_for(Dataset(spark, data_dir).table("meter_messages"))
+    return buckets_for(Dataset(spark, data_dir).table("meter_messages"), least=2)
 
 
 def ingest_meter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,7 @@ def ingest_meter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = _buckets(spark, data_dir)
     averages = ingest.ingest_meter_stream(job, topic, catalog, HOURLY, buckets=buckets)
     job.run()
-    return averages.read()
+    return averages.read().drop("window_date")
 
 
 def resume_meter_stream(
@@ -56,14 +59,14 @@ def resume_meter_stream(
 
     def run(mode: RunMode) -> StreamJob:
         job = StreamJob(spark, folder, mode)
-        ingest.ingest_meter_stream(job, topic, catalog, HOURLY, buckets=buckets_for(messages))
+        ingest.ingest_meter_stream(job, topic, catalog, HOURLY, buckets=_buckets(spark, data_dir))
         job.run()
         return job
 
     is_after_stop = F.col("arrival_ts") >= instant(stop_at)
     for instalment in deliver_in_instalments(messages, topic, is_after_stop):
         if instalment == 0:
-            run(RunMode(batch_bytes=UNLIMITED))
+            run(CATCH_UP)
     job = run(TO_THE_END)
 
     history = BuildingHistory(spark, job.path("history")).read().select("building_id", "reading_ts")
@@ -133,7 +136,7 @@ def load_mean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     job = StreamJob(spark, new_folder(spark, "stream"), TO_THE_END)
     averages = ingest.load_mean_messages(job, Dataset(spark, data_dir).path("mean_messages"))
     job.run()
-    return averages.read()
+    return averages.read().drop("window_date")
 
 
 def serve_current_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +157,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_time_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sliding means by reading time, with every late message in its true window."""
-    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
+    job, topic, catalog = _job_over_topic(spark, data_dir)
     means = serving.event_time_mean(job, topic, catalog, HOURLY)
     job.run()
     return means.read().drop("gen_sum", "window_date")
@@ -174,7 +177,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, delay: int = 0) ->
 
 def stream_tumbling_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early, on-time, late and final means of each building's hours."""
-    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
+    job, topic, catalog = _job_over_topic(spark, data_dir)
     panes = event_time.tumbling_panes(job, topic, catalog)
     job.run()
     return panes.read()
@@ -182,15 +185,15 @@ def stream_tumbling_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_meter_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of hourly averages for every meter."""
-    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
+    job, topic, catalog = _job_over_topic(spark, data_dir)
     averages = serving.upsert_meter_averages(job, topic, catalog)
     job.run()
-    return averages.read().drop("wh_sum", "window_date")
+    return averages.read().drop("wh_sum", "window_hour")
 
 
 def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each reading."""
-    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
+    job, topic, catalog = _job_over_topic(spark, data_dir)
     unique = serving.deduplicate_readings(job, topic, catalog)
     job.run()
     return unique.read().select("building_id", "reading_ts", "message_id", "arrival_ts", "gen")
@@ -200,7 +203,7 @@ def stream_silent_buildings(
     spark: SparkSession, data_dir: str, gap: int = monitors.DEFAULT_SILENCE
 ) -> DataFrame:
     """Every time that a building sent nothing for over `gap` seconds."""
-    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
+    job, topic, catalog = _job_over_topic(spark, data_dir)
     log = monitors.silent_buildings(job, topic, catalog, gap)
     job.run()
     return monitors.silences(log.read())
@@ -217,8 +220,113 @@ def stream_overload_alerts(spark: SparkSession, data_dir: str, percent: int = 99
 
 def stream_load_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's hourly load from the meter stream, with the climate stream's temperature."""
-    job, topic, catalog = _job_over_topic(spark, data_dir, _IN_ONE_BATCH)
+    job, topic, catalog = _job_over_topic(spark, data_dir)
     climate = Dataset(spark, data_dir).path("climate_samples")
     hours = serving.load_with_temperature(job, topic, catalog, climate)
     job.run()
-    return hours.read().where("n_values > 0").drop("gen_sum", "temperature_sum", "window_date")
+    columns = ["window_start", "building_id", "n_values", "gen_mean", "n_samples", "temperature_mean"]
+    return hours.read().where("n_values > 0").select(columns)
+
+
+def ingest_changing_catalog(spark: SparkSession, data_dir: str, write_rows: int = 0) -> DataFrame:
+    """What the main job stores per building and date while meters are added to the layouts."""
+    data, (job, topic, catalog) = Dataset(spark, data_dir), _job_over_topic(spark, data_dir)
+    averages = ingest.ingest_meter_stream(
+        job,
+        topic,
+        catalog,
+        HOURLY,
+        buckets=_buckets(spark, data_dir),
+        additions=data.path("layout_additions"),
+        write_rows=write_rows,
+    )
+    job.run()
+    history = attach_layout(BuildingHistory(spark, job.path("history")).read(), data.layouts())
+    readings = history.selectExpr(
+        "building_id",
+        "reading_date AS stored_date",
+        "size(array_compact(slice(subs.wh, size(meters), size(subs)))) AS n_added",
+    )
+    return (
+        averages.read()
+        .selectExpr("building_id", "window_date AS stored_date", "gen_avg")
+        .unionByName(readings, allowMissingColumns=True)
+        .groupBy("building_id", "stored_date")
+        .agg(
+            F.count("n_added").alias("n_readings"),
+            F.zeroifnull(F.sum("n_added")).alias("n_added_values"),
+            F.count("gen_avg").alias("n_averages"),
+            F.zeroifnull(F.sum("gen_avg")).alias("gen_avg_sum"),
+        )
+    )
+
+
+def flush_idle_topic(
+    spark: SparkSession, data_dir: str, until: str = "2024-11-06 18:20:00", gap: int = HOUR // 2
+) -> DataFrame:
+    """The means, on-time panes and silences that fall due while the topic idles `until` a time."""
+    latest = F.unix_micros(F.greatest(F.max("arrival_ts"), instant(until)))
+    micros = Dataset(spark, data_dir).table("meter_messages").agg(latest).first()[0]
+    mode = RunMode(delay=0, clock=EPOCH + timedelta(microseconds=micros))
+    job, topic, catalog = _job_over_topic(spark, data_dir, mode)
+    means_topic = ingest.publish_means(job, topic, catalog, HOURLY)
+    panes = event_time.tumbling_panes(job, topic, catalog)
+    log = monitors.silent_buildings(job, topic, catalog, gap)
+    job.run()
+
+    means = parse_means(published(spark, means_topic)).withColumn("kind", F.lit("average"))
+    on_time = panes.read().withColumnRenamed("timing", "kind").where("kind = 'on_time'")
+    silent = monitors.silences(log.read()).where("resumed_at IS NULL")
+    columns = ["kind", "building_id", "window_start AS start_ts", "gen_mean"]
+    return (
+        means.selectExpr(*columns)
+        .union(on_time.selectExpr(*columns))
+        .union(silent.selectExpr("'silent'", "building_id", "silent_from", "double(NULL)"))
+    )
+
+
+def register_analyst_tables(
+    spark: SparkSession, data_dir: str, buildings: str = "1,2,3,4,5,6,7,8"
+) -> DataFrame:
+    """What SQL finds in the value columns of the history, the averages and some buildings."""
+    job, topic, catalog = _job_over_topic(spark, data_dir)
+    buckets, prefix = _buckets(spark, data_dir), f"meters_{uuid.uuid4().hex}_"
+    averages = ingest.ingest_meter_stream(job, topic, catalog, HOURLY, buckets=buckets)
+    job.run()
+    history, layouts = BuildingHistory(spark, job.path("history")), Dataset(spark, data_dir).layouts()
+    names = register_tables(history, averages, layouts, map(int, buildings.split(",")), prefix)
+    cells = [_value_cells(name, spark.sql(f"SELECT * FROM `{prefix}{name}`")) for name in names]
+    for name in names:
+        spark.catalog.dropTempView(f"{prefix}{name}")
+    return (
+        reduce(lambda left, right: left.union(right), cells)
+        .groupBy("table_name", "building_id", "column_name", "column_no", "column_type")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("value").alias("n_values"),
+            F.sum("value").alias("total"),
+        )
+    )
+
+
+def _value_cells(table_name: str, table: DataFrame) -> DataFrame:
+    """One row per cell of the table's numeric columns, other than the building's id."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(place).alias("column_no"),
+            F.lit(data_type).alias("column_type"),
+            F.col(name).cast("double").alias("value"),
+        )
+        for place, (name, data_type) in enumerate(table.dtypes)
+        if data_type in ("double", "bigint") and name != "building_id"
+    ]
+    return table.select(F.lit(table_name).alias("table_name"), "building_id", F.inline(F.array(cells)))
+
+
+def serve_total_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined load of all buildings in each window of the means topic, as last revised."""
+    job = StreamJob(spark, new_folder(spark, "stream"), TO_THE_END)
+    total = serving.serve_total_load(job, Dataset(spark, data_dir).path("mean_messages"))
+    job.run()
+    return total.read().drop("window_date")

@@ -40,10 +40,7 @@ STREAM_BUILDING_HISTORY = query(
     VALID_MESSAGES, "SELECT building_id, reading_ts, meter_no, meter, wh FROM valid_values"
 )
 
-STREAM_LAYOUT_ADDITIONS = query(
-    LAYOUTS,
-    MESSAGES,
-    """
+_VALID_WITH_ADDITIONS = f"""{LAYOUTS}, {MESSAGES},
     additions AS (
         SELECT * FROM layout_additions JOIN layouts USING (building_id) WHERE meter NOT IN meters
         QUALIFY row_number() OVER (
@@ -56,8 +53,10 @@ STREAM_LAYOUT_ADDITIONS = query(
             WHERE a.building_id = m.building_id AND a.effective_ts <= m.reading_ts
         ), []) AS meters
         FROM messages AS m JOIN layouts AS l USING (building_id)
-    )""",
-    check_messages("with_own_layout"),
+    ), {check_messages("with_own_layout")}"""
+
+STREAM_LAYOUT_ADDITIONS = query(
+    _VALID_WITH_ADDITIONS,
     """
     SELECT building_id, meter, meter_no, count(*) AS n_readings, min(reading_ts) AS first_ts,
         count(wh) AS n_values, sum(wh) AS wh_sum
@@ -192,3 +191,71 @@ STREAM_LOAD_WITH_TEMPERATURE = query(
     ) USING (window_start, building_id)
     """,
 )
+
+INGEST_CHANGING_CATALOG = query(
+    _VALID_WITH_ADDITIONS,
+    _HOURLY_AVERAGES,
+    """
+    SELECT building_id, stored_date, count(n_added) AS n_readings,
+        coalesce(sum(n_added), 0)::BIGINT AS n_added_values, count(gen_avg) AS n_averages,
+        coalesce(sum(gen_avg), 0)::BIGINT AS gen_avg_sum
+    FROM (
+        SELECT building_id, reading_ts::DATE AS stored_date,
+            list_count(vals[len(layouts.meters) + 1:]) AS n_added
+        FROM valid JOIN layouts USING (building_id)
+        UNION ALL BY NAME
+        SELECT building_id, window_start::DATE AS stored_date, gen_avg FROM averages
+    ) GROUP BY ALL
+    """,
+)
+
+FLUSH_IDLE_TOPIC = query(
+    VALID_MESSAGES,
+    _HOURLY_AVERAGES,
+    """
+    clock AS (
+        SELECT greatest(max(arrival_ts), TIMESTAMPTZ '2024-11-06 18:20:00+00') FROM meter_messages
+    )""",
+    f"""
+    SELECT 'average' AS kind, building_id, window_start AS start_ts, gen_mean FROM averages
+    WHERE window_start + INTERVAL 1 HOUR <= (FROM clock)
+    UNION ALL
+    SELECT 'on_time', building_id, hour_start, avg(whole)
+    FROM (SELECT *, {floored("reading_ts", 3600)} AS hour_start FROM valid WHERE gen IS NOT NULL)
+    WHERE arrival_ts < hour_start + INTERVAL 1 HOUR AND hour_start + INTERVAL 1 HOUR <= (FROM clock)
+    GROUP BY building_id, hour_start
+    UNION ALL
+    SELECT 'silent', building_id, max(arrival_ts), NULL FROM valid GROUP BY building_id
+    HAVING max(arrival_ts) + INTERVAL 30 MINUTE < (FROM clock)
+    """,
+)
+
+REGISTER_ANALYST_TABLES = query(
+    VALID_MESSAGES,
+    _HOURLY_AVERAGES,
+    """
+    SELECT * EXCLUDE (value), count(*) AS n_rows, count(value) AS n_values, sum(value) AS total
+    FROM (
+        SELECT 'history' AS table_name, building_id, 'Gen' AS column_name, 2 AS column_no,
+            'double' AS column_type, gen AS value
+        FROM valid
+        UNION ALL SELECT 'averages', building_id, 'Gen_Avg', 2, 'bigint', gen_avg FROM averages
+        UNION ALL SELECT 'building' || building_id, building_id, meter, meter_no + 2, 'double', wh
+        FROM valid_values WHERE building_id BETWEEN 1 AND 8
+    ) GROUP BY ALL
+    """,
+)
+
+SERVE_TOTAL_LOAD = query(
+    VALID_MEANS,
+    """
+    SELECT window_start, count(*) AS n_buildings, sum(gen_mean) AS total_wh,
+        first(building_id ORDER BY gen_mean DESC, building_id) AS top_building_id,
+        max(gen_mean) AS top_wh
+    FROM (
+        FROM means QUALIFY row_number() OVER (
+            PARTITION BY window_start, building_id ORDER BY arrival_ts DESC, message_id DESC
+        ) = 1
+    ) GROUP BY window_start
+    """,
+)

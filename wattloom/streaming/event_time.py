@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import HOUR, add_seconds
 from wattloom.operators.averages import Windows
-from wattloom.operators.panes import OPEN_WINDOWS, PANES, PaneRule, advance_panes, closing_panes
+from wattloom.operators.panes import OPEN_WINDOWS, PANES, PaneRule, advance_panes
 from wattloom.sources import schemas
 from wattloom.sources.tables import Table
 from wattloom.sources.workspace import cached
@@ -24,7 +24,7 @@ def closed_window_mean(
     """
     closed = job.table("closed_windows", schemas.MEANS)
     is_credible = F.col("reading_ts") <= add_seconds("arrival_ts", max_lead)
-    readings = job.readings(topic, catalog).where(is_credible)
+    readings = job.readings(topic, catalog).timeline("reading_ts", "gen").where(is_credible)
     for_closed_means(job, "closed_windows", readings, windows, closed.append, "reading_ts")
     return closed
 
@@ -34,6 +34,7 @@ def tumbling_panes(job: StreamJob, topic: str, catalog: str, rule: PaneRule = Pa
 
     Between batches, the totals of windows that still accept data lie in the table `open_windows`.
     Unlike a per-key state function, this spreads even one building's messages over many tasks.
+    The job's ticks fire on-time and final panes while the topic is idle, and at the end of input.
     """
     panes = job.table("panes", PANES)
     open_windows = job.table("open_windows", OPEN_WINDOWS)
@@ -41,19 +42,13 @@ def tumbling_panes(job: StreamJob, topic: str, catalog: str, rule: PaneRule = Pa
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch.withColumn("row_tag", F.spark_partition_id())) as readings:
             before = open_windows.properties().get("clock")
-            clock = F.greatest(F.max(F.unix_micros("arrival_ts")), F.lit(before))
+            clock = F.greatest(F.max(job.time_reached()), F.lit(before))
             if (now := readings.agg(clock).first()[0]) is not None:
                 fired, still_open = advance_panes(readings, open_windows.read(), rule, before, now)
                 # Panes go first: until the totals are replaced, a retry computes the same panes.
                 panes.append(fired, label)
-                open_windows.replace(still_open, label, clock=now, last_batch=label)
+                open_windows.replace(still_open, label, clock=now)
 
-    def close_all() -> None:
-        remaining = open_windows.read()
-        label = f"{open_windows.properties().get('last_batch', 'empty')}-end"
-        panes.append(closing_panes(remaining, rule), label)
-        open_windows.replace(remaining.limit(0), label)
-
-    job.for_each_batch("panes", job.readings(topic, catalog).drop("subs"), write)
-    job.at_end_of_input(close_all)
+    timeline = job.readings(topic, catalog).timeline("reading_ts", "message_id", "gen")
+    job.for_each_batch("panes", timeline, write)
     return panes

@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.values import rounding_rule
-from wattloom.operators.averages import Windows, main_meter, mean_by_building
-from wattloom.operators.messages import (
-    accepted,
-    encode_averages,
-    parse_means,
-    parse_readings,
-    rejected,
-)
+from wattloom.functions.values import rounding_rule, whole_wh
+from wattloom.operators.averages import Windows, mean_by_building
+from wattloom.operators.messages import accepted, encode_averages, rejected
 from wattloom.sources import schemas
-from wattloom.sources.catalog_files import read_layouts
-from wattloom.sources.history import DEFAULT_BUCKETS, BuildingHistory
+from wattloom.sources.history import DEFAULT_BUCKETS, BuildingHistory, dated_averages
 from wattloom.sources.tables import Table
 from wattloom.sources.topics import as_messages, publish
-from wattloom.sources.workspace import cached
-from wattloom.streaming.job import BatchWriter, StreamJob
+from wattloom.streaming.job import IS_TICK, BatchWriter, Intake, StreamJob
 
 
 def ingest_meter_stream(
@@ -29,22 +21,25 @@ def ingest_meter_stream(
     rounding: str = "half_up",
     buckets: int = DEFAULT_BUCKETS,
     time_column: str = "arrival_ts",
+    additions: str | None = None,
+    write_rows: int = 0,
 ) -> Table:
     """Feed the `history`, the `rejects`, the `averages` table and the `means_topic`.
 
-    History and means are separate queries, so a slow history write never delays a live average.
-    Windows go by arrival time, which comes from the broker: on `reading_ts`, one wrong clock
-    could push the watermark past everyone else's data. The history follows a changed catalog from
-    the next batch on, and the means from the next start. Returns the averages table.
+    Each message is parsed and given its layout once. The means follow three columns of the very
+    readings that went into the history. Windows go by arrival time, which comes from the broker:
+    on `reading_ts`, one wrong clock could push the watermark past everyone else's data. Returns
+    the averages table.
     """
-    store_history(job, topic, catalog, buckets=buckets)
     write_averages = _averages_writer(job, rounding)
+    store_history(job, topic, catalog, additions, buckets, write_rows)
 
     def write(closed: DataFrame, label: str) -> None:
         write_averages(closed, label)
         publish_averages(closed, job.path("means_topic"), label)
 
-    for_closed_means(job, "means", job.readings(topic, catalog), windows, write, time_column)
+    timeline = job.readings(topic, catalog).timeline(time_column, "gen")
+    for_closed_means(job, "means", timeline, windows, write, time_column)
     return averages_table(job)
 
 
@@ -54,31 +49,26 @@ def store_history(
     catalog: str,
     additions: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    write_rows: int = 0,
 ) -> BuildingHistory:
     """Append well-formed messages to the `history` and all others to the `rejects`.
 
-    The catalog and its `additions` are read anew for each batch, so a new meter needs no restart.
+    The history is stored by date and building. No file of it gets more than `write_rows` rows;
+    0 sets no limit.
     """
-    history = BuildingHistory(job.spark, job.path("history"), buckets)
-
-    def write(messages: DataFrame, label: str) -> None:
-        layouts = read_layouts(job.spark, catalog, additions)
-        with cached(parse_readings(messages, layouts)) as parsed:
-            # Rejects go first. If the catalog grows before a retry, a message that it makes valid
-            # is then in both tables instead of in neither.
-            rejects_table(job).append(rejected(parsed), label)
-            history.append(accepted(parsed), label)
-
-    job.for_each_batch("history", job.messages(topic), write)
+    history = BuildingHistory(job.spark, job.path("history"), buckets, dated=True)
+    history.rows_per_file = write_rows
+    intake = job.readings(topic, catalog, additions)
+    # Rejects go first. If the catalog grows before a retry, a message that it makes valid is then
+    # in both tables instead of in neither.
+    _keep_rejects(job, intake)
+    intake.for_each_batch("history", lambda parsed, label: history.append(accepted(parsed), label))
     return history
 
 
 def quarantine_messages(job: StreamJob, topic: str, catalog: str) -> Table:
     """Only validate: keep each malformed message, untouched and with its reason, in `rejects`."""
-    rejects = rejects_table(job)
-    parsed = parse_readings(job.messages(topic), read_layouts(job.spark, catalog))
-    job.for_each_batch("rejects", rejected(parsed), rejects.append)
-    return rejects
+    return _keep_rejects(job, job.readings(topic, catalog))
 
 
 def publish_means(job: StreamJob, topic: str, catalog: str, windows: Windows = Windows()) -> str:
@@ -88,33 +78,28 @@ def publish_means(job: StreamJob, topic: str, catalog: str, windows: Windows = W
     def write(closed: DataFrame, label: str) -> None:
         publish_averages(closed, means_topic, label)
 
-    for_closed_means(job, "means", job.readings(topic, catalog), windows, write)
+    for_closed_means(job, "means", job.readings(topic, catalog).timeline("gen"), windows, write)
     return means_topic
 
 
 def load_mean_messages(job: StreamJob, means_topic: str, rounding: str = "half_up") -> Table:
     """Append a means topic to the `averages` table, and its malformed messages to `rejects`."""
-    write_averages = _averages_writer(job, rounding)
-
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch) as parsed:
-            write_averages(accepted(parsed), label)
-            rejects_table(job).append(rejected(parsed), label)
-
-    job.for_each_batch("loaded_means", parse_means(job.messages(means_topic)), write)
+    write_averages, intake = _averages_writer(job, rounding), job.means(means_topic)
+    _keep_rejects(job, intake)
+    intake.for_each_batch("averages", lambda parsed, label: write_averages(accepted(parsed), label))
     return averages_table(job)
 
 
 def for_closed_means(
     job: StreamJob,
     name: str,
-    readings: DataFrame,
+    timeline: DataFrame,
     windows: Windows,
     write: BatchWriter,
     time_column: str = "arrival_ts",
 ) -> None:
     """Add a query that hands `write` the main-meter mean of each window once it has closed."""
-    values = main_meter(readings)
+    values = timeline.withColumn("gen", whole_wh("gen")).where(f"gen IS NOT NULL OR {IS_TICK}")
     job.for_closed_windows(name, values, windows, time_column, mean_by_building, write)
 
 
@@ -125,8 +110,8 @@ def publish_averages(means: DataFrame, topic: str, label: str | None = None) ->
 
 
 def averages_table(job: StreamJob) -> Table:
-    """The job's table of rounded averages."""
-    return job.table("averages", schemas.AVERAGES)
+    """The job's table of rounded averages, stored by date."""
+    return dated_averages(job.spark, job.path("averages"))
 
 
 def rejects_table(job: StreamJob) -> Table:
@@ -134,6 +119,12 @@ def rejects_table(job: StreamJob) -> Table:
     return job.table("rejects", schemas.REJECTED_MESSAGES)
 
 
+def _keep_rejects(job: StreamJob, intake: Intake) -> Table:
+    rejects = rejects_table(job)
+    intake.for_each_batch("rejects", lambda parsed, label: rejects.append(rejected(parsed), label))
+    return rejects
+
+
 def _averages_writer(job: StreamJob, rounding: str) -> BatchWriter:
     averages, gen_avg = averages_table(job), rounding_rule(rounding)("gen_mean")
     return lambda means, label: averages.append(means.withColumn("gen_avg", gen_avg), label)

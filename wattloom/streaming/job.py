@@ -1,26 +1,36 @@
-"""What all streaming jobs share: output paths, checkpoints, watermarks and running to a stop."""
+"""What all streaming jobs share: one parse of the topic, order of arrival, a clock and checkpoints.
+
+    topic --intake--+--> writers that need no order (history, rejects, totals)
+                    +--> inbox --in order of arrival--> queries (windows, panes, silences, ...)
+
+Both steps take bounded batches, and no result depends on where a backlog is cut into them.
+"""
 
 import logging
+import re
 import sys
+import threading
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.times import DAY, add_micros, as_utc
+from wattloom.functions.times import DAY, HOUR, MICROS_PER_SECOND, add_micros, epoch_micros
 from wattloom.operators.averages import Windows
-from wattloom.operators.messages import valid_readings
+from wattloom.operators.messages import accepted, parse_means, parse_readings, slimmed
 from wattloom.operators.skew import spread
 from wattloom.session import default_settings, runs_on_one_machine
-from wattloom.sources import files
+from wattloom.sources import files, schemas
 from wattloom.sources.catalog_files import read_layouts
-from wattloom.sources.tables import Partitioning, Table
+from wattloom.sources.tables import Partitioning, Table, batch_label
 from wattloom.sources.topics import follow_folder, is_kafka, read_messages
 from wattloom.sources.workspace import cached
+from wattloom.streaming.inbox import Inbox
 
 logger = logging.getLogger(__name__)
 
@@ -31,41 +41,100 @@ DEFAULT_DELAY = 60
 UNLIMITED = sys.maxsize
 _BATCH_BYTES_PER_CORE = 256 << 20
 
-# Seconds: more than lie between the year 0 and the epoch, and more than four-digit years span.
+# A tick is a row of a timeline that tells the time and belongs to no building.
+IS_TICK = "building_id IS NULL"
+# The last tick of a final run, in microseconds: later than any four-digit year.
+END_OF_TIME = 20_000 * 365 * DAY * MICROS_PER_SECOND
+# Seconds: more than lie between the year 0 and the epoch.
 _BEFORE_EPOCH = 2_000 * 365 * DAY
-_AEON = 20_000 * 365 * DAY
-_END_OF_TIME = 2 * _AEON
+
+_UNIT_SECONDS = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": HOUR, "day": DAY}
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_FINISHED = "a final run has closed all windows: use a new checkpoint for further input"
 
 
 @dataclass(frozen=True)
 class RunMode:
     """How a job consumes its input.
 
-    interval: run until stopped, with a batch this often. None stops once the input is used up.
+    interval: run until stopped, looking for input this often. None stops once it is used up.
     batch_bytes: the most input that one batch takes. None means 256 MB for each core, so that a
         backlog is worked off in steps that fit the cluster and are saved one by one.
-    delay: the seconds that a window waits for stragglers. None waits for the end of the input,
-        which makes results independent of the order of files but keeps every window in state.
+    delay: the seconds that results wait for messages that reach the topic after later ones.
     final: no more input will ever come, so all windows are closed at the end.
+    clock: the time that the job takes it to be once it has read all input. By default that is the
+        current time with an `interval`, and otherwise the latest arrival.
     """
 
     interval: str | None = None
     batch_bytes: int | None = None
-    delay: int | None = DEFAULT_DELAY
+    delay: int = DEFAULT_DELAY
     final: bool = False
+    clock: datetime | str | None = None
 
     def __post_init__(self):
-        if self.interval and (self.final or self.delay is None):
+        if self.interval and self.final:
             raise ValueError("a job that runs until stopped has no end of input to wait for")
 
+    @property
+    def pause(self) -> float:
+        """The `interval` in seconds."""
+        match = re.fullmatch(rf"(\d+) *({'|'.join(_UNIT_SECONDS)})s?", self.interval)
+        if not match:
+            raise ValueError(f"an interval is spelled like '30 seconds', not {self.interval!r}")
+        return int(match[1]) * _UNIT_SECONDS[match[2]]
+
 
 CATCH_UP = RunMode()
-TO_THE_END = RunMode(delay=None, final=True)
+TO_THE_END = RunMode(final=True)
+
+
+@dataclass
+class Intake:
+    """The one query that reads and parses a job's topic."""
+
+    topic: str
+    inbox: Inbox
+    catalog: str | None = None
+    additions: str | None = None
+    writers: dict[str, BatchWriter] = field(default_factory=dict)
+    ordered_columns: set[str] = field(default_factory=set)
+
+    def for_each_batch(self, name: str, write: BatchWriter) -> None:
+        """Give `write` every batch of parsed messages, malformed ones too, in no order."""
+        self.writers[name] = write
+
+    def timeline(self, *columns: str) -> DataFrame:
+        """A stream of the well-formed messages and the job's ticks, in order of arrival."""
+        wanted = list(dict.fromkeys(["building_id", "arrival_ts", *columns]))
+        self.ordered_columns.update(wanted)
+        return self.inbox.follow().select(wanted)
+
+    def in_order(self, *columns: str) -> DataFrame:
+        """The `timeline` without its ticks."""
+        return self.timeline(*columns).where(f"NOT ({IS_TICK})")
+
+    def take(self, messages: DataFrame, label: str) -> None:
+        """Parse one batch, with the catalog as it is now, and hand it to everyone who asked."""
+        if self.catalog:
+            layouts = read_layouts(self.inbox.spark, self.catalog, self.additions)
+            parsed = parse_readings(messages, layouts)
+        else:
+            parsed = parse_means(messages)
+        writers = [*self.writers.values(), *([self._keep] if self.ordered_columns else [])]
+        if len(writers) == 1:
+            writers[0](parsed, label)
+            return
+        with cached(slimmed(parsed)) as shared:
+            for write in writers:
+                write(shared, label)
+
+    def _keep(self, parsed: DataFrame, label: str) -> None:
+        self.inbox.add(accepted(parsed).select(*self.ordered_columns), label)
 
 
 class StreamJob:
-    """Streaming queries that run together, with their outputs and checkpoints under one folder.
+    """Streaming queries over one topic, with their outputs and checkpoints under one folder.
 
     Keyword arguments put single outputs elsewhere, as in `history="hdfs:///history"`. A job that
     is run again with the same folder resumes where it stopped.
@@ -76,10 +145,11 @@ class StreamJob:
         self.mode = mode
         self._folder = folder
         self._paths = paths
+        self._intake: Intake | None = None
         self._queries: dict[str, tuple[DataFrame, BatchWriter]] = {}
-        self._closing_steps: list[Callable[[], object]] = []
-        self._started: list[StreamingQuery] = []
-        self._has_backlog = False
+        self._started: dict[str, StreamingQuery] = {}
+        self._reported: dict[str, int] = {}
+        self._stopping = threading.Event()
 
     def path(self, name: str) -> str:
         """Where the output with this name lies."""
@@ -89,20 +159,23 @@ class StreamJob:
         """The output table with this name."""
         return Table(self.spark, self.path(name), schema, partitioning)
 
-    def messages(self, topic: str) -> DataFrame:
-        """Subscribe to a topic."""
-        n_bytes = self._input_bytes(topic)
-        messages = read_messages(self.spark, topic, self._batch_limit(n_bytes))
-        return spread(messages, n_bytes) if n_bytes else messages
+    def readings(self, topic: str, catalog: str, additions: str | None = None) -> Intake:
+        """Subscribe to a topic of readings. All outputs of the job share the subscription.
 
-    def follow(self, folder: str, schema: str) -> DataFrame:
-        """Subscribe to a folder of Parquet rows."""
-        limit = self._batch_limit(self._input_bytes(folder))
-        return follow_folder(self.spark, folder, schema, limit)
+        The catalog and its `additions` are read anew for each batch, so a new building or meter
+        reaches every output at once, without a restart.
+        """
+        intake = self._subscribe(topic, catalog, schemas.PARSED_READINGS)
+        intake.additions = additions or intake.additions
+        return intake
 
-    def readings(self, topic: str, catalog: str) -> DataFrame:
-        """Subscribe to the well-formed readings of a topic."""
-        return valid_readings(self.messages(topic), read_layouts(self.spark, catalog))
+    def means(self, topic: str) -> Intake:
+        """Subscribe to a topic of means."""
+        return self._subscribe(topic, None, schemas.PARSED_MEANS)
+
+    def follow(self, folder: str, schema: str) -> DataFrame:
+        """Subscribe to a folder of Parquet rows, in no order."""
+        return follow_folder(self.spark, folder, schema, self._batch_bytes())
 
     def for_each_batch(self, name: str, stream: DataFrame, write: BatchWriter) -> None:
         """Add a query. `write` must pass the label on to its tables, which then skip a repeat."""
@@ -113,7 +186,7 @@ class StreamJob:
     def for_closed_windows(
         self,
         name: str,
-        readings: DataFrame,
+        timeline: DataFrame,
         windows: Windows,
         time_column: str,
         aggregate: Callable[[DataFrame, Column], DataFrame],
@@ -121,22 +194,13 @@ class StreamJob:
     ) -> None:
         """Add a query that emits each window once, when the watermark passes its end.
 
-        Spark moves a watermark only by rows, so the job's heartbeats are added to the readings:
-        rows that have a time and no building.
+        Spark moves a watermark only by rows. In an idle topic, the timeline's ticks move it.
         """
-        files.make_folder(self.spark, self._heartbeats())
-        beats = self.spark.readStream.text(self._heartbeats()).select(
-            F.timestamp_seconds(F.col("value").cast("long")).alias(time_column)
-        )
-        rows = readings.select(time_column, "building_id", "gen").unionByName(
-            beats, allowMissingColumns=True
-        )
         # Spark's watermark starts at 1970, and a meter whose clock was reset can state an earlier
         # time. So its times are moved ahead by whole periods, and moved back in the result.
         ahead = 0 if time_column == "arrival_ts" else windows.whole_periods(_BEFORE_EPOCH)
-        delay = _AEON if self.mode.delay is None else self.mode.delay
-        timed = rows.withColumn(time_column, add_micros(time_column, ahead)).withWatermark(
-            time_column, f"{delay} seconds"
+        timed = timeline.withColumn(time_column, add_micros(time_column, ahead)).withWatermark(
+            time_column, f"{self.mode.delay} seconds"
         )
         results = aggregate(timed, windows.over(time_column))
 
@@ -144,92 +208,148 @@ class StreamJob:
             # Spark saves the windows' state only if the batch is read in full, once. A writer may
             # read it twice, or skip it as a repeat.
             moved_back = batch.withColumn("window_start", add_micros("window_start", -ahead))
-            with cached(moved_back.where("building_id IS NOT NULL")) as closed:
+            with cached(moved_back.where(f"NOT ({IS_TICK})")) as closed:
                 if closed.count():
                     write(closed, label)
 
         self.for_each_batch(name, results, emit)
 
-    def at_end_of_input(self, step: Callable[[], object]) -> None:
-        """Add a step that follows the last batch of a final run."""
-        self._closing_steps.append(step)
+    def time_reached(self) -> Column:
+        """The microsecond up to which a row of a timeline shows the input to be complete."""
+        held_back = F.when(F.expr(IS_TICK), self.mode.delay * MICROS_PER_SECOND).otherwise(0)
+        return F.unix_micros("arrival_ts") - held_back
 
     def heartbeat(self, now: datetime | str) -> None:
-        """Tell the job that time has reached `now`, so that an idle topic holds no window back.
+        """Set the job's clock forward to `now`, from its next look at the topic on.
 
-        Any process that knows the job's folder may call this while the job runs. Messages from
-        before `now` that the job has yet to read become late, so don't call it during a backlog.
+        Any process that knows the job's folder may call this, also while the job runs.
         """
-        self._beat(int(as_utc(now).timestamp()))
+        files.make_folder(self.spark, self._checkpoint(f"heartbeats/{epoch_micros(now)}"))
 
     def run(self) -> None:
-        """Run all queries until the mode says to stop. If one fails, all are stopped."""
-        if not self.mode.final:
-            if files.list_names(self.spark, self._heartbeats(), f"at{_END_OF_TIME}-*"):
-                raise ValueError("a final run has closed all windows: use a new checkpoint")
-            self._run_queries()
-            return
-        if self._has_backlog:
-            # The last heartbeat must not overtake input that waits for a later batch.
-            self._run_queries()
-        self._beat(_END_OF_TIME)
-        self._run_queries()
-        for step in self._closing_steps:
-            step()
+        """Run all queries until the mode says to stop. If one fails, all are stopped.
+
+        After a final run, new input is refused before anything is written.
+        """
+        if self._is_finished() and not self.mode.final:
+            raise ValueError(_FINISHED)
+        pause = self.mode.pause if self.mode.interval else None
+        self._started = {}
+        self._stopping.clear()
+        try:
+            self._take_in()
+            for name, (stream, write) in self._queries.items():
+                self._start(name, stream, write, self.mode.interval)
+            while pause is not None and not self._stopping.wait(pause):
+                self._check(*self._queries)
+                self._take_in()
+            self._await(*self._queries)
+        finally:
+            self.stop()
 
     def stop(self) -> None:
         """End `run` from another thread. The next run repeats any batch that was cut short."""
-        for query in self._started:
+        self._stopping.set()
+        for query in list(self._started.values()):
             query.stop()
 
-    def _batch_limit(self, n_bytes: int | None) -> int | None:
-        """The batch size for an input of this size, or None if one batch can take all of it."""
-        cores = self.spark.sparkContext.defaultParallelism
-        limit = self.mode.batch_bytes or cores * _BATCH_BYTES_PER_CORE
-        if n_bytes is not None and n_bytes <= limit:
-            return None
-        self._has_backlog = True
-        return limit
-
-    def _input_bytes(self, source: str) -> int | None:
-        """The size of an input; unknown if it keeps growing during the run, or lies in Kafka."""
-        unknown = self.mode.interval or is_kafka(source)
-        return None if unknown else files.total_bytes(self.spark, files.require(self.spark, source))
-
-    def _heartbeats(self) -> str:
-        return f"{self.path('checkpoint')}/heartbeats"
-
-    def _beat(self, epoch_seconds: int) -> None:
-        # Even a repeated heartbeat is a new file. A query that was stopped just before it emitted
-        # its closed windows does so after a restart only if it has new input.
-        name = f"at{epoch_seconds}-{uuid.uuid4().hex}"
-        files.write_note(self.spark, f"{self._heartbeats()}/{name}", str(epoch_seconds))
-
-    def _run_queries(self) -> None:
-        self._started = []
+    def progress(self, name: str) -> list:
+        """Spark's reports on the recent batches of a query."""
+        return self._started[name].recentProgress
+
+    def _subscribe(self, topic: str, catalog: str | None, schema: str) -> Intake:
+        if self._intake is None:
+            inbox = Inbox(self.spark, self._checkpoint("inbox"), schema, self._batch_bytes())
+            self._intake = Intake(topic, inbox, catalog)
+        if (self._intake.topic, self._intake.catalog) != (topic, catalog):
+            raise ValueError(f"this job already follows {self._intake.topic}")
+        return self._intake
+
+    def _take_in(self) -> None:
+        """Parse all that the topic holds now, and then release it in order, with a tick."""
+        if (intake := self._intake) is None:
+            return
+        # The time is taken first, so that its tick overtakes no message that had arrived by then.
+        now, messages, is_finished = self._now(), self._messages(intake.topic), self._is_finished()
+        served = " ".join(sorted([*intake.writers, *intake.ordered_columns]))
+        if files.remember(self.spark, self._checkpoint("served"), served) != served:
+            raise ValueError("this checkpoint belongs to a job with other outputs: use a new one")
+
+        def refuse(*_) -> None:
+            raise ValueError(_FINISHED)
+
+        self._start("intake", messages, refuse if is_finished else intake.take)
         try:
-            with default_settings(self.spark, self._settings()):
-                for name, (stream, write) in self._queries.items():
-                    self._started.append(self._start(name, stream, write))
-            active = self._started
-            while active:
-                active = [query for query in active if not query.awaitTermination(1)]
-        finally:
-            self.stop()
-        for name, query in zip(self._queries, self._started):
-            _report_late_rows(name, query)
+            self._await("intake")
+        except StreamingQueryException as error:
+            if _FINISHED in str(error):
+                raise ValueError(_FINISHED) from error
+            raise
+        if self._stopping.is_set():
+            return
+        if self.mode.final:
+            files.make_folder(self.spark, self._checkpoint("finished"))
+        if intake.ordered_columns:
+            times = intake.ordered_columns & {"arrival_ts", "reading_ts"}
+            tick = [F.timestamp_micros(F.lit(now)).alias(name) for name in times]
+            intake.inbox.release(None if now is None else self.spark.range(0, 1, 1, 1).select(tick))
+
+    def _now(self) -> int | None:
+        """The job's clock in microseconds, or None if only the messages tell the time."""
+        if self.mode.final:
+            return END_OF_TIME
+        times = [int(name) for name in files.list_names(self.spark, self._checkpoint("heartbeats"))]
+        if self.mode.clock or self.mode.interval:
+            times.append(epoch_micros(self.mode.clock or datetime.now(UTC)))
+        return max(times, default=None)
+
+    def _messages(self, topic: str) -> DataFrame:
+        if is_kafka(topic):
+            return read_messages(self.spark, topic, self._batch_bytes())
+        n_bytes = files.total_bytes(self.spark, files.require(self.spark, topic))
+        return spread(read_messages(self.spark, topic, self._batch_bytes()), n_bytes)
+
+    def _batch_bytes(self) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.mode.batch_bytes or cores * _BATCH_BYTES_PER_CORE
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.path('checkpoint')}/{name}"
 
-    def _start(self, name: str, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
-        checkpoint = f"{self.path('checkpoint')}/{name}"
+    def _is_finished(self) -> bool:
+        return files.exists(self.spark, self._checkpoint("finished"))
+
+    def _start(
+        self, name: str, stream: DataFrame, write: BatchWriter, interval: str | None = None
+    ) -> None:
+        if self._stopping.is_set():
+            return
         # Batch numbers start again with every new checkpoint, so labels also name the checkpoint.
-        writer = files.remember(self.spark, f"{checkpoint}/writer", uuid.uuid4().hex[:12])
-        interval = self.mode.interval
-        return (
-            stream.writeStream.option("checkpointLocation", checkpoint)
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(lambda batch, number: write(batch, f"{writer}-{number:010d}"))
-            .start()
-        )
+        writer = files.remember(self.spark, self._checkpoint(f"{name}/writer"), uuid.uuid4().hex[:12])
+        with default_settings(self.spark, self._settings()):
+            self._started[name] = (
+                stream.writeStream.option("checkpointLocation", self._checkpoint(name))
+                .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+                .foreachBatch(lambda batch, number: write(batch, batch_label(writer, number)))
+                .start()
+            )
+
+    def _await(self, *names: str) -> None:
+        while not self._stopping.is_set() and (active := self._check(*names)):
+            active[0].awaitTermination(1)
+
+    def _check(self, *names: str) -> list[StreamingQuery]:
+        """The queries that still run. Raises the error of a failed one, and logs dropped rows."""
+        active = [self._started[name] for name in names if self._started[name].isActive]
+        for name in names:
+            if error := self._started[name].exception():
+                raise error
+            for batch in self.progress(name):
+                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if dropped and batch.batchId > self._reported.get(name, -1):
+                    self._reported[name] = batch.batchId
+                    logger.warning("%s: %d contributions came after their window", name, dropped)
+        return active
 
     def _settings(self) -> dict[str, str]:
         """Defaults for the queries only; values that the session sets take precedence."""
@@ -245,9 +365,3 @@ class StreamJob:
             settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
             settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
         return settings
-
-
-def _report_late_rows(name: str, query: StreamingQuery) -> None:
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        logger.warning("%s: %d contributions came after their window had closed", name, dropped)

@@ -10,7 +10,7 @@ from wattloom.sources import schemas
 from wattloom.sources.tables import Table
 from wattloom.sources.workspace import cached
 from wattloom.streaming.ingest import for_closed_means
-from wattloom.streaming.job import StreamJob
+from wattloom.streaming.job import END_OF_TIME, IS_TICK, StreamJob
 
 # A little over three missed quarter hours, in seconds.
 DEFAULT_SILENCE = 3_000
@@ -25,7 +25,7 @@ LAST_SEEN = "building_id bigint, last_sign timestamp, reported boolean"
 def window_counts(job: StreamJob, topic: str, catalog: str, windows: Windows = Windows()) -> Table:
     """Append each building's number of messages and of main-meter values to `window_counts`."""
     counts = job.table("window_counts", WINDOW_COUNTS)
-    readings = job.readings(topic, catalog)
+    readings = job.readings(topic, catalog).timeline("gen")
     job.for_closed_windows(
         "window_counts", readings, windows, "arrival_ts", count_by_building, counts.append
     )
@@ -47,31 +47,36 @@ def overload_alerts(
         checked = lookup(means, stored_limits.read(), "building_id", spread_by="window_start")
         alerts.append(checked.where("gen_mean > limit_wh"), label)
 
-    for_closed_means(job, "alerts", job.readings(topic, catalog), windows, write)
+    for_closed_means(job, "alerts", job.readings(topic, catalog).timeline("gen"), windows, write)
     return alerts
 
 
 def silent_buildings(job: StreamJob, topic: str, catalog: str, gap: int = DEFAULT_SILENCE) -> Table:
     """Append to `silence_log` when a building has sent nothing for over `gap` seconds.
 
-    The clock is the latest arrival from any building, so a silence is logged while it lasts, and
-    again with `resumed_at` when it ends. `silences` folds the log into one row each.
+    The clock is the latest arrival from any building or the job's latest tick. So a silence is
+    logged while it lasts, even if all buildings share it, and again with `resumed_at` when it
+    ends. `silences` folds the log into one row each.
     """
     log = job.table("silence_log", SILENCE_LOG)
     last_seen = job.table("last_seen", LAST_SEEN)
     deadline = add_seconds("last_sign", gap)
 
     def write(signs: DataFrame, label: str) -> None:
-        with cached(_activity(signs, last_seen.read(), gap)) as spans:
-            clock = spans.agg(F.max("last_sign")).scalar()
+        with cached(_activity(signs, last_seen.read(), gap)) as with_ticks:
+            clock = with_ticks.agg(F.max("last_sign")).scalar()
+            spans = with_ticks.where(f"NOT ({IS_TICK})")
             checked = spans.withColumn("silent", F.coalesce("resumed_at", clock) > deadline)
             news = checked.where("silent AND (resumed_at IS NOT NULL OR NOT reported)")
             # The log goes first: until `last_seen` is replaced, a retry finds the same news.
             log.append(news.withColumnRenamed("last_sign", "silent_from"), label)
             latest = checked.where("resumed_at IS NULL")
-            last_seen.replace(latest.withColumn("reported", F.col("silent")), label)
+            last_seen.replace(latest.withColumn("reported", F.expr("reported OR silent")), label)
 
-    signs = job.readings(topic, catalog).select("building_id", "arrival_ts")
+    # The end of the input says nothing about the time, and makes no building silent.
+    timeline = job.readings(topic, catalog).timeline()
+    ongoing = timeline.where(F.unix_micros("arrival_ts") < END_OF_TIME)
+    signs = ongoing.withColumn("arrival_ts", F.timestamp_micros(job.time_reached()))
     job.for_each_batch("silences", signs, write)
     return log
 
