@@ -8,9 +8,13 @@ from wattloom.operators.skew import spread
 _IDENTITY = ["id_or_zero", "row_hash"]
 
 
-def id_and_text(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text as the empty one."""
-    return spread(documents).select(F.col("doc_id").cast("long"), _text().alias("text"))
+def id_and_text(documents: DataFrame, valid: bool = False) -> DataFrame:
+    """Only `doc_id` and `text`, with a null text as the empty one.
+
+    A caller that will decode the texts asks for `valid` ones, as `valid_text` gives them.
+    """
+    text = valid_text() if valid else _text()
+    return spread(documents).select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def valid_text(column: str = "text") -> Column:

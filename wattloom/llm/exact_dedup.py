@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from wattloom.llm import golomb
 from wattloom.llm.batches import bounds_of, byte_strings, runs, text_slices
 from wattloom.llm.documents import by_id, id_and_text
-from wattloom.llm.groups import join_groups, task_count, tasks_for
+from wattloom.llm.groups import join_groups, tasks_for
 from wattloom.llm.shared_files import Mailboxes, with_fixed_parts
+from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
 _WHITE_SPACE = b" \t\n\v\f\r"

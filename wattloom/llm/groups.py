@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import fits_broadcast
+from wattloom.operators.skew import fits_broadcast, task_count
 
 _MEMBERS_PER_SALT = 64
 _SALTS_PER_TASK = 4
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """Enough tasks to use every core and to keep each task within `rows_per_task`."""
     return max(spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_task))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wattloom.llm import dom
 from wattloom.llm.batches import text_ranges
 from wattloom.llm.documents import valid_text
-from wattloom.llm.groups import join_groups, task_count
+from wattloom.llm.groups import join_groups
 from wattloom.llm.wrappers import Pattern, induce, main_text
-from wattloom.operators.skew import spread
+from wattloom.operators.skew import spread, task_count
 from wattloom.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from wattloom.llm.batches import byte_strings, runs
 from wattloom.llm.components import LINKS, connected_components, spanning_links
 from wattloom.llm.edit_distance import are_similar
-from wattloom.llm.groups import join_groups, task_count
+from wattloom.llm.groups import join_groups
 from wattloom.llm.simhash import distances
+from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
 _SUSPECTS = "bucket long, slice int, n_slices int, line_id long, simhash long"

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.batches import bounds_of, split_bytes, text_slices
 from wattloom.llm.documents import id_and_text
-from wattloom.llm.groups import task_count
 from wattloom.llm.tokenizer import Encoder, Encoding
+from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -34,7 +34,8 @@ def cut_documents(documents: DataFrame, encoding: Encoding, capacity: int = 2048
     A null or empty text is the end id alone. Every row gives its pieces, also when it is repeated
     or its id is null. No rows give no rows.
     """
-    return id_and_text(documents).mapInArrow(partial(_cut, encoding, capacity), _PIECES)
+    texts = id_and_text(documents, valid=True)
+    return texts.mapInArrow(partial(_cut, encoding, capacity), _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -83,7 +83,7 @@ def write_records(
     # The source partition splits even a long run of identical rows.
     order = [F.asc_nulls_last("doc_id"), "row_hash", "source"]
     ordered = (
-        id_and_text(documents)
+        id_and_text(documents, valid=True)
         .select("*", row_hash(), F.spark_partition_id().alias("source"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import decoders
 
 from wattloom.llm.batches import reduce_between, text_slices
-from wattloom.llm.documents import id_and_text, valid_text
+from wattloom.llm.documents import id_and_text
 
 CONTINUATION = "##"
 
@@ -40,7 +40,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     blank text counts zero. Null ids and repeated rows pass through, and no rows give no rows.
     """
     schema = ", ".join(f"{name} long" for name in ["doc_id", *_COUNTS])
-    texts = id_and_text(documents).withColumn("text", valid_text())
+    texts = id_and_text(documents, valid=True)
     return texts.mapInArrow(partial(_count, Automaton(vocabulary)), schema)
 
 

@@ -2,13 +2,14 @@
 
 import json
 import os
+import string
 from dataclasses import dataclass
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from wattloom.llm.batches import bounds_of, byte_strings, joined_bytes, split_bytes
 
@@ -17,10 +18,11 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_CHUNKS = 600_000
 _REMEMBERED_BYTES = 16 << 20
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_STRING = 256
 
 _IS_BLANK = np.isin(np.arange(256), list(b" \n"))
-_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+# Punctuation, but for the marks that special tokens such as <|endoftext|> have after a letter.
+_IS_STOP = np.isin(np.arange(256), list(string.punctuation.encode().translate(None, b"|>]_")))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The last byte but one of every white-space character outside ASCII.
 _IS_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -33,15 +35,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer's definition, which travels with the job, and the id that ends a document."""
+    """A tokenizer's definition, which travels with the job, and the id that ends a document.
+
+    `token_bytes` has the length of each token, if texts may be cut at the ends of words.
+    """
 
     definition: str
-    end_id: int = 0
+    end_id: int
+    token_bytes: np.ndarray | None
 
     @classmethod
     def from_file(cls, path: str, end_id: int = 0) -> "Encoding":
         """Read a `tokenizer.json`. Only the submitting machine needs the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id)
+        definition = Path(path).read_text(encoding="utf-8")
+        parsed = json.loads(definition)
+        return cls(definition, end_id, _token_bytes(parsed) if _splits_at_word_ends(parsed) else None)
 
 
 class Encoder:
@@ -53,11 +61,13 @@ class Encoder:
     """
 
     def __init__(self, encoding: Encoding):
+        # A task has one core, and Spark keeps the others busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = encoding.end_id
-        self._may_cut = _splits_at_word_ends(json.loads(encoding.definition))
+        self._token_bytes = encoding.token_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -66,7 +76,7 @@ class Encoder:
         data, text_bounds = joined_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
-        if self._may_cut:
+        if self._token_bytes is not None:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = split_bytes(data, cuts).dictionary_encode()
@@ -81,16 +91,27 @@ class Encoder:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, chunks))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _CHUNKS_PER_CALL):
-            words = [chunks[place].decode(errors="replace") for place in places]
-            result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(result.word_ids, np.int64), minlength=len(words))
-            encoded = split_bytes(np.array(result.ids, ID_TYPE), bounds_of(lengths))
-            for place, ids in zip(places, byte_strings(encoded), strict=True):
-                found[place] = self._known[chunks[place]] = ids
-            self._known_bytes += encoded.nbytes
+        new = pa.array([chunks[place] for place in missing], pa.large_binary())
+        for place, ids in zip(missing, byte_strings(self._encode_chunks(new)), strict=True):
+            found[place] = self._known[chunks[place]] = ids
+        self._known_bytes += new.nbytes
         return pa.array(found, pa.large_binary())
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The library has a high cost per string, so chunks are joined where a word ends anyway."""
+        data, bounds = joined_bytes(chunks)
+        parted = bounds
+        if self._token_bytes is not None:
+            may_join = np.isin(bounds, _word_ends(data))
+            may_join[::_CHUNKS_PER_STRING] = False
+            parted = bounds[~may_join]
+        strings = [text.decode() for text in byte_strings(split_bytes(data, parted))]
+        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(result.ids for result in encoded), ID_TYPE)
+        if self._token_bytes is None:
+            return split_bytes(ids, bounds_of([len(result) for result in encoded]))
+        return split_bytes(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Places where a blank follows a visible character, or a stop follows a letter."""
@@ -101,17 +122,26 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 def _splits_at_word_ends(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not any(model.get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and not any(map(_may_span_a_cut, definition.get("added_tokens", [])))
     )
 
 
 def _may_span_a_cut(token: dict) -> bool:
-    content = np.frombuffer(token["content"].encode(), np.uint8)
+    content = np.frombuffer(b"  " + token["content"].encode(), np.uint8)
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return looks_around or (_IS_BLANK | _IS_STOP)[content].any()
+    return looks_around or _IS_BLANK[content[2:]].any() or len(_word_ends(content)) > 0
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """A byte-level vocabulary spells each byte as one character."""
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {t["id"]: len(t["content"].encode()) for t in definition.get("added_tokens", [])}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)], np.int32)
