@@ -32,7 +32,8 @@ def write_folder(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
-    folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), CLEAN + TOXIC + PLANTED + ODD_ROWS)
+    rows = CLEAN + TOXIC + PLANTED + ODD_ROWS
+    folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), rows)
     found = {"input": spark.read.parquet(f"{folder}/documents.parquet")}
     for name, stage in corpus_pipeline.STAGES:
         found[name] = materialize(stage(spark, [*found.values()][-1], folder), name)

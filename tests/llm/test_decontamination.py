@@ -66,14 +66,16 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     phrases = spark.sql("SELECT 7L AS phrase_id, array('the', 'quick', 'fox') AS terms")
 
     def matches(slop):
-        return set(bag(index.search(phrases, slop).join(index.documents(), "doc_no"), "doc_id", "start"))
+        found = index.search(phrases, slop).join(index.documents(), "doc_no")
+        return set(bag(found, "doc_id", "start"))
 
     assert matches(0) == {(1, 1)}
     assert matches(1) == {(1, 1), (2, 0)}
 
 
 def test_only_the_contaminated_row_of_a_shared_id_goes(spark):
-    given = documents(spark, [(1, ITEM), (1, "clean"), (None, ITEM), (None, None), (2, ITEM), (2, ITEM)])
+    rows = [(1, ITEM), (1, "clean"), (None, ITEM), (None, None), (2, ITEM), (2, ITEM)]
+    given = documents(spark, rows)
     kept = drop_contaminated(given, benchmark(spark, [(1, ITEM)]))
     assert kept.columns == given.columns
     assert bag(kept, "doc_id", "text") == Counter([(1, "clean"), (None, None)])

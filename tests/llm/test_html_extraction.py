@@ -47,7 +47,7 @@ def extract(markup, *siblings):
 
 
 def test_each_host_gets_its_own_wrapper(without_broadcast):
-    rows = [(n, f"https://{name}.example/{n}", page(name, n)) for name in LAYOUTS for n in range(1, 90)]
+    rows = [(n, f"//{name}.example/{n}", page(name, n)) for name in LAYOUTS for n in range(1, 90)]
     odd = [(None, None, None), (1, "::", ""), (2, None, "<p>x"), (2, None, "<p>x")]
     expected = Counter((n, url, "\n".join(article(n))) for n, url, _ in rows)
     expected.update([(None, None, ""), (1, "::", ""), (2, None, "x"), (2, None, "x")])
@@ -74,8 +74,8 @@ def test_copies_of_a_page_do_not_make_its_article_template():
         ("<main><p>a<button>Buy</button></p><form><p>b</p></form><p hidden>c</main>", "a"),
         ("<article><p>a</p><div class='user-comments'><p>a long remark</p></div></article>", "a"),
         ("<article><header><h1>t</h1></header><ul><li>a<li>b</ul></article>", "t\na\nb"),
-        ("<header><h1>Site</h1></header><form><h1>t</h1><p>the whole page</p></form>", "t\nthe whole page"),
-        ("<div><section><p>a long first part</p></section><section><p>b</p></section>", "a long first part\nb"),
+        ("<header><h1>Site</h1></header><form><h1>t</h1><p>the page</p></form>", "t\nthe page"),
+        ("<div><section><p>a long part</p></section><section><p>b</section>", "a long part\nb"),
         ("<article><p><a href=/>a</a></p><ul><li><a href=/>b</a><li><a href=/>c</a></ul>", "a"),
     ],
 )
@@ -89,7 +89,9 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert extract("<div>" * 5_000 + "deep", "<div>" * 5_000 + "other") == "deep"
 
 
-FRAGMENTS = "<p> </p> <div> </div> <h1> <li> <td> <nav> <article> <a <!-- --> <script> ' > & x y".split()
+FRAGMENTS = (
+    "<p> </p> <div> </div> <h1> <li> <td> <nav> <article> <a <!-- --> <script> ' > & x y"
+).split()
 
 
 @settings(deadline=None, max_examples=300)

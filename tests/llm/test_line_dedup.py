@@ -99,7 +99,10 @@ def test_the_result_is_that_of_all_pairs_however_buckets_are_sliced(without_broa
 
 
 def test_the_first_spelling_stays_and_other_columns_are_untouched(spark):
-    rows = [(2, "all rights RESERVED\n---\nown line\r\nOwn line."), (1, "All rights reserved.\n---")]
+    rows = [
+        (2, "all rights RESERVED\n---\nown line\r\nOwn line."),
+        (1, "All rights reserved.\n---"),
+    ]
     given_rows = documents(spark, [*rows, (3, "own line"), (4, None)])
     result = remove_repeated_lines(given_rows)
     assert result.columns == given_rows.columns

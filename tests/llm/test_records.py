@@ -40,11 +40,12 @@ def test_cutting_texts_into_chunks_changes_no_id(encoder, plain_ids, texts):
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path, text = tokenizer_file("word_bpe_49k.json"), "It's  Two WORDS, no more."
     ids, _ = Encoder(Encoding.from_file(path, end_id=7)).encode(pa.array([text]))
-    assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 7]
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False)
+    assert ids.tolist() == [*whole.ids, 7]
 
 
 def test_records_round_trip_in_order_of_ids(without_broadcast, record_set, plain_ids):
-    read = sorted(records.read_records(without_broadcast, str(record_set)).collect(), key=lambda r: r.start)
+    read = records.read_records(without_broadcast, str(record_set)).collect()
     stored = [(row.doc_id, tuple(np.frombuffer(row.token_ids, "<u4"))) for row in read]
     assert Counter(stored) == Counter((doc_id, tuple(plain_ids(text))) for doc_id, text in ROWS)
     assert [row.doc_id for row in read] == sorted((doc_id for doc_id, _ in ROWS), key=id_order)

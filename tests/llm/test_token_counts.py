@@ -16,7 +16,8 @@ def greedy(word, vocabulary):
     start = total = 0
     while start < len(word):
         marker = "##" if start else ""
-        ends = [end for end in range(start + 1, len(word) + 1) if marker + word[start:end] in vocabulary]
+        places = range(start + 1, len(word) + 1)
+        ends = [end for end in places if marker + word[start:end] in vocabulary]
         if not ends:
             return None
         start, total = ends[-1], total + 1

@@ -98,7 +98,7 @@ def test_held_out_documents_are_classified_well(spark, medium_data):
     truth = dict(stored_rows(medium_data, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    pairs = Counter((truth[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in truth)
+    pairs = Counter((truth.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert 2 * pairs[1, 1] / (2 * pairs[1, 1] + pairs[0, 1] + pairs[1, 0]) >= 0.85
 
 

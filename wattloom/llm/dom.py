@@ -92,7 +92,8 @@ def _describe(tag: str, source: str) -> tuple[str, bool]:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     # The id of a heading or paragraph is usually made from its text, and says nothing of its role.
     names = attributes.get("class", "") if tag[0] in "hp" and tag in PROSE_TAGS else names
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     first_name = "".join(_NAME_WORD.findall("".join(names.split()[:1])))
     return f"{tag}.{first_name}" if first_name else tag, hidden or named

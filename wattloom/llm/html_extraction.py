@@ -59,12 +59,13 @@ def induce_wrappers(hosted: DataFrame, sample_pages: int) -> DataFrame:
     sizes = materialize(hosted.groupBy("host").agg(F.count("*").alias("n_pages")), "hosts")
     largest = sizes.orderBy(F.desc("n_pages"), "host").limit(_THINNED_HOSTS)
     draw = F.xxhash64("page_id", "url", F.octet_length("html")) / 2.0**64 + 0.5
+    by_draw = Window.partitionBy("host").orderBy("draw", "html")
     sampled = (
         hosted.select("host", "html", draw.alias("draw"))
         .join(F.broadcast(largest), "host", "left")
         .where(F.col("draw") * F.coalesce("n_pages", F.lit(1)) <= _OVERSAMPLING * sample_pages)
         .repartition(task_count(hosted.sparkSession), "host")
-        .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("draw", "html")))
+        .withColumn("place", F.row_number().over(by_draw))
         .where(F.col("place") <= sample_pages)
     )
     wrappers = sampled.groupBy("host").applyInArrow(_induce, "host string, wrapper string")

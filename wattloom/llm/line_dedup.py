@@ -132,7 +132,8 @@ class _Addresses:
 
     def _open(self, part: int) -> dict:
         letters, mail = self._mailboxes.open(part), defaultdict(list)
-        columns = (letters[name].to_numpy().tolist() for name in ("row_hash", "copy_no", *self._columns))
+        names = ["row_hash", "copy_no", *self._columns]
+        columns = (letters[name].to_numpy().tolist() for name in names)
         for letter in zip(*columns, strict=True):
             mail[letter[:2]].append(letter[2:])
         return mail
@@ -153,7 +154,8 @@ def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if words := line.split():
                     joined, distinct = b" ".join(words), set(words)
                     features.extend(map(hash64, distinct))
-                    lines.append((row, len(distinct), copy_no, line_no, len(joined), hash64(joined)))
+                    digest = hash64(joined)
+                    lines.append((row, len(distinct), copy_no, line_no, len(joined), digest))
         if lines:
             row, n_features, *described = np.array(lines, np.uint64).view(np.int64).T
             simhash = majority_bits(np.fromiter(features, np.uint64), bounds_of(n_features))

@@ -100,7 +100,8 @@ def _suspects(lines: DataFrame, likeness: Likeness) -> DataFrame:
 def _visitors(crowded: DataFrame, components: DataFrame) -> DataFrame:
     """Each line outside its bucket's largest group, once for every other slice of the bucket."""
     known = components.withColumnRenamed("node", "line_id")
-    rooted = crowded.join(known, "line_id", "left").withColumn("root", F.coalesce("root", "line_id"))
+    root = F.coalesce("root", "line_id")
+    rooted = crowded.join(known, "line_id", "left").withColumn("root", root)
     largest = (
         rooted.groupBy("bucket", "root")
         .count()

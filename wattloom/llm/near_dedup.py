@@ -42,7 +42,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `find_near_duplicates`, with all its columns.
 
-    It is the row with the smallest id. Ties go by a hash of the text, and a repeated row stays once.
+    It is the row with the smallest id. Ties go by a hash of the text; a repeated row stays once.
     """
     _, classes = _classify(documents, shingle_words, max_distance)
     return keep_rows(documents, classes.where("holds_keeper").select("keeper.*"))

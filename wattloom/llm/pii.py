@@ -22,9 +22,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     Returns one row per input row: `doc_id`, the new `text`, `n_replaced` and the `kinds` replaced,
     in order. A surrogate has its original's kind, format, script and case. Names keep their gender
-    and valid cards stay valid. Across the whole corpus, one entity has one surrogate however it is spaced
-    or capitalized, and different entities have different ones. Once a document names a person in
-    full or by title, each part of that name is replaced wherever it stands there.
+    and valid cards stay valid. Across the whole corpus, one entity has one surrogate however it is
+    spaced or capitalized, and different entities have different ones. Once a document names a
+    person in full or by title, each part of that name is replaced wherever it stands there.
 
     Keep `key` secret: it appears in Spark's plans and logs, and whoever has it can test guesses.
     The working tables under `spark.checkpoint.dir` hold the original values.

@@ -38,7 +38,8 @@ def _spelled_words(text: Column) -> Column:
 def _fold_case(word: Column) -> Column:
     """`lower` is much faster than `translate`, but would also change letters outside ASCII."""
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, _CAPITALS, _CAPITALS.lower()))
+    translated = F.translate(word, _CAPITALS, _CAPITALS.lower())
+    return F.when(is_ascii, F.lower(word)).otherwise(translated)
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -49,7 +50,7 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Skip postings that lack a `wanted` value, if that needs no shuffle. Never changes a result."""
+    """Skip postings that lack a `wanted` value, if that needs no shuffle. No result changes."""
     wanted = materialize(wanted.distinct(), "wanted")
     if not _is_small(wanted):
         return postings

@@ -91,7 +91,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_records(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the documents' token ids as binary records, and report what the files hold."""
     folder = new_folder(spark, "token-records")
     encoding = Encoding.from_file(tokenizer_file(TOKENIZER, tokenizer_dir))
@@ -99,7 +101,9 @@ def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return _with_digest(read_records(spark, folder))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

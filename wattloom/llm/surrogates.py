@@ -29,7 +29,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         settled = table.join(winners, ["kind", "value"], "left")
         settled = settled.withColumn("surrogate", F.coalesce("surrogate", "won")).drop("won")
         table = materialize(settled, "surrogates")
-        attempts = range(attempts.stop, attempts.stop + min(4 * len(attempts), _ATTEMPTS_PER_LENGTH))
+        n_attempts = min(4 * len(attempts), _ATTEMPTS_PER_LENGTH)
+        attempts = range(attempts.stop, attempts.stop + n_attempts)
     return table
 
 
@@ -69,7 +70,8 @@ def _winners(table: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _candidates(pending: DataFrame, key: str, attempts: range) -> DataFrame:
     attempt = F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))).alias("attempt")
-    padding = F.repeat(F.left("value", F.lit(1)), (F.col("attempt") / _ATTEMPTS_PER_LENGTH).cast("int"))
+    n_extra = (F.col("attempt") / _ATTEMPTS_PER_LENGTH).cast("int")
+    padding = F.repeat(F.left("value", F.lit(1)), n_extra)
     seed = F.sha2(F.concat_ws("\x00", F.lit(key), "kind", "attempt", "value"), 256)
     shape, kind = F.col("shape"), F.col("kind")
     candidate = (
@@ -78,7 +80,7 @@ def _candidates(pending: DataFrame, key: str, attempts: range) -> DataFrame:
         .when(kind == "ip", F.array_join(F.transform(F.split(shape, r"\."), _octet), "."))
         .when(kind == "card", _card(shape))
         .when(kind == "secret", _secret(shape))
-        .otherwise(F.concat(_pick(F.lit("234578"), F.lit(-1)), _scrambled(F.substr(shape, F.lit(2)))))
+        .otherwise(_number(shape))
     )
     given_names = " ".join(GIVEN_NAMES.values()).lower().split()
     return (
@@ -125,6 +127,11 @@ def _octet(octet: Column, place: Column) -> Column:
     return number.cast("string")
 
 
+def _number(digits: Column) -> Column:
+    """New digits, the first of which may start both a phone and a social security number."""
+    return F.concat(_pick(F.lit("234578"), F.lit(-1)), _scrambled(F.substr(digits, F.lit(2))))
+
+
 def _card(digits: Column) -> Column:
     """The first two digits, which name the network, then new ones with the same checksum."""
     account = _scrambled(F.substr(digits, F.lit(3), F.length(digits) - 3), ALPHABETS[:1])

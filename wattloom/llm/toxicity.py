@@ -28,7 +28,7 @@ _CUE_COUNTS = "kind long, cue string, n_uses long, n_toxic_uses long, n_toxic_te
 # share must explain the counts better than chance does.
 _CUE_RATE = 0.9
 _CUE_EVIDENCE = 10
-# Density is held back the most: where the labels allow it, an insult counts in a text of any length.
+# Density is held back the most: if the labels allow it, an insult counts in a text of any length.
 _SCORE_PENALTY = np.array([0.1, 0.1, 0.1, 1.0])
 _FAINT = 0.05
 
@@ -170,7 +170,8 @@ def _summary(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     that neither a repeated doubtful word nor the sheer length of a text adds up to an insult.
     """
     likely = np.flatnonzero(marginals > _FAINT)
-    words, word = np.unique(tokens.text_of[likely] << 32 | tokens.word_of[likely], return_inverse=True)
+    text_and_word = tokens.text_of[likely] << 32 | tokens.word_of[likely]
+    words, word = np.unique(text_and_word, return_inverse=True)
     highest = np.zeros(len(words))
     np.maximum.at(highest, word, marginals[likely])
     n_tokens = np.diff(tokens.bounds)

@@ -29,6 +29,7 @@ from wattloom.llm.components import LINKS, spanning_links
 from wattloom.llm.groups import tasks_for
 from wattloom.llm.simhash import distances
 
+_ROUTED = "shard int, visits boolean, fingerprint long"
 _ALL_BITS = np.uint64(2**64 - 1)
 _LEAF_SIZE = 192
 _SAMPLES_PER_SHARD = 32
@@ -83,7 +84,7 @@ def close_links(
         tops.append(grow(sample, choices, leaf_size, partial(next, numbers)))
 
     return (
-        fingerprints.mapInArrow(partial(_route, tops), "shard int, visits boolean, fingerprint long")
+        fingerprints.mapInArrow(partial(_route, tops), _ROUTED)
         .repartition(n_shards * len(tops), "shard")
         .sortWithinPartitions("shard", "visits")
         .mapInArrow(partial(_search_shards, metrics, max_distance), LINKS)

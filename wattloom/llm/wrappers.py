@@ -43,7 +43,7 @@ class Pattern:
 
     def to_json(self) -> str:
         """The wrapper as nested `[label, constant texts, is content, children]`."""
-        return json.dumps(self, default=lambda p: [p.label, list(p.texts), p.is_content, p.children])
+        return json.dumps(self, default=lambda p: [p.label, [*p.texts], p.is_content, p.children])
 
     @classmethod
     def from_json(cls, text: str) -> "Pattern":
