@@ -226,7 +226,7 @@ case(
 )
 # Each day's temperature, load and hours covered. The last is an hour short of counting.
 DAYS = [(20.0, 100.0, 18), (13.5, 120.0, 18), (5.5, 200.0, 24), (0.0, 9_999.0, 17)]
-HOURS = [(slot(96 * n + 4 * hour), *day[:2]) for n, day in enumerate(DAYS) for hour in range(day[2])]
+HOURS = [(slot(96 * n + 4 * h), *day[:2]) for n, day in enumerate(DAYS) for h in range(day[2])]
 case(
     "temperature_response",
     [(1, 3, 100.0, 10.0, 1.0)],
@@ -253,8 +253,9 @@ case(
     "first_observation",
     [(slot(-4),)],
     archive_lines=[
-        (1, n, 1, line)
-        for n, line in enumerate(["timestamp,Gen", f"{DAY} 00:00:00,1", f"{DAY} 01:00:00+02:00,1"], 1)
+        (1, 1, 1, "timestamp,Gen"),
+        (1, 2, 1, f"{DAY} 00:00:00,1"),
+        (1, 3, 1, f"{DAY} 01:00:00+02:00,1"),
     ],
 )
 case(
@@ -345,7 +346,10 @@ case(
 )
 case(
     "roll_up_old_history",
-    [(1, "Gen", SUNDAY, "hourly", 2, 3, 6.0, 1.0, 3.0), (1, "Gen", MONDAY, "raw", 2, 2, 9.0, 4.0, 5.0)],
+    [
+        (1, "Gen", SUNDAY, "hourly", 2, 3, 6.0, 1.0, 3.0),
+        (1, "Gen", MONDAY, "raw", 2, 2, 9.0, 4.0, 5.0),
+    ],
     options=(DAY,),
     meter_readings=loads({-9: nan, -5: 1.0, -4: 2.0, -1: 3.0, 0: 4.0, 1: 5.0}),
 )
@@ -360,7 +364,8 @@ def results(request, spark, tmp_path_factory):
             write_table(folder / f"{table}.parquet", table, tables.get(table, []))
         return rows_of(QUERIES[query](spark, str(folder), *options).where(where))
 
-    chosen = [i.callspec.params["query"] for i in request.session.items if i.module is request.module]
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    chosen = [item.callspec.params["query"] for item in own_tests]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {query: pool.submit(run, query, tmp_path_factory.mktemp("case")) for query in chosen}
 

@@ -268,9 +268,11 @@ def run_with_interruptions(name, data, folder):
 def run_on_a_shuffled_backlog(name, data, folder):
     """Feed a job four files in random order, at once, in batches far smaller than the topic."""
     sql = getattr(streams_sql, name)
-    messages = pq.read_table(data.path("mean_messages" if "mean_messages" in sql else "meter_messages"))
+    table = "mean_messages" if "mean_messages" in sql else "meter_messages"
+    messages = pq.read_table(data.path(table))
     (folder / "topic").mkdir()
-    for part, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(messages)), 4)):
+    shuffled = np.random.default_rng(0).permutation(len(messages))
+    for part, rows in enumerate(np.array_split(shuffled, 4)):
         pq.write_table(messages.take(rows), folder / "topic" / f"{part}.parquet")
 
     job = StreamJob(data.spark, str(folder / "job"), RunMode(batch_bytes=1, final=True))
@@ -286,7 +288,7 @@ def all_jobs_at_once(scenario, spark, data_dir, tmp_path_factory):
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {
             name: pool.submit(
-                scenario, name, Dataset(spark.newSession(), data_dir), tmp_path_factory.mktemp("job")
+                scenario, name, Dataset(spark.newSession(), data_dir), tmp_path_factory.mktemp(name)
             )
             for name in RESUMABLE
         }
@@ -454,7 +456,8 @@ def test_an_idle_live_job_reports_by_its_own_clock(spark, topic, tmp_path):
     topic.send({"00:10": 4})
     with ThreadPoolExecutor(max_workers=1) as pool:
         running, deadline = pool.submit(job.run), time.monotonic() + 120
-        while any(o.is_new() for o in outputs) and not running.done() and time.monotonic() < deadline:
+        while any(output.is_new() for output in outputs) and time.monotonic() < deadline:
+            assert not running.done(), running.exception()
             time.sleep(0.2)
         job.stop()
     assert [rows_of(output.read()) for output in outputs] == [

@@ -202,7 +202,7 @@ def follow_means(
     rounding: str = "half_up",
     interval: str | None = None,
 ) -> None:
-    """Subscribe to a means topic: append to averages, and update current_averages and total_load."""
+    """Follow a means topic: append to averages, and update current_averages and total_load."""
     job = StreamJob(spark, folder, RunMode(interval))
     main_job.load_mean_messages(job, means_topic, rounding)
     serving.serve_current_average(job, means_topic)

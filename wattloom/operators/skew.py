@@ -38,7 +38,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all that the rows are read from. Unlike the estimate, a join doesn't square it."""
+    """The size of all that the rows are read from. A join does not multiply it."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
@@ -199,7 +199,8 @@ def _cut_points(rows: DataFrame, group: Sequence[str], key: Column) -> tuple[Dat
     """
     spark = rows.sparkSession
     n_chunks = min(MAX_CHUNKS, task_count(spark) * _CHUNKS_PER_TASK)
-    guessed_rows = min(max(input_bytes(rows) / _ROW_BYTES / n_chunks, MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
+    guessed_rows = input_bytes(rows) / _ROW_BYTES / n_chunks
+    guessed_rows = min(max(guessed_rows, MIN_CHUNK_ROWS), _MAX_CHUNK_ROWS)
     keys = rows.select(*group, key.alias("_key"))
     with cached(keys.sample(_SAMPLES_PER_CHUNK / guessed_rows, seed=0)) as sample:
         # The sample's own size tells how many rows there really are.

@@ -155,7 +155,7 @@ def split_by_building(checked: DataFrame, keep_refused: bool = False) -> DataFra
     `keep_refused`, a malformed line gives one row with its `reason` and `line_text`.
     """
     first_id = "first_building_id" if "first_building_id" in checked.columns else "0"
-    lines = checked.where(f"{IS_DATA} OR reason IS NOT NULL") if keep_refused else good_data(checked)
+    lines = checked.where(f"{IS_DATA} OR isnotnull(reason)") if keep_refused else good_data(checked)
     refusal = ["reason", "IF(reason IS NULL, NULL, line_text) AS line_text"] if keep_refused else []
     per_building = lines.select("*", F.inline_outer(F.when(F.isnull("reason"), F.col("buildings"))))
     own = per_building.selectExpr(

@@ -87,7 +87,9 @@ def refresh_daily_energy(
     return daily.read().select("building_id", "reading_date", "n_slots", "energy_wh", "refreshed")
 
 
-def roll_up_old_history(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-28") -> DataFrame:
+def roll_up_old_history(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-10-28"
+) -> DataFrame:
     """Each meter's daily totals after the dates before `cutoff` became hourly summaries."""
     folder = new_folder(spark, "roll-up")
     history = partition_by_date(Dataset(spark, data_dir).readings(), f"{folder}/history")

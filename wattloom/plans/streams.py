@@ -224,8 +224,10 @@ def stream_load_with_temperature(spark: SparkSession, data_dir: str) -> DataFram
     climate = Dataset(spark, data_dir).path("climate_samples")
     hours = serving.load_with_temperature(job, topic, catalog, climate)
     job.run()
-    columns = ["window_start", "building_id", "n_values", "gen_mean", "n_samples", "temperature_mean"]
-    return hours.read().where("n_values > 0").select(columns)
+    loaded = hours.read().where("n_values > 0")
+    return loaded.select(
+        "window_start", "building_id", "n_values", "gen_mean", "n_samples", "temperature_mean"
+    )
 
 
 def ingest_changing_catalog(spark: SparkSession, data_dir: str, write_rows: int = 0) -> DataFrame:
@@ -293,7 +295,8 @@ def register_analyst_tables(
     buckets, prefix = _buckets(spark, data_dir), f"meters_{uuid.uuid4().hex}_"
     averages = ingest.ingest_meter_stream(job, topic, catalog, HOURLY, buckets=buckets)
     job.run()
-    history, layouts = BuildingHistory(spark, job.path("history")), Dataset(spark, data_dir).layouts()
+    history = BuildingHistory(spark, job.path("history"))
+    layouts = Dataset(spark, data_dir).layouts()
     names = register_tables(history, averages, layouts, map(int, buildings.split(",")), prefix)
     cells = [_value_cells(name, spark.sql(f"SELECT * FROM `{prefix}{name}`")) for name in names]
     for name in names:
@@ -321,7 +324,8 @@ def _value_cells(table_name: str, table: DataFrame) -> DataFrame:
         for place, (name, data_type) in enumerate(table.dtypes)
         if data_type in ("double", "bigint") and name != "building_id"
     ]
-    return table.select(F.lit(table_name).alias("table_name"), "building_id", F.inline(F.array(cells)))
+    named = F.lit(table_name).alias("table_name")
+    return table.select(named, "building_id", F.inline(F.array(cells)))
 
 
 def serve_total_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def dated_averages(spark: SparkSession, path: str, schema: str = schemas.AVERAGE
 
 
 def read_building(history: Table, building_id: int, rows: DataFrame) -> DataFrame:
-    """One building's part of the `rows` read from a history. It opens one bucket, if there are any."""
+    """One building's part of the `rows` read from a history. Only its bucket is opened."""
     if isinstance(history, BuildingHistory):
         rows = rows.where(F.col("bucket") == history.bucket_of(F.lit(building_id))).drop("bucket")
     return rows.where(F.col("building_id") == building_id)

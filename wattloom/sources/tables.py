@@ -173,7 +173,8 @@ class Table:
         manifest = self._manifest()
         leaves = self._leaves(manifest.folders)
         pieces = Counter(map(_partition_of, leaves))
-        chosen, others = _divide(leaves, {value for value, n in pieces.items() if is_chosen(value, n)})
+        values = {value for value, n_pieces in pieces.items() if is_chosen(value, n_pieces)}
+        chosen, others = _divide(leaves, values)
         if chosen:
             manifest.properties |= properties
             self._revise(manifest, change(self._scan(chosen)), others, None)

@@ -37,5 +37,6 @@ def register_tables(
         own = read_building(history, building_id, readings)
         views[f"building{building_id}"] = meter_columns(own, meters)
     for name, rows in views.items():
-        rows.withColumnRenamed("reading_ts", "timestamp").createOrReplaceTempView(f"`{prefix}{name}`")
+        view = rows.withColumnRenamed("reading_ts", "timestamp")
+        view.createOrReplaceTempView(f"`{prefix}{name}`")
     return list(views)

@@ -66,7 +66,8 @@ class Inbox:
         n_files = n_bytes // min(self.batch_bytes, _FILE_BYTES) + 1
         # The source partition splits even a flood of redeliveries of one message.
         order = ["arrival_ts", "message_id", "_source"]
-        ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(n_files, *order)
+        tagged = rows.withColumn("_source", F.spark_partition_id())
+        ranges = tagged.repartitionByRange(n_files, *order)
         with files.publishing(spark, self._path("ordered", number)) as draft:
             with default_settings(spark):
                 ranges.drop("_source").write.parquet(draft)

@@ -325,7 +325,8 @@ class StreamJob:
         if self._stopping.is_set():
             return
         # Batch numbers start again with every new checkpoint, so labels also name the checkpoint.
-        writer = files.remember(self.spark, self._checkpoint(f"{name}/writer"), uuid.uuid4().hex[:12])
+        note = self._checkpoint(f"{name}/writer")
+        writer = files.remember(self.spark, note, uuid.uuid4().hex[:12])
         with default_settings(self.spark, self._settings()):
             self._started[name] = (
                 stream.writeStream.option("checkpointLocation", self._checkpoint(name))
