@@ -32,6 +32,8 @@ def plain_session(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    # Stored results then read back as the tasks that wrote them.
+    session.conf.set("spark.sql.files.minPartitionNum", "64")
     return session
 
 

@@ -125,7 +125,8 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of just the partitions that `rows` fall into."""
-        return self._scan(self._split_leaves(self._manifest(), rows)[0])
+        values = set(self.partitioning.values_in(rows))
+        return self._scan(_divide(self._leaves(self._manifest().folders), values)[0])
 
     def properties(self) -> dict:
         """The values that were stored with the rows by `replace`."""
@@ -193,8 +194,9 @@ class Table:
             self._revise(manifest, merge(self._scan(manifest.folders), changes), [], label)
             return
         with cached(changes):
-            touched, untouched = self._split_leaves(manifest, changes)
-            self._revise(manifest, merge(self._scan(touched), changes), untouched, label)
+            if values := set(self.partitioning.values_in(changes)):
+                touched, untouched = _divide(self._leaves(manifest.folders), values)
+                self._revise(manifest, merge(self._scan(touched), changes), untouched, label)
 
     def replaced_folders(self) -> list[str]:
         """Folders whose data files are no longer read, for a retention job to expire."""
@@ -233,10 +235,6 @@ class Table:
                 leaves += [f"{folder}/{name}" for name in names]
         return leaves
 
-    def _split_leaves(self, manifest: _Manifest, rows: DataFrame) -> tuple[list[str], list[str]]:
-        """The partition folders that `rows` fall into, and all others."""
-        return _divide(self._leaves(manifest.folders), set(self.partitioning.values_in(rows)))
-
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.schema
         for level in self.partitioning.levels() if self.partitioning else []:
