@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from functools import cache
 
@@ -17,7 +18,8 @@ from tests.llm.corpus import (
     prose,
 )
 from wattloom.llm.edit_distance import edit_distance
-from wattloom.llm.line_dedup import dedup_lines, normalised_lines, remove_repeated_lines
+from wattloom.llm.line_dedup import dedup_lines, remove_repeated_lines
+from wattloom.llm.line_fingerprints import fingerprint_lines
 from wattloom.llm.line_links import Likeness, block_masks
 
 
@@ -30,13 +32,25 @@ def plain_distance(left, right):
     return row[-1]
 
 
+def mix(value):
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def word_hash(word):
+    back, front = divmod(int.from_bytes(word, "little"), 2**64)
+    full = mix(front ^ mix(back)) if len(word) <= 16 else xxhash.xxh3_64_intdigest(word)
+    return mix(full >> 32)
+
+
 @cache
 def simhash(words):
-    return majority([xxhash.xxh3_64_intdigest(word) for word in set(words)])
+    return majority([word_hash(word) for word in set(words)])
 
 
 def words_of(line):
-    return tuple(normalised_lines(line.encode())[0].split())
+    return tuple(re.findall(rb"[0-9a-z\x7f-\xff]+", line.casefold().encode()))
 
 
 def brute_force(rows, likeness):
@@ -81,6 +95,19 @@ def test_edit_distance_equals_the_full_table(left, right):
     assert edit_distance(left, right) == plain_distance(left, right)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*"aB ß.\n\r😀", "longword"])).map("".join), min_size=1))
+def test_lines_are_fingerprinted_as_if_one_at_a_time(texts):
+    expected = []
+    for place, text in enumerate(texts):
+        for line_no, words in enumerate(map(words_of, text.split("\n"))):
+            if joined := b" ".join(words):
+                digest = xxhash.xxh3_64_intdigest(joined)
+                expected.append((place, line_no, len(joined), digest, simhash(words)))
+    places, lines = fingerprint_lines([text.encode() for text in texts])
+    assert list(zip(places, *(column.view("u8") for column in lines.values()))) == expected
+
+
 @pytest.mark.parametrize("n_lines", [10, 10**7, 10**11])
 def test_close_fingerprints_share_a_bucket_at_every_size(n_lines):
     masks, draw = block_masks(5, n_lines, 2048), random.Random(0)
@@ -89,7 +116,7 @@ def test_close_fingerprints_share_a_bucket_at_every_size(n_lines):
         assert any(not difference & mask for mask in masks)
 
 
-@pytest.mark.parametrize("slice_lines", [4096, 4])
+@pytest.mark.parametrize("slice_lines", [1024, 2])
 def test_the_result_is_that_of_all_pairs_however_buckets_are_sliced(without_broadcast, slice_lines):
     rows, likeness = ODD_ROWS + varied_rows(), Likeness(slice_lines=slice_lines)
     expected = brute_force(rows, likeness)

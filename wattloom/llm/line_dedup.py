@@ -4,28 +4,24 @@ The corpus is scanned three times and never shuffled: to fingerprint its lines,
 lines whose likeness has to be verified, and to take out the lines that lost.
 """
 
-import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import bounds_of, byte_strings, text_ranges, text_slices
+from wattloom.llm.batches import byte_strings, text_ranges, text_slices
 from wattloom.llm.components import with_group_first
 from wattloom.llm.documents import by_id, row_hash
 from wattloom.llm.groups import join_groups
+from wattloom.llm.line_fingerprints import fingerprint_lines, normalise
 from wattloom.llm.line_links import Likeness, similar_line_groups
 from wattloom.llm.shared_files import Mailboxes, with_fixed_parts
-from wattloom.llm.simhash import majority_bits
 from wattloom.operators.skew import spread
 from wattloom.sources.workspace import materialize
 
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _ADDRESS = ["row_hash", "part", "copy_no", "line_no"]
 _LINE_KEY = ["digest", "simhash"]
 _OCCURRENCES = (
@@ -57,12 +53,6 @@ def remove_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness())
     return _rewrite(documents, likeness).select(rewritten).select("row.*")
 
 
-def normalised_lines(text: bytes) -> list[bytes]:
-    """A text's lines without case, and with spaces for ASCII punctuation."""
-    folded = text.decode(errors="replace").casefold().encode()
-    return folded.translate(_PUNCTUATION_TO_SPACE).split(b"\n")
-
-
 def _rewrite(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's `doc_id`, its columns as a `row` without the text, and its `result`."""
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
@@ -144,24 +134,13 @@ def _rows(parts: pa.Array, contents: pa.Array, texts: pa.Array) -> Iterator[tupl
 
 
 def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    addresses, hash64 = _Addresses(), xxhash.xxh3_64_intdigest
+    addresses = _Addresses()
     for batch in text_slices(batches):
-        lines, features = [], []
-        rows = _rows(batch["part"], batch["row_hash"], batch["text"])
-        for row, (part, content, text) in enumerate(rows):
-            copy_no = addresses.copy_no(part, content)
-            for line_no, line in enumerate(normalised_lines(text)):
-                if words := line.split():
-                    joined, distinct = b" ".join(words), set(words)
-                    features.extend(map(hash64, distinct))
-                    digest = hash64(joined)
-                    lines.append((row, len(distinct), copy_no, line_no, len(joined), digest))
-        if lines:
-            row, n_features, *described = np.array(lines, np.uint64).view(np.int64).T
-            simhash = majority_bits(np.fromiter(features, np.uint64), bounds_of(n_features))
-            source = batch.select(["doc_id", "row_hash", "part"]).take(row)
-            names = [*source.column_names, "copy_no", "line_no", "n_bytes", "digest", "simhash"]
-            yield pa.record_batch([*source.columns, *described, simhash], names)
+        parts, contents = (batch[name].to_numpy().tolist() for name in ("part", "row_hash"))
+        copy_no = pa.array(map(addresses.copy_no, parts, contents), pa.int64())
+        rows = batch.select(["doc_id", "row_hash", "part"]).append_column("copy_no", copy_no)
+        row, lines = fingerprint_lines(byte_strings(batch["text"]))
+        yield pa.record_batch({**dict(zip(rows.column_names, rows.take(row).columns)), **lines})
 
 
 def _fetch(requests: Mailboxes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +149,7 @@ def _fetch(requests: Mailboxes, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         found = {}
         for part, content, text in _rows(batch["part"], batch["row_hash"], batch["text"]):
             if wanted := addresses.mail(part, content):
-                lines = normalised_lines(text)
+                lines = normalise(text).split(b"\n")
                 found |= {line_id: b" ".join(lines[place].split()) for line_id, place in wanted}
         if found:
             yield pa.record_batch({"line_id": list(found), "words": list(found.values())})

@@ -4,8 +4,9 @@ Cut a fingerprint into k + m blocks. Two that differ in at most k bits agree in
 so they meet in a bucket of one of the tables that are keyed by m blocks (Manku, Jain and Das
 Sarma, 2007). m grows with the corpus, to keep buckets small; the pairs found are always the same.
 
-A crowded bucket is cut into slices, which are first searched by themselves. That connects the bulk
-of a large group. Only the lines outside a bucket's largest group then visit its other slices.
+Fingerprints alone show which lines of a bucket have a close partner, and only these suspects need
+their text. Many suspects are cut into slices, which are first searched by themselves. That connects
+the bulk of a large group. Only lines outside a bucket's largest group then visit its other slices.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,19 +27,22 @@ from wattloom.llm.simhash import distances
 from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
-_SUSPECTS = "bucket long, slice int, n_slices int, line_id long, simhash long"
+_SUSPECTS = "bucket long, line_id long, simhash long, weight int"
 # A line weighs one more for so many bytes, which bounds the text of a slice as well as its rows.
 _BYTES_PER_WEIGHT = 4096
 _ROWS_PER_STEP = 64
+# The average bucket, and the largest whose fingerprints one task compares, in slices of text.
+_USUAL_BUCKET = 2
+_LARGEST_SCREENED = 32
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two lines are alike, and how many lines one task compares with each other."""
+    """When two lines are alike, and how many lines' texts a task holds at a time."""
 
     max_distance: int = 5
     min_similarity: float = 0.8
-    slice_lines: int = 4096
+    slice_lines: int = 1024
 
 
 def similar_line_groups(
@@ -56,7 +60,8 @@ def similar_line_groups(
         ordered = _by_slice(rows.join(texts.hint("merge"), "line_id"), "visits")
         return ordered.mapInArrow(partial(_verify, likeness), LINKS)
 
-    residents = suspects.withColumn("visits", F.lit(False))
+    sliced = materialize(_sliced(suspects, likeness.slice_lines), "sliced-lines")
+    residents = sliced.withColumn("visits", F.lit(False))
     components = connected_components(verified(residents))
     crowded = residents.where("n_slices > 1")
     if crowded.isEmpty():
@@ -80,21 +85,26 @@ def block_masks(max_distance: int, n_lines: int, bucket_lines: int) -> list[int]
 
 
 def _suspects(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The places of lines that have a close fingerprint in their slice, or a crowded bucket."""
-    masks = block_masks(likeness.max_distance, lines.count(), max(likeness.slice_lines // 2, 1))
+    """Each line in each bucket where it has a close fingerprint, or that is too large to tell."""
+    masks = block_masks(likeness.max_distance, lines.count(), _USUAL_BUCKET * likeness.slice_lines)
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
-    placed = lines.select("line_id", "simhash", "n_bytes", F.explode(F.array(keys)).alias("bucket"))
-    weight = F.sum(1 + F.col("n_bytes") / _BYTES_PER_WEIGHT)
-    n_slices = F.ceil(weight / likeness.slice_lines).cast("int").alias("n_slices")
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n_lines"), n_slices)
+    weight = (1 + F.col("n_bytes") / _BYTES_PER_WEIGHT).cast("int").alias("weight")
+    placed = lines.select(F.explode(F.array(keys)).alias("bucket"), "line_id", "simhash", weight)
+    sliced = _sliced(placed, _LARGEST_SCREENED * likeness.slice_lines)
+    return _by_slice(sliced).mapInArrow(partial(_screen, likeness.max_distance), _SUSPECTS)
+
+
+def _sliced(rows: DataFrame, slice_weight: int) -> DataFrame:
+    """Add each row's `slice`, one of the `n_slices` that its bucket needs."""
+    n_slices = F.ceil(F.sum("weight") / slice_weight).cast("int").alias("n_slices")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n_lines"), n_slices)
     crowded = materialize(sizes.where("n_slices > 1"), "crowded-buckets")
-    sliced = (
-        join_groups(placed, crowded, ["bucket"], "n_lines", "line_id", "left")
+    return (
+        join_groups(rows, crowded, ["bucket"], "n_lines", "line_id", "left")
         .fillna(1, "n_slices")
         .withColumn("slice", F.pmod(F.hash("line_id", "bucket"), "n_slices"))
-        .select("bucket", "slice", "n_slices", "line_id", "simhash")
+        .drop("n_lines")
     )
-    return _by_slice(sliced).mapInArrow(partial(_screen, likeness.max_distance), _SUSPECTS)
 
 
 def _visitors(crowded: DataFrame, components: DataFrame) -> DataFrame:
@@ -133,7 +143,7 @@ def _screen(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             pairs = np.stack(np.divmod(close, len(rest)))
             suspect[start + pairs[:, pairs[0] < pairs[1]]] = True
         if suspect.any():
-            yield rows.drop_columns("key").filter(suspect)
+            yield rows.select(["bucket", "line_id", "simhash", "weight"]).filter(suspect)
 
 
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
