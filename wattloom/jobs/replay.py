@@ -42,12 +42,12 @@ def replay_archives(
     """
     spark = checked_lines.sparkSession
     replay = f"{as_utc(start).isoformat()}/{step}"
-    unsent, label = checked_lines, None
-    if not is_kafka(topic):
-        unsent, label = claim_new_files(Table(spark, topic, ARCHIVE_MESSAGES), unsent, replay)
-
     same_as_header = strip_line_ending("line_text").eqNullSafe(F.col("short_header"))
-    with cached(unsent.where(~(same_as_header & F.col("header_ok"))).drop("short_header")) as lines:
+    offered = checked_lines.where(~(same_as_header & F.col("header_ok"))).drop("short_header")
+    with cached(offered) as lines:
+        label = None
+        if not is_kafka(topic):
+            lines, label = claim_new_files(Table(spark, topic, ARCHIVE_MESSAGES), lines, replay)
         # The quarantine goes first, so an archive that is in the topic has been dealt with in full.
         quarantine_lines(quarantine, rejected(lines))
 
