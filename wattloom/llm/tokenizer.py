@@ -49,7 +49,8 @@ class Encoding:
         """Read a `tokenizer.json`. Only the submitting machine needs the file."""
         definition = Path(path).read_text(encoding="utf-8")
         parsed = json.loads(definition)
-        return cls(definition, end_id, _token_bytes(parsed) if _splits_at_word_ends(parsed) else None)
+        token_bytes = _token_bytes(parsed) if _splits_at_word_ends(parsed) else None
+        return cls(definition, end_id, token_bytes)
 
 
 class Encoder:
@@ -128,7 +129,7 @@ def _splits_at_word_ends(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(model.get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and not any(map(_may_span_a_cut, definition.get("added_tokens", [])))
     )
