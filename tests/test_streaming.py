@@ -61,7 +61,7 @@ def new_rows(job, table, *columns):
     return after
 
 
-def test_windows_close_once_and_lateness_is_decided_per_window(spark, topic, tmp_path):
+def test_windows_close_once_and_lateness_is_decided_per_window(spark, topic, tmp_path, caplog):
     job = StreamJob(spark, str(tmp_path / "job"), RunMode(delay=0))
     closed = event_time.closed_window_mean(job, *topic.source, HOURLY)
 
@@ -72,6 +72,7 @@ def test_windows_close_once_and_lateness_is_decided_per_window(spark, topic, tmp
     assert step({"00:00": 10, "00:15": 20}) == []
     assert step({"01:10": 30}) == [(at("23:30", -1), 2, 15.0), (at("00:00"), 2, 15.0)]
     assert step({"00:45": 100, "00:05": 999, "23:00": 1}, arrival="01:20") == []
+    assert caplog.text.count("came after their window closed") == 1
     assert step({"03:00": 0}) == [(at("00:30"), 2, 65.0), (at("01:00"), 1, 30.0)]
 
 

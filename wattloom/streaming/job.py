@@ -10,6 +10,7 @@ import logging
 import re
 import sys
 import threading
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -48,6 +49,8 @@ END_OF_TIME = 20_000 * 365 * DAY * MICROS_PER_SECOND
 # Seconds: more than lie between the year 0 and the epoch.
 _BEFORE_EPOCH = 2_000 * 365 * DAY
 
+# Spark remembers a hundred batches, so looking this often misses none that dropped rows.
+_REPORT_SECONDS = 10
 _UNIT_SECONDS = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": HOUR, "day": DAY}
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _FINISHED = "a final run has closed all windows: use a new checkpoint for further input"
@@ -149,6 +152,7 @@ class StreamJob:
         self._queries: dict[str, tuple[DataFrame, BatchWriter]] = {}
         self._started: dict[str, StreamingQuery] = {}
         self._reported: dict[str, int] = {}
+        self._next_report: dict[str, float] = {}
         self._stopping = threading.Event()
 
     def path(self, name: str) -> str:
@@ -345,13 +349,19 @@ class StreamJob:
         for name in names:
             if error := self._started[name].exception():
                 raise error
-            for batch in self.progress(name):
-                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                if dropped and batch.batchId > self._reported.get(name, -1):
-                    self._reported[name] = batch.batchId
-                    logger.warning("%s: %d contributions came after their window", name, dropped)
+            is_due = time.monotonic() > self._next_report.get(name, 0)
+            if name != "intake" and (is_due or self._started[name] not in active):
+                self._next_report[name] = time.monotonic() + _REPORT_SECONDS
+                self._report_late_rows(name)
         return active
 
+    def _report_late_rows(self, name: str) -> None:
+        for batch in self.progress(name):
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and batch.batchId > self._reported.get(name, -1):
+                self._reported[name] = batch.batchId
+                logger.warning("%s: %d contributions came after their window closed", name, dropped)
+
     def _settings(self) -> dict[str, str]:
         """Defaults for the queries only; values that the session sets take precedence."""
         # No query chains stateful steps. Saying so makes Spark decide lateness by the current
