@@ -9,7 +9,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take some twenty times the text they describe, so text is handled in such slices.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+
+def frugally[T](batches: Iterable[T]) -> Iterator[T]:
+    """A task's input, read without the memory that earlier tasks left in the worker.
+
+    Workers outlive their tasks, and each allocator would keep its own peak. So Arrow shares
+    NumPy's allocator, and that is asked to hand its free pages back where it can.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from batches
+    pa.default_memory_pool().release_unused()
 
 
 def _equal_ranges(values: np.ndarray) -> Iterable[tuple[int, int]]:
@@ -25,7 +37,7 @@ def text_ranges(texts: pa.Array) -> Iterable[tuple[int, int]]:
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded size, judged by their `text`."""
-    for batch in batches:
+    for batch in frugally(batches):
         for start, end in text_ranges(batch["text"]):
             yield batch[start:end]
 

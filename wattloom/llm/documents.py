@@ -3,18 +3,31 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.llm.batches import SLICE_BYTES
 from wattloom.operators.skew import spread
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IDENTITY = ["id_or_zero", "row_hash"]
 
 
+def for_text_tasks(rows: DataFrame) -> DataFrame:
+    """Rows of long texts, dealt out to idle cores if they are few.
+
+    Unless the session has its own limit, this also keeps its Arrow batches to one slice. By
+    default a batch is most of a partition, held several times outside the JVM's heap.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BYTES_SETTING, str(SLICE_BYTES))
+    return spread(rows)
+
+
 def id_and_text(documents: DataFrame, valid: bool = False) -> DataFrame:
     """Only `doc_id` and `text`, with a null text as the empty one.
 
     A caller that will decode the texts asks for `valid` ones, as `valid_text` gives them.
     """
     text = valid_text() if valid else _text()
-    return spread(documents).select(F.col("doc_id").cast("long"), text.alias("text"))
+    return for_text_tasks(documents).select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def valid_text(column: str = "text") -> Column:

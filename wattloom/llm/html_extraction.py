@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import dom
 from wattloom.llm.batches import text_ranges
-from wattloom.llm.documents import valid_text
+from wattloom.llm.documents import for_text_tasks, valid_text
 from wattloom.llm.groups import join_groups
 from wattloom.llm.wrappers import Pattern, induce, main_text
-from wattloom.operators.skew import spread, task_count
+from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -31,7 +31,7 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
     any length and depth are read whole. Pages without a URL count as one host. Repeated rows stay
     repeated, but a page's copies never turn its text into template. No rows give no rows.
     """
-    hosted = spread(pages).select(
+    hosted = for_text_tasks(pages).select(
         "page_id",
         F.col("url").cast("string"),
         valid_text("html").alias("html"),

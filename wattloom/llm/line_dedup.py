@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import byte_strings, text_ranges, text_slices
+from wattloom.llm.batches import byte_strings, frugally, text_ranges, text_slices
 from wattloom.llm.components import with_group_first
-from wattloom.llm.documents import by_id, row_hash
+from wattloom.llm.documents import by_id, for_text_tasks, row_hash
 from wattloom.llm.groups import join_groups
 from wattloom.llm.line_fingerprints import fingerprint_lines, normalise
 from wattloom.llm.line_links import Likeness, similar_line_groups
 from wattloom.llm.shared_files import Mailboxes, with_fixed_parts
-from wattloom.operators.skew import spread
 from wattloom.sources.workspace import materialize
 
 _ADDRESS = ["row_hash", "part", "copy_no", "line_no"]
@@ -57,7 +56,7 @@ def _rewrite(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's `doc_id`, its columns as a `row` without the text, and its `result`."""
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
     fixed = with_fixed_parts(
-        spread(documents).select(
+        for_text_tasks(documents).select(
             F.col("doc_id").cast("long"), row_hash(), F.col("text").cast("binary"), others
         )
     )
@@ -157,7 +156,7 @@ def _fetch(requests: Mailboxes, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 def _remove(losers: Mailboxes, batches: Iterable[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     addresses = _Addresses(losers, "line_no")
-    for columns in batches:
+    for columns in frugally(batches):
         for start, end in text_ranges(columns[-1]):
             parts, contents, texts = (column[start:end] for column in columns)
             kept, n_lines, n_removed = [], [], []

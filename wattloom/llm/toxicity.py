@@ -16,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import text_ranges, text_slices
+from wattloom.llm.batches import frugally, text_ranges, text_slices
 from wattloom.llm.crf import minimize
-from wattloom.llm.documents import id_and_text, valid_text
+from wattloom.llm.documents import for_text_tasks, id_and_text, valid_text
 from wattloom.llm.tagger import SPANS, Tagger, Tokens
-from wattloom.operators.skew import spread
 from wattloom.sources.workspace import materialize
 
 _CUE_COUNTS = "kind long, cue string, n_uses long, n_toxic_uses long, n_toxic_texts long"
@@ -66,7 +65,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
-    judged = spread(documents).select(
+    judged = for_text_tasks(documents).select(
         F.struct("*").alias("row"), model.verdict(valid_text())["score"].alias("score")
     )
     return judged.where(F.col("score") < threshold).select("row.*")
@@ -112,7 +111,7 @@ def label_tokens(examples: DataFrame) -> DataFrame:
     A cue is a word or stem that occurs mostly in toxic texts, and far more often there than
     chance explains. The words with a cue in toxic texts are labelled toxic, all others not.
     """
-    examples = examples.select("text", "toxic")
+    examples = for_text_tasks(examples.select("text", "toxic"))
     toxic_chars, all_chars = examples.agg(
         F.sum(F.when(F.col("toxic"), F.length("text"))), F.sum(F.length("text"))
     ).first()
@@ -186,7 +185,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _tokenized(batches: Iterable[pa.Array]) -> Iterator[Tokens]:
-    for texts in batches:
+    for texts in frugally(batches):
         for start, end in text_ranges(texts):
             yield Tokens(texts[start:end])
 
