@@ -89,9 +89,10 @@ def _suspects(lines: DataFrame, likeness: Likeness) -> DataFrame:
     masks = block_masks(likeness.max_distance, lines.count(), _USUAL_BUCKET * likeness.slice_lines)
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
     weight = (1 + F.col("n_bytes") / _BYTES_PER_WEIGHT).cast("int").alias("weight")
-    placed = lines.select(F.explode(F.array(keys)).alias("bucket"), "line_id", "simhash", weight)
+    buckets = F.posexplode(F.array(keys)).alias("table", "bucket")
+    placed = lines.select(buckets, "line_id", "simhash", weight)
     sliced = _sliced(placed, _LARGEST_SCREENED * likeness.slice_lines)
-    return _by_slice(sliced).mapInArrow(partial(_screen, likeness.max_distance), _SUSPECTS)
+    return _by_slice(sliced).mapInArrow(partial(_screen, likeness.max_distance, masks), _SUSPECTS)
 
 
 def _sliced(rows: DataFrame, slice_weight: int) -> DataFrame:
@@ -133,15 +134,20 @@ def _by_slice(rows: DataFrame, *order: str) -> DataFrame:
     return dealt.withColumn("key", _slice_key()).sortWithinPartitions("key", *order)
 
 
-def _screen(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _screen(
+    max_distance: int, masks: list[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A close pair may meet in several tables, and makes suspects only in the first of them."""
     for run in runs(batches, "key"):
         rows = pa.concat_batches(list(run))
         simhashes, suspect = rows["simhash"].to_numpy(), rows["n_slices"].to_numpy() > 1
+        earlier = np.array(masks[: rows["table"][0].as_py()], np.int64)[:, None]
         for start in range(0, 0 if suspect.all() else len(rows), _ROWS_PER_STEP):
             rest = simhashes[start:]
             close = np.flatnonzero(distances(rest[:_ROWS_PER_STEP], rest) <= max_distance)
-            pairs = np.stack(np.divmod(close, len(rest)))
-            suspect[start + pairs[:, pairs[0] < pairs[1]]] = True
+            left, right = np.divmod(close, len(rest))
+            is_new = (left < right) & ((rest[left] ^ rest[right]) & earlier).all(axis=0)
+            suspect[start + left[is_new]] = suspect[start + right[is_new]] = True
         if suspect.any():
             yield rows.select(["bucket", "line_id", "simhash", "weight"]).filter(suspect)
 
