@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows, with_clashes
 from wattloom.llm import packing, queries
 
 
@@ -74,6 +75,9 @@ def test_no_rows(spark):
     assert not bag(queries.packing_report(documents(spark, [])))
 
 
-def test_the_query_needs_hardly_more_sequences_than_its_tokens_fill(spark, medium_data):
+def test_the_query_needs_hardly_more_sequences_than_its_tokens_fill(spark, medium_data, plain_ids):
     pieces = queries.packed_pieces(spark, medium_data).collect()
     assert len(sequences_of(pieces, 2048)) <= 1.005 * sum(p.length for p in pieces) / 2048 + 1
+    texts = stored_rows(medium_data, "documents", "doc_id", "text")
+    ids = {doc_id: np.array(plain_ids(text), "<u4") for doc_id, text in texts}
+    assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start :][: p.length]) for p in pieces)

@@ -14,28 +14,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattloom.llm.batches import bounds_of, split_bytes, text_slices
+from wattloom.llm.batches import bounds_of, text_slices
 from wattloom.llm.documents import id_and_text
-from wattloom.llm.tokenizer import Encoder, Encoding
+from wattloom.llm.tokenizer import Encoder, Encoding, ids_field, ids_value
 from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
-_PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_PIECES = pa.schema(
+    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
+)
 _PLACE_COLUMNS = ["length", "first_rank", "n_places", "per_sequence", "first_id", "first_offset"]
 
 
-def cut_documents(documents: DataFrame, encoding: Encoding, capacity: int = 2048) -> DataFrame:
+def cut_documents(
+    documents: DataFrame, encoding: Encoding, capacity: int = 2048, as_checksum: bool = False
+) -> DataFrame:
     """Encode documents, and cut those of more than `capacity` tokens.
 
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `token_ids` (uint32). A document ends
-    with the end id. All its pieces are full but the first, which takes the remainder.
+    with the end id. All its pieces are full but the first, which takes the remainder. With
+    `as_checksum`, a piece has its `ids_crc32` in place of its ids.
 
     A null or empty text is the end id alone. Every row gives its pieces, also when it is repeated
     or its id is null. No rows give no rows.
     """
     texts = id_and_text(documents, valid=True)
-    return texts.mapInArrow(partial(_cut, encoding, capacity), _PIECES)
+    schema = from_arrow_schema(_PIECES.append(ids_field(as_checksum)))
+    return texts.mapInArrow(partial(_cut, encoding, capacity, as_checksum), schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -161,7 +168,7 @@ def _rank_within_length(pieces: DataFrame) -> DataFrame:
 
 
 def _cut(
-    encoding: Encoding, capacity: int, batches: Iterable[pa.RecordBatch]
+    encoding: Encoding, capacity: int, as_checksum: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in text_slices(batches):
@@ -172,12 +179,13 @@ def _cut(
         piece = np.arange(len(document)) - bounds_of(n_pieces)[document]
         ends = bounds[document + 1] - (n_pieces[document] - 1 - piece) * capacity
         edges = np.concatenate([[0], ends])
+        contents = [ids_value(own, as_checksum) for own in np.split(ids, ends[:-1])]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(document),
                 "piece": piece.astype(np.int32),
                 "start": edges[:-1] - bounds[document],
                 "length": np.diff(edges),
-                "token_ids": split_bytes(ids, edges).cast(pa.binary()),
+                ids_field(as_checksum).name: contents,
             }
         )

@@ -98,7 +98,7 @@ def token_records(
     folder = new_folder(spark, "token-records")
     encoding = Encoding.from_file(tokenizer_file(TOKENIZER, tokenizer_dir))
     write_records(read_table(spark, data_dir, "documents"), folder, encoding)
-    return _with_digest(read_records(spark, folder))
+    return read_records(spark, folder, as_checksum=True)
 
 
 def packed_pieces(
@@ -111,8 +111,8 @@ def packed_pieces(
 def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids so that no ids are shuffled."""
     encoding = Encoding.from_file(tokenizer_file(TOKENIZER, tokenizer_dir))
-    pieces = cut_documents(documents, encoding, SEQUENCE_TOKENS)
-    return pack_pieces(_with_digest(pieces), SEQUENCE_TOKENS)
+    pieces = cut_documents(documents, encoding, SEQUENCE_TOKENS, as_checksum=True)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -123,7 +123,3 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 def _is_held_out() -> Column:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % 5).eqNullSafe(0)
-
-
-def _with_digest(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

@@ -32,7 +32,7 @@ from wattloom.llm.batches import SLICE_BYTES, text_slices
 from wattloom.llm.documents import id_and_text, row_hash
 from wattloom.llm.groups import join_groups
 from wattloom.llm.shared_files import open_folder
-from wattloom.llm.tokenizer import ID_TYPE, Encoder, Encoding
+from wattloom.llm.tokenizer import ID_TYPE, Encoder, Encoding, ids_field, ids_value
 from wattloom.session import default_settings
 from wattloom.sources import files
 
@@ -53,9 +53,7 @@ _INDEX = pa.schema(
     }
 )
 _SHARDS = "shard string, n_records long, shard_start long"
-_SEQUENCES = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary()}
-)
+_PLACES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
 
 
 class CorruptRecordError(ValueError):
@@ -111,17 +109,21 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("doc_id", "shard", "offset", "n_bytes", "n_tokens", start)
 
 
-def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, shuffle_seed: int | None = None, as_checksum: bool = False
+) -> DataFrame:
     """Read and check every record: `doc_id`, `start`, `n_tokens` and `token_ids` (uint32).
 
     Records come in stored order, or in the random order of `shuffle_seed`. Only index entries are
     shuffled; each task then fetches its records by offset. A damaged record fails the job.
+    With `as_checksum`, the ids that were read are returned as their `ids_crc32`.
     """
     order = ["start"] if shuffle_seed is None else [F.xxhash64("start", F.lit(shuffle_seed))]
     tasks = max(_stored_shards(spark, folder).count(), 1)
     entries = read_index(spark, folder).repartitionByRange(tasks, *order)
-    fetch = partial(_fetch, files.qualified(spark, folder))
-    return entries.sortWithinPartitions(*order).mapInArrow(fetch, from_arrow_schema(_SEQUENCES))
+    fetch = partial(_fetch, files.qualified(spark, folder), as_checksum)
+    schema = from_arrow_schema(_PLACES.append(ids_field(as_checksum)))
+    return entries.sortWithinPartitions(*order).mapInArrow(fetch, schema)
 
 
 def scan_shard(stream: BinaryIO) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -203,7 +205,10 @@ def _write_shards(
         yield _as_batch(entries, _INDEX)
 
 
-def _fetch(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(
+    folder: str, as_checksum: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    schema = _PLACES.append(ids_field(as_checksum))
     system, path = open_folder(f"{folder}/records")
     wanted = (entry for batch in batches for entry in batch.to_pylist())
     rows, n_bytes = [], 0
@@ -213,13 +218,13 @@ def _fetch(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
                 doc_id, ids = parse_record(file.read_at(entry["n_bytes"], entry["offset"]))
                 if (doc_id, len(ids)) != (entry["doc_id"], entry["n_tokens"]):
                     raise CorruptRecordError(f"the index does not describe shard {shard}")
-                rows.append((doc_id, entry["start"], len(ids), ids.tobytes()))
+                rows.append((doc_id, entry["start"], len(ids), ids_value(ids, as_checksum)))
                 n_bytes += ids.nbytes
                 if n_bytes > SLICE_BYTES:
-                    yield _as_batch(rows, _SEQUENCES)
+                    yield _as_batch(rows, schema)
                     rows, n_bytes = [], 0
     if rows:
-        yield _as_batch(rows, _SEQUENCES)
+        yield _as_batch(rows, schema)
 
 
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

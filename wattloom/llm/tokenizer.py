@@ -3,6 +3,7 @@
 import json
 import os
 import string
+import zlib
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -16,7 +17,7 @@ from wattloom.llm.batches import bounds_of, byte_strings, joined_bytes, split_by
 # Columns named `token_ids` hold their ids end to end in this type.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 600_000
+_REMEMBERED_CHUNKS = 450_000
 _REMEMBERED_BYTES = 16 << 20
 _CHUNKS_PER_STRING = 256
 
@@ -28,6 +29,16 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
+def ids_field(as_checksum: bool) -> pa.Field:
+    """The column of `token_ids`, or the `ids_crc32` that stands in for it in audits and plans."""
+    return pa.field("ids_crc32", pa.int64()) if as_checksum else pa.field("token_ids", pa.binary())
+
+
+def ids_value(ids: np.ndarray, as_checksum: bool) -> bytes | int:
+    """One value of that column. A checksum spares the JVM four bytes for every token."""
+    return zlib.crc32(ids) if as_checksum else ids.tobytes()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one in `TOKENIZER_DIR`."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
