@@ -154,7 +154,7 @@ def _rank_within_length(pieces: DataFrame) -> DataFrame:
     One length may hold most pieces, so ranks are counted within ranges of the rows' hash, and the
     sizes of the earlier ranges are added.
     """
-    range_bits = (4 * task_count(pieces.sparkSession)).bit_length()
+    range_bits = task_count(pieces.sparkSession).bit_length()
     hashed = pieces.select(
         F.col("length").cast("long"), F.xxhash64("*").alias("hash"), F.struct("*").alias("row")
     ).withColumn("range", F.shiftright("hash", 64 - range_bits))
