@@ -24,7 +24,7 @@ def readings(spark):
 
 def test_values_are_truncated_before_the_mean_and_rounded_after(readings, tmp_path):
     averages = backfill_averages(readings, str(tmp_path / "averages"), HOURLY)
-    assert rows_of(averages.read()) == [
+    assert rows_of(averages.read().drop("window_date")) == [
         (at("23:30", -1), 1, 2, 10.5, 11, 10, 10),
         (at("23:30", -1), 2, 1, 5.0, 5, 5, 5),
         (at("00:00"), 1, 4, 17.75, 18, 18, 17),
