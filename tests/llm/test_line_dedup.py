@@ -45,7 +45,10 @@ def word_hash(word):
 
 
 @cache
-def simhash(words):
+def simhash(words, min_similarity):
+    others = [word for word in words if not word[:1].isdigit()]
+    if min_similarity <= len(others) / len(words) < 1:
+        return majority([mix(1), *map(word_hash, set(others))])
     return majority([word_hash(word) for word in set(words)])
 
 
@@ -56,7 +59,8 @@ def words_of(line):
 def brute_force(rows, likeness):
     def are_alike(a, b):
         longer = max(len(a), len(b))
-        is_close = (simhash(a) ^ simhash(b)).bit_count() <= likeness.max_distance
+        differing = simhash(a, likeness.min_similarity) ^ simhash(b, likeness.min_similarity)
+        is_close = differing.bit_count() <= likeness.max_distance
         return is_close and (longer - plain_distance(a, b)) / longer >= likeness.min_similarity
 
     split = [(doc_id, text, text.split("\n") if text else []) for doc_id, text in rows]
@@ -96,15 +100,15 @@ def test_edit_distance_equals_the_full_table(left, right):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*"aB ß.\n\r😀", "longword"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from([*"aB7 ß.\n\r😀", "longword"])).map("".join), min_size=1))
 def test_lines_are_fingerprinted_as_if_one_at_a_time(texts):
     expected = []
     for place, text in enumerate(texts):
         for line_no, words in enumerate(map(words_of, text.split("\n"))):
             if joined := b" ".join(words):
                 digest = xxhash.xxh3_64_intdigest(joined)
-                expected.append((place, line_no, len(joined), digest, simhash(words)))
-    places, lines = fingerprint_lines([text.encode() for text in texts])
+                expected.append((place, line_no, len(joined), digest, simhash(words, 0.5)))
+    places, lines = fingerprint_lines([text.encode() for text in texts], 0.5)
     assert list(zip(places, *(column.view("u8") for column in lines.values()))) == expected
 
 
@@ -141,5 +145,13 @@ def test_the_first_spelling_stays_and_other_columns_are_untouched(spark):
     }
 
 
+def test_notices_that_differ_in_a_number_are_one_group_but_rows_of_figures_are_not(spark):
+    notice = "Copyright {} Example Press. All rights reserved."
+    figures = [f"Total {n} {n + 1_000} {n + 2_000}" for n in range(300)]
+    rows = [(n, f"{line}\n{notice.format(1_700 + n)}") for n, line in enumerate(figures)]
+    result = bag(dedup_lines(documents(spark, rows)), "doc_id", "text")
+    assert result == Counter([rows[0], *list(enumerate(figures))[1:]])
+
+
 def test_no_rows(spark):
     assert not bag(dedup_lines(documents(spark, [])))

@@ -35,8 +35,9 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     Returns one row per input row: `doc_id`, the remaining `text`, `n_lines` and `n_removed`. Lines
     end at `\\n` and are compared as words, without case and ASCII punctuation. Two are alike if
     the SimHashes of their sets of words differ in at most `likeness.max_distance` bits, and their
-    edit similarity over words reaches `likeness.min_similarity`. Chains of alike lines form one
-    group. Its occurrence with the smallest `doc_id` stays, the earliest there, exactly as written.
+    edit similarity over words reaches `likeness.min_similarity`. A few changed numbers, such as a
+    year or a page, leave the SimHash as it is. Chains of alike lines form one group. Its
+    occurrence with the smallest `doc_id` stays, the earliest there, exactly as written.
 
     Lines without words always stay. A null text stays null, and like an empty one has no lines. A
     text that loses every line becomes empty. Long texts and lines count whole. Null ids rank last,
@@ -61,7 +62,8 @@ def _rewrite(documents: DataFrame, likeness: Likeness) -> DataFrame:
         )
     )
     texts = fixed.drop("row")
-    occurrences = materialize(texts.mapInArrow(_fingerprint, _OCCURRENCES), "line-occurrences")
+    fingerprint = partial(_fingerprint, likeness.min_similarity)
+    occurrences = materialize(texts.mapInArrow(fingerprint, _OCCURRENCES), "line-occurrences")
     distinct = occurrences.groupBy(*_LINE_KEY).agg(
         F.min(_occurrence()).alias("first"),
         F.count("*").alias("n_copies"),
@@ -132,13 +134,15 @@ def _rows(parts: pa.Array, contents: pa.Array, texts: pa.Array) -> Iterator[tupl
     return zip(parts.to_numpy().tolist(), contents.to_numpy().tolist(), byte_strings(texts))
 
 
-def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(
+    min_similarity: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     addresses = _Addresses()
     for batch in text_slices(batches):
         parts, contents = (batch[name].to_numpy().tolist() for name in ("part", "row_hash"))
         copy_no = pa.array(map(addresses.copy_no, parts, contents), pa.int64())
         rows = batch.select(["doc_id", "row_hash", "part"]).append_column("copy_no", copy_no)
-        row, lines = fingerprint_lines(byte_strings(batch["text"]))
+        row, lines = fingerprint_lines(byte_strings(batch["text"]), min_similarity)
         yield pa.record_batch({**dict(zip(rows.column_names, rows.take(row).columns)), **lines})
 
 

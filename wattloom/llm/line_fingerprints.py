@@ -13,6 +13,7 @@ _SEPARATORS = string.punctuation.encode() + bytes(range(32)).replace(b"\n", b"")
 _TO_SPACE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _SHORT_WORD = 16
+_ANY_NUMBER = 1
 
 
 def normalise(text: bytes) -> bytes:
@@ -20,11 +21,15 @@ def normalise(text: bytes) -> bytes:
     return text.decode(errors="replace").casefold().encode().translate(_TO_SPACE)
 
 
-def fingerprint_lines(texts: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def fingerprint_lines(
+    texts: np.ndarray, min_similarity: float
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """For each line that has words: the place of its text, and a table that describes the line.
 
     `digest` and `n_bytes` are those of its words joined by spaces, and `simhash` is that of the
-    set of its words.
+    set of its words. Words that start with a digit all count as one there, if they are so few that
+    changing every one of them would still leave `min_similarity`. Notices that differ in a date or
+    a counter thus always meet, while rows of figures keep fingerprints of their own.
     """
     normalised = [normalise(text) for text in texts]
     data = np.frombuffer(b"\n".join([b"", *normalised, b" " * _SHORT_WORD]), np.uint8)
@@ -38,15 +43,24 @@ def fingerprint_lines(texts: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarr
     text_of = first_lines.searchsorted(line, "right") - 1
     spaced = data[1:][in_word[1:] | in_word[:-1]].tobytes()
     edges = bounds_of(ends - starts + 1)[bounds_of(n_words[line])]
+    hashes = _word_hashes(data, starts, ends)
+    hashes[_incidental_numbers(data[starts], n_words[line], min_similarity)] = _ANY_NUMBER
     digests = [xxhash.xxh3_64_intdigest(spaced[a : b - 1]) for a, b in pairwise(edges.tolist())]
     return text_of, {
         "line_no": line - first_lines[text_of],
         "n_bytes": np.diff(edges) - 1,
         "digest": np.array(digests, np.uint64).view(np.int64),
-        "simhash": _set_simhashes(_word_hashes(data, starts, ends), n_words[line]),
+        "simhash": _set_simhashes(hashes, n_words[line]),
     }
 
 
+def _incidental_numbers(initials: np.ndarray, n_words: np.ndarray, least: float) -> np.ndarray:
+    """The places of the numbers in lines whose other words have a share of at least `least`."""
+    numbers = np.flatnonzero(initials <= ord("9"))
+    n_numbers = np.diff(numbers.searchsorted(bounds_of(n_words)))
+    return numbers[((n_words - n_numbers) / n_words >= least).repeat(n_numbers)]
+
+
 def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 32-bit hash of each word. A short word is read as two 8-byte numbers."""
     eights, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=1), ends - starts
