@@ -14,17 +14,22 @@ from wattloom.operators.skew import spread
 from wattloom.sources.workspace import materialize
 
 _ANY_FORM = "|".join(patterns.FORMS.values())
-_NUMBERS = ["card", "phone", "ssn"]
+# Kinds that are the same entity however they are spaced, and however they are capitalized.
+_CODES = ["card", "iban", "mac", "phone", "ssn"]
+_WORDS = ["name", "email", "street"]
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """Replace names, e-mail and IP addresses, phone, card and social security numbers and secrets.
+    """Replace names, addresses, personal numbers and secrets by surrogates that `key` decides.
+
+    Addresses are street, e-mail, IP and MAC addresses. Personal numbers are phone, card, bank
+    account (IBAN) and social security numbers.
 
     Returns one row per input row: `doc_id`, the new `text`, `n_replaced` and the `kinds` replaced,
     in order. A surrogate has its original's kind, format, script and case. Names keep their gender
-    and valid cards stay valid. Across the whole corpus, one entity has one surrogate however it is
-    spaced or capitalized, and different entities have different ones. Once a document names a
-    person in full or by title, each part of that name is replaced wherever it stands there.
+    and valid checksums stay valid. Across the whole corpus, one entity has one surrogate however
+    it is spaced or capitalized, and different entities have different ones. Once a document names
+    a person in full or by title, each part of that name is replaced wherever it stands there.
 
     Keep `key` secret: it appears in Spark's plans and logs, and whoever has it can test guesses.
     The working tables under `spark.checkpoint.dir` hold the original values.
@@ -81,8 +86,9 @@ def _classify(cut: DataFrame) -> DataFrame:
         for name, prefix in patterns.KEPT_PREFIXES.items()
     ]
     value = (
-        F.when(kind.isin(_NUMBERS), F.regexp_replace(spelling, r"\D", ""))
-        .when(kind.isin("name", "email"), F.lower(spelling))
+        F.when(kind.isin(_CODES), F.upper(F.regexp_replace(spelling, r"\P{Alnum}", "")))
+        .when(kind == "ipv6", F.upper(spelling))
+        .when(kind.isin(_WORDS), F.lower(spelling))
         .otherwise(spelling)
     )
     steps = {
@@ -105,12 +111,18 @@ def _in_format() -> Column:
         characters,
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
+    spaced = _interleaved(F.split("spelling", r"\p{Alnum}"), characters)
     return (
-        F.when(kind.isin(_NUMBERS), _interleaved(F.split("spelling", r"\d"), characters))
-        .when(kind.isin("name", "email"), F.array_join(capitalized, ""))
+        F.when(kind.isin(_CODES), _in_one_case(spaced))
+        .when(kind == "ipv6", _in_one_case(F.col("surrogate")))
+        .when(kind.isin(_WORDS), F.array_join(capitalized, ""))
         .otherwise(F.col("surrogate"))
     )
 
 
+def _in_one_case(code: Column) -> Column:
+    return F.when(F.col("spelling").rlike("[a-z]"), F.lower(code)).otherwise(code)
+
+
 def _interleaved(first: Column, second: Column) -> Column:
     return F.array_join(F.zip_with(first, second, lambda a, b: F.concat_ws("", a, b)), "")

@@ -42,6 +42,13 @@ ALPHABETS = [
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 
+NAME_WORD = r"\p{Lu}\p{Ll}\p{L}*+"
+
+_STREET_TYPE = "(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive)"
+_HEX = r"\p{XDigit}"
+_HEXTET = rf"(?::{_HEX}{{1,4}})"
+# The first group of a global, a unique local and a link-local IPv6 address.
+_IPV6_START = rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = (
     r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?"
@@ -54,8 +61,12 @@ _NO_ASSIGNMENT = r"(?! ?[=:] ?[\"']\w| = \w)"
 FORMS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){2,6}(?: ?\d{1,3})?",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"{_IPV6_START}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+    "mac": rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})",
+    "street": rf"\d{{1,5}} (?:{NAME_WORD} ){{1,3}}{_STREET_TYPE}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .-]?\d){8,14}",
     "secret": rf"(?:AKIA|ASIA)[A-Z0-9]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}"
@@ -68,7 +79,6 @@ KEPT_PREFIXES = {
     "secret": rf"^(?:{_SECRET_LABEL})?(?:(?:AKIA|ASIA|gh[pousr]_)(?=.))?",
 }
 
-NAME_WORD = r"\p{Lu}\p{Ll}\p{L}*+"
 TITLE = r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Madame|Monsieur|Mme|Señora|Señor|Sra|Sr)\.? "
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _SURNAME = rf"(?:\p{{Lu}}(?:\. |'))?{NAME_WORD}(?:-{NAME_WORD})?"

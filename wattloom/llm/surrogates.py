@@ -11,6 +11,7 @@ from wattloom.sources.workspace import materialize
 
 # After so many collisions a format is taken to be used up, and the surrogate grows longer.
 _ATTEMPTS_PER_LENGTH = 32
+_HEX_DIGITS = [(r"\p{XDigit}", "0123456789ABCDEF")]
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -45,6 +46,17 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, value: total + value) % 10
 
 
+def _iban_remainder(iban: Column) -> Column:
+    """The ISO 7064 checksum of an account number, modulo 97. It is 1 for a valid one."""
+
+    def extended(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4)))
+    return F.aggregate(F.split(rotated, ""), F.lit(0), extended)
+
+
 def _next_given_name(key: str) -> Column:
     pairs = []
     for names in GIVEN_NAMES.values():
@@ -78,7 +90,11 @@ def _candidates(pending: DataFrame, key: str, attempts: range) -> DataFrame:
         F.when(kind == "name", _keeping_end(shape, f"(?<=..){GENDERED_ENDING}$"))
         .when(kind == "email", _keeping_end(shape, r"\.[^.]+$"))
         .when(kind == "ip", F.array_join(F.transform(F.split(shape, r"\."), _octet), "."))
+        .when(kind == "ipv6", _keeping_start(shape, 4, _HEX_DIGITS))
+        .when(kind == "mac", _keeping_start(shape, 2, _HEX_DIGITS))
+        .when(kind == "street", _street(shape))
         .when(kind == "card", _card(shape))
+        .when(kind == "iban", _iban(shape))
         .when(kind == "secret", _secret(shape))
         .otherwise(_number(shape))
     )
@@ -111,6 +127,11 @@ def _scrambled(text: Column, alphabets: list[tuple[str, str]] = ALPHABETS) -> Co
     return F.array_join(F.transform(F.split(text, ""), redrawn), "")
 
 
+def _keeping_start(text: Column, n_kept: int, alphabets: list[tuple[str, str]]) -> Column:
+    rest = F.substr(text, F.lit(n_kept + 1))
+    return F.concat(F.left(text, F.lit(n_kept)), _scrambled(rest, alphabets))
+
+
 def _keeping_end(text: Column, ending: str) -> Column:
     stem = F.regexp_replace(text, ending, "")
     return F.concat(_scrambled(stem), F.regexp_extract(text, ending, 0))
@@ -140,6 +161,18 @@ def _card(digits: Column) -> Column:
     return F.concat(body, check_digit.cast("string"))
 
 
+def _iban(iban: Column) -> Column:
+    """The same country and a new account, with check digits as valid as the old ones."""
+    blank = _keeping_start(F.overlay(iban, F.lit("00"), 3), 4, ALPHABETS[:3])
+    check = F.pmod(_iban_remainder(iban) - _iban_remainder(blank) - 2, 97) + 2
+    return F.overlay(blank, F.lpad(check.cast("string"), 2, "0"), 3)
+
+
+def _street(address: Column) -> Column:
+    """A new house number, which starts with no zero, and a new name for the same type of street."""
+    return F.overlay(_keeping_end(address, r" \p{L}+$"), _pick(F.lit("123456789"), F.lit(-1)), 1)
+
+
 def _secret(text: Column) -> Column:
     hexadecimal = _scrambled(text, [(".", "0123456789abcdef")])
     return F.when(text.rlike("^[0-9a-f]+$"), hexadecimal).otherwise(_scrambled(text))
