@@ -47,13 +47,14 @@ def test_a_very_long_line_is_checked_to_its_end(spark):
 
 
 @few_examples
-@given(st.lists(st.floats(allow_subnormal=False), min_size=200, max_size=200))
+@given(st.lists(st.floats(), min_size=200, max_size=200))
 def test_numbers_are_written_in_their_shortest_plain_form(spark, values):
     def expected(value: float) -> str:
         digits = format(Decimal(repr(value + 0.0)), "f")
         return (digits if "." in digits else f"{digits}.0") if math.isfinite(value) else ""
 
     values += [-0.0, 870.0, 1e7, 12345678.5, 2e23, 2.0**-44, 1e-3, 9.99e-4]
+    values += [steps * 5e-324 for steps in range(1, 2_500)]
     assert applied(spark, text.format_number, values, pa.float64()) == [*map(expected, values)]
 
 

@@ -105,7 +105,11 @@ def _without_exponent(magnitude: Column) -> Column:
     # Before Java 19 a cast to string can print surplus digits in this range. The JSON library
     # that ships with Spark prints the shortest form.
     printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    scientific = F.java_method(printer, F.lit("toString"), magnitude, F.lit(True))
+    printed = F.java_method(printer, F.lit("toString"), magnitude, F.lit(True))
+    # It always prints two digits at least, which is one too many for the very smallest doubles.
+    one_digit = F.format_string("%.0E", magnitude)
+    is_enough = (magnitude < 1e-321) & (one_digit.cast("double") == magnitude)
+    scientific = F.when(is_enough, one_digit).otherwise(printed)
     digits = F.regexp_replace(scientific, r"\.|0*E.*", "")
     whole_digits = F.substring_index(scientific, "E", -1).try_cast("int") + 1
     padded = F.concat(digits, F.repeat(F.lit("0"), whole_digits + 1 - F.length(digits)))
