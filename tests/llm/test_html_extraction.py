@@ -24,6 +24,22 @@ LAYOUTS = {
     f"<tr><td>{LEGAL}</table>",
 }
 
+# Parts beside and inside the article that vary from page to page, so that none is template.
+VARYING_PARTS = {
+    "numbered classes": "<div class=c1><h1>{title}</h1>{body}</div><div class=c2><p>{other}</div>",
+    "optional box": "{optional}<div><h1>{title}</h1>{body}</div><div><h3>More</h3><p>{other}</div>",
+    "long thread": "<div class=a><h1>{title}</h1>{body}</div><div class=b>{thread}</div>",
+    "titled thread": "<div><h1>{title}</h1>{body}</div><div><h3>On {title}</h3>{thread}</div>",
+    "captioned thread": "<article><h1>{title}</h1>{body}<div><h2>{seed} Comments</h2>{thread}",
+    "thread and no h1": "<div><h2>{title}</h2>{body}</div><div><h3>Kommentare</h3>{thread}</div>",
+    "nested article": "<article><h1>{title}</h1>{body}<article><p>{other}</article></article>",
+    "captioned advert": "<div><h1>{title}</h1><div><b>Advertisement</b><p>{other}</div>{body}",
+    "linked advert": "<div><h1>{title}</h1><div><a href=/buy>{other}</a></div>{body}</div>",
+    "modifier class": "<div class='post has-comments'><h1>{title}</h1>{body}</div>"
+    "<div class=comments>{thread}</div>",
+    "modifier frame": "<div class=with-sidebar><div><h2>{title}</h2>{body}</div><aside>{other}",
+}
+
 
 def article(seed):
     return [prose(seed, 4), *(prose(100 * seed + n, 25) for n in range(1, 3 + seed % 4))]
@@ -32,7 +48,15 @@ def article(seed):
 def page(layout, seed):
     title, *paragraphs = article(seed)
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return LAYOUTS[layout].format(title=title, body=body, other=prose(seed + 700, 3))
+    remarks = [prose(1_000 * seed + n, 40) for n in range(20 + seed)]
+    return (LAYOUTS | VARYING_PARTS)[layout].format(
+        seed=seed,
+        title=title,
+        body=body,
+        other=prose(seed + 700, 3),
+        optional=f"<div><p>{prose(seed + 800, 9)}</div>" * (seed % 2),
+        thread="".join(f"<div><b>{text[:8]}</b><p>{text}</div>" for text in remarks),
+    )
 
 
 def pages(spark, rows):
@@ -61,6 +85,23 @@ def test_three_pages_reveal_a_template_that_one_cannot(layout):
     assert extract(*(page(layout, n) for n in (1, 2, 3))) == "\n".join(article(1))
 
 
+@pytest.mark.parametrize("layout", VARYING_PARTS)
+def test_varying_comments_and_adverts_are_left_out_of_unseen_pages(layout):
+    induced = wrappers.induce(dom.parse(page(layout, n)) for n in range(1, 9))
+    wrapper = wrappers.Pattern.from_json(induced.to_json())
+    for n in range(1, 25):
+        assert wrappers.main_text(wrapper, dom.parse(page(layout, n))) == "\n".join(article(n))
+
+
+def test_sections_after_a_lead_are_not_taken_for_a_thread():
+    def blocks(seed):
+        return [prose(10 * seed + n, 60 if n % 2 and n > 1 else 4) for n in range(8)]
+
+    layout = "<div class=a><h1>{}</h1><p>{}</div><div class=b>" + "<div><h2>{}</h2><p>{}</div>" * 3
+    text = extract(*(layout.format(*blocks(seed)) for seed in (1, 2, 3)))
+    assert text.startswith(blocks(1)[0]) and text.endswith("\n".join(blocks(1)[2:]))
+
+
 def test_copies_of_a_page_do_not_make_its_article_template():
     copies = [f"<nav>{n}</nav><article><h1>Title</h1><p>Body</p></article>" for n in range(5)]
     assert extract(*copies) == "Title\nBody"
@@ -75,6 +116,8 @@ def test_copies_of_a_page_do_not_make_its_article_template():
         ("<article><p>a</p><div class='user-comments'><p>a long remark</p></div></article>", "a"),
         ("<article><header><h1>t</h1></header><ul><li>a<li>b</ul></article>", "t\na\nb"),
         ("<header><h1>Site</h1></header><form><h1>t</h1><p>the page</p></form>", "t\nthe page"),
+        ("<article><p>a</p><h2>Comments</h2><p>b</p></article>", "a\nComments\nb"),
+        ("<article><h1>t</h1><article><p>a</p></article></article>", "t\na"),
         ("<div><section><p>a long part</p></section><section><p>b</section>", "a long part\nb"),
         ("<article><p><a href=/>a</a></p><ul><li><a href=/>b</a><li><a href=/>c</a></ul>", "a"),
     ],

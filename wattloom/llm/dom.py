@@ -4,6 +4,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 TEXT = "#text"
 
@@ -35,6 +36,15 @@ _FURNITURE_WORDS = frozenset(
     "promo sponsor sponsored cookie cookies consent notice alert popup modal newsletter subscribe "
     "comment comments reply replies".split()
 )
+# Names such as `has-comments` tell what comes with an element, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_A-Z]\S*")
+# Captions that open a box of comments, adverts or teasers, in English, German, French and Spanish.
+_FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*+(?:(?:reader |user )?comments?|leave a (?:comment|reply)"
+    r"|advertisement|sponsored|related (?:articles|posts|stories)|you may also like"
+    r"|kommentare?|anzeige|commentaires?|publicité|comentarios?|publicidad)[\W\d]*+",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -47,6 +57,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Deeper elements keep their text, but not their nesting.
 _MAX_DEPTH = 80
+# An article's first paragraph is expected within so many nodes.
+_LEAD = 64
 
 
 @dataclass(slots=True, eq=False)
@@ -59,6 +71,7 @@ class Node:
     text: str = ""
     n_linked: int = 0
     is_furniture: bool = False
+    full_name: str = ""
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -85,18 +98,21 @@ def parse(page: str) -> Node:
 
 
 def _describe(tag: str, source: str) -> tuple[str, bool]:
-    """An element's label, and whether its attributes hide it or call it furniture."""
+    """An element's first name, and whether its attributes hide it or call it furniture."""
     if not source or (tag == "a" and "class" not in source):
-        return tag, False
+        return "", False
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     # The id of a heading or paragraph is usually made from its text, and says nothing of its role.
     names = attributes.get("class", "") if tag[0] in "hp" and tag in PROSE_TAGS else names
     style = attributes.get("style", "").replace(" ", "")
     hidden = "hidden" in attributes or "display:none" in style
-    named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
-    first_name = "".join(_NAME_WORD.findall("".join(names.split()[:1])))
-    return f"{tag}.{first_name}" if first_name else tag, hidden or named
+    words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))
+    return "".join(names.split()[:1]), hidden or not _FURNITURE_WORDS.isdisjoint(words)
+
+
+def _is_article_under_way(node: Node) -> bool:
+    return node.tag == "article" and any(inner.tag == "p" for inner in islice(node.walk(), _LEAD))
 
 
 class _Builder:
@@ -115,6 +131,8 @@ class _Builder:
             if text := " ".join("".join(self._pieces).split()):
                 block = Node(TEXT, TEXT, text=text, n_linked=min(self._n_linked, len(text)))
                 self._open[-1].children.append(block)
+                if not block.n_linked and _FURNITURE_CAPTION.fullmatch(text):
+                    self._flag_captioned_box()
             self._pieces, self._n_linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -141,6 +159,15 @@ class _Builder:
         elif tag == "a":
             self._in_link = False
 
+    def _flag_captioned_box(self) -> None:
+        """Make furniture of the innermost box, if the block just read is the first thing in it."""
+        for node in reversed(self._open):
+            if len(node.children) > 1:
+                return
+            if node.tag not in PROSE_TAGS and node.tag != "header":
+                node.is_furniture |= node.tag in ("div", "section")
+                return
+
     def _open_block(self, tag: str, attributes: str) -> None:
         self.end_block()
         if self._open[-1].tag == "p":
@@ -148,10 +175,16 @@ class _Builder:
         if tag in _IMPLIED_ENDS:
             self._end_innermost(*_IMPLIED_ENDS[tag])
         if len(self._open) < _MAX_DEPTH:
-            label, is_furniture = _describe(tag, attributes)
+            name, is_furniture = _describe(tag, attributes)
             if tag == "header":
                 is_furniture = all(node.tag not in ("article", "main") for node in self._open)
-            node = Node(tag, label, is_furniture=is_furniture or tag in _FURNITURE_TAGS)
+            if tag == "article":
+                # In HTML, an article that follows another's text from inside is a comment on it.
+                is_furniture |= any(map(_is_article_under_way, self._open))
+            # Numbers in names often differ from page to page, as in `post-17`.
+            letters = "".join(_NAME_WORD.findall(name))
+            node = Node(tag, f"{tag}.{letters}" if letters else tag, full_name=name)
+            node.is_furniture = is_furniture or tag in _FURNITURE_TAGS
             self._open[-1].children.append(node)
             self._open.append(node)
 

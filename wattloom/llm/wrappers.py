@@ -20,6 +20,8 @@ _CONTENT_SHARE = 0.6
 _HEADLINE_WEIGHT = 4
 _SLOTS_KEPT_PER_LABEL = 3
 _MENU_LINK_SHARE = 0.8
+_SIGNATURE_CHARS = 60
+_SUBHEADINGS = ("h2", "h3", "h4")
 
 Alignment = tuple[tuple[int, int, tuple], ...]
 
@@ -125,7 +127,7 @@ def _blocks(node: Node, skip_menus: bool = False) -> Iterator[Node]:
 
 
 def _is_menu(node: Node) -> bool:
-    if node.tag in ("p", "article", "main") or len(node.children) < 2:
+    if node.tag in ("p", "article", "main") or (len(node.children) < 2 and node.tag != "div"):
         return False
     blocks = list(_blocks(node))
     return sum(b.n_linked for b in blocks) > _MENU_LINK_SHARE * sum(len(b.text) for b in blocks)
@@ -190,6 +192,8 @@ def _content_of(pattern: Pattern) -> Pattern:
 
     while pattern.tag != "article" and pattern.prose:
         varying = [child for child in pattern.children if child.prose]
+        if any(map(_is_whole_article, varying)):
+            varying = [child for child in varying if not _is_thread(child)]
         best = max(varying, key=weight)
         others = [child for child in varying if child is not best]
         if (
@@ -210,8 +214,33 @@ def _has_body(pattern: Pattern) -> bool:
     return pattern.tag == TEXT or any(map(_has_body, pattern.children))
 
 
+def _is_whole_article(pattern: Pattern) -> bool:
+    return pattern.has_headline and _has_body(pattern) and not _is_thread(pattern)
+
+
+def _is_thread(pattern: Pattern) -> bool:
+    """Whether a box is a run of like records that each open with a short name, as comments do."""
+    records = [child for child in pattern.children if child.prose and child.tag not in _SUBHEADINGS]
+    if len(records) == 1:
+        return _is_thread(records[0])
+    if len(records) < 3 or len({record.label for record in records}) > 1:
+        return False
+    return all(_is_signed(node) for record in records for node in record.sources)
+
+
+def _is_signed(record: Node) -> bool:
+    if record.tag not in ("div", "li", "article") or len(record.children) < 2:
+        return False
+    opening = record.children[0]
+    is_short = 0 < sum(len(node.text) for node in opening.walk()) <= _SIGNATURE_CHARS
+    return is_short and not any(node.tag in _SUBHEADINGS for node in opening.walk())
+
+
 def _continues(other: Pattern, best: Pattern, parent: Pattern) -> bool:
     """Whether two boxes are sections of one text, rather than columns of the layout."""
+    if best.tag != "section" and _is_whole_article(best):
+        name = best.sources[0].full_name
+        return bool(name) and other.tag == best.tag and other.sources[0].full_name == name
     is_optional = len(other.sources) < len(parent.sources)
     only_text = all(child.tag == TEXT for child in best.children)
     is_series = "." in best.label or best.tag == "section" or is_optional or only_text
