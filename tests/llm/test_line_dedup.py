@@ -19,8 +19,9 @@ from tests.llm.corpus import (
 )
 from wattloom.llm.edit_distance import edit_distance
 from wattloom.llm.line_dedup import dedup_lines, remove_repeated_lines
-from wattloom.llm.line_fingerprints import fingerprint_lines
+from wattloom.llm.line_fingerprints import band_keys, fingerprint_lines
 from wattloom.llm.line_links import Likeness, block_masks
+from wattloom.llm.minhash import Banding
 
 
 def plain_distance(left, right):
@@ -59,9 +60,9 @@ def words_of(line):
 def brute_force(rows, likeness):
     def are_alike(a, b):
         longer = max(len(a), len(b))
-        differing = simhash(a, likeness.min_similarity) ^ simhash(b, likeness.min_similarity)
-        is_close = differing.bit_count() <= likeness.max_distance
-        return is_close and (longer - plain_distance(a, b)) / longer >= likeness.min_similarity
+        if (Counter(a) & Counter(b)).total() / longer < likeness.min_similarity:
+            return False
+        return (longer - plain_distance(a, b)) / longer >= likeness.min_similarity
 
     split = [(doc_id, text, text.split("\n") if text else []) for doc_id, text in rows]
     lines = [words for *_, own in split for line in own if (words := words_of(line))]
@@ -129,6 +130,27 @@ def test_the_result_is_that_of_all_pairs_however_buckets_are_sliced(without_broa
     assert bag(dedup_lines(documents(without_broadcast, rows), likeness)) == expected
 
 
+def with_changes(line, places):
+    return " ".join("other" if n in places else word for n, word in enumerate(line.split()))
+
+
+def test_alike_lines_are_removed_however_far_apart_their_simhashes_are(spark):
+    edits = [(10, {4}), (20, {7}), (60, {5, 25, 45}), (10, {7, 8, 9})] * 50
+    lines = [(prose(seed, n_words), places) for seed, (n_words, places) in enumerate(edits)]
+    rows = [(n, f"{line}\n{with_changes(line, places)}") for n, (line, places) in enumerate(lines)]
+    result = bag(dedup_lines(documents(spark, rows)), "doc_id", "n_removed")
+    assert result == Counter((n, int(n % 4 < 3)) for n in range(len(rows)))
+
+
+@pytest.mark.parametrize("n_words", [5, 20, 100])
+def test_the_least_alike_lines_share_a_band_nine_times_in_ten(n_words):
+    lines = [prose(seed, n_words) for seed in range(4_000)]
+    variants = [with_changes(line, range(2, n_words, 5)) for line in lines]
+    banding = Banding.reaching(Likeness().min_similarity, Likeness().min_recall)
+    left, right = (band_keys([*map(str.encode, some)], banding) for some in (lines, variants))
+    assert (left == right).any(axis=1).mean() >= 0.9
+
+
 def test_the_first_spelling_stays_and_other_columns_are_untouched(spark):
     rows = [
         (2, "all rights RESERVED\n---\nown line\r\nOwn line."),

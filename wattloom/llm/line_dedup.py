@@ -1,11 +1,11 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-The corpus is scanned three times and never shuffled: to fingerprint its lines, to fetch the few
-lines whose likeness has to be verified, and to take out the lines that lost.
+The corpus is scanned four times and never shuffled: to fingerprint its lines, to band the distinct
+ones, to fetch the lines whose likeness has to be verified, and to take out the lines that lost.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -34,10 +34,11 @@ def dedup_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     Returns one row per input row: `doc_id`, the remaining `text`, `n_lines` and `n_removed`. Lines
     end at `\\n` and are compared as words, without case and ASCII punctuation. Two are alike if
-    the SimHashes of their sets of words differ in at most `likeness.max_distance` bits, and their
-    edit similarity over words reaches `likeness.min_similarity`. A few changed numbers, such as a
-    year or a page, leave the SimHash as it is. Chains of alike lines form one group. Its
-    occurrence with the smallest `doc_id` stays, the earliest there, exactly as written.
+    their edit similarity over words reaches `likeness.min_similarity`. Such a pair is found with a
+    chance of at least `likeness.min_recall`, which nears 1 quickly as the edits get fewer. It is
+    always found if its SimHashes differ in at most `likeness.max_distance` bits, and a few changed
+    numbers, such as a year or a page, leave the SimHash as it is. Chains of alike lines form one
+    group. Its occurrence with the smallest `doc_id` stays, the earliest there, exactly as written.
 
     Lines without words always stay. A null text stays null, and like an empty one has no lines. A
     text that loses every line becomes empty. Long texts and lines count whole. Null ids rank last,
@@ -71,12 +72,12 @@ def _rewrite(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
     lines = materialize(distinct.withColumn("line_id", F.monotonically_increasing_id()), "lines")
 
-    def fetch_texts(wanted: DataFrame) -> DataFrame:
+    def scan_words(wanted: DataFrame, step: Callable, schema: str) -> DataFrame:
         requests = lines.join(wanted, "line_id").select("line_id", "first.*")
-        fetch = partial(_fetch, Mailboxes.post(requests, "line-requests"))
-        return materialize(texts.mapInArrow(fetch, "line_id long, words binary"), "line-texts")
+        mailboxes = Mailboxes.post(requests, "line-requests")
+        return texts.mapInArrow(lambda batches: step(_fetch(mailboxes, batches)), schema)
 
-    groups = similar_line_groups(lines, fetch_texts, likeness)
+    groups = similar_line_groups(lines, scan_words, likeness)
     linked = with_group_first(lines.selectExpr("line_id AS node", "first"), groups)
     variants = linked.where(F.col("first") != F.col("group_first")).select("first.*")
     repeated = materialize(lines.where("n_copies > 1"), "repeated-lines")

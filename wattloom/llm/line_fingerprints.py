@@ -1,12 +1,14 @@
-"""The digest and SimHash of every line of many texts, without a Python object per word."""
+"""The digest, SimHash and bands of every line of many texts, without a Python object per word."""
 
 import string
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 import xxhash
 
 from wattloom.llm.batches import bounds_of
+from wattloom.llm.minhash import Banding, mix
 from wattloom.llm.simhash import majority_bits
 
 _SEPARATORS = string.punctuation.encode() + bytes(range(32)).replace(b"\n", b"")
@@ -32,10 +34,7 @@ def fingerprint_lines(
     a counter thus always meet, while rows of figures keep fingerprints of their own.
     """
     normalised = [normalise(text) for text in texts]
-    data = np.frombuffer(b"\n".join([b"", *normalised, b" " * _SHORT_WORD]), np.uint8)
-    in_word = data > ord(" ")
-    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
-    breaks = np.flatnonzero(data == ord("\n"))
+    data, in_word, starts, ends, breaks = _find_words(normalised)
     n_words = np.diff(starts.searchsorted(breaks))
     line = np.flatnonzero(n_words)
 
@@ -54,6 +53,20 @@ def fingerprint_lines(
     }
 
 
+def band_keys(lines: np.ndarray, banding: Banding) -> np.ndarray:
+    """A row of MinHash band keys for each line. The lines are normalised and all have words."""
+    data, _, starts, ends, breaks = _find_words(lines)
+    return banding.keys(_word_hashes(data, starts, ends), np.diff(starts.searchsorted(breaks)))
+
+
+def _find_words(normalised: Iterable[bytes]) -> tuple[np.ndarray, ...]:
+    """The texts' bytes, which of them are in words, where words start and end, and line breaks."""
+    data = np.frombuffer(b"\n".join([b"", *normalised, b" " * _SHORT_WORD]), np.uint8)
+    in_word = data > ord(" ")
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    return data, in_word, starts, ends, np.flatnonzero(data == ord("\n"))
+
+
 def _incidental_numbers(initials: np.ndarray, n_words: np.ndarray, least: float) -> np.ndarray:
     """The places of the numbers in lines whose other words have a share of at least `least`."""
     numbers = np.flatnonzero(initials <= ord("9"))
@@ -66,7 +79,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     eights, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=1), ends - starts
     front = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
     back = eights[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
-    hashes = _mix(front ^ _mix(back))
+    hashes = mix(front ^ mix(back))
     for word in np.flatnonzero(lengths > _SHORT_WORD):
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
     return hashes >> 32
@@ -76,11 +89,4 @@ def _set_simhashes(hashes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     lines = np.arange(len(n_words) + 1, dtype=np.uint64) << 32
     pairs = np.sort(lines[:-1].repeat(n_words) | hashes)
     distinct = np.delete(pairs, np.flatnonzero(pairs[1:] == pairs[:-1]))
-    return majority_bits(_mix(distinct & 0xFFFFFFFF), distinct.searchsorted(lines))
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: every bit of the result depends on every bit of the value."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
+    return majority_bits(mix(distinct & 0xFFFFFFFF), distinct.searchsorted(lines))

@@ -1,17 +1,19 @@
-"""Links between similar lines: a pigeonhole join on their SimHashes, verified by edit distance.
+"""Links between similar lines: joins on SimHashes and MinHash bands, verified by edit distance.
 
 Cut a fingerprint into k + m blocks. Two that differ in at most k bits agree in m blocks at least,
 so they meet in a bucket of one of the tables that are keyed by m blocks (Manku, Jain and Das
 Sarma, 2007). m grows with the corpus, to keep buckets small; the pairs found are always the same.
+A few edits often move a SimHash by more than k bits, so lines that share a band are checked too,
+however far apart their SimHashes are.
 
 Fingerprints alone show which lines of a bucket have a close partner, and only these suspects need
 their text. Many suspects are cut into slices, which are first searched by themselves. That connects
 the bulk of a large group. Only lines outside a bucket's largest group then visit its other slices.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain, combinations, count, pairwise
 
 import numpy as np
@@ -23,6 +25,8 @@ from wattloom.llm.batches import byte_strings, runs
 from wattloom.llm.components import LINKS, connected_components, spanning_links
 from wattloom.llm.edit_distance import are_similar
 from wattloom.llm.groups import join_groups
+from wattloom.llm.line_bands import WordScan, band_buckets
+from wattloom.llm.minhash import Banding
 from wattloom.llm.simhash import distances
 from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
@@ -34,27 +38,33 @@ _ROWS_PER_STEP = 64
 # The average bucket, and the largest whose fingerprints one task compares, in slices of text.
 _USUAL_BUCKET = 2
 _LARGEST_SCREENED = 32
+_BINS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two lines are alike, and how many lines' texts a task holds at a time."""
+    """When two lines are alike, how surely they are found, and how many texts a task holds.
+
+    `min_similarity` alone says what is alike. Alike lines are always compared if their SimHashes
+    are within `max_distance`, and the least alike ones still with a chance of `min_recall`.
+    """
 
     max_distance: int = 5
     min_similarity: float = 0.8
     slice_lines: int = 1024
+    min_recall: float = 0.9
 
 
-def similar_line_groups(
-    lines: DataFrame, fetch_texts: Callable[[DataFrame], DataFrame], likeness: Likeness
-) -> DataFrame:
+def similar_line_groups(lines: DataFrame, scan_words: WordScan, likeness: Likeness) -> DataFrame:
     """The connected components (`node`, `root`) of alike lines, named by `line_id`.
 
-    `lines` is a stored table of distinct lines with `line_id`, `simhash` and `n_bytes`. The join
-    moves no text: `fetch_texts` is asked for the `words` of the few line ids that need checking.
+    `lines` is a stored table of distinct lines with `line_id`, `simhash` and `n_bytes`. The joins
+    move no text: only the `words` of the lines that need checking are stored and shuffled.
     """
-    suspects = materialize(_suspects(lines, likeness), "suspect-lines")
-    texts = fetch_texts(suspects.select("line_id").distinct())
+    candidates = _suspects(lines, likeness).unionByName(_band_suspects(lines, scan_words, likeness))
+    suspects = materialize(candidates, "suspect-lines")
+    wanted = suspects.select("line_id").distinct()
+    texts = materialize(scan_words(wanted, iter, "line_id long, words binary"), "line-texts")
 
     def verified(rows: DataFrame) -> DataFrame:
         ordered = _by_slice(rows.join(texts.hint("merge"), "line_id"), "visits")
@@ -88,13 +98,23 @@ def _suspects(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """Each line in each bucket where it has a close fingerprint, or that is too large to tell."""
     masks = block_masks(likeness.max_distance, lines.count(), _USUAL_BUCKET * likeness.slice_lines)
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
-    weight = (1 + F.col("n_bytes") / _BYTES_PER_WEIGHT).cast("int").alias("weight")
     buckets = F.posexplode(F.array(keys)).alias("table", "bucket")
-    placed = lines.select(buckets, "line_id", "simhash", weight)
+    placed = lines.select(buckets, "line_id", "simhash", _weight())
     sliced = _sliced(placed, _LARGEST_SCREENED * likeness.slice_lines)
     return _by_slice(sliced).mapInArrow(partial(_screen, likeness.max_distance, masks), _SUSPECTS)
 
 
+def _band_suspects(lines: DataFrame, scan_words: WordScan, likeness: Likeness) -> DataFrame:
+    """The lines that share bands. All get one SimHash, so that no distance keeps them apart."""
+    banding = Banding.reaching(likeness.min_similarity, likeness.min_recall)
+    placed = band_buckets(lines, scan_words, banding).join(lines.hint("merge"), "line_id")
+    return placed.select("bucket", "line_id", F.lit(0).cast("long").alias("simhash"), _weight())
+
+
+def _weight() -> Column:
+    return (1 + F.col("n_bytes") / _BYTES_PER_WEIGHT).cast("int").alias("weight")
+
+
 def _sliced(rows: DataFrame, slice_weight: int) -> DataFrame:
     """Add each row's `slice`, one of the `n_slices` that its bucket needs."""
     n_slices = F.ceil(F.sum("weight") / slice_weight).cast("int").alias("n_slices")
@@ -188,6 +208,8 @@ class _Residents:
         self._ids, self._simhashes = rows["line_id"].to_numpy(), rows["simhash"].to_numpy()
         self._words, self._likeness = byte_strings(rows["words"]), likeness
         self._group = np.arange(len(rows))
+        self._lengths = np.array([words.count(b" ") + 1 for words in self._words], np.int64)
+        self._n_bins = 1 + _BINS_PER_WORD * int(self._lengths.sum()) // max(len(rows), 1)
 
     def link(self, place: int, simhash: np.int64, words: bytes) -> Iterator[int]:
         """One alike resident from each group that the slice's line at `place` is not yet in.
@@ -198,8 +220,25 @@ class _Residents:
         own = group[place] if place < len(group) else place
         close = distances(np.array([simhash]), self._simhashes[:place])[0]
         pending = np.flatnonzero(close <= self._likeness.max_distance)
+        is_sifted = False
         while len(pending := pending[group[pending] != own]):
             other, pending = pending[-1], pending[:-1]
             if are_similar(split, self._words[other].split(), self._likeness.min_similarity):
                 group[group == group[other]] = own
                 yield self._ids[other]
+            elif len(pending) and not is_sifted:
+                pending, is_sifted = self._sharing_enough(split, pending), True
+
+    def _sharing_enough(self, split: list[bytes], places: np.ndarray) -> np.ndarray:
+        """Rule out residents with too few of a line's words. Bins can only overstate that count."""
+        shared = np.minimum(self._histograms[places], self._histogram(split)).sum(axis=1)
+        longer = np.maximum(self._lengths[places], len(split))
+        return places[shared / longer >= self._likeness.min_similarity]
+
+    @cached_property
+    def _histograms(self) -> np.ndarray:
+        return np.array([self._histogram(words.split()) for words in self._words])
+
+    def _histogram(self, split: list[bytes]) -> np.ndarray:
+        bins = np.fromiter(map(hash, split), np.int64) % self._n_bins
+        return np.bincount(bins, minlength=self._n_bins).astype(np.int32)
