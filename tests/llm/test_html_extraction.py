@@ -79,6 +79,18 @@ def test_each_host_gets_its_own_wrapper(without_broadcast):
     assert bag(result) == {(*row, len(row[2])): n for row, n in expected.items()}
 
 
+def test_rare_layouts_of_a_large_host_lose_their_template_too(spark):
+    layouts = ["boxes"] * 400 + ["bare"] * 4 + ["table"] * 3
+    rows = [(n, f"//one.example/{n}", page(layout, n)) for n, layout in enumerate(layouts, 1)]
+    result = bag(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert result == Counter((n, "\n".join(article(n))) for n, _, _ in rows)
+
+
+def test_one_odd_page_among_many_does_not_widen_the_content_slot():
+    site = [page("numbered classes", n) for n in range(1, 100)]
+    assert extract(*site, page("numbered classes", 100) + "<p>stray") == "\n".join(article(1))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_three_pages_reveal_a_template_that_one_cannot(layout):
     assert extract(page(layout, 1)) != "\n".join(article(1))

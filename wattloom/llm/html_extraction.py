@@ -1,31 +1,39 @@
-"""The main text of web pages, by a wrapper induced for each host."""
+"""The main text of web pages, by a wrapper induced for each layout of each host."""
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from wattloom.llm import dom
-from wattloom.llm.batches import text_ranges
+from wattloom.llm import dom, wrappers
+from wattloom.llm.batches import frugally, text_ranges
 from wattloom.llm.documents import for_text_tasks, valid_text
 from wattloom.llm.groups import join_groups
-from wattloom.llm.wrappers import Pattern, induce, main_text
+from wattloom.llm.wrappers import Pattern
 from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_OVERSAMPLING = 4
-_THINNED_HOSTS = 100_000
-
-
-def extract_main_text(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
+_GROUP = ["host", "layout"]
+# The layout of the group that holds all pages of a host. True layouts are not negative.
+_ANY_LAYOUT = -1
+_PAGES_PER_LAYOUT = 3
+_TREES_PER_MERGE = 128
+_VOTE = pa.struct(dict.fromkeys(wrappers.Vote._fields, pa.int64()))
+_SUMMARY = pa.struct(
+    {"digest": pa.int64(), "layout": pa.int64(), "votes": pa.list_(_VOTE), "tree": pa.string()}
+)
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each page's `page_id`, `url`, main `text` and its `n_chars`, from its whole `html`.
 
     The text is the article's blocks in page order, one per line, without the host's template and
-    without menus, adverts, forms and comments. A host's wrapper is induced from up to
-    `sample_pages` of its pages and applied to all of them.
+    without menus, adverts, forms and comments. Every distinct page takes part in the wrapper of its
+    host and in that of its layout there. A layout of one or two pages is read by the host's.
 
     Null or empty HTML gives an empty text. Broken markup is repaired as browsers do, and pages of
     any length and depth are read whole. Pages without a URL count as one host. Repeated rows stay
@@ -37,52 +45,131 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
         valid_text("html").alias("html"),
         F.lower(F.regexp_extract(valid_text("url"), _HOST, 1)).alias("host"),
     )
-    wrappers = induce_wrappers(hosted, sample_pages)
+    induced = induce_wrappers(hosted)
+    of_hosts = induced.where(F.col("layout") == _ANY_LAYOUT).drop("layout")
+    of_layouts = induced.where(F.col("layout") != _ANY_LAYOUT).withColumnRenamed("wrapper", "own")
+
+    @F.arrow_udf("long")
+    def layout(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(map(wrappers.layout_of, some), pa.int64()) for some in _parsed(batches))
 
     @F.arrow_udf("string")
-    def extracted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def extracted(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return _extract(batches)
 
+    joined = join_groups(hosted, of_hosts, ["host"], "n_rows", "page_id").drop("n_rows")
+    if of_layouts.isEmpty():
+        joined = joined.withColumn("own", F.lit(None).cast("string"))
+    else:
+        laid_out = joined.withColumn("layout", layout.asNondeterministic()("html"))
+        joined = join_groups(laid_out, of_layouts, _GROUP, "n_rows", "page_id", "left")
+    texts = joined.select("page_id", "url", extracted("own", "wrapper", "html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def induce_wrappers(hosted: DataFrame) -> DataFrame:
+    """A stored table of each group's `host` and `layout`, its `n_rows` and its `wrapper` as JSON.
+
+    Only summaries of the pages are shuffled. Their texts are counted before the shuffle and their
+    trees are merged in levels, so no task holds all of a large host.
+    """
+    distinct = materialize(_distinct_summaries(hosted), "page-summaries")
+    groups = materialize(_groups(distinct), "page-groups")
+    in_both = distinct.drop("n_rows").withColumn("layout", _both_layouts())
+    voters = join_groups(in_both.drop("tree"), groups, _GROUP, "n_pages", "digest")
+    groups = materialize(groups.join(_constants(voters), _GROUP, "left"), "templates")
+    trees = join_groups(in_both.drop("votes"), groups, _GROUP, "n_pages", "digest")
+    trees = trees.withColumnsRenamed({"digest": "part", "n_pages": "n_parts"})
+    largest, n_levels = groups.agg(F.max("n_pages")).first()[0] or 0, 1
+    while _TREES_PER_MERGE**n_levels < largest:
+        n_levels += 1
+    for level in range(n_levels):
+        trees = _merge_level(trees, is_first=level == 0, is_last=level == n_levels - 1)
+    return materialize(trees.select(*_GROUP, "n_rows", F.col("tree").alias("wrapper")), "wrappers")
+
+
+def _distinct_summaries(hosted: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_SUMMARY))
+    def summary(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in _parsed(batches):
+            found = map(wrappers.summarise, some)
+            yield pa.array([(*head, outline.to_json()) for *head, outline in found], _SUMMARY)
+
     return (
-        join_groups(hosted, wrappers, ["host"], "n_pages", "page_id")
-        .select("page_id", "url", extracted("wrapper", "html").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("long"))
+        hosted.select("host", summary.asNondeterministic()("html").alias("page"))
+        .groupBy("host", "page.digest")
+        .agg(F.min("page").alias("page"), F.count("*").alias("n_rows"))
+        .select("host", "n_rows", "page.*")
     )
 
 
-def induce_wrappers(hosted: DataFrame, sample_pages: int) -> DataFrame:
-    """A stored table of each `host`, its `n_pages` and its `wrapper` as JSON.
+def _both_layouts() -> Column:
+    return F.explode(F.array("layout", F.lit(_ANY_LAYOUT)))
 
-    The sample is the pages with the smallest hashes. The largest hosts are thinned to a few times
-    that many in the scan, so that no host brings more than a handful of pages to the shuffle.
-    """
-    sizes = materialize(hosted.groupBy("host").agg(F.count("*").alias("n_pages")), "hosts")
-    largest = sizes.orderBy(F.desc("n_pages"), "host").limit(_THINNED_HOSTS)
-    draw = F.xxhash64("page_id", "url", F.octet_length("html")) / 2.0**64 + 0.5
-    by_draw = Window.partitionBy("host").orderBy("draw", "html")
-    sampled = (
-        hosted.select("host", "html", draw.alias("draw"))
-        .join(F.broadcast(largest), "host", "left")
-        .where(F.col("draw") * F.coalesce("n_pages", F.lit(1)) <= _OVERSAMPLING * sample_pages)
-        .repartition(task_count(hosted.sparkSession), "host")
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= sample_pages)
+
+def _groups(distinct: DataFrame) -> DataFrame:
+    """Every host, and those layouts that have enough pages and are not all of their host."""
+    sizes = (
+        distinct.select("host", _both_layouts().alias("layout"), "n_rows")
+        .groupBy(_GROUP)
+        .agg(F.count("*").alias("n_pages"), F.sum("n_rows").alias("n_rows"))
+    )
+    hosts = sizes.where(F.col("layout") == _ANY_LAYOUT)
+    layouts = sizes.where(F.col("n_pages") >= _PAGES_PER_LAYOUT)
+    return hosts.unionByName(layouts.join(hosts, ["host", "n_pages"], "left_anti"))
+
+
+def _constants(voters: DataFrame) -> DataFrame:
+    """The keys of each group's template texts, by the rule of `wrappers.Vote`."""
+    counts = (
+        voters.select(*_GROUP, F.explode("votes").alias("vote"))
+        .groupBy(*_GROUP, "vote.key")
+        .agg(F.min("vote").alias("vote"), F.count("*").alias("n"))
+        .select(*_GROUP, "vote.*", "n")
     )
-    wrappers = sampled.groupBy("host").applyInArrow(_induce, "host string, wrapper string")
-    return materialize(sizes.join(wrappers, "host", "left"), "wrappers")
+    recurring = materialize(counts.where("n >= least"), "recurring-texts")
+    anchors = recurring.where("key = anchor").selectExpr(*_GROUP, "anchor", "n AS n_anchors")
+    return (
+        join_groups(recurring, anchors, [*_GROUP, "anchor"], "n_anchors", "key")
+        .where("key != anchor")
+        .where(F.col("n") >= wrappers.CONSTANT_SHARE * F.col("n_anchors"))
+        .groupBy(_GROUP)
+        .agg(F.collect_list("key").alias("constants"))
+    )
+
 
+def _merge_level(trees: DataFrame, is_first: bool, is_last: bool) -> DataFrame:
+    """Merge each group's trees into fewer, in an order that depends on the pages alone."""
 
-def _induce(sample: pa.Table) -> pa.Table:
-    wrapper = induce(map(dom.parse, sample.sort_by("place")["html"].to_pylist()))
-    return pa.table({"host": sample["host"][:1], "wrapper": [wrapper.to_json()]})
+    def merged(rows: pa.Table) -> pa.Table:
+        constants = frozenset(rows["constants"][0].as_py() or ())
+        parts = (Pattern.from_json(tree.as_py()) for tree in rows.sort_by("place")["tree"])
+        if is_first:
+            parts = (wrappers.keep_constants(outline, constants) for outline in parts)
+        tree = wrappers.merge(parts)
+        if is_last:
+            tree = wrappers.as_wrapper(tree, constants)
+        return rows[:1].drop_columns("tree").append_column("tree", [[tree.to_json()]])
 
+    n_parts = F.ceil(F.col("n_parts") / _TREES_PER_MERGE)
+    dealt = trees.withColumns(
+        {"place": F.col("part"), "part": F.pmod("part", n_parts), "n_parts": n_parts}
+    ).repartition(task_count(trees.sparkSession), *_GROUP, "part")
+    return dealt.groupBy(*_GROUP, "part").applyInArrow(merged, dealt.schema)
 
-def _extract(batches: Iterable[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    @lru_cache(maxsize=256)
-    def read(wrapper: str | None) -> Pattern:
-        return Pattern.from_json(wrapper) if wrapper else Pattern("body")
 
-    for wrappers, pages in batches:
+def _parsed(batches: Iterable[pa.Array]) -> Iterator[Iterator[dom.Node]]:
+    for pages in frugally(batches):
         for start, end in text_ranges(pages):
-            rows = zip(wrappers[start:end].to_pylist(), pages[start:end].to_pylist(), strict=True)
-            yield pa.array([main_text(read(wrapper), dom.parse(page)) for wrapper, page in rows])
+            yield map(dom.parse, pages[start:end].to_pylist())
+
+
+def _extract(batches: Iterable[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    read = lru_cache(maxsize=256)(Pattern.from_json)
+
+    def text(of_layout: str | None, of_host: str, page: str) -> str:
+        return wrappers.main_text(read(of_layout or of_host), dom.parse(page), read(of_host).texts)
+
+    for columns in batches:
+        for start, end in text_ranges(columns[-1]):
+            yield pa.array(map(text, *(column[start:end].to_pylist() for column in columns)))

@@ -1,71 +1,113 @@
 """Wrappers: what the pages of one site have in common, found by aligning their trees.
 
-Pages are merged into one tree by simple tree matching (Yang, 1991). A text that recurs at the same
-node is template. Every other text node is a slot, and the smallest branch that holds most of the
-slots' prose is the site's content.
+A text that recurs at the same path of labels is template. Every other text is a slot. The pages'
+outlines are merged into one tree by simple tree matching (Yang, 1991), and the smallest branch that
+holds most of the slots' prose is the site's content. Both steps add up over parts of a site, so
+any number of pages can take part.
 """
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import xxhash
 
 from wattloom.llm.dom import PROSE_TAGS, TEXT, Node
 
 _EQUAL_TEXT_BONUS = 2
 # Templates sit at the ends of long lists of children, so only so many at each end are aligned.
 _ALIGNED_AT_EACH_END = 32
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 _CONTENT_SHARE = 0.6
 _HEADLINE_WEIGHT = 4
 _SLOTS_KEPT_PER_LABEL = 3
 _MENU_LINK_SHARE = 0.8
 _SIGNATURE_CHARS = 60
 _SUBHEADINGS = ("h2", "h3", "h4")
+# What fewer than one in so many pages do is a quirk of theirs, and does not shape the content slot.
+_QUIRK_ODDS = 32
+_QUIRKS = "#quirks"
 
 Alignment = tuple[tuple[int, int, tuple], ...]
 
 
+class Vote(NamedTuple):
+    """A page has `key`: a text at a path, or a named part, which is its own `anchor`.
+
+    The text is template if `least` pages have it, and most of those that have the anchor. Where
+    pages disagree on the anchor, the smallest vote counts, which names the outermost one.
+    """
+
+    key: int
+    depth: int
+    anchor: int
+    least: int
+
+
 @dataclass(slots=True, eq=False)
 class Pattern:
-    """A node of the merged tree: how many pages have it, and which texts they have there."""
+    """A node of the merged tree: how many pages have it, its constant texts and varying prose."""
 
     label: str
     children: list["Pattern"] = field(default_factory=list)
-    texts: dict[str, int] = field(default_factory=dict)
-    is_content: bool = False
-    sources: list[Node] = field(default_factory=list)
+    texts: frozenset[int] = frozenset()
+    full_name: str = ""
     prose: int = 0
-    has_headline: bool = False
+    n_signed: int = 0
+    n_pages: int = 1
+    is_content: bool = False
+    source: Node | None = None
 
     @property
     def tag(self) -> str:
         """The label without its class."""
         return self.label.partition(".")[0]
 
+    @property
+    def has_headline(self) -> bool:
+        """Whether any varying prose lies in a headline, or in a part marked as the article."""
+        return self.prose > 0 and (
+            self.tag in ("h1", "article", "main") or any(c.has_headline for c in self.children)
+        )
+
     def to_json(self) -> str:
-        """The wrapper as nested `[label, constant texts, is content, children]`."""
-        return json.dumps(self, default=lambda p: [p.label, [*p.texts], p.is_content, p.children])
+        """The tree as nested lists of its fields. A wrapper's root lists all constant texts."""
+
+        def fields(p: Pattern) -> list:
+            counts = p.prose, p.n_signed, p.n_pages
+            return [p.label, p.children, sorted(p.texts), p.full_name, *counts, p.is_content]
+
+        return json.dumps(self, default=fields, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Pattern":
-        """The wrapper that `to_json` wrote."""
+        """The tree that `to_json` wrote."""
 
-        def build(label: str, constants: list[str], is_content: bool, children: list) -> Pattern:
-            built = [build(*child) for child in children]
-            return cls(label, built, dict.fromkeys(constants, 1), is_content)
+        def build(label: str, children: list, texts: list[int], *others) -> Pattern:
+            return cls(label, [build(*child) for child in children], frozenset(texts), *others)
 
         return build(*json.loads(text))
 
 
-def align(pattern: Pattern, node: Node) -> tuple[int, Alignment]:
+class Summary(NamedTuple):
+    """A page without its words. Copies of one article have the same `digest`."""
+
+    digest: int
+    layout: int
+    votes: list[Vote]
+    outline: Pattern
+
+
+def align(pattern: Pattern, node: Pattern) -> tuple[int, Alignment]:
     """Simple tree matching: the best matching that keeps order and ancestry, with its score.
 
     The roots have equal labels. Each matched node scores 1, and a little more for a known text.
     The alignment lists `(pattern child, page child, their alignment)`.
     """
-    if node.text:
-        return 1 + _EQUAL_TEXT_BONUS * (node.text in pattern.texts), ()
+    if not node.children:
+        return 1 + _EQUAL_TEXT_BONUS * bool(node.texts & pattern.texts), ()
     columns = _ends(node.children)
     above = [(1, ())] * (len(columns) + 1)
     for i, left in _ends(pattern.children):
@@ -81,35 +123,85 @@ def align(pattern: Pattern, node: Node) -> tuple[int, Alignment]:
     return above[-1]
 
 
+def summarise(page: Node) -> Summary:
+    """All that a page contributes to its wrapper."""
+    layout, votes = layout_of(page), {}
+    for vote in _votes(page, 0, 0, Vote(0, 0, 0, 2)):
+        votes[vote.key] = min(vote, votes.get(vote.key, vote))
+    digest = _hash("\n".join(sorted({block.text for block in _blocks(page)})))
+    return Summary(digest, layout, [*votes.values()], _outline(page))
+
+
+def layout_of(page: Node) -> int:
+    """A hash of the boxes that frame a page's text, whatever their texts and repetitions."""
+
+    def frame(box: Node) -> str:
+        inner = (c for c in box.children if c.children and c.tag not in PROSE_TAGS)
+        return ",".join(dict.fromkeys(shape(c) for c in inner if not c.is_furniture))
+
+    def shape(box: Node) -> str:
+        holds_text = box.tag == "article" or any(child.tag == "p" for child in box.children)
+        return box.label if holds_text else f"{box.label}({frame(box)})"
+
+    return _hash(frame(_without_false_furniture(page)))
+
+
+def keep_constants(outline: Pattern, constants: Container[int]) -> Pattern:
+    """Reduce one page's outline to its constant texts and the amount of prose that varies."""
+    _keep_constants(outline, constants)
+    return outline
+
+
+def merge(trees: Iterable[Pattern]) -> Pattern:
+    """Align and add up reduced outlines, or trees merged earlier. The given trees are used up."""
+    merged = Pattern("body", n_pages=0)
+    for tree in trees:
+        _merge(merged, tree, align(merged, tree)[1])
+    _pool_quirks(merged, merged.n_pages / _QUIRK_ODDS)
+    return merged
+
+
+def as_wrapper(merged: Pattern, constants: Iterable[int]) -> Pattern:
+    """The wrapper that the merged tree of all pages gives."""
+    _content_of(merged).is_content = merged.n_pages > 1
+    _prune(merged)
+    merged.texts = frozenset(constants)
+    return merged
+
+
 def induce(pages: Iterable[Node]) -> Pattern:
-    """The wrapper of some pages of one site. Copies of one article count as one page."""
-    wrapper, seen = Pattern("body"), set()
-    for page in map(_without_false_furniture, pages):
-        if (blocks := frozenset(block.text for block in _blocks(page))) not in seen:
-            seen.add(blocks)
-            _merge(wrapper, page, align(wrapper, page)[1])
-    _keep_constants(wrapper, least=2)
-    _content_of(wrapper).is_content = len(seen) > 1
-    _prune(wrapper)
-    return wrapper
-
-
-def main_text(wrapper: Pattern, page: Node) -> str:
+    """The wrapper of pages that fit in memory. Copies of one article count as one page."""
+    distinct, ballots = {s.digest: s for s in map(summarise, pages)}.values(), defaultdict(list)
+    for summary in distinct:
+        for vote in summary.votes:
+            ballots[vote.key].append(vote)
+    constants = {
+        key
+        for key, _, anchor, least in map(min, ballots.values())
+        if key != anchor and len(ballots[key]) >= max(least, CONSTANT_SHARE * len(ballots[anchor]))
+    }
+    return as_wrapper(merge(keep_constants(s.outline, constants) for s in distinct), constants)
+
+
+def main_text(wrapper: Pattern, page: Node, site_wide: Container[int] = ()) -> str:
     """The headline and the blocks in the wrapper's content slot, without template and furniture.
 
-    A page that lacks that slot, because it is alone on its site or has another layout, gets its
-    slot by the same rule from its own tree.
+    The constant texts in `site_wide` are template as well. A page that lacks the slot, because it
+    is alone on its site or has another layout, gets its slot by the same rule from its own tree.
     """
-    content = _apply(wrapper, _without_false_furniture(page), align(wrapper, page)[1])
+    outline = _outline(_without_false_furniture(page))
+    keep_constants(outline, set(_mark_template(outline, wrapper.texts, site_wide)))
+    content = _find_content(wrapper, outline, align(wrapper, outline)[1])
     if content is None or not any(_blocks(content)):
-        alone = Pattern("body")
-        _merge(alone, page, ())
-        _keep_constants(alone, least=2)
-        content = _content_of(alone).sources[0]
+        content = _content_of(outline).source
     blocks = [*_headline_before(content, page), *_blocks(content, skip_menus=True)]
     return "\n".join(block.text for block in blocks)
 
 
+def _hash(text: str, path: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), path) >> 1
+
+
 def _ends(children: list) -> list[tuple]:
     numbered = list(enumerate(children))
     del numbered[_ALIGNED_AT_EACH_END:-_ALIGNED_AT_EACH_END]
@@ -146,42 +238,97 @@ def _without_false_furniture(page: Node) -> Node:
     return page
 
 
-def _merge(pattern: Pattern, node: Node, alignment: Alignment) -> None:
-    """Add a page's branch. Its unmatched children become new nodes, in their places."""
-    pattern.sources.append(node)
+def _votes(node: Node, path: int, depth: int, above: Vote) -> Iterator[Vote]:
+    """The votes of a branch, whose texts are judged by the anchor of `above`.
+
+    A part with a class of its own may be optional, like a notice. Any other must be the same on
+    most pages that have its parent, since articles too can share a paragraph by chance.
+    """
+    if not depth or "." in node.label:
+        yield Vote(path, depth, path, 2)
+    labels = Counter(child.label for child in node.children) if len(node.children) > 1 else {}
+    for child in node.children:
+        if child.is_furniture:
+            continue
+        below = _hash(child.label, path)
+        if child.text:
+            yield Vote(_hash(child.text, below), *above[1:])
+        elif "." in child.label and labels.get(child.label, 1) == 1:
+            yield from _votes(child, below, depth + 1, Vote(below, depth + 1, below, 2))
+        else:
+            least = 3 if child.tag in PROSE_TAGS else above.least
+            yield from _votes(child, below, depth + 1, Vote(*above[:3], least))
+
+
+def _outline(node: Node, path: int = 0) -> Pattern:
+    """A page's branch as a tree of one page, in which all texts still count as varying."""
+    outline = Pattern(node.label, full_name=node.full_name, source=node)
+    if node.is_furniture:
+        return outline
     if node.text:
-        pattern.texts[node.text] = pattern.texts.get(node.text, 0) + 1
+        outline.texts = frozenset([_hash(node.text, path)])
+        outline.prose = len(node.text) - node.n_linked
+    else:
+        outline.children = [_outline(child, _hash(child.label, path)) for child in node.children]
+        outline.prose = sum(child.prose for child in outline.children)
+        outline.n_signed = int(_is_signed(node))
+    return outline
+
+
+def _keep_constants(outline: Pattern, constants: Container[int]) -> bool:
+    """Tells whether the branch has a constant. Many like paragraphs add up in a few slots."""
+    if not outline.children:
+        if any(key in constants for key in outline.texts):
+            outline.prose = 0
+        else:
+            outline.texts = frozenset()
+        return bool(outline.texts)
+    needed = [_keep_constants(child, constants) for child in outline.children]
+    outline.prose = sum(child.prose for child in outline.children)
+    slots, kept = defaultdict(list), []
+    for child, is_needed in zip(outline.children, needed, strict=True):
+        if not is_needed and (child.tag in PROSE_TAGS or child.label == TEXT):
+            alike = slots[child.label, bool(child.prose)]
+            if len(alike) == _SLOTS_KEPT_PER_LABEL:
+                alike[-1].prose += child.prose
+                alike[-1].n_signed &= child.n_signed
+                continue
+            alike.append(child)
+        kept.append(child)
+    outline.children = kept
+    return any(needed)
+
+
+def _merge(pattern: Pattern, other: Pattern, alignment: Alignment) -> None:
+    """Add another tree's branch. Its unmatched children become new nodes, in their places."""
+    pattern.n_pages += other.n_pages
+    pattern.n_signed += other.n_signed
+    pattern.prose += other.prose
+    pattern.texts |= other.texts
     matched = {j: (i, inner) for i, j, inner in alignment}
     merged, done = [], 0
-    for j, child in enumerate(node.children):
-        i, inner = matched.get(j, (None, ()))
-        if i is None:
-            merged.append(Pattern(child.label))
-        else:
+    for j, child in enumerate(other.children):
+        if j in matched:
+            i, inner = matched[j]
             merged += pattern.children[done : i + 1]
             done = i + 1
-        _merge(merged[-1], child, inner)
+            _merge(merged[-1], child, inner)
+        else:
+            merged.append(child)
     pattern.children = merged + pattern.children[done:]
 
 
-def _keep_constants(pattern: Pattern, least: float) -> None:
-    """Keep the texts that `least` pages share, and measure the prose that varies.
+def _pool_quirks(pattern: Pattern, least: float) -> None:
+    """Put the prose of branches on fewer than `least` pages in one slot, which bounds the tree."""
+    usual = [c for c in pattern.children if c.n_pages >= least and c.label != _QUIRKS]
+    rest = sum(c.prose for c in pattern.children) - sum(c.prose for c in usual)
+    for child in usual:
+        _pool_quirks(child, least)
+    pattern.children = [*usual, Pattern(_QUIRKS, prose=rest)] if rest else usual
 
-    A part with a class of its own may be optional, like a notice. Any other must be the same on
-    most pages that have its parent, since articles too can share a paragraph by chance.
-    """
-    pattern.texts = {text: n for text, n in pattern.texts.items() if n >= least}
-    labels = Counter(child.label for child in pattern.children)
-    for child in pattern.children:
-        is_named = "." in child.label and labels[child.label] == 1
-        common = max(least, _CONSTANT_SHARE * len(pattern.sources), 2 + (child.tag in PROSE_TAGS))
-        _keep_constants(child, 2 if is_named else common)
-    usable = [node for node in pattern.sources if not node.is_furniture]
-    if usable:
-        own = sum(len(n.text) - n.n_linked for n in usable if n.text not in pattern.texts)
-        pattern.prose = own + sum(child.prose for child in pattern.children)
-        is_headline = pattern.tag in ("h1", "article", "main") and pattern.prose > 0
-        pattern.has_headline = is_headline or any(c.has_headline for c in pattern.children)
+
+def _nearly_all(n_pages: int, pattern: Pattern) -> bool:
+    return (pattern.n_pages - n_pages) * _QUIRK_ODDS < pattern.n_pages
 
 
 def _content_of(pattern: Pattern) -> Pattern:
@@ -225,7 +372,7 @@ def _is_thread(pattern: Pattern) -> bool:
         return _is_thread(records[0])
     if len(records) < 3 or len({record.label for record in records}) > 1:
         return False
-    return all(_is_signed(node) for record in records for node in record.sources)
+    return all(_nearly_all(record.n_signed, record) for record in records)
 
 
 def _is_signed(record: Node) -> bool:
@@ -239,10 +386,9 @@ def _is_signed(record: Node) -> bool:
 def _continues(other: Pattern, best: Pattern, parent: Pattern) -> bool:
     """Whether two boxes are sections of one text, rather than columns of the layout."""
     if best.tag != "section" and _is_whole_article(best):
-        name = best.sources[0].full_name
-        return bool(name) and other.tag == best.tag and other.sources[0].full_name == name
-    is_optional = len(other.sources) < len(parent.sources)
-    only_text = all(child.tag == TEXT for child in best.children)
+        return bool(best.full_name) and (other.tag, other.full_name) == (best.tag, best.full_name)
+    is_optional = not _nearly_all(other.n_pages, parent)
+    only_text = all(child.tag in (TEXT, _QUIRKS) for child in best.children)
     is_series = "." in best.label or best.tag == "section" or is_optional or only_text
     return other.label == best.label and is_series
 
@@ -253,7 +399,7 @@ def _prune(pattern: Pattern) -> bool:
     seen, kept = Counter(), []
     for child, is_needed in zip(pattern.children, needed, strict=True):
         seen[child.label] += 1
-        is_layout = child.tag not in PROSE_TAGS | {TEXT} and len(child.sources) > 1
+        is_layout = child.tag not in PROSE_TAGS | {TEXT} and child.n_pages > 1
         most = _ALIGNED_AT_EACH_END if is_layout else _SLOTS_KEPT_PER_LABEL
         if is_needed or seen[child.label] <= most:
             kept.append(child)
@@ -261,13 +407,22 @@ def _prune(pattern: Pattern) -> bool:
     return any(needed) or pattern.is_content or bool(pattern.texts)
 
 
-def _apply(pattern: Pattern, node: Node, alignment: Alignment) -> Node | None:
-    """Mark the page's template texts as furniture, and find its node in the content slot."""
-    node.is_furniture |= node.text in pattern.texts
-    found = [_apply(pattern.children[i], node.children[j], inner) for i, j, inner in alignment]
-    if node.is_furniture:
+def _mark_template(outline: Pattern, *constants: Container[int]) -> Iterator[int]:
+    """Make furniture of a page's template texts, and give their keys."""
+    for key in outline.texts:
+        if any(key in some for some in constants):
+            outline.source.is_furniture = True
+            yield key
+    for child in outline.children:
+        yield from _mark_template(child, *constants)
+
+
+def _find_content(pattern: Pattern, outline: Pattern, alignment: Alignment) -> Node | None:
+    """The page's node in the content slot."""
+    if outline.source.is_furniture:
         return None
-    return node if pattern.is_content else next(filter(None, found), None)
+    found = (_find_content(pattern.children[i], outline.children[j], a) for i, j, a in alignment)
+    return outline.source if pattern.is_content else next(filter(None, found), None)
 
 
 def _headline_before(content: Node, page: Node) -> list[Node]:
