@@ -144,6 +144,28 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert extract("<div>" * 5_000 + "deep", "<div>" * 5_000 + "other") == "deep"
 
 
+def test_a_notice_in_the_middle_of_a_long_article_is_template():
+    def blocks(seed):
+        return [prose(1_000 * seed + n, 8) for n in range(100 + 10 * seed)]
+
+    def markup(seed):
+        own = blocks(seed)
+        own.insert(50 + seed, "Tell your friends")
+        return "<article>" + "".join(f"<p>{block}</p>" for block in own)
+
+    assert extract(*map(markup, (1, 2, 3))) == "\n".join(blocks(1))
+
+
+@pytest.mark.parametrize("n_boxes", [1, 201])
+def test_children_in_the_middle_of_a_long_list_are_aligned(n_boxes):
+    def outline(n):
+        filler = "<div>text</div>" * (n // 2)
+        return wrappers.summarise(dom.parse(f"{filler}<main>text</main>{filler}")).outline
+
+    pairs = [(i, j) for i, j, _ in wrappers.align(outline(n_boxes), outline(301))[1]]
+    assert len(pairs) == n_boxes and (n_boxes // 2, 150) in pairs
+
+
 FRAGMENTS = (
     "<p> </p> <div> </div> <h1> <li> <td> <nav> <article> <a <!-- --> <script> ' > & x y"
 ).split()

@@ -7,7 +7,8 @@ any number of pages can take part.
 """
 
 import json
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict, deque
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -17,12 +18,13 @@ import xxhash
 from wattloom.llm.dom import PROSE_TAGS, TEXT, Node
 
 _EQUAL_TEXT_BONUS = 2
-# Templates sit at the ends of long lists of children, so only so many at each end are aligned.
-_ALIGNED_AT_EACH_END = 32
+# Two lists of children that are both longer than this are matched by lookup, not by a table.
+_LONG_LIST = 64
 CONSTANT_SHARE = 0.8
 _CONTENT_SHARE = 0.6
 _HEADLINE_WEIGHT = 4
 _SLOTS_KEPT_PER_LABEL = 3
+_BOXES_KEPT_PER_LABEL = 32
 _MENU_LINK_SHARE = 0.8
 _SIGNATURE_CHARS = 60
 _SUBHEADINGS = ("h2", "h3", "h4")
@@ -108,16 +110,17 @@ def align(pattern: Pattern, node: Pattern) -> tuple[int, Alignment]:
     """
     if not node.children:
         return 1 + _EQUAL_TEXT_BONUS * bool(node.texts & pattern.texts), ()
-    columns = _ends(node.children)
-    above = [(1, ())] * (len(columns) + 1)
-    for i, left in _ends(pattern.children):
+    if min(len(pattern.children), len(node.children)) > _LONG_LIST:
+        return _align_by_lookup(pattern, node)
+    above = [(1, ())] * (len(node.children) + 1)
+    for i, left in enumerate(pattern.children):
         row = [above[0]]
-        for k, (j, right) in enumerate(columns):
+        for k, right in enumerate(node.children):
             best = row[k] if row[k][0] >= above[k + 1][0] else above[k + 1]
             if left.label == right.label:
                 score, inner = align(left, right)
                 if above[k][0] + score > best[0]:
-                    best = above[k][0] + score, (*above[k][1], (i, j, inner))
+                    best = above[k][0] + score, (*above[k][1], (i, k, inner))
             row.append(best)
         above = row
     return above[-1]
@@ -202,10 +205,38 @@ def _hash(text: str, path: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), path) >> 1
 
 
-def _ends(children: list) -> list[tuple]:
-    numbered = list(enumerate(children))
-    del numbered[_ALIGNED_AT_EACH_END:-_ALIGNED_AT_EACH_END]
-    return numbered
+def _align_by_lookup(pattern: Pattern, node: Pattern) -> tuple[int, Alignment]:
+    """Pair children by kind, and keep as many pairs as stay in order.
+
+    A kind that both lists have once is a landmark, after which the other kinds are counted anew.
+    """
+    left, right = (
+        [(child.label, bool(child.prose), child.has_headline) for child in tree.children]
+        for tree in (pattern, node)
+    )
+    n_left, n_right = Counter(left), Counter(right)
+
+    def after_landmarks(kinds: list[tuple]) -> Iterator[tuple]:
+        landmark = None
+        for kind in kinds:
+            landmark = kind if n_left[kind] == n_right[kind] == 1 else landmark
+            yield landmark, kind
+
+    places = defaultdict(deque)
+    for i, key in enumerate(after_landmarks(left)):
+        places[key].append(i)
+    # For each length, the chain `(i, j, rest)` of pairs that ends earliest in the pattern.
+    chains = [(-1, -1, None)]
+    for j, key in enumerate(after_landmarks(right)):
+        if free := places[key]:
+            length = bisect_left(chains, (free[0],))
+            chains[length : length + 1] = [(free.popleft(), j, chains[length - 1])]
+    total, pairs, (i, j, rest) = 1, [], chains[-1]
+    while rest:
+        score, inner = align(pattern.children[i], node.children[j])
+        pairs.append((i, j, inner))
+        total, (i, j, rest) = total + score, rest
+    return total, tuple(reversed(pairs))
 
 
 def _blocks(node: Node, skip_menus: bool = False) -> Iterator[Node]:
@@ -400,7 +431,7 @@ def _prune(pattern: Pattern) -> bool:
     for child, is_needed in zip(pattern.children, needed, strict=True):
         seen[child.label] += 1
         is_layout = child.tag not in PROSE_TAGS | {TEXT} and child.n_pages > 1
-        most = _ALIGNED_AT_EACH_END if is_layout else _SLOTS_KEPT_PER_LABEL
+        most = _BOXES_KEPT_PER_LABEL if is_layout else _SLOTS_KEPT_PER_LABEL
         if is_needed or seen[child.label] <= most:
             kept.append(child)
     pattern.children = kept
