@@ -58,6 +58,21 @@ def test_numbers_are_written_in_their_shortest_plain_form(spark, values):
     assert applied(spark, text.format_number, values, pa.float64()) == [*map(expected, values)]
 
 
+def test_an_array_is_written_as_its_numbers_are_one_by_one(spark):
+    def joined(values):
+        return text.format_numbers(values, ",")
+
+    expected = {
+        "1.5,,870.0": [1.5, None, 870.0],
+        "1.0,0.0": [1.0, -0.0],
+        "1.0,,": [1.0, math.nan, math.inf],
+        "10000000.0": [1e7],
+        "0.000999": [9.99e-4],
+        ",": [None, None],
+    }
+    assert applied(spark, joined, [*expected.values()], pa.list_(pa.float64())) == [*expected]
+
+
 @few_examples
 @given(st.lists(st.datetimes(datetime(1000, 1, 1)), min_size=100, max_size=100))
 def test_times_are_written_with_a_fraction_only_if_there_is_one(spark, times):

@@ -42,9 +42,11 @@ def write_building_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     readings, folder = data.tagged("meter_readings"), new_folder(spark, "building-tables")
     lines = read_text_lines(spark, storage.write_building_tables(readings, data.layouts(), folder))
-    return lines.groupBy(F.col("file_id").alias("building_id")).agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("header"),
-        F.count_if(F.col("line_no") > 1).alias("n_rows"),
+    # Spark sorts its input to find the greatest text, so the lines are counted first.
+    header = F.when(F.col("line_no") == 1, F.col("line_text")).alias("header")
+    counted = lines.groupBy("file_id", header).agg(F.count_if(F.col("line_no") > 1).alias("n_rows"))
+    return counted.groupBy(F.col("file_id").alias("building_id")).agg(
+        F.max("header").alias("header"), F.sum("n_rows").alias("n_rows")
     )
 
 
