@@ -4,7 +4,8 @@ import gzip
 
 import pytest
 
-from wattloom.sources.line_files import write_text_lines
+from tests.builders import rows_of
+from wattloom.sources.line_files import read_text_lines, write_text_lines
 
 
 def test_a_text_file_costs_one_file_on_a_mounted_file_system(spark, tmp_path):
@@ -25,3 +26,13 @@ def test_long_files_keep_their_order_across_batches_and_parts(spark, tmp_path):
     write_text_lines(lines, str(tmp_path / "out"), ["file_id", "id"], "none")
     text = "".join(path.read_text() for path in sorted(tmp_path.glob("out/file_id=1/part-*")))
     assert text == "".join(f"{n}\n" for n in range(1, 100_000, 2))
+
+
+def test_small_files_are_read_hundreds_to_a_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    for file_id in range(400):
+        (tmp_path / f"{file_id}.csv").write_text(f"line of {file_id}\n")
+    lines = read_text_lines(session, str(tmp_path))
+    assert len([path for path in lines.inputFiles() if "text-lines" in path]) == 1
+    assert rows_of(lines) == [(file_id, 1, f"line of {file_id}") for file_id in range(400)]
