@@ -11,6 +11,8 @@ from wattloom.operators import wide
 from wattloom.operators.history import READING_KEY
 from wattloom.operators.loads import slot_loads
 from wattloom.operators.reshape import meter_rows
+from wattloom.operators.skew import TASK_BYTES, bounded_tasks
+from wattloom.sources.workspace import materialize
 
 
 def validate_exports(exports: DataFrame) -> DataFrame:
@@ -206,6 +208,7 @@ def reconcile(history: DataFrame, topic_readings: DataFrame) -> DataFrame:
     """Per building and UTC date: readings on one side only, and those on both by agreement.
 
     Two sides agree on a reading if they hold the same set of finite main-meter values for it.
+    Nearly every row is a group of its own, so the counts are computed in small tasks and stored.
     """
     in_history, in_topic = 1, 2
     on_both = in_history | in_topic
@@ -219,9 +222,11 @@ def reconcile(history: DataFrame, topic_readings: DataFrame) -> DataFrame:
         F.bit_or(sides).alias("sides"),
         F.bool_and(F.isnull("gen") | (sides == on_both)).alias("agree"),
     )
-    return per_reading.groupBy("building_id", utc_date("reading_ts").alias("reading_date")).agg(
+    days = per_reading.groupBy("building_id", utc_date("reading_ts").alias("reading_date")).agg(
         F.count_if(sides == in_history).alias("n_history_only"),
         F.count_if(sides == in_topic).alias("n_topic_only"),
         F.count_if((sides == on_both) & F.col("agree")).alias("n_equal"),
         F.count_if((sides == on_both) & ~F.col("agree")).alias("n_different"),
     )
+    with bounded_tasks(days, TASK_BYTES):
+        return materialize(days, "reconciled-days")
