@@ -1,10 +1,12 @@
 """More input makes more tasks, so that none of them has to hold more."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from wattloom.analytics.quality import reconcile
+from wattloom.jobs import storage
 from wattloom.operators import skew
 
 N_ROWS = 40_000
@@ -28,6 +30,13 @@ def readings(session, n_partitions: int):
     )
 
 
+def test_a_write_by_building_sorts_pieces_of_buckets_and_not_input_splits(session, tmp_path):
+    history = storage.route_by_building(readings(session, 5), str(tmp_path))
+    written = list(tmp_path.rglob("*.parquet"))
+    assert len(written) == history.buckets
+    assert sum(pq.read_metadata(path).num_rows for path in written) == N_ROWS
+
+
 @pytest.fixture
 def in_small_splits(session, tmp_path, monkeypatch):
     """Stored readings that fail any task that reads more than half of them."""

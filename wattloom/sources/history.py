@@ -45,7 +45,6 @@ class BuildingHistory(Table):
             "int",
             lambda: self.bucket_of(F.col("building_id")),
             sort_by=("building_id", "reading_ts"),
-            gather=self.buckets > DEFAULT_BUCKETS,
         )
         if self._layout.endswith(_DATED):
             partitioning = replace(by_date("reading_ts"), inner=partitioning)
