@@ -51,3 +51,9 @@ def test_means_are_published_from_bounded_batches(spark, backlog):
     backlog.run_in_bounded_batches("means")
     means = rows_of(parse_means(published(spark, topic)), "window_start", "building_id", "gen_mean")
     assert means == backlog.in_every_window(7.0)
+
+
+def test_the_main_job_averages_bounded_batches(backlog):
+    averages = ingest.ingest_meter_stream(*backlog.arguments, HOURLY)
+    backlog.run_in_bounded_batches("means")
+    assert rows_of(averages.read().drop("window_date")) == backlog.in_every_window(7)
