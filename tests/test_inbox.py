@@ -5,7 +5,10 @@ import pytest
 from tests.builders import DAY, at, layout, rows_of, write_table
 from wattloom.operators.averages import HOURLY
 from wattloom.operators.messages import parse_means
+from wattloom.sources.catalog_files import read_layouts
+from wattloom.sources.history import BuildingHistory
 from wattloom.sources.topics import published
+from wattloom.sources.views import register_tables
 from wattloom.streaming import ingest
 from wattloom.streaming.job import TO_THE_END, StreamJob
 
@@ -57,3 +60,13 @@ def test_the_main_job_averages_bounded_batches(backlog):
     averages = ingest.ingest_meter_stream(*backlog.arguments, HOURLY)
     backlog.run_in_bounded_batches("means")
     assert rows_of(averages.read().drop("window_date")) == backlog.in_every_window(7)
+
+
+def test_analysts_see_the_rows_of_all_batches(spark, backlog):
+    job, _, catalog = backlog.arguments
+    averages = ingest.ingest_meter_stream(*backlog.arguments, HOURLY)
+    backlog.run_in_bounded_batches("means")
+    history = BuildingHistory(spark, job.path("history"))
+    register_tables(history, averages, read_layouts(spark, catalog), [0], "backlog_")
+    assert rows_of(spark.table("backlog_averages")) == backlog.in_every_window(7)
+    assert spark.table("backlog_building0").count() == len(CLOCKS)
