@@ -9,7 +9,7 @@ from wattloom.sources.catalog_files import read_layouts
 from wattloom.sources.history import BuildingHistory
 from wattloom.sources.topics import published
 from wattloom.sources.views import register_tables
-from wattloom.streaming import ingest
+from wattloom.streaming import ingest, monitors
 from wattloom.streaming.job import TO_THE_END, StreamJob
 
 FILE_ROWS = 10
@@ -70,3 +70,10 @@ def test_analysts_see_the_rows_of_all_batches(spark, backlog):
     register_tables(history, averages, read_layouts(spark, catalog), [0], "backlog_")
     assert rows_of(spark.table("backlog_averages")) == backlog.in_every_window(7)
     assert spark.table("backlog_building0").count() == len(CLOCKS)
+
+
+def test_alerts_are_raised_from_bounded_batches(spark, backlog):
+    limits = spark.range(len(backlog.buildings)).selectExpr("id AS building_id", "6d AS limit_wh")
+    alerts = monitors.overload_alerts(*backlog.arguments, limits, HOURLY)
+    backlog.run_in_bounded_batches("alerts")
+    assert rows_of(alerts.read()) == backlog.in_every_window(15, 7.0, 6.0)
