@@ -77,3 +77,11 @@ def test_alerts_are_raised_from_bounded_batches(spark, backlog):
     alerts = monitors.overload_alerts(*backlog.arguments, limits, HOURLY)
     backlog.run_in_bounded_batches("alerts")
     assert rows_of(alerts.read()) == backlog.in_every_window(15, 7.0, 6.0)
+
+
+def test_batches_stay_bounded_while_a_layout_grows(backlog, tmp_path):
+    added = [(1, 0, at("00:07"), "Sub_1")]
+    additions = write_table(tmp_path / "additions.parquet", "layout_additions", added)
+    averages = ingest.ingest_meter_stream(*backlog.arguments, HOURLY, additions=additions)
+    backlog.run_in_bounded_batches("means")
+    assert rows_of(averages.read().drop("window_date")) == backlog.in_every_window(7)
