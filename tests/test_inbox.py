@@ -85,3 +85,9 @@ def test_batches_stay_bounded_while_a_layout_grows(backlog, tmp_path):
     averages = ingest.ingest_meter_stream(*backlog.arguments, HOURLY, additions=additions)
     backlog.run_in_bounded_batches("means")
     assert rows_of(averages.read().drop("window_date")) == backlog.in_every_window(7)
+
+
+def test_messages_are_counted_in_bounded_batches(backlog):
+    counts = monitors.window_counts(*backlog.arguments, HOURLY)
+    backlog.run_in_bounded_batches("window_counts")
+    assert rows_of(counts.read()) == backlog.in_every_window(15, 15)
