@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from wattloom.analytics.quality import reconcile
-from wattloom.jobs import storage
+from wattloom.jobs import maintenance, storage
 from wattloom.operators import skew
+from wattloom.sources.history import dated_history
 
 N_ROWS = 40_000
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -59,3 +60,11 @@ def test_shuffles_widen_with_an_input_of_known_size_only(session, in_small_split
         assert int(session.conf.get(initial)) > 8
     with skew.bounded_tasks(session.createDataFrame(session.sparkContext.emptyRDD(), "id long")):
         assert session.conf.get(initial, None) is None
+
+
+def test_a_merge_sorts_small_splits(session, in_small_splits, tmp_path):
+    history = dated_history(session, str(tmp_path / "history"))
+    for _ in ("into a new table", "into a stored one"):
+        maintenance.merge_readings(history, in_small_splits)
+        assert history.read().count() == N_ROWS
+    assert session.conf.get(SPLIT_SETTING) == "1g"

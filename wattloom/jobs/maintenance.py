@@ -10,6 +10,7 @@ from wattloom.operators.catalog import missing_layouts
 from wattloom.operators.history import absent_from, latest_readings, one_per_reading
 from wattloom.operators.loads import daily_energy, slot_loads
 from wattloom.operators.messages import accepted, parse_readings, rejected, slimmed, valid_readings
+from wattloom.operators.skew import bounded_tasks
 from wattloom.sources.tables import Partitioning, Table
 from wattloom.sources.workspace import cached, materialize
 
@@ -31,7 +32,8 @@ def merge_readings(history: Table, readings: DataFrame) -> None:
 
 def merge_messages(history: Table, messages: DataFrame, layouts: DataFrame, rejects: Table) -> None:
     """Merge well-formed messages into a dated history and quarantine the others."""
-    parsed = materialize(slimmed(parse_readings(messages, layouts)), "parsed-messages")
+    with bounded_tasks(messages):
+        parsed = materialize(slimmed(parse_readings(messages, layouts)), "parsed-messages")
     merge_readings(history, accepted(parsed))
     quarantine_once(rejects, parsed)
 
@@ -58,7 +60,9 @@ def backfill_from_exports(history: Table, exports: DataFrame) -> None:
     """Fill holes in a history from export files. The newest file's last line wins."""
     has_a_value = F.expr("gen IS NOT NULL OR array_max(subs.wh) IS NOT NULL")
     candidates = wide.export_readings(exports).where(has_a_value)
-    append_missing(history, one_per_reading(candidates, F.desc("export_id"), F.desc("line_no")))
+    newest = one_per_reading(candidates, F.desc("export_id"), F.desc("line_no"))
+    with bounded_tasks(exports):
+        append_missing(history, newest)
 
 
 def compact_history(history: Table, source: DataFrame | None = None) -> None:
