@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -17,11 +18,12 @@ from tests.llm.corpus import (
     majority,
     prose,
 )
-from wattloom.llm.edit_distance import edit_distance
+from wattloom.llm.edit_distance import are_similar, edit_distance
 from wattloom.llm.line_dedup import dedup_lines, remove_repeated_lines
 from wattloom.llm.line_fingerprints import band_keys, fingerprint_lines
-from wattloom.llm.line_links import Likeness, block_masks
+from wattloom.llm.line_links import Likeness, block_masks, close_pairs
 from wattloom.llm.minhash import Banding
+from wattloom.llm.simhash import distances
 
 
 def plain_distance(left, right):
@@ -100,6 +102,39 @@ def test_edit_distance_equals_the_full_table(left, right):
     assert edit_distance(left, right) == plain_distance(left, right)
 
 
+@settings(deadline=None, max_examples=1_000)
+@given(st.text("abcd", min_size=1), st.text("abcd"), st.sampled_from([0, 0.3, 0.5, 0.8, 1]))
+def test_bounds_decide_likeness_as_the_full_table_does(left, right, least):
+    longer = max(len(left), len(right))
+    expected = (longer - plain_distance(left, right)) / longer >= least
+    assert are_similar(left, right, least) == expected
+
+
+def test_near_copies_and_strangers_need_no_distance_table(monkeypatch):
+    monkeypatch.delattr("wattloom.llm.edit_distance.edit_distance")
+    words = list(range(60))
+    assert are_similar(words, [-1, *words[:20], -2, *words[21:40], *words[41:]], 0.8)
+    assert not are_similar(words, list(range(30, 90)), 0.8)
+
+
+@pytest.mark.parametrize("family_size", [1, 3, 600])
+def test_a_buckets_close_pairs_are_those_of_all_pairs(family_size):
+    draw, shared = random.Random(0), 2**11 - 1
+    centres = [draw.getrandbits(64) | shared for _ in range(600 // family_size)]
+    flips = (draw.sample(range(11, 64), draw.randint(0, 5)) for _ in range(600))
+    values = [c ^ sum(1 << bit for bit in own) for c, own in zip(centres * family_size, flips)]
+    simhashes = np.array(values, np.uint64).view(np.int64)
+    found = {pair for some in close_pairs(simhashes, 5, shared) for pair in zip(*some)}
+    assert found == set(zip(*np.nonzero(np.triu(distances(simhashes, simhashes) <= 5, 1))))
+
+
+def test_band_keys_do_not_depend_on_the_other_lines():
+    lines = [prose(n, n).encode() for n in (1, 2, 7, 300, 70_000, 7, 40)] + [b"a a a a b"]
+    banding = Banding.reaching(0.8, 0.9)
+    alone = [band_keys([line], banding)[0].tolist() for line in lines]
+    assert band_keys(lines, banding).tolist() == alone
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*"aB7 ß.\n\r😀", "longword"])).map("".join), min_size=1))
 def test_lines_are_fingerprinted_as_if_one_at_a_time(texts):

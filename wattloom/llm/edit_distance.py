@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from itertools import compress, count
+from operator import eq, ne
 
 
 def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
@@ -11,8 +13,7 @@ def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
     of the distance table is two integers: the rows where it rises, and those where it falls.
     """
     for _ in ("from the front", "from the back"):
-        pairs = enumerate(zip(left, right, strict=False))
-        shared = next((place for place, (a, b) in pairs if a != b), min(len(left), len(right)))
+        shared = next(compress(count(), map(ne, left, right)), min(len(left), len(right)))
         left, right = left[shared:][::-1], right[shared:][::-1]
 
     rows_of = defaultdict(int)
@@ -30,8 +31,32 @@ def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
 
 
 def are_similar(left: Sequence[Hashable], right: Sequence[Hashable], least: float) -> bool:
-    """Whether the share of the longer sequence that needs no edit is at least `least`."""
-    shorter, longer = sorted([len(left), len(right)])
-    if not longer:
+    """Whether the share of the longer sequence that needs no edit is at least `least`.
+
+    Two bounds settle most pairs: no more edits are needed than any one alignment makes, and no
+    fewer than there are words that the shorter sequence lacks.
+    """
+    shorter, longer = sorted([left, right], key=len)
+    size = len(longer)
+    if not size or sum(map(eq, left, right)) / size >= least:
+        return True
+    if min(len(shorter), size - len(set(longer).difference(shorter))) / size < least:
+        return False
+    if (size - _greedy_edits(left, right)) / size >= least:
         return True
-    return shorter / longer >= least and (longer - edit_distance(left, right)) / longer >= least
+    return (size - edit_distance(left, right)) / size >= least
+
+
+def _greedy_edits(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
+    """The edits of an alignment that skips a word only where the next two then agree."""
+    i = j = n_edits = 0
+    n_left, n_right = len(left), len(right)
+    while i < n_left and j < n_right:
+        if left[i] != right[j]:
+            n_edits += 1
+            if left[i + 1 : i + 3] == right[j : j + 2]:
+                j -= 1
+            elif left[i : i + 2] == right[j + 1 : j + 3]:
+                i -= 1
+        i, j = i + 1, j + 1
+    return n_edits + n_left - i + n_right - j

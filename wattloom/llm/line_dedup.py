@@ -154,7 +154,7 @@ def _fetch(requests: Mailboxes, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         for part, content, text in _rows(batch["part"], batch["row_hash"], batch["text"]):
             if wanted := addresses.mail(part, content):
                 lines = normalise(text).split(b"\n")
-                found |= {line_id: b" ".join(lines[place].split()) for line_id, place in wanted}
+                found |= {line_id: lines[place] for line_id, place in wanted}
         if found:
             yield pa.record_batch({"line_id": list(found), "words": list(found.values())})
 

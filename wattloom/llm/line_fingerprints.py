@@ -78,9 +78,11 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """A 32-bit hash of each word. A short word is read as two 8-byte numbers."""
     eights, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=1), ends - starts
     front = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
-    back = eights[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
-    hashes = mix(front ^ mix(back))
-    for word in np.flatnonzero(lengths > _SHORT_WORD):
+    longer = np.flatnonzero(lengths > 8)
+    back = eights[starts[longer] + 8] & _LOW_BYTES.take(lengths[longer] - 8, mode="clip")
+    front[longer] ^= mix(back)
+    hashes = mix(front)
+    for word in longer[lengths[longer] > _SHORT_WORD]:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
     return hashes >> 32
 

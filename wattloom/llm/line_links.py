@@ -13,20 +13,21 @@ the bulk of a large group. Only lines outside a bucket's largest group then visi
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain, combinations, count, pairwise
+from functools import cache, cached_property, partial
+from itertools import chain, combinations, count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import byte_strings, runs
+from wattloom.llm.batches import bounds_of, byte_strings, frugally, runs
 from wattloom.llm.components import LINKS, connected_components, spanning_links
 from wattloom.llm.edit_distance import are_similar
 from wattloom.llm.groups import join_groups
 from wattloom.llm.line_bands import WordScan, band_buckets
-from wattloom.llm.minhash import Banding
+from wattloom.llm.minhash import Banding, mix
 from wattloom.llm.simhash import distances
 from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
@@ -35,6 +36,11 @@ _SUSPECTS = "bucket long, line_id long, simhash long, weight int"
 # A line weighs one more for so many bytes, which bounds the text of a slice as well as its rows.
 _BYTES_PER_WEIGHT = 4096
 _ROWS_PER_STEP = 64
+_MOST_LISTED_PAIRS = 1 << 20
+# Listing a pair costs about as much as comparing so many in a matrix.
+_LISTING_COST = 8
+# Up to so many lines, a slice is searched faster without arrays.
+_FEW_LINES = 8
 # The average bucket, and the largest whose fingerprints one task compares, in slices of text.
 _USUAL_BUCKET = 2
 _LARGEST_SCREENED = 32
@@ -64,7 +70,7 @@ def similar_line_groups(lines: DataFrame, scan_words: WordScan, likeness: Likene
     candidates = _suspects(lines, likeness).unionByName(_band_suspects(lines, scan_words, likeness))
     suspects = materialize(candidates, "suspect-lines")
     wanted = suspects.select("line_id").distinct()
-    texts = materialize(scan_words(wanted, iter, "line_id long, words binary"), "line-texts")
+    texts = materialize(scan_words(wanted, _spaced, "line_id long, words binary"), "line-texts")
 
     def verified(rows: DataFrame) -> DataFrame:
         ordered = _by_slice(rows.join(texts.hint("merge"), "line_id"), "visits")
@@ -111,6 +117,13 @@ def _band_suspects(lines: DataFrame, scan_words: WordScan, likeness: Likeness) -
     return placed.select("bucket", "line_id", F.lit(0).cast("long").alias("simhash"), _weight())
 
 
+def _spaced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same lines with one space between their words."""
+    for batch in batches:
+        words = [b" ".join(line.split()) for line in byte_strings(batch["words"])]
+        yield pa.record_batch({"line_id": batch["line_id"], "words": words})
+
+
 def _weight() -> Column:
     return (1 + F.col("n_bytes") / _BYTES_PER_WEIGHT).cast("int").alias("weight")
 
@@ -158,25 +171,106 @@ def _screen(
     max_distance: int, masks: list[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A close pair may meet in several tables, and makes suspects only in the first of them."""
-    for run in runs(batches, "key"):
+    for run in runs(frugally(batches), "key"):
         rows = pa.concat_batches(list(run))
         simhashes, suspect = rows["simhash"].to_numpy(), rows["n_slices"].to_numpy() > 1
-        earlier = np.array(masks[: rows["table"][0].as_py()], np.int64)[:, None]
-        for start in range(0, 0 if suspect.all() else len(rows), _ROWS_PER_STEP):
-            rest = simhashes[start:]
-            close = np.flatnonzero(distances(rest[:_ROWS_PER_STEP], rest) <= max_distance)
-            left, right = np.divmod(close, len(rest))
-            is_new = (left < right) & ((rest[left] ^ rest[right]) & earlier).all(axis=0)
-            suspect[start + left[is_new]] = suspect[start + right[is_new]] = True
+        table = rows["table"][0].as_py()
+        earlier = np.array(masks[:table], np.int64)[:, None]
+        pairs = () if suspect.all() else close_pairs(simhashes, max_distance, masks[table])
+        for left, right in pairs:
+            is_new = ((simhashes[left] ^ simhashes[right]) & earlier).all(axis=0)
+            suspect[left[is_new]] = suspect[right[is_new]] = True
         if suspect.any():
             yield rows.select(["bucket", "line_id", "simhash", "weight"]).filter(suspect)
 
 
+def close_pairs(
+    simhashes: np.ndarray, max_distance: int, shared: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all close pairs among fingerprints that agree in the `shared` bits.
+
+    A close pair also agrees in one of `max_distance + 1` blocks of the other bits, and is given
+    once for each. Where that would rule out too few pairs, all are compared, a few rows at a time.
+    """
+    n, blocks = len(simhashes), _other_blocks(shared, max_distance + 1)
+    # A hash of a block's bits lies above each line's place, so that one sort groups the places.
+    keyed = mix(simhashes.view(np.uint64) & blocks) << 32 | np.arange(n, dtype=np.uint64)
+    keyed.sort()
+    is_last = np.ones(keyed.shape, bool)
+    is_last[:, :-1] = (keyed[:, 1:] ^ keyed[:, :-1]) >> 32 != 0
+    ends, following = np.flatnonzero(is_last) + 1, np.arange(1, keyed.size + 1)
+    n_later = ends.repeat(np.diff(ends, prepend=0)) - following
+    bounds = bounds_of(n_later)
+    if bounds[-1] <= min(n * n // 2 // _LISTING_COST, _MOST_LISTED_PAIRS):
+        places = (keyed.ravel() & 0xFFFFFFFF).view(np.int64)
+        ordered = simhashes.view(np.uint64)[places]
+        right = np.arange(bounds[-1]) + (following - bounds[:-1]).repeat(n_later)
+        differing = np.bitwise_count(ordered.repeat(n_later) ^ ordered[right])
+        close = np.flatnonzero(differing <= max_distance)
+        yield places[bounds.searchsorted(close, "right") - 1], places[right[close]]
+        return
+    for start in range(0, n, _ROWS_PER_STEP):
+        rest = simhashes[start:]
+        close = np.flatnonzero(distances(rest[:_ROWS_PER_STEP], rest) <= max_distance)
+        left, right = np.divmod(close, len(rest))
+        yield start + left[left < right], start + right[left < right]
+
+
+@cache
+def _other_blocks(shared: int, n_blocks: int) -> np.ndarray:
+    bits = [1 << bit for bit in range(64) if not shared >> bit & 1]
+    return np.array([[sum(bits[block::n_blocks])] for block in range(n_blocks)], np.uint64)
+
+
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slices = (_verify_slice(likeness, rows) for rows in runs(batches, "key"))
+    stretches = groupby(_by_size(frugally(batches)), itemgetter(0))
+    slices = (
+        (_verify_small if key is None else _verify_slice)(likeness, map(itemgetter(1), stretch))
+        for key, stretch in stretches
+    )
     return spanning_links(chain.from_iterable(slices))
 
 
+def _by_size(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, pa.RecordBatch]]:
+    """Each slice's rows under its key, except that a batch's small slices come together under None.
+
+    A batch's first and last slice may go on in another batch, so they never count as small.
+    """
+    for batch in filter(len, batches):
+        keys = batch["key"].to_numpy()
+        bounds = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+        is_visited = batch["visits"].to_numpy(zero_copy_only=False)[bounds[1:] - 1]
+        is_small = (np.diff(bounds) <= _FEW_LINES) & ~is_visited
+        is_small[[0, -1]] = False
+        for place in np.flatnonzero(~is_small):
+            yield keys[bounds[place]], batch[bounds[place] : bounds[place + 1]]
+            if place == 0 and is_small.any():
+                yield None, batch.filter(is_small.repeat(np.diff(bounds)))
+
+
+def _verify_small(
+    likeness: Likeness, rows: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The alike pairs that connect each of many whole slices without visitors."""
+    for batch in rows:
+        columns = (batch[name].to_numpy().tolist() for name in ("key", "line_id", "simhash"))
+        lines, pairs = zip(*columns, map(bytes.split, byte_strings(batch["words"]))), []
+        for _, own in groupby(lines, itemgetter(0)):
+            earlier, group = [], []
+            for place, (_, line_id, simhash, words) in enumerate(own):
+                for other, (other_id, other_simhash, other_words) in enumerate(earlier):
+                    if (
+                        group[other] != place
+                        and ((simhash ^ other_simhash) % 2**64).bit_count() <= likeness.max_distance
+                        and are_similar(words, other_words, likeness.min_similarity)
+                    ):
+                        group = [place if label == group[other] else label for label in group]
+                        pairs.append((line_id, other_id))
+                earlier.append((line_id, simhash, words))
+                group.append(place)
+        yield tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
+
+
 def _verify_slice(
     likeness: Likeness, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

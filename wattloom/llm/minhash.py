@@ -6,6 +6,7 @@ tells how many bands they need to meet in one with a given probability.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +16,22 @@ from wattloom.llm.batches import bounds_of
 _MINIMA_PER_BAND = 3
 # Below this similarity the edits can spoil most pairs, and single words need fewer bands.
 _PAIRS_FROM = 0.75
+# So many values stay in the processor's cache while one step after another passes over them.
+_BLOCK_FEATURES = 1 << 16
+_MIXED_AT_ONCE = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: every bit of the result depends on every bit of the value."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
+    mixed = np.array(values, order="C")
+    for start in range(0, mixed.size, _MIXED_AT_ONCE):
+        some = mixed.reshape(-1)[start : start + _MIXED_AT_ONCE]
+        some ^= some >> 30
+        some *= 0xBF58476D1CE4E5B9
+        some ^= some >> 27
+        some *= 0x94D049BB133111EB
+        some ^= some >> 31
+    return mixed
 
 
 @dataclass(frozen=True)
@@ -43,24 +53,43 @@ class Banding:
 
     def keys(self, hashes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """A row of int64 keys for each line, from its words' 32-bit hashes held as uint64."""
-        features, starts = self._features(hashes, n_words)
+        features, bounds = self._features(hashes, n_words)
         seeds = np.arange(1, self.n_bands * _MINIMA_PER_BAND + 1, dtype=np.uint64)
-        factors = (mix(seeds) | 1).astype(np.uint32).reshape(self.n_bands, -1)
-        keys = np.zeros((self.n_bands, len(n_words)), np.uint64)
-        permuted = np.empty_like(features)
-        for key, own in zip(keys, factors, strict=True):
-            for factor in own:
-                np.multiply(features, factor, out=permuted)
-                key[:] = mix(key + factor + np.minimum.reduceat(permuted, starts))
-        return np.ascontiguousarray(keys.T).view(np.int64)
+        factors = (mix(seeds) | 1).astype(np.uint32)
+        keys = np.empty((len(n_words), self.n_bands), np.uint64)
+        for lines, block in _blocks(features, bounds):
+            minima, permuted = np.empty((len(factors), len(lines)), np.uint32), np.empty_like(block)
+            for factor, least in zip(factors, minima, strict=True):
+                np.minimum.reduce(np.multiply(block, factor, out=permuted), out=least)
+            own = np.zeros((self.n_bands, len(lines)), np.uint64)
+            for n in range(_MINIMA_PER_BAND):
+                own = mix(own + factors[n::_MINIMA_PER_BAND, None] + minima[n::_MINIMA_PER_BAND])
+            keys[lines] = own.T
+        return keys.view(np.int64)
 
     def _features(self, hashes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lines' features end to end, and where each line's start. Repeats are told apart."""
+        """The lines' features end to end, and the bounds between them. Repeats are told apart."""
         bounds, sizes = bounds_of(n_words), n_words + self.of_pairs
         if self.of_pairs:
             before, after = np.insert(hashes, bounds[:-1], 0), np.insert(hashes, bounds[1:], 0)
             hashes = mix(before << 32 | after) >> 32
         ordered = np.sort((np.arange(len(sizes), dtype=np.uint64) << 32).repeat(sizes) | hashes)
-        places = np.arange(len(ordered), dtype=np.uint64)
-        repeats = places - np.maximum.accumulate(places * (ordered != np.roll(ordered, 1)))
-        return mix(ordered << 32 | repeats).astype(np.uint32), bounds_of(sizes)[:-1]
+        again = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+        first = np.maximum.accumulate((again - 1) * (np.diff(again, prepend=-1) > 1))
+        ordered <<= 32
+        ordered[again] |= (again - first).astype(np.uint64)
+        return mix(ordered).astype(np.uint32), bounds_of(sizes)
+
+
+def _blocks(features: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lines of similar length, and a matrix with a column of features for each of them.
+
+    A shorter line repeats its last feature, which changes no minimum.
+    """
+    sizes = np.diff(bounds)
+    waiting = np.argsort(-sizes)
+    while len(waiting):
+        longest = sizes[waiting[0]]
+        lines, waiting = np.split(waiting, [max(1, _BLOCK_FEATURES // longest)])
+        block = features[bounds[lines] + np.minimum(np.arange(longest)[:, None], sizes[lines] - 1)]
+        yield lines, np.asfortranarray(block) if longest > len(lines) else block
