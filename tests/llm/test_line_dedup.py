@@ -4,6 +4,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -18,7 +19,9 @@ from tests.llm.corpus import (
     majority,
     prose,
 )
-from wattloom.llm.edit_distance import are_similar, edit_distance
+from wattloom.llm import line_links
+from wattloom.llm.batches import bounds_of
+from wattloom.llm.edit_distance import are_similar, edit_distance, which_are_similar
 from wattloom.llm.line_dedup import dedup_lines, remove_repeated_lines
 from wattloom.llm.line_fingerprints import band_keys, fingerprint_lines
 from wattloom.llm.line_links import Likeness, block_masks, close_pairs
@@ -117,6 +120,36 @@ def test_near_copies_and_strangers_need_no_distance_table(monkeypatch):
     assert not are_similar(words, list(range(30, 90)), 0.8)
 
 
+@pytest.mark.parametrize("least", [0, 0.3, 0.5, 0.8, 1])
+def test_pairs_are_decided_together_as_the_full_table_decides_each(least):
+    draw, sequences = random.Random(0), []
+    for _ in range(600):
+        words = draw.choices(range(5), k=draw.randint(1, draw.choice([4, 60])))
+        changed = words.copy()
+        for _ in range(draw.randint(0, 6)):
+            place = draw.randint(0, len(changed))
+            changed[place : place + draw.randint(0, 4)] = [draw.randrange(5)] * draw.randint(0, 4)
+        sequences += [words, changed or [0]]
+    pairs = [(n, n + 1) for n in range(len(sequences) - 1)]
+    expected = []
+    for left, right in ((sequences[a], sequences[b]) for a, b in pairs):
+        longer = max(len(left), len(right))
+        expected.append((longer - plain_distance(left, right)) / longer >= least)
+    words, bounds = np.concatenate(sequences), bounds_of([*map(len, sequences)])
+    assert which_are_similar(words, bounds, np.array(pairs).T, least).tolist() == expected
+
+
+def test_slices_of_short_lines_are_not_verified_pair_by_pair(monkeypatch):
+    compared, ids = [], np.arange(2_000)
+    monkeypatch.setattr(line_links, "are_similar", lambda *a: compared.append(a) or are_similar(*a))
+    lines = [with_changes(prose(n // 20, 40), {n % 20}).encode() for n in ids.tolist()]
+    columns = {"key": ids // 20, "visits": ids < 0, "line_id": ids, "simhash": 0 * ids}
+    (links,) = line_links._verify(Likeness(), [pa.record_batch(columns | {"words": lines})])
+    variants = ids[ids % 20 > 0]
+    assert links.to_pydict() == {"node": [*variants], "parent": [*(variants // 20 * 20)]}
+    assert len(compared) < 40
+
+
 @pytest.mark.parametrize("family_size", [1, 3, 600])
 def test_a_buckets_close_pairs_are_those_of_all_pairs(family_size):
     draw, shared = random.Random(0), 2**11 - 1

@@ -24,9 +24,13 @@ def frugally[T](batches: Iterable[T]) -> Iterator[T]:
     pa.default_memory_pool().release_unused()
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The n + 1 bounds of the n runs of equal neighbours among one value or more."""
+    return np.r_[0, np.flatnonzero(values[1:] != values[:-1]) + 1, len(values)]
+
+
 def _equal_ranges(values: np.ndarray) -> Iterable[tuple[int, int]]:
-    changes = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return pairwise([0, *changes.tolist(), len(values)]) if len(values) else ()
+    return pairwise(run_bounds(values).tolist()) if len(values) else ()
 
 
 def text_ranges(texts: pa.Array) -> Iterable[tuple[int, int]]:
@@ -42,6 +46,18 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
+def at_least(n_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `n_bytes` or more. The last may be smaller, but not empty."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(some.nbytes for some in held) >= n_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def byte_strings(texts: pa.Array) -> np.ndarray:
     """Each text as a `bytes` object in UTF-8. Null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)

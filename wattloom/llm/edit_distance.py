@@ -5,6 +5,13 @@ from collections.abc import Hashable, Sequence
 from itertools import compress, count
 from operator import eq, ne
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+# Fewer pairs than this, or longer sequences, are compared faster one pair at a time.
+_FEW_PAIRS = 16
+_MANY_WORDS = 1024
+
 
 def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
     """The fewest insertions, deletions and substitutions that turn one sequence into the other.
@@ -47,6 +54,62 @@ def are_similar(left: Sequence[Hashable], right: Sequence[Hashable], least: floa
     return (size - edit_distance(left, right)) / size >= least
 
 
+def which_are_similar(
+    words: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, least: float
+) -> np.ndarray:
+    """`are_similar` for each column of `pairs`, which names two sequences by their place.
+
+    The sequences lie between the `bounds` of the numbered `words`, and none is empty.
+    """
+    lengths = np.diff(bounds)
+    pairs = np.where(lengths[pairs[0]] <= lengths[pairs[1]], pairs, pairs[::-1])
+    starts, sizes = bounds[pairs], lengths[pairs]
+    is_similar, scales = np.zeros(pairs.shape[1], bool), np.ceil(np.log2(sizes[1]))
+    for scale in np.unique(scales):
+        some = np.flatnonzero(scales == scale)
+        if len(some) < _FEW_PAIRS or 2**scale > _MANY_WORDS:
+            for pair in some:
+                left, right = (words[bounds[n] : bounds[n + 1]].tolist() for n in pairs[:, pair])
+                is_similar[pair] = are_similar(left, right, least)
+        else:
+            some = some[np.argsort(-sizes[:, some].sum(axis=0))]
+            longer = sizes[1, some]
+            most = int(longer.max() * (1 - least)) + 1
+            edits = _banded_edits(words, starts[:, some], sizes[:, some], most)
+            is_similar[some] = (longer - edits) / longer >= least
+    return is_similar
+
+
+def _banded_edits(
+    words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, most: int
+) -> np.ndarray:
+    """The edit distance of each pair if it is at most `most`, and otherwise some larger number.
+
+    So few edits keep to a band of diagonals of the distance table (Ukkonen, 1985). The bands of all
+    pairs advance side by side, one antidiagonal a step. A pair has its shorter sequence first, and
+    the pairs with the most words come first, so that finished ones drop off the end.
+    """
+    lowest, half = -(most // 2), (most + most // 2) // 2 + 1
+    totals, margin = sizes.sum(axis=0), 2 * half
+    height = sizes.max() + 2 * margin
+    windows = sliding_window_view(np.pad(words, (margin, height)), height)
+    left, right = (windows[own].T.copy() for own in starts)
+    diagonals = np.arange(lowest - 1, lowest + 2 * half + 1, dtype=np.int16)
+    band = np.abs(diagonals)[:, None].repeat(len(totals), axis=1)
+    unfinished = (-totals).searchsorted(-np.arange(1, totals[0] + 1), "right")
+    for step, n in enumerate(unfinished.tolist(), 1):
+        row, odd = divmod(step - lowest, 2)
+        i, j = margin + row, margin + step - row - 1
+        cells = band[odd + 1 : -1 : 2, :n]
+        cells += left[i - half : i, :n][::-1] != right[j : j + half, :n]
+        beside = band[odd::2, :n] + 1
+        np.minimum(cells, beside[:-1], out=cells)
+        np.minimum(cells, beside[1:], out=cells)
+    surplus = sizes[1] - sizes[0]
+    edits = band[np.minimum(surplus, most) - lowest + 1, np.arange(len(totals))]
+    return np.maximum(edits, surplus)
+
+
 def _greedy_edits(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
     """The edits of an alignment that skips a word only where the next two then agree."""
     i = j = n_edits = 0

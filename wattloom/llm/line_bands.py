@@ -12,19 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import bounds_of, byte_strings, frugally, runs
-from wattloom.llm.groups import join_groups, tasks_for
+from wattloom.llm.batches import byte_strings, run_bounds
+from wattloom.llm.groups import join_groups
 from wattloom.llm.line_fingerprints import band_keys
 from wattloom.llm.minhash import Banding
-from wattloom.operators.skew import task_count
+from wattloom.llm.shards import PACKED, by_shard, pack, shards_for, unpack
 from wattloom.sources.workspace import materialize
 
-# Takes line ids, a step over Arrow batches of their `line_id` and `words`, and the step's schema.
+# Takes some lines, a step over Arrow batches of their `line_id` and `words`, and the step's schema.
 WordScan = Callable[[DataFrame, Callable, str], DataFrame]
 
-_PACKED = "shard long, keys array<long>, line_ids array<long>"
-_KEYS_PER_SHARD = 500_000
-_SHARDS_PER_TASK = 4
+_SHARED = "key long, line_id long, least long"
 
 
 def band_buckets(lines: DataFrame, scan_words: WordScan, banding: Banding) -> DataFrame:
@@ -33,14 +31,16 @@ def band_buckets(lines: DataFrame, scan_words: WordScan, banding: Banding) -> Da
     Alike lines share many bands. Bands with the same smallest line are therefore one bucket, which
     spares checking the same lines again and again.
     """
-    spark = lines.sparkSession
-    needed = tasks_for(spark, lines.count() * banding.n_bands, _KEYS_PER_SHARD)
-    n_shards = max(needed, _SHARDS_PER_TASK * task_count(spark))
-    packed = scan_words(lines.select("line_id"), partial(_pack, banding, n_shards), _PACKED)
-    dealt = packed.repartition(task_count(spark), "shard").sortWithinPartitions("shard")
-    shared = materialize(dealt.mapInArrow(_shared, "key long, line_id long"), "shared-bands")
-    bands = shared.groupBy("key").agg(F.min("line_id").alias("least"), F.count("*").alias("n"))
-    led = join_groups(shared, materialize(bands, "bands"), ["key"], "n", "line_id")
+    n_keys = lines.count() * banding.n_bands
+    step = partial(_pack, banding, shards_for(lines.sparkSession, n_keys))
+    dealt = by_shard(scan_words(lines, step, PACKED), n_keys)
+    shared = materialize(dealt.mapInArrow(_shared, _SHARED), "shared-bands")
+    counts = shared.where("line_id < 0").groupBy("key", "least")
+    frequent = materialize(counts.agg((-F.sum("line_id")).alias("n")), "frequent-bands")
+    withheld = shared.where("least IS NULL").drop("least")
+    led = shared.where("key IS NULL").unionByName(
+        join_groups(withheld, frequent, ["key"], "n", "line_id").drop("n")
+    )
     return led.select(F.xxhash64("least").alias("bucket"), "line_id").distinct()
 
 
@@ -49,29 +49,51 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     """A batch sends each key to its shard twice at most, so a frequent key burdens no task.
 
-    Further lines are known to share the key, and go to a negative shard of the batch's own.
+    For more lines than that it sends their smallest id and their negated number. The lines
+    themselves are withheld, in a negative shard of the batch's own.
     """
+    lowest_keys = np.array([2**64 * shard // n_shards - 2**63 for shard in range(n_shards)])
     for batch in batches:
         keys = band_keys(byte_strings(batch["words"]), banding).ravel()
         order = np.argsort(keys)
         keys, line_ids = keys[order], batch["line_id"].to_numpy()[order // banding.n_bands]
-        shards = keys % n_shards
-        shards[2:][keys[2:] == keys[:-2]] = -1 - line_ids[0]
-        order = np.argsort(shards)
-        shards, sizes = np.unique(shards, return_counts=True)
-        as_lists = partial(pa.ListArray.from_arrays, bounds_of(sizes).astype(np.int32))
-        yield pa.record_batch(
-            {"shard": shards, "keys": as_lists(keys[order]), "line_ids": as_lists(line_ids[order])}
-        )
+        if len(frequent := _repeated(keys, 3)):
+            yield pack(-1 - line_ids[:1], [0, len(frequent)], keys[frequent], line_ids[frequent])
+            bounds = run_bounds(keys[frequent])
+            starts = bounds[:-1]
+            line_ids[frequent[starts]] = np.minimum.reduceat(line_ids[frequent], starts)
+            line_ids[frequent[starts + 1]] = -np.diff(bounds)
+            further = np.delete(frequent, np.r_[starts, starts + 1])
+            keys, line_ids = np.delete(keys, further), np.delete(line_ids, further)
+        bounds = np.r_[keys.searchsorted(lowest_keys), len(keys)]
+        yield pack(np.arange(n_shards), bounds, keys, line_ids)
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in runs(frugally(batches), "shard"):
-        rows = pa.concat_batches(list(run))
-        keys, line_ids = (rows[name].flatten().to_numpy() for name in ("keys", "line_ids"))
-        order = np.argsort(keys)
-        repeats = np.flatnonzero(np.diff(keys[order]) == 0)
-        shared = np.full(len(keys), rows["shard"][0].as_py() < 0)
-        shared[order[repeats]] = shared[order[repeats + 1]] = True
-        if shared.any():
-            yield pa.record_batch({"key": keys[shared], "line_id": line_ids[shared]})
+    """Each line of a shared key, with the `least` line of that key.
+
+    Withheld lines keep their `key` instead, by which they find the counts that stood in for them.
+    """
+    for shard, keys, line_ids in unpack(batches):
+        if shard < 0:
+            least = pa.nulls(len(keys), pa.int64())
+        else:
+            order = np.argsort(keys)
+            shared = order[_repeated(keys[order], 2)]
+            if not len(shared):
+                continue
+            keys, line_ids = keys[shared], line_ids[shared]
+            bounds = run_bounds(keys)
+            # Without a sign, the negated counts are larger than any id.
+            least = np.minimum.reduceat(line_ids.view(np.uint64), bounds[:-1])
+            least = least.view(np.int64).repeat(np.diff(bounds))
+            keys = pa.array(keys, mask=line_ids >= 0)
+        yield pa.record_batch({"key": keys, "line_id": line_ids, "least": least})
+
+
+def _repeated(ordered: np.ndarray, times: int) -> np.ndarray:
+    """The places of the sorted values that occur at least so many times, two or more."""
+    starts = np.flatnonzero(ordered[times - 1 :] == ordered[: 1 - times])
+    is_repeated = np.zeros(len(ordered), bool)
+    is_repeated[starts + np.arange(times)[:, None]] = True
+    return np.flatnonzero(is_repeated)

@@ -4,20 +4,22 @@ The corpus is scanned four times and never shuffled: to fingerprint its lines, t
 ones, to fetch the lines whose likeness has to be verified, and to take out the lines that lost.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import byte_strings, frugally, text_ranges, text_slices
 from wattloom.llm.components import with_group_first
 from wattloom.llm.documents import by_id, for_text_tasks, row_hash
-from wattloom.llm.groups import join_groups
 from wattloom.llm.line_fingerprints import fingerprint_lines, normalise
-from wattloom.llm.line_links import Likeness, similar_line_groups
+from wattloom.llm.line_links import Likeness, find_suspects, similar_line_groups
 from wattloom.llm.shared_files import Mailboxes, with_fixed_parts
 from wattloom.sources.workspace import materialize
 
@@ -25,7 +27,7 @@ _ADDRESS = ["row_hash", "part", "copy_no", "line_no"]
 _LINE_KEY = ["digest", "simhash"]
 _OCCURRENCES = (
     "doc_id long, row_hash long, part int, copy_no long, line_no long, n_bytes long, "
-    "digest long, simhash long"
+    "digest long, simhash long, is_copy boolean"
 )
 
 
@@ -65,24 +67,24 @@ def _rewrite(documents: DataFrame, likeness: Likeness) -> DataFrame:
     texts = fixed.drop("row")
     fingerprint = partial(_fingerprint, likeness.min_similarity)
     occurrences = materialize(texts.mapInArrow(fingerprint, _OCCURRENCES), "line-occurrences")
-    distinct = occurrences.groupBy(*_LINE_KEY).agg(
-        F.min(_occurrence()).alias("first"),
-        F.count("*").alias("n_copies"),
-        F.max("n_bytes").alias("n_bytes"),
+    equal_lines = Window.partitionBy(*_LINE_KEY).orderBy(F.asc_nulls_last("doc_id"), *_ADDRESS)
+    ranked = occurrences.where("NOT is_copy").withColumn(
+        "is_copy", F.row_number().over(equal_lines) > 1
     )
-    lines = materialize(distinct.withColumn("line_id", F.monotonically_increasing_id()), "lines")
+    numbered = ranked.withColumn("line_id", F.monotonically_increasing_id()).drop("digest")
+    ranked = materialize(numbered, "lines")
+    lines = ranked.where("NOT is_copy")
+    copies = occurrences.unionByName(ranked, allowMissingColumns=True).where("is_copy")
 
     def scan_words(wanted: DataFrame, step: Callable, schema: str) -> DataFrame:
-        requests = lines.join(wanted, "line_id").select("line_id", "first.*")
-        mailboxes = Mailboxes.post(requests, "line-requests")
+        mailboxes = Mailboxes.post(wanted.select("line_id", *_ADDRESS), "line-requests")
         return texts.mapInArrow(lambda batches: step(_fetch(mailboxes, batches)), schema)
 
-    groups = similar_line_groups(lines, scan_words, likeness)
-    linked = with_group_first(lines.selectExpr("line_id AS node", "first"), groups)
-    variants = linked.where(F.col("first") != F.col("group_first")).select("first.*")
-    repeated = materialize(lines.where("n_copies > 1"), "repeated-lines")
-    copies = join_groups(occurrences, repeated, _LINE_KEY, "n_copies", "row_hash")
-    copies = copies.where(_occurrence() != F.col("first"))
+    suspects = find_suspects(lines, scan_words, likeness)
+    checked = materialize(lines.drop("simhash").join(suspects, "line_id", "semi"), "checked-lines")
+    groups = similar_line_groups(checked, suspects, scan_words, likeness)
+    nodes = checked.select(F.col("line_id").alias("node"), by_id(*_ADDRESS).alias("first"))
+    variants = with_group_first(nodes, groups).where("first != group_first").select("first.*")
     losers = Mailboxes.post(copies.select(_ADDRESS).union(variants.select(_ADDRESS)), "lost-lines")
 
     @F.arrow_udf("text string, n_lines long, n_removed long")
@@ -96,10 +98,6 @@ def _rewrite(documents: DataFrame, likeness: Likeness) -> DataFrame:
     return fixed.select("doc_id", "row", result.alias("result"))
 
 
-def _occurrence() -> Column:
-    return by_id(*_ADDRESS)
-
-
 class _Addresses:
     """Numbers a partition's repeated rows, and finds the mail for each row.
 
@@ -113,22 +111,25 @@ class _Addresses:
         """How many rows of this content came earlier in the partition. Call it once per row."""
         if part != self._part:
             self._part, self._seen = part, Counter()
-            self._mail = self._open(part) if self._mailboxes else {}
+            if self._mailboxes:
+                self._open(part)
         self._seen[content] += 1
         return self._seen[content] - 1
 
-    def mail(self, part: int, content: int) -> list[tuple]:
+    def mail(self, part: int, content: int) -> list[list[int]]:
         """The chosen columns of everything that was sent to the next row."""
         copy_no = self.copy_no(part, content)
-        return self._mail.get((content, copy_no), [])
+        start, end = self._ranges.get((content, copy_no), (0, 0))
+        return self._letters[:, start:end].tolist()
 
-    def _open(self, part: int) -> dict:
-        letters, mail = self._mailboxes.open(part), defaultdict(list)
+    def _open(self, part: int) -> None:
+        letters = self._mailboxes.open(part)
         names = ["row_hash", "copy_no", *self._columns]
-        columns = (letters[name].to_numpy().tolist() for name in names)
-        for letter in zip(*columns, strict=True):
-            mail[letter[:2]].append(letter[2:])
-        return mail
+        table = np.stack([letters[name].to_numpy() for name in names])
+        rows, self._letters = np.split(table.take(np.lexsort(table[:2]), axis=1), [2])
+        starts = np.flatnonzero(np.diff(rows, prepend=-1).any(axis=0))
+        ranges = pairwise([*starts.tolist(), len(letters)])
+        self._ranges = dict(zip(zip(*rows[:, starts].tolist()), ranges))
 
 
 def _rows(parts: pa.Array, contents: pa.Array, texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
@@ -144,19 +145,31 @@ def _fingerprint(
         copy_no = pa.array(map(addresses.copy_no, parts, contents), pa.int64())
         rows = batch.select(["doc_id", "row_hash", "part"]).append_column("copy_no", copy_no)
         row, lines = fingerprint_lines(byte_strings(batch["text"]), min_similarity)
+        lines["is_copy"] = _copies(rows, row, np.stack([lines[name] for name in _LINE_KEY]))
         yield pa.record_batch({**dict(zip(rows.column_names, rows.take(row).columns)), **lines})
 
 
+def _copies(rows: pa.RecordBatch, row: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which lines lose to an equal one of their own batch. A common line is thus ranked once."""
+    by_rank = pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names])
+    order = np.lexsort([np.argsort(by_rank.to_numpy())[row], *keys])
+    is_copy = np.zeros(len(row), bool)
+    is_copy[order[1:]] = ~np.diff(keys.take(order, axis=1)).any(axis=0)
+    return is_copy
+
+
 def _fetch(requests: Mailboxes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     addresses = _Addresses(requests, "line_id", "line_no")
     for batch in text_slices(batches):
-        found = {}
+        found, words = [], []
         for part, content, text in _rows(batch["part"], batch["row_hash"], batch["text"]):
-            if wanted := addresses.mail(part, content):
-                lines = normalise(text).split(b"\n")
-                found |= {line_id: lines[place] for line_id, place in wanted}
+            line_ids, places = addresses.mail(part, content)
+            if line_ids:
+                lines = text.split(b"\n")
+                found += line_ids
+                words += [normalise(lines[place]) for place in places]
         if found:
-            yield pa.record_batch({"line_id": list(found), "words": list(found.values())})
+            yield pa.record_batch({"line_id": found, "words": words})
 
 
 def _remove(losers: Mailboxes, batches: Iterable[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -166,10 +179,12 @@ def _remove(losers: Mailboxes, batches: Iterable[tuple[pa.Array, ...]]) -> Itera
             parts, contents, texts = (column[start:end] for column in columns)
             kept, n_lines, n_removed = [], [], []
             for part, content, text in _rows(parts, contents, texts):
-                lost = {line_no for (line_no,) in addresses.mail(part, content)}
-                lines = text.split(b"\n") if text else []
-                kept.append(b"\n".join(line for no, line in enumerate(lines) if no not in lost))
-                n_lines.append(len(lines))
+                (lost,) = addresses.mail(part, content)
+                n_lines.append(text.count(b"\n") + bool(text))
+                if lost := set(lost):
+                    lines = enumerate(text.split(b"\n"))
+                    text = b"\n".join([line for no, line in lines if no not in lost])
+                kept.append(text)
                 n_removed.append(len(lost))
             is_null = texts.is_null().to_numpy(zero_copy_only=False)
             text = pa.array(kept, pa.binary(), mask=is_null).view(pa.string())

@@ -13,6 +13,7 @@ from wattloom.llm.simhash import majority_bits
 
 _SEPARATORS = string.punctuation.encode() + bytes(range(32)).replace(b"\n", b"")
 _TO_SPACE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_ASCII_NORMALISED = _TO_SPACE.lower()
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _SHORT_WORD = 16
 _ANY_NUMBER = 1
@@ -20,6 +21,8 @@ _ANY_NUMBER = 1
 
 def normalise(text: bytes) -> bytes:
     """A text without case, and with spaces for ASCII punctuation and control characters."""
+    if text.isascii():
+        return text.translate(_ASCII_NORMALISED)
     return text.decode(errors="replace").casefold().encode().translate(_TO_SPACE)
 
 

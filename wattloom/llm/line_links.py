@@ -19,28 +19,35 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import bounds_of, byte_strings, frugally, runs
+from wattloom.llm.batches import at_least, bounds_of, byte_strings, frugally, run_bounds
 from wattloom.llm.components import LINKS, connected_components, spanning_links
-from wattloom.llm.edit_distance import are_similar
-from wattloom.llm.groups import join_groups
+from wattloom.llm.edit_distance import are_similar, which_are_similar
+from wattloom.llm.groups import join_groups, tasks_for
 from wattloom.llm.line_bands import WordScan, band_buckets
-from wattloom.llm.minhash import Banding, mix
+from wattloom.llm.minhash import Banding, mix, told_apart
+from wattloom.llm.shards import PACKED, by_shard, pack, shards_for, unpack
+from wattloom.llm.shared_files import Mailboxes
 from wattloom.llm.simhash import distances
-from wattloom.operators.skew import task_count
 from wattloom.sources.workspace import materialize
 
-_SUSPECTS = "bucket long, line_id long, simhash long, weight int"
+_SUSPECTS = "bucket long, line_id long, simhash long"
 # A line weighs one more for so many bytes, which bounds the text of a slice as well as its rows.
 _BYTES_PER_WEIGHT = 4096
 _ROWS_PER_STEP = 64
 _MOST_LISTED_PAIRS = 1 << 20
 # Listing a pair costs about as much as comparing so many in a matrix.
 _LISTING_COST = 8
-# Up to so many lines, a slice is searched faster without arrays.
+# Slices are searched together, by listing their pairs, if they have few lines or short ones.
 _FEW_LINES = 8
+_SHORT_LINE_BYTES = 1024
+_VOCABULARY_BITS = 512
+_PLACED_BYTES = 2 << 20
+_VERIFIED_BYTES = 6 << 20
+_VERIFIED_PER_TASK = 50_000
 # The average bucket, and the largest whose fingerprints one task compares, in slices of text.
 _USUAL_BUCKET = 2
 _LARGEST_SCREENED = 32
@@ -61,28 +68,44 @@ class Likeness:
     min_recall: float = 0.9
 
 
-def similar_line_groups(lines: DataFrame, scan_words: WordScan, likeness: Likeness) -> DataFrame:
-    """The connected components (`node`, `root`) of alike lines, named by `line_id`.
+def find_suspects(lines: DataFrame, scan_words: WordScan, likeness: Likeness) -> DataFrame:
+    """A stored table of `bucket`, `line_id` and `simhash`: the lines to compare with each other.
 
-    `lines` is a stored table of distinct lines with `line_id`, `simhash` and `n_bytes`. The joins
-    move no text: only the `words` of the lines that need checking are stored and shuffled.
+    `lines` is a stored table of distinct lines with `simhash` and a `line_id` that is not negative.
     """
     candidates = _suspects(lines, likeness).unionByName(_band_suspects(lines, scan_words, likeness))
-    suspects = materialize(candidates, "suspect-lines")
-    wanted = suspects.select("line_id").distinct()
-    texts = materialize(scan_words(wanted, _spaced, "line_id long, words binary"), "line-texts")
+    return materialize(candidates, "suspect-lines")
+
+
+def similar_line_groups(
+    lines: DataFrame, suspects: DataFrame, scan_words: WordScan, likeness: Likeness
+) -> DataFrame:
+    """The connected components (`node`, `root`) of alike lines, named by `line_id`.
+
+    `lines` is a stored table of the lines among the `suspects`, with their `n_bytes`. Only the
+    `words` of these are stored and shuffled.
+    """
+    texts = materialize(scan_words(lines, _spaced, "line_id long, words binary"), "line-texts")
 
     def verified(rows: DataFrame) -> DataFrame:
-        ordered = _by_slice(rows.join(texts.hint("merge"), "line_id"), "visits")
+        weight = rows.agg(F.sum("weight")).first()[0] or 0
+        n_tasks = tasks_for(rows.sparkSession, weight, _VERIFIED_PER_TASK)
+        keyed = rows.join(texts.hint("merge"), "line_id").select(
+            F.xxhash64("bucket", "slice").alias("key"), "visits", "line_id", "simhash", "words"
+        )
+        ordered = keyed.repartition(n_tasks, "key").sortWithinPartitions("key", "visits")
         return ordered.mapInArrow(partial(_verify, likeness), LINKS)
 
-    sliced = materialize(_sliced(suspects, likeness.slice_lines), "sliced-lines")
+    heavy = lines.where(F.col("n_bytes") >= _BYTES_PER_WEIGHT).select("line_id", _weight())
+    weighted = suspects.join(heavy, "line_id", "left").fillna(1, "weight")
+    sliced = materialize(_sliced(weighted, likeness.slice_lines), "sliced-lines")
     residents = sliced.withColumn("visits", F.lit(False))
     components = connected_components(verified(residents))
     crowded = residents.where("n_slices > 1")
     if crowded.isEmpty():
         return components
-    across = verified(crowded.unionByName(_visitors(crowded, components)))
+    visitors = materialize(_visitors(crowded, components), "visiting-lines")
+    across = verified(crowded.unionByName(visitors))
     return connected_components(across.union(components.where("node != root")))
 
 
@@ -102,19 +125,24 @@ def block_masks(max_distance: int, n_lines: int, bucket_lines: int) -> list[int]
 
 def _suspects(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """Each line in each bucket where it has a close fingerprint, or that is too large to tell."""
-    masks = block_masks(likeness.max_distance, lines.count(), _USUAL_BUCKET * likeness.slice_lines)
-    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
-    buckets = F.posexplode(F.array(keys)).alias("table", "bucket")
-    placed = lines.select(buckets, "line_id", "simhash", _weight())
-    sliced = _sliced(placed, _LARGEST_SCREENED * likeness.slice_lines)
-    return _by_slice(sliced).mapInArrow(partial(_screen, likeness.max_distance, masks), _SUSPECTS)
+    n_lines = lines.count()
+    masks = block_masks(likeness.max_distance, n_lines, _USUAL_BUCKET * likeness.slice_lines)
+    blocks = F.array([F.col("simhash").bitwiseAND(mask) for mask in masks])
+    sizes = lines.select(F.posexplode(blocks).alias("table", "bits")).groupBy("table", "bits")
+    too_large = sizes.count().where(F.col("count") > _LARGEST_SCREENED * likeness.slice_lines)
+    crowded = Mailboxes.post(too_large.withColumn("part", F.lit(0)), "crowded-blocks")
+
+    n_keys = n_lines * len(masks)
+    step = partial(_place, masks, crowded, shards_for(lines.sparkSession, n_lines))
+    packed = lines.select("simhash", "line_id").mapInArrow(step, PACKED)
+    screen = partial(_screen, likeness.max_distance, masks)
+    return by_shard(packed, n_keys).mapInArrow(screen, _SUSPECTS)
 
 
 def _band_suspects(lines: DataFrame, scan_words: WordScan, likeness: Likeness) -> DataFrame:
     """The lines that share bands. All get one SimHash, so that no distance keeps them apart."""
     banding = Banding.reaching(likeness.min_similarity, likeness.min_recall)
-    placed = band_buckets(lines, scan_words, banding).join(lines.hint("merge"), "line_id")
-    return placed.select("bucket", "line_id", F.lit(0).cast("long").alias("simhash"), _weight())
+    return band_buckets(lines, scan_words, banding).withColumn("simhash", F.lit(0).cast("long"))
 
 
 def _spaced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,30 +186,48 @@ def _visitors(crowded: DataFrame, components: DataFrame) -> DataFrame:
     return outsiders.withColumn("visits", F.lit(True)).select(crowded.columns)
 
 
-def _slice_key() -> Column:
-    return F.xxhash64("bucket", "slice")
+def _buckets(simhashes: np.ndarray, mask: int) -> np.ndarray:
+    return mix(mix((simhashes & mask).view(np.uint64)) + mask % 2**64).view(np.int64)
 
 
-def _by_slice(rows: DataFrame, *order: str) -> DataFrame:
-    dealt = rows.repartition(task_count(rows.sparkSession), _slice_key())
-    return dealt.withColumn("key", _slice_key()).sortWithinPartitions("key", *order)
+def _place(
+    masks: list[int], crowded: Mailboxes, n_ranges: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each line to a shard of every table. A shard's remainder tells its table.
+
+    The lines of `crowded` buckets need not meet, and go to negative shards of their batch's own.
+    """
+    too_large = crowded.open(0)
+    tables, bits = (too_large[name].to_numpy() for name in ("table", "bits"))
+    for batch in at_least(_PLACED_BYTES, frugally(batches)):
+        simhashes, line_ids = (column.to_numpy() for column in batch.columns)
+        for table, mask in enumerate(masks):
+            ranges = _buckets(simhashes, mask) % n_ranges
+            ranges[np.isin(simhashes & mask, bits[tables == table])] = -1 - line_ids[0]
+            order = np.argsort(ranges)
+            shards = ranges[order] * len(masks) + table
+            bounds = run_bounds(shards)
+            yield pack(shards[bounds[:-1]], bounds, simhashes[order], line_ids[order])
 
 
 def _screen(
     max_distance: int, masks: list[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A close pair may meet in several tables, and makes suspects only in the first of them."""
-    for run in runs(frugally(batches), "key"):
-        rows = pa.concat_batches(list(run))
-        simhashes, suspect = rows["simhash"].to_numpy(), rows["n_slices"].to_numpy() > 1
-        table = rows["table"][0].as_py()
+    for shard, simhashes, line_ids in unpack(batches):
+        table = shard % len(masks)
+        buckets, suspect = _buckets(simhashes, masks[table]), np.full(len(line_ids), shard < 0)
         earlier = np.array(masks[:table], np.int64)[:, None]
-        pairs = () if suspect.all() else close_pairs(simhashes, max_distance, masks[table])
-        for left, right in pairs:
-            is_new = ((simhashes[left] ^ simhashes[right]) & earlier).all(axis=0)
-            suspect[left[is_new]] = suspect[right[is_new]] = True
+        order = np.argsort(buckets)
+        for start, end in pairwise(run_bounds(buckets[order]) if shard >= 0 else ()):
+            places = order[start:end]
+            own = simhashes[places]
+            for left, right in close_pairs(own, max_distance, masks[table]):
+                is_new = ((own[left] ^ own[right]) & earlier).all(axis=0)
+                suspect[places[left[is_new]]] = suspect[places[right[is_new]]] = True
         if suspect.any():
-            yield rows.select(["bucket", "line_id", "simhash", "weight"]).filter(suspect)
+            rows = pa.record_batch({"bucket": buckets, "line_id": line_ids, "simhash": simhashes})
+            yield rows.filter(suspect)
 
 
 def close_pairs(
@@ -223,7 +269,7 @@ def _other_blocks(shared: int, n_blocks: int) -> np.ndarray:
 
 
 def _verify(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stretches = groupby(_by_size(frugally(batches)), itemgetter(0))
+    stretches = groupby(_by_size(at_least(_VERIFIED_BYTES, frugally(batches))), itemgetter(0))
     slices = (
         (_verify_small if key is None else _verify_slice)(likeness, map(itemgetter(1), stretch))
         for key, stretch in stretches
@@ -238,37 +284,73 @@ def _by_size(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, pa
     """
     for batch in filter(len, batches):
         keys = batch["key"].to_numpy()
-        bounds = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+        bounds = run_bounds(keys)
         is_visited = batch["visits"].to_numpy(zero_copy_only=False)[bounds[1:] - 1]
-        is_small = (np.diff(bounds) <= _FEW_LINES) & ~is_visited
+        n_lines = np.diff(bounds)
+        n_bytes = np.add.reduceat(pc.binary_length(batch["words"]).to_numpy(), bounds[:-1])
+        n_pairs = n_lines * (n_lines - 1) // 2
+        is_small = (n_lines <= _FEW_LINES) | (n_bytes <= n_lines * _SHORT_LINE_BYTES)
+        is_small &= (n_pairs <= _MOST_LISTED_PAIRS // 2) & ~is_visited
         is_small[[0, -1]] = False
+        turns = np.cumsum(n_pairs * is_small) // (_MOST_LISTED_PAIRS // 2)
         for place in np.flatnonzero(~is_small):
             yield keys[bounds[place]], batch[bounds[place] : bounds[place + 1]]
-            if place == 0 and is_small.any():
-                yield None, batch.filter(is_small.repeat(np.diff(bounds)))
+            if place == 0:
+                for turn in np.unique(turns[is_small]):
+                    yield None, batch.filter((is_small & (turns == turn)).repeat(n_lines))
 
 
 def _verify_small(
     likeness: Likeness, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The alike pairs that connect each of many whole slices without visitors."""
+    """The alike pairs that connect each of many whole slices without visitors.
+
+    Each line tries one partner first, and then ever more of those that it is not yet connected to.
+    """
     for batch in rows:
-        columns = (batch[name].to_numpy().tolist() for name in ("key", "line_id", "simhash"))
-        lines, pairs = zip(*columns, map(bytes.split, byte_strings(batch["words"]))), []
-        for _, own in groupby(lines, itemgetter(0)):
-            earlier, group = [], []
-            for place, (_, line_id, simhash, words) in enumerate(own):
-                for other, (other_id, other_simhash, other_words) in enumerate(earlier):
-                    if (
-                        group[other] != place
-                        and ((simhash ^ other_simhash) % 2**64).bit_count() <= likeness.max_distance
-                        and are_similar(words, other_words, likeness.min_similarity)
-                    ):
-                        group = [place if label == group[other] else label for label in group]
-                        pairs.append((line_id, other_id))
-                earlier.append((line_id, simhash, words))
-                group.append(place)
-        yield tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
+        split = pc.split_pattern(batch["words"], " ")
+        words = split.flatten().dictionary_encode().indices.to_numpy()
+        n_words = split.value_lengths().to_numpy()
+        pending = _plausible_pairs(likeness, batch, words, n_words)
+        group, n_tried = np.arange(len(batch)), 1
+        while pending.size:
+            is_due = np.ones(pending.shape[1], bool)
+            is_due[n_tried:] = pending[0, n_tried:] != pending[0, :-n_tried]
+            due, pending = pending[:, is_due], pending[:, ~is_due]
+            is_alike = which_are_similar(words, bounds_of(n_words), due, likeness.min_similarity)
+            yield tuple(batch["line_id"].to_numpy()[due[:, is_alike]])
+            merged = np.arange(len(batch))
+            for links in spanning_links([group[due[:, is_alike]]]):
+                merged[links["node"].to_numpy()] = links["parent"].to_numpy()
+            group, n_tried = merged[group], 8 * n_tried
+            pending = pending[:, group[pending[0]] != group[pending[1]]]
+
+
+def _plausible_pairs(
+    likeness: Likeness, slices: pa.RecordBatch, words: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
+    """The places of the close pairs in each slice, without those that share too few words.
+
+    Each use of a word sets a bit of its line. A bit that the other line lacks means an edit.
+    """
+    bounds, places = run_bounds(slices["key"].to_numpy()), np.arange(len(slices))
+    n_later = bounds[1:].repeat(np.diff(bounds)) - places - 1
+    left = places.repeat(n_later)
+    right = np.arange(len(left)) + (places + 1 - bounds_of(n_later)[:-1]).repeat(n_later)
+
+    vocabulary = np.zeros((len(slices), _VOCABULARY_BITS), bool)
+    uses = told_apart(words.astype(np.uint64), n_words)
+    vocabulary[places.repeat(n_words), uses % _VOCABULARY_BITS] = True
+    in_left, in_right = n_words[left], n_words[right]
+    longer = np.maximum(in_left, in_right)
+    for bits in np.packbits(vocabulary, axis=1).view(np.uint64).T:
+        own, other = bits[left], bits[right]
+        in_left -= np.bitwise_count(own & ~other)
+        in_right -= np.bitwise_count(other & ~own)
+    simhashes = slices["simhash"].to_numpy().view(np.uint64)
+    is_plausible = np.bitwise_count(simhashes[left] ^ simhashes[right]) <= likeness.max_distance
+    is_plausible &= np.minimum(in_left, in_right) / longer >= likeness.min_similarity
+    return np.stack([left[is_plausible], right[is_plausible]])
 
 
 def _verify_slice(

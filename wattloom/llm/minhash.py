@@ -73,12 +73,20 @@ class Banding:
         if self.of_pairs:
             before, after = np.insert(hashes, bounds[:-1], 0), np.insert(hashes, bounds[1:], 0)
             hashes = mix(before << 32 | after) >> 32
-        ordered = np.sort((np.arange(len(sizes), dtype=np.uint64) << 32).repeat(sizes) | hashes)
-        again = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
-        first = np.maximum.accumulate((again - 1) * (np.diff(again, prepend=-1) > 1))
-        ordered <<= 32
-        ordered[again] |= (again - first).astype(np.uint64)
-        return mix(ordered).astype(np.uint32), bounds_of(sizes)
+        return told_apart(hashes, sizes), bounds_of(sizes)
+
+
+def told_apart(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash 32-bit values anew, each with the number of its earlier uses in its stretch.
+
+    The values are held as uint64, and change their order within each stretch.
+    """
+    ordered = np.sort((np.arange(len(sizes), dtype=np.uint64) << 32).repeat(sizes) | hashes)
+    again = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+    first = np.maximum.accumulate((again - 1) * (np.diff(again, prepend=-1) > 1))
+    ordered <<= 32
+    ordered[again] |= (again - first).astype(np.uint64)
+    return mix(ordered).astype(np.uint32)
 
 
 def _blocks(features: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

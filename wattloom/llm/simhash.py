@@ -5,7 +5,7 @@ from itertools import repeat
 import numpy as np
 import xxhash
 
-from wattloom.llm.batches import bounds_of, reduce_between
+from wattloom.llm.batches import bounds_of
 
 _SEED = 42
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
@@ -15,11 +15,16 @@ def majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each stretch of uint64 hashes, the bits that are set in over half of them, as int64."""
     # Eight bits are counted at once, each in one byte of a word, over blocks too short to overflow.
     blocks = np.union1d(bounds, np.arange(0, len(hashes), 255))
-    counts = np.empty((len(blocks) - 1, 8, 8), np.int32)
+    counts = np.empty((8, len(blocks) - 1), np.uint64)
+    lanes = np.empty_like(hashes)
     for bit in range(8):
-        lanes = (hashes >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE
-        counts[:, :, bit] = reduce_between(np.add, lanes, blocks).view(np.uint8).reshape(-1, 8)
-    votes = reduce_between(np.add, counts.reshape(-1, 64), blocks.searchsorted(bounds))
+        np.right_shift(hashes, bit, out=lanes)
+        lanes &= _LOW_BIT_OF_EACH_BYTE
+        np.add.reduceat(lanes, blocks[:-1], out=counts[bit])
+    so_far = np.zeros((8, 8, len(blocks)), np.int32)
+    so_far[:, :, 1:] = counts.view(np.uint8).reshape(8, len(blocks) - 1, 8).transpose(2, 0, 1)
+    so_far = so_far.reshape(64, -1).cumsum(axis=1, dtype=np.int32)
+    votes = np.diff(so_far.take(blocks.searchsorted(bounds), axis=1)).T.copy()
     majority = votes > np.diff(bounds)[:, None] // 2
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
