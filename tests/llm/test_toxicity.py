@@ -1,5 +1,6 @@
 import itertools
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows, with_clashes
 from wattloom.llm import queries, toxicity
 from wattloom.llm.crf import forward_backward
-from wattloom.llm.tagger import Tagger, Tokens
+from wattloom.llm.tagger import SPANS, Tagger, Tokens
 
 # Insults made up for the test.
 RUDE = "zorblax grumwit"
@@ -64,6 +65,28 @@ def test_the_chain_tags_a_word_by_its_neighbour():
     assert found.to_pylist() == [[{"start": 2, "end": 12}], [], []]
 
 
+def test_a_fit_holds_one_slice_at_a_time_and_gives_the_same_model(spark, monkeypatch):
+    rows = [
+        (f"{RUDE} {prose(n, 1_000)}", 1, [(0, len(RUDE))]) if n % 4 else (prose(n, 1_000), 0, [])
+        for n in range(300)
+    ]
+    examples = spark.createDataFrame(rows, f"text string, toxic int, spans {SPANS}")
+    models, peaks = [], []
+    for slice_bytes in (1 << 30, 200_000):
+        monkeypatch.setattr("wattloom.llm.batches.SLICE_BYTES", slice_bytes)
+        tracemalloc.start()
+        try:
+            models.append(toxicity.fit_toxicity(examples))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    whole, sliced = models
+    assert peaks[1] < peaks[0] / 2
+    assert sliced.tagger.features == whole.tagger.features
+    assert sliced.tagger.weights == pytest.approx(whole.tagger.weights)
+    assert sliced.score_weights == pytest.approx(whole.score_weights)
+
+
 def test_spans_point_at_the_offending_words_even_at_the_end_of_a_long_text(spark, model):
     rude = {1: f"😀 é “{RUDE.title()}” {prose(1, 20)}", 2: f"{prose(2, 40_000)} {RUDE}"}
     rows = ODD_ROWS + list(rude.items())

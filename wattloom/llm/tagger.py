@@ -1,5 +1,6 @@
 """Tagging words with a conditional random field: tokens, features, fitting and spans."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,21 @@ _IS_IN_WORD = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in rang
 _WIDE_SEPARATORS = [(b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3)]
 
 
-class Tokens:
-    """The words of some texts, end to end. Token t is `words[word_of[t]]`."""
+@dataclass(eq=False)
+class Chain:
+    """What the field sees of some texts, end to end. Token t is `words[word_of[t]]`."""
+
+    words: pa.Array
+    word_of: np.ndarray
+    follows: np.ndarray
+
+    def features(self) -> list[pa.Array]:
+        """For each of `FEATURE_SLICES`, its value for every distinct word."""
+        return [pc.utf8_slice_codeunits(self.words, start, stop) for start, stop in FEATURE_SLICES]
+
+
+class Tokens(Chain):
+    """The words of some texts, with their places in them."""
 
     def __init__(self, texts: pa.Array):
         self._data, self._text_bounds = joined_bytes(texts)
@@ -40,10 +54,6 @@ class Tokens:
         self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.follows = np.diff(self.text_of, prepend=-1) == 0
 
-    def features(self) -> list[pa.Array]:
-        """For each of `FEATURE_SLICES`, its value for every distinct word."""
-        return [pc.utf8_slice_codeunits(self.words, start, stop) for start, stop in FEATURE_SLICES]
-
     def per_text(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Reduce one value per token to one per text. A text without words gives 0."""
         return reduce_between(operation, values, self.bounds)
@@ -99,21 +109,39 @@ class Tagger:
 
         A feature gets a weight only if some tagged token has it, which keeps the model small.
         """
-        tagged_words = np.bincount(tokens.word_of[tagged], minlength=len(tokens.words))
-        seen = [values.filter(tagged_words > 0).unique() for values in tokens.features()]
-        features = [sorted(values.to_pylist()) for values in seen]
-        design = _Design(tokens, features)
-        n_pairs = (tagged & tokens.follows & np.roll(tagged, 1)).sum()
-        observed = design.totals(tagged_words, n_pairs)
-        prior = np.zeros(len(observed))
-        prior[1] = np.log((tagged.sum() + 1) / (len(tagged) + 2))
+        return cls.fit_slices([(tokens, tagged)], penalty)
+
+    @classmethod
+    def fit_slices(
+        cls, slices: Iterable[tuple[Tokens, np.ndarray]], penalty: float = 1.0
+    ) -> "Tagger":
+        """Like `fit`, with the working arrays of only one slice of whole texts at a time."""
+        chains, tagged_words, n_pairs = [], [], 0
+        seen = [set() for _ in FEATURE_SLICES]
+        for tokens, tagged in slices:
+            chains.append(Chain(tokens.words, tokens.word_of, tokens.follows))
+            tagged_words.append(np.bincount(tokens.word_of[tagged], minlength=len(tokens.words)))
+            n_pairs += (tagged & tokens.follows & np.roll(tagged, 1)).sum()
+            for known, values in zip(seen, tokens.features(), strict=True):
+                known.update(values.filter(tagged_words[-1] > 0).to_pylist())
+        features = [sorted(known) for known in seen]
+        designs = [_Design(chain, features) for chain in chains]
+        observed, prior = np.zeros((2, 2 + sum(map(len, features))))
+        for design, per_word in zip(designs, tagged_words, strict=True):
+            observed += design.totals(per_word, 0)
+        observed[0] = n_pairs
+        prior[1] = np.log((observed[1] + 1) / (sum(len(chain.word_of) for chain in chains) + 2))
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            found = forward_backward(design.evidence(weights), weights[0], tokens.follows)
-            per_word = np.bincount(tokens.word_of, found.tagged, len(tokens.words))
             offset = weights - prior
-            loss = found.log_partition - weights @ observed + penalty * offset @ offset / 2
-            return loss, design.totals(per_word, found.pairs) - observed + penalty * offset
+            loss = penalty * offset @ offset / 2 - weights @ observed
+            gradient = penalty * offset - observed
+            for chain, design in zip(chains, designs, strict=True):
+                found = forward_backward(design.evidence(weights), weights[0], chain.follows)
+                per_word = np.bincount(chain.word_of, found.tagged, len(chain.words))
+                loss += found.log_partition
+                gradient += design.totals(per_word, found.pairs)
+            return loss, gradient
 
         return cls(features, minimize(objective, prior, observed + penalty))
 
@@ -126,7 +154,7 @@ class Tagger:
 class _Design:
     """Which weights apply to which distinct words: a sparse matrix of ones."""
 
-    def __init__(self, tokens: Tokens, features: list[list[str]]):
+    def __init__(self, tokens: Chain, features: list[list[str]]):
         self._tokens, self._n_weights = tokens, 2
         words, weights = [np.arange(len(tokens.words))], [np.ones(len(tokens.words), np.int64)]
         for values, known in zip(tokens.features(), features, strict=True):

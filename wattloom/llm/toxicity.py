@@ -8,6 +8,7 @@ into its score. Fitting uses a bounded sample; scoring is one scan without a shu
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,10 +147,34 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     sample = examples.select(
         valid_text().alias("text"), F.coalesce(F.col("toxic").cast("int"), F.lit(0)), "spans"
     )
-    texts, toxic, spans = (c.combine_chunks() for c in sample.toArrow().sort_by("text").columns)
-    tokens = Tokens(texts)
-    tagger = Tagger.fit(tokens, tokens.inside(spans))
-    summary, is_toxic = _summary(tokens, tagger.marginals(tokens)), toxic.to_numpy()
+    with _returning_memory():
+        return _fit(sample.toArrow().sort_by("text"))
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Hand a block's freed memory back to the system. Arrow's own allocator would keep it."""
+    pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(pool)
+        pool.release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def _fit(sample: pa.Table) -> ToxicityModel:
+    texts, toxic, spans = sample.columns
+
+    def slices() -> Iterator[tuple[slice, Tokens]]:
+        for start, end in text_ranges(texts):
+            yield slice(start, end), Tokens(texts[start:end].combine_chunks())
+
+    tagger = Tagger.fit_slices((tokens, tokens.inside(spans[own])) for own, tokens in slices())
+    summary, is_toxic = np.empty((len(sample), len(_SCORE_PENALTY))), toxic.to_numpy()
+    for own, tokens in slices():
+        summary[own] = _summary(tokens, tagger.marginals(tokens))
     prior = np.array([-1.0, 0, 0, 0])
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
