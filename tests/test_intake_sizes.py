@@ -50,3 +50,8 @@ def in_small_tasks(spark, tmp_path, monkeypatch):
 def test_the_main_job_joins_in_small_tasks(in_small_tasks):
     averages = in_small_tasks(streams.ingest_meter_stream)
     assert rows_of(averages, "gen_avg") == [(7,)] * 2 * N_BUILDINGS
+
+
+def test_analyst_tables_are_built_in_small_tasks(in_small_tasks):
+    history = in_small_tasks(streams.register_analyst_tables).where("table_name = 'history'")
+    assert rows_of(history, "n_rows", "total") == [(EACH, 7 * EACH)] * N_BUILDINGS
