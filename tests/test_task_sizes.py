@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of
+from wattloom.analytics.energy import percentile_limits
 from wattloom.analytics.quality import reconcile
 from wattloom.jobs import maintenance, storage
 from wattloom.operators import skew
@@ -68,3 +69,17 @@ def test_a_merge_sorts_small_splits(session, in_small_splits, tmp_path):
         maintenance.merge_readings(history, in_small_splits)
         assert history.read().count() == N_ROWS
     assert session.conf.get(SPLIT_SETTING) == "1g"
+
+
+def test_a_busy_building_is_ranked_in_more_tasks_than_shuffle_partitions(
+    session, in_small_splits, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("wattloom.sources.workspace.shared_root", lambda _: str(tmp_path / "work"))
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    stored = session.read.parquet(str(tmp_path / "readings"))
+    busy = stored.withColumns({"building_id": F.lit(1), "gen": F.col("reading_ts").cast("double")})
+    assert rows_of(percentile_limits(busy, 99)) == [(1, N_ROWS * 99 // 100 - 1)]
+    ranked = [pq.read_metadata(path).num_rows for path in (tmp_path / "work").rglob("*.parquet")]
+    assert sum(ranked) == N_ROWS and max(ranked) < N_ROWS // 2
