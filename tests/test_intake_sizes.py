@@ -55,3 +55,9 @@ def test_the_main_job_joins_in_small_tasks(in_small_tasks):
 def test_analyst_tables_are_built_in_small_tasks(in_small_tasks):
     history = in_small_tasks(streams.register_analyst_tables).where("table_name = 'history'")
     assert rows_of(history, "n_rows", "total") == [(EACH, 7 * EACH)] * N_BUILDINGS
+
+
+def test_stored_days_are_summed_in_small_tasks(in_small_tasks):
+    days = in_small_tasks(streams.ingest_changing_catalog)
+    assert days.rdd.getNumPartitions() > 2
+    assert rows_of(days.where("n_readings > 0"), "n_readings") == [(EACH,)] * N_BUILDINGS
