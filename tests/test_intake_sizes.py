@@ -61,3 +61,8 @@ def test_stored_days_are_summed_in_small_tasks(in_small_tasks):
     days = in_small_tasks(streams.ingest_changing_catalog)
     assert days.rdd.getNumPartitions() > 2
     assert rows_of(days.where("n_readings > 0"), "n_readings") == [(EACH,)] * N_BUILDINGS
+
+
+def test_messages_are_joined_in_small_tasks_before_they_are_counted(in_small_tasks):
+    counts = in_small_tasks(streams.stream_window_counts)
+    assert rows_of(counts, "n_messages", "n_values") == [(EACH, EACH)] * 2 * N_BUILDINGS
