@@ -1,6 +1,7 @@
 import io
 import zlib
 from collections import Counter
+from copy import deepcopy
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, id_order, prose, stored_rows
-from wattloom.llm import queries, records
+from wattloom.llm import queries, records, tokenizer
 from wattloom.llm.tokenizer import Encoder, Encoding, tokenizer_file
 
 ROWS = ODD_ROWS + [(n, prose(n, n)) for n in range(60)]
@@ -37,6 +38,42 @@ def test_cutting_texts_into_chunks_changes_no_id(encoder, plain_ids, texts):
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [plain_ids(text) for text in texts]
 
 
+@pytest.fixture
+def encoded_chunks(monkeypatch):
+    """Every chunk that is handed to the tokenizer library."""
+    chunks, encode = [], Encoder._encode_chunks
+
+    def recording(self, new):
+        chunks.extend(new.to_pylist())
+        return encode(self, new)
+
+    monkeypatch.setattr(Encoder, "_encode_chunks", recording)
+    return chunks
+
+
+@pytest.mark.parametrize("limit, room", [("_REMEMBERED_CHUNKS", 40), ("_REMEMBERED_BYTES", 1_500)])
+def test_a_full_encoder_forgets_rare_words_and_keeps_common_ones(
+    encoding, plain_ids, encoded_chunks, monkeypatch, limit, room
+):
+    monkeypatch.setattr(tokenizer, limit, room)
+    encoder = Encoder(encoding)
+    for turn in [*range(30), 0]:
+        text = "the common " + " ".join(f"rare{turn}x{n}" for n in range(5))
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+    assert encoded_chunks.count(b" common") == 1
+    assert encoded_chunks.count(b" rare0x0") == 2
+
+
+def test_a_worker_encodes_a_word_once_for_all_its_tasks(encoding, encoded_chunks, tmp_path):
+    (tmp_path / "records").mkdir()
+    for part in range(2):
+        batch = pa.record_batch({"doc_id": [1], "text": ["one recurring word"], "part": [part]})
+        list(records._write_shards(tmp_path.as_uri(), deepcopy(encoding), 2_000, iter([batch])))
+    first, second = (path.read_bytes() for path in tmp_path.glob("records/*.rec"))
+    assert first == second
+    assert encoded_chunks.count(b" recurring") == 1
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path, text = tokenizer_file("word_bpe_49k.json"), "It's  Two WORDS, no more."
     ids, _ = Encoder(Encoding.from_file(path, end_id=7)).encode(pa.array([text]))

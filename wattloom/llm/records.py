@@ -32,7 +32,7 @@ from wattloom.llm.batches import SLICE_BYTES, text_slices
 from wattloom.llm.documents import id_and_text, row_hash
 from wattloom.llm.groups import join_groups
 from wattloom.llm.shared_files import open_folder
-from wattloom.llm.tokenizer import ID_TYPE, Encoder, Encoding, ids_field, ids_value
+from wattloom.llm.tokenizer import ID_TYPE, Encoder, Encoding, ids_field, ids_value, worker_encoder
 from wattloom.session import default_settings
 from wattloom.sources import files
 
@@ -194,7 +194,7 @@ def _write_shards(
     if (first := next(batches, None)) is None:
         return
     system, path = open_folder(f"{folder}/records")
-    records = _placed_records(Encoder(encoding), shard_bytes, chain([first], batches))
+    records = _placed_records(worker_encoder(encoding), shard_bytes, chain([first], batches))
     for shard, contents in groupby(records, itemgetter(0)):
         draft, entries = files.draft_in(path), []
         with system.open_output_stream(draft, buffer_size=1 << 20) as stream:

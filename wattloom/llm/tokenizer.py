@@ -4,12 +4,14 @@ import json
 import os
 import string
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from wattloom.llm.batches import bounds_of, byte_strings, joined_bytes, split_bytes
@@ -19,7 +21,10 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_CHUNKS = 450_000
 _REMEMBERED_BYTES = 16 << 20
+# Two offsets and a count.
+_ENTRY_BYTES = 20
 _CHUNKS_PER_STRING = 256
+_KNOWN = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary(), "uses": pa.int32()})
 
 _IS_BLANK = np.isin(np.arange(256), list(b" \n"))
 # Punctuation, but for the marks that special tokens such as <|endoftext|> have after a letter.
@@ -53,7 +58,7 @@ class Encoding:
 
     definition: str
     end_id: int
-    token_bytes: np.ndarray | None
+    token_bytes: np.ndarray | None = field(compare=False)
 
     @classmethod
     def from_file(cls, path: str, end_id: int = 0) -> "Encoding":
@@ -65,7 +70,7 @@ class Encoding:
 
 
 class Encoder:
-    """Encodes texts inside one task, without special tokens, truncation or padding.
+    """Encodes texts inside a task, without special tokens, truncation or padding.
 
     A byte-level tokenizer never merges across the end of a word. Its texts are therefore cut
     there, and the library encodes each distinct chunk once. Any other tokenizer gets whole texts.
@@ -80,8 +85,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = encoding.end_id
         self._token_bytes = encoding.token_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the n + 1 bounds between them."""
@@ -92,22 +96,29 @@ class Encoder:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = split_bytes(data, cuts).dictionary_encode()
-        encoded = self._ids_of(byte_strings(chunks.dictionary).tolist()).take(chunks.indices)
+        encoded = self._ids_of(chunks.dictionary).take(chunks.indices)
         id_bytes, chunk_bounds = joined_bytes(encoded)
         bounds = chunk_bounds[cuts.searchsorted(text_bounds)] // ID_TYPE.itemsize
         ids = np.insert(id_bytes.view(ID_TYPE), bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _ids_of(self, chunks: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_CHUNKS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new = pa.array([chunks[place] for place in missing], pa.large_binary())
-        for place, ids in zip(missing, byte_strings(self._encode_chunks(new)), strict=True):
-            found[place] = self._known[chunks[place]] = ids
-        self._known_bytes += new.nbytes
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Only those that are not remembered go to the library."""
+        known = self._known
+        asked = pc.index_in(known["chunk"], value_set=chunks).fill_null(-1).to_numpy()
+        used = np.flatnonzero(asked >= 0)
+        rows = np.full(len(chunks), -1)
+        rows[asked[used]] = used
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(known) + np.arange(len(missing))
+
+        new = chunks.take(missing)
+        texts = pa.concat_arrays([known["chunk"], new])
+        ids = pa.concat_arrays([known["ids"], self._encode_chunks(new)])
+        uses = np.pad(known["uses"].to_numpy(), (0, len(new)))
+        uses[used] += 1
+        self._known = _worth_remembering(pa.record_batch([texts, ids, uses], schema=_KNOWN))
+        return ids.take(rows)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The library has a high cost per string, so chunks are joined where a word ends anyway."""
@@ -125,9 +136,28 @@ class Encoder:
         return split_bytes(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(encoding: Encoding) -> Encoder:
+    """An encoder that outlives its task, so that the worker's next one knows the common words."""
+    return Encoder(encoding)
+
+
+def _worth_remembering(known: pa.RecordBatch) -> pa.RecordBatch:
+    """All chunks while they fit, or else the most used ones that fill half of the room."""
+    if len(known) <= _REMEMBERED_CHUNKS and known.nbytes <= _REMEMBERED_BYTES:
+        return known
+    uses = known["uses"].to_numpy()
+    sizes = sum(pc.binary_length(known[name]).to_numpy() for name in ("chunk", "ids"))
+    best = np.argsort(uses, kind="stable")[::-1][: _REMEMBERED_CHUNKS // 2]
+    kept = np.sort(best[np.cumsum(sizes[best] + _ENTRY_BYTES) <= _REMEMBERED_BYTES // 2])
+    # Counts fade, so that the words of earlier texts make way.
+    return known.set_column(2, "uses", pa.array(uses // 2)).take(kept)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Places where a blank follows a visible character, or a stop follows a letter."""
-    places = np.flatnonzero((_IS_BLANK | _IS_STOP).take(data[2:])) + 2
+    marks = data[2:].tobytes().translate((_IS_BLANK | _IS_STOP).tobytes())
+    places = np.flatnonzero(np.frombuffer(marks, bool)) + 2
     last = data[places - 1]
     visible = (last > 0x20) & ((last < 0x80) | ~_IS_IN_WIDE_SPACE.take(data[places - 2]))
     return places[_IS_LETTER.take(last) | (visible & _IS_BLANK.take(data[places]))]
