@@ -51,3 +51,11 @@ def test_a_day_of_history_is_sorted_in_small_pieces(session, tmp_path, monkeypat
     pieces = rows_per_file(tmp_path, "history/**/*.parquet")
     assert sum(pieces) == N_MESSAGES and max(pieces) < N_MESSAGES / 4
     assert session.conf.get(ADVISORY_SETTING) == "1g"
+
+
+def test_a_busy_building_is_joined_in_more_pieces_as_a_batch_grows(session, tmp_path, monkeypatch):
+    limit_tasks(monkeypatch, 2 << 10)
+    counts = streams.stream_window_counts(session, write_topic(tmp_path, 1))
+    assert rows_of(counts, "n_messages", "n_values") == [(N_MESSAGES, N_MESSAGES)] * 2
+    pieces = rows_per_file(tmp_path, "taken/*/*/*.parquet")
+    assert sum(pieces) == N_MESSAGES and max(pieces) < N_MESSAGES / 32
